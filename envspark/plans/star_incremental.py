@@ -1,0 +1,87 @@
+"""Adding runs to a loaded star without changing the keys already given out."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from envspark.functions.expressions import literal, named
+from envspark.operators import star
+from envspark.operators.keys import greatest_key
+from envspark.operators.merge import scored_hours
+from envspark.plans.inputs import archive
+from envspark.plans.star import DEFAULT_CUTOFF
+from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, STAR_TABLES
+from envspark.sinks.committed import AppendTable
+from envspark.sources.tables import read_table
+from envspark.workspace import output_folder, together
+
+
+class IncrementalStar:
+    """A star that grows by numbered loads.
+
+    Each table takes a load's rows in one commit, the facts last. So after a stop the same load
+    can simply be sent again: what it had committed is skipped.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.spark = spark
+        self.times, self.sites, self.facts = (
+            AppendTable(spark, f"{folder}/{name}", STAR_TABLES[name])
+            for name in (DIM_DATETIME, DIM_LOCATION, FACT)
+        )
+
+    def add(self, load: int, staging: DataFrame, locations: DataFrame) -> None:
+        """Add a load's new hours, newly registered sites and facts, numbering each onward."""
+        if load in self.facts.commit_numbers():
+            return
+        *_, last_fact = together(
+            self.spark,
+            lambda: self._add_times(load, staging),
+            lambda: self._add_sites(load, locations),
+            lambda: greatest_key(self.facts.read(), "fact_id"),
+        )
+        self.facts.append(star.facts(staging, self.times.read(), self.sites.read(), last_fact), load)
+
+    def _add_times(self, load: int, staging: DataFrame) -> None:
+        known = self.times.read()
+        new = staging.select("date").subtract(known.select("timestamp_local"))
+        self.times.append(star.datetime_dimension(new, greatest_key(known, "datetime_id")), load)
+
+    def _add_sites(self, load: int, locations: DataFrame) -> None:
+        known = self.sites.read()
+        new = locations.join(known, "location_id", "left_anti")
+        self.sites.append(star.location_dimension(new, greatest_key(known, "env_id")), load)
+
+
+def star_incremental_load(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load a star with the runs before ``cutoff``, add the later ones, and trace both per hour."""
+    target = IncrementalStar(spark, output_folder(spark, output_dir))
+    staging = scored_hours(*archive(spark, data_dir))
+    locations = read_table(spark, data_dir, "locations")
+    loads = {1: f"run_at < {literal(cutoff)}", 2: f"run_at >= {literal(cutoff)}"}
+    # The last load is sent twice, as a scheduler would after losing its confirmation.
+    for load in (1, 2, 2):
+        target.add(load, staging.where(loads[load]), locations)
+
+    def with_load(table: AppendTable) -> DataFrame:
+        first, second = (table.read(batches=[n]).selectExpr("*", f"{n} AS load") for n in loads)
+        return first.union(second)
+
+    uses = (
+        with_load(target.facts)
+        .groupBy("datetime_id")
+        .agg(*named(first_load_facts="count_if(load = 1)", second_load_facts="count_if(load = 2)"))
+    )
+    return (
+        with_load(target.times)
+        .join(uses, "datetime_id", "left")
+        .selectExpr("timestamp_local", "datetime_id", "load AS added_in_load", *uses.columns[1:])
+        .fillna(0)
+    )
