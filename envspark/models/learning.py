@@ -44,10 +44,10 @@ class Model:
             VectorAssembler(inputCols=list(self.features), outputCol="features"),
             self._estimator(),
         ]
-        fitted = Pipeline(stages=stages).fit(examples)
-        fitted.write().overwrite().save(self._path(folder))
+        Pipeline(stages=stages).fit(examples).write().overwrite().save(self._path(folder))
         log.info("Saved %s", self._path(folder))
-        return fitted
+        # A fresh model's training summary holds the session, which can't always be sent to tasks.
+        return self.load(folder)
 
     def load(self, folder: str) -> PipelineModel:
         """The model that :meth:`train` saved to ``folder``."""
