@@ -6,16 +6,19 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from envspark.errors import ConfigurationError, LoadCheckError
-from envspark.jobs import all_jobs
+from envspark.jobs import JOBS, Job
 from envspark.session import build_session
 from envspark.streaming.runner import Pace
 
 log = logging.getLogger("envspark")
 
+LOG_FORMAT = "%(asctime)s %(levelname)s %(name)s: %(message)s"
+
+# How an option's text becomes a parameter of each type. Other parameters have no option.
 _CONVERTERS = {
     str: str,
     int: int,
@@ -25,59 +28,64 @@ _CONVERTERS = {
 }
 
 
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the job named in the arguments and return the exit status."""
+    options = vars(build_parser().parse_args(argv))
+    name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    _set_up_logging(options.pop("log_file"))
+    if "interval" in options:
+        options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
+
+    spark = build_session(f"envspark {name}")
+    try:
+        result = JOBS[name](spark, **options)
+    except (ConfigurationError, LoadCheckError) as error:
+        log.error("%s stopped: %s", name, error)
+        return 1
+    if save:
+        result.write.parquet(save)
+        result = spark.read.parquet(save)
+    if show:
+        result.show(show, truncate=40)
+    return 0
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="envspark", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
-        about = inspect.getdoc(job)
+    for name, job in JOBS.items():
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder that holds the input tables")
-        _add_parameters(command, job)
+        _add_job_options(command, job)
         command.add_argument("--save", metavar="PATH", help="write the result here, as Parquet")
         command.add_argument("--show", metavar="N", type=int, default=5, help="rows to print")
         command.add_argument("--log-file", metavar="PATH", help="also log to this file")
     return parser
 
 
-def _add_parameters(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     hints = typing.get_type_hints(job)
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
-        option = f"--{parameter.name.replace('_', '-')}"
-        kind, *_ = typing.get_args(hints[parameter.name]) or [hints[parameter.name]]
-        if kind is Pace:
+    _spark, _data_dir, *parameters = inspect.signature(job).parameters.values()
+    for parameter in parameters:
+        option, hint = f"--{parameter.name.replace('_', '-')}", hints[parameter.name]
+        default = {"default": parameter.default, "help": "default: %(default)s"}
+        # Of an optional type such as `date | None`, the first part counts.
+        kind, *_ = typing.get_args(hint) or [hint]
+        if typing.get_origin(hint) is typing.Literal:
+            command.add_argument(option, choices=typing.get_args(hint), **default)
+        elif kind in _CONVERTERS:
+            command.add_argument(option, type=_CONVERTERS[kind], **default)
+        elif kind is Pace:
             command.add_argument("--interval", help="keep running, with a batch this often")
             command.add_argument("--files-per-batch", type=int, help="most files in one batch")
-        elif kind is bool:
-            command.add_argument(
-                option, action=argparse.BooleanOptionalAction, default=parameter.default
-            )
-        elif kind in _CONVERTERS:
-            command.add_argument(
-                option, type=_CONVERTERS[kind], default=parameter.default, help="default: %(default)s"
-            )
-
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run the job named in the arguments and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
-    name, save, show, log_file = (options.pop(key) for key in ("job", "save", "show", "log_file"))
-    if "interval" in options:
-        options["pace"] = Pace(options.pop("interval"), options.pop("files_per_batch"))
 
-    handlers = [logging.StreamHandler(), *([logging.FileHandler(log_file)] if log_file else [])]
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s", handlers=handlers)
+def _set_up_logging(log_file: str | None) -> None:
+    logging.basicConfig(format=LOG_FORMAT)
     log.setLevel(logging.INFO)
-
-    spark = build_session(f"envspark {name}")
-    try:
-        result = all_jobs()[name](spark, **options)
-    except (ConfigurationError, LoadCheckError) as error:
-        log.error("%s stopped: %s", name, error)
-        return 1
-    if save:
-        result.write.parquet(save)
-        result = spark.read.parquet(save)
-    if show:
-        result.show(show, truncate=40)
-    return 0
+    if log_file:
+        handler = logging.FileHandler(log_file)
+        handler.setFormatter(logging.Formatter(LOG_FORMAT))
+        log.addHandler(handler)

@@ -1 +1 @@
-"""Row-level formulas as Spark SQL text, for ``selectExpr``, ``where``, ``expr`` or a query."""
+"""Row-level formulas. Each returns a Column of built-in Spark functions."""

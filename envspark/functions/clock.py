@@ -1,104 +1,75 @@
 """Time arithmetic on ``timestamp_ntz`` values that never consults the session time zone.
 
-``date_trunc``, ``date_format``, ``timestampdiff`` and ``timestamp_seconds`` all pass through that
+``date_trunc``, ``date_format``, ``timestamp_diff`` and ``timestamp_seconds`` all pass through that
 zone and shift the hours around its clock changes, so they are avoided throughout.
 """
 
 from __future__ import annotations
 
-from datetime import date
-from functools import lru_cache
+from datetime import datetime, timedelta
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import array, literal
-
-HOUR = 3600
-DAY = 24 * HOUR
-EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
-MAX_EPOCH_SECONDS = 9 * 10**12
-
-# A request covers the run date and the seven days after it. The air feed has a last day.
-FORECAST_DAYS = 7
-AIR_FEED_LAST_DAY = date(2026, 6, 5)
+MICROSECOND = timedelta(microseconds=1)
+SECOND = timedelta(seconds=1)
+HOUR = timedelta(hours=1)
+DAY = timedelta(days=1)
 
+EPOCH = datetime(1970, 1, 1)
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
-# IANA names that are missing from the JVM's list, with a listed zone of the same rules.
-ZONE_ALIASES = {
-    "EST": "Etc/GMT+5",
-    "GMT+0": "Etc/GMT",
-    "GMT-0": "Etc/GMT",
-    "HST": "Etc/GMT+10",
-    "MST": "Etc/GMT+7",
-    "ROC": "Asia/Taipei",
-}
-
-
-@lru_cache(maxsize=1)
-def zone_names(spark: SparkSession) -> tuple[str, ...]:
-    """The IANA zone names. Spark also accepts offsets and abbreviations, which are not zones."""
-    listing = spark.sql("SELECT java_method('java.time.ZoneId', 'getAvailableZoneIds')").first()[0]
-    listed = {name for name in listing.strip("[]").split(", ") if not name.startswith("SystemV/")}
-    return tuple(sorted(listed | set(ZONE_ALIASES)))
+# Beyond this many seconds from the epoch, a timestamp's 64 bits of microseconds overflow.
+_MAX_EPOCH_SECONDS = 9 * 10**12
 
 
-def from_epoch(seconds: str) -> str:
-    """The UTC time of an epoch second; null if no timestamp can hold it."""
-    return (
-        f"CASE WHEN {seconds} BETWEEN -{MAX_EPOCH_SECONDS} AND {MAX_EPOCH_SECONDS} "
-        f"THEN timestampadd(SECOND, {seconds}, {EPOCH}) END"
-    )
+def timestamp(time: datetime) -> Column:
+    """A constant wall-clock time. ``F.lit`` would read it in the machine's time zone."""
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def wall_clock(utc: str, zone: str) -> str:
-    """A UTC time on the wall clock of an IANA zone, daylight saving included."""
-    aliases = " ".join(f"WHEN '{name}' THEN '{same}'" for name, same in ZONE_ALIASES.items())
-    return f"convert_timezone('UTC', CASE {zone} {aliases} ELSE {zone} END, {utc})"
+def interval(span: timedelta) -> Column:
+    """A constant length of time."""
+    return F.expr(f"INTERVAL {span // MICROSECOND} MICROSECONDS")
 
 
-def seconds_between(start: str, end: str) -> str:
-    """Whole seconds from ``start`` to ``end``, the fraction cut off."""
-    return f"CAST({end} - {start} AS BIGINT)"
+def from_epoch(seconds: Column) -> Column:
+    """The UTC time of an epoch second; null if no timestamp can hold it."""
+    fits = seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS)
+    return F.when(fits, F.timestamp_add("SECOND", seconds, timestamp(EPOCH)))
 
 
-def micros_between(start: str, end: str) -> str:
-    """Microseconds from ``start`` to ``end``."""
-    return f"(({end} - {start}) DIV INTERVAL '0.000001' SECOND)"
+def since_epoch(time: Column) -> Column:
+    """The time that has passed since 1970 on the value's own clock."""
+    return time - timestamp(EPOCH)
 
 
-def hours_between(start: str, end: str) -> str:
-    """Hours from ``start`` to ``end``, with fractions."""
-    return f"({micros_between(start, end)} / {HOUR}e6)"
+def whole(unit: timedelta, span: Column) -> Column:
+    """A length of time in whole units, the fraction cut off."""
+    return F.call_function("div", span, interval(unit))
 
 
-def epoch_seconds(time: str) -> str:
-    """Whole seconds since 1970 on the time's own clock."""
-    return seconds_between(EPOCH, time)
+def fractional(unit: timedelta, span: Column) -> Column:
+    """A length of time in units, with fractions."""
+    return whole(MICROSECOND, span) / (unit // MICROSECOND)
 
 
-def day_of(time: str) -> str:
+def day_of(time: Column | str) -> Column:
     """The calendar day."""
-    return f"CAST({time} AS DATE)"
+    return F.to_date(time)
 
 
-def week_of(time: str) -> str:
+def week_of(time: Column | str) -> Column:
     """The Monday on or before the calendar day."""
-    return f"trunc({day_of(time)}, 'week')"
+    return F.trunc(day_of(time), "week")
 
 
-def month_of(time: str) -> str:
+def month_of(time: Column | str) -> Column:
     """The calendar month as text, such as ``2026-05``."""
-    return f"substring_index(CAST({day_of(time)} AS STRING), '-', 2)"
+    return F.substring_index(day_of(time).cast("string"), "-", 2)
 
 
-def weekday_name(time: str) -> str:
+def weekday_name(time: Column | str) -> Column:
     """The English day name, padded with spaces to the length of the longest."""
-    names = array(literal(name.ljust(9)) for name in WEEKDAYS)
-    return f"{names}[weekday({day_of(time)})]"
-
-
-def last_requested_day(run_day: str, cap: date | None) -> str:
-    """The last day that a run asks for: a week ahead, but no later than ``cap``."""
-    week_ahead = f"date_add({run_day}, {FORECAST_DAYS})"
-    return f"least({week_ahead}, {literal(cap)})" if cap else week_ahead
+    width = max(map(len, WEEKDAYS))
+    return F.get(F.lit([name.ljust(width) for name in WEEKDAYS]), F.weekday(day_of(time)))

@@ -2,76 +2,90 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def named(**expressions: str) -> list[Column]:
-    """Columns from SQL expressions, each under its keyword's name."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under its key's name, for ``select`` or ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
 
 
-def literal(value: str | int | date | datetime) -> str:
-    """A SQL literal. A datetime stays the wall-clock time it is, in any session time zone."""
-    if isinstance(value, datetime):
-        return f"TIMESTAMP_NTZ'{value.isoformat()}'"
-    if isinstance(value, date):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(value, str):
-        escaped = value.replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
-    return repr(value)
+def evaluated_once(**columns: Column) -> Column:
+    """Named columns for ``select`` that Spark's optimizer won't look into.
 
+    It otherwise copies a formula into each later filter on the result, which repeats a costly
+    parse, and for a formula over many columns takes exponential time to plan.
+    """
+    return F.inline(F.array(F.struct(*aliased(columns))))
 
-def nan_as_null(value: str) -> str:
-    """Null for NaN, which Spark would otherwise rank above every threshold."""
-    return f"nanvl({value}, NULL)"
+
+def total(terms: Iterable[Column]) -> Column:
+    """The terms added from left to right; null if one of them is."""
+    return reduce(operator.add, terms)
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """Whether every condition holds."""
+    return reduce(operator.and_, conditions)
 
 
-def clamp(value: str, low: float, high: float) -> str:
-    """The value held within bounds. Unlike ``greatest`` and ``least``, null stays null."""
-    return f"CASE WHEN {value} < {low} THEN {low} WHEN {value} > {high} THEN {high} ELSE {value} END"
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one condition holds."""
+    return reduce(operator.or_, conditions)
 
 
-def as_flag(condition: str) -> str:
+def holds(condition: Column) -> Column:
+    """The condition, false where it is unknown."""
+    return F.coalesce(condition, F.lit(False))
+
+
+def as_flag(condition: Column) -> Column:
     """1 where the condition holds, and 0 where it is false or unknown."""
-    return f"IF({condition}, 1, 0)"
+    return F.when(condition, 1).otherwise(0)
 
 
-def comparable(value: str) -> str:
-    """The value at six decimals, so that floating-point noise doesn't decide a tie."""
-    return f"round({value}, 6)"
+def count_nulls(names: Iterable[str]) -> Column:
+    """How many of the named columns are null in a row."""
+    return total(F.isnull(name).cast("int") for name in names)
 
 
-def nearest_int(value: str) -> str:
-    """The nearest integer with halves to even; null if it doesn't fit 32 bits."""
-    return f"try_cast(rint({value}) AS INT)"
+def sum_or_zero(value: Column | str) -> Column:
+    """The sum of a group, 0 rather than null if it has no values."""
+    return F.coalesce(F.sum(value), F.lit(0))
 
 
-def count_true(conditions: Iterable[str]) -> str:
-    """How many of the conditions hold in a row."""
-    return f"({' + '.join(map(as_flag, conditions))})"
+def nan_as_null(value: Column | str) -> Column:
+    """Null for NaN, which Spark would otherwise rank above every threshold."""
+    return F.nanvl(value, F.lit(None))
 
 
-def count_nulls(columns: Iterable[str]) -> str:
-    """How many of the columns are null in a row."""
-    return count_true(f"{column} IS NULL" for column in columns)
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """The value held within bounds. A null comes out as ``low``; see :func:`if_present`."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def name_of_greatest(candidates: Mapping[str, str]) -> str:
-    """The name whose value is greatest, ties to the first; null if all values are null."""
-    branches = " ".join(f"WHEN {sql} THEN {literal(name)}" for name, sql in candidates.items())
-    return f"CASE greatest({', '.join(candidates.values())}) {branches} END"
+def if_present(inputs: Iterable[str], value: Column) -> Column:
+    """The value where none of the named inputs is missing, else null."""
+    return F.when(all_of(map(F.isnotnull, inputs)), value)
+
+
+def comparable(value: Column | str) -> Column:
+    """The value at six decimals, so that floating-point noise doesn't decide a tie."""
+    return F.round(value, 6)
 
 
-def record(**fields: str) -> str:
-    """A struct of the given expressions."""
-    return f"named_struct({', '.join(f'{literal(name)}, {sql}' for name, sql in fields.items())})"
+def nearest_int(value: Column | str) -> Column:
+    """The nearest integer, halves to even; null if it doesn't fit 32 bits."""
+    return F.rint(value).try_cast("int")
 
 
-def array(items: Iterable[str]) -> str:
-    """An array of the given expressions."""
-    return f"array({', '.join(items)})"
+def name_of_greatest(candidates: Mapping[str, Column | str]) -> Column:
+    """The name whose value is greatest, ties to the first; null if all values are null."""
+    values = F.array(*candidates.values())
+    place = F.array_position(values, F.array_max(values))
+    return F.try_element_at(F.lit(list(candidates)), place.cast("int"))

@@ -4,34 +4,39 @@ from __future__ import annotations
 
 import math
 
-from envspark.functions.expressions import record
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 EARTH_RADIUS_KM = 6371
-HAS_COORDINATES = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+AXES = ("x", "y", "z")
 
 
-def position(latitude: str, longitude: str) -> str:
-    """A place as radians (``lat``, ``lon``) and as kilometres from the centre (``x``, ``y``, ``z``).
+def has_coordinates() -> Column:
+    """Whether ``latitude`` and ``longitude`` name a place on Earth."""
+    return F.col("latitude").between(-90, 90) & F.col("longitude").between(-180, 180)
 
-    A grid over x, y and z has no seam at the date line and no crowding at the poles.
+
+def position(latitude: Column | str, longitude: Column | str) -> Column:
+    """A place in radians (``lat``, ``lon``) and in kilometres from the centre along :data:`AXES`.
+
+    A grid over those axes has no seam at the date line and no crowding at the poles.
     """
-    lat, lon = f"radians({latitude})", f"radians({longitude})"
-    return record(
-        lat=lat,
-        lon=lon,
-        x=f"{EARTH_RADIUS_KM} * cos({lat}) * cos({lon})",
-        y=f"{EARTH_RADIUS_KM} * cos({lat}) * sin({lon})",
-        z=f"{EARTH_RADIUS_KM} * sin({lat})",
+    lat, lon = F.radians(latitude), F.radians(longitude)
+    return F.struct(
+        lat.alias("lat"),
+        lon.alias("lon"),
+        (EARTH_RADIUS_KM * F.cos(lat) * F.cos(lon)).alias("x"),
+        (EARTH_RADIUS_KM * F.cos(lat) * F.sin(lon)).alias("y"),
+        (EARTH_RADIUS_KM * F.sin(lat)).alias("z"),
     )
 
 
-def distance_km(a: str, b: str) -> str:
+def distance_km(a: Column, b: Column) -> Column:
     """The great-circle distance between two positions, by the haversine formula."""
-    haversine = (
-        f"pow(sin(({b}.lat - {a}.lat) / 2), 2) "
-        f"+ cos({a}.lat) * cos({b}.lat) * pow(sin(({b}.lon - {a}.lon) / 2), 2)"
-    )
-    return f"2 * {EARTH_RADIUS_KM} * asin(sqrt(least({haversine}, 1)))"
+    north_south = F.sin((b["lat"] - a["lat"]) / 2) ** 2
+    east_west = F.sin((b["lon"] - a["lon"]) / 2) ** 2
+    haversine = north_south + F.cos(a["lat"]) * F.cos(b["lat"]) * east_west
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1))))
 
 
 def chord_km(arc_km: float) -> float:

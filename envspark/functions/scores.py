@@ -2,16 +2,47 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
-from envspark.functions.expressions import as_flag, clamp
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from envspark.functions.expressions import clamp, if_present, total
 from envspark.schemas import SCORED_POLLENS
 
-# A missing pollen counts as none in the air, so the divisor is always six.
-POLLEN_MEAN = "(({}) / {})".format(
-    " + ".join(f"coalesce({pollen}, 0)" for pollen in SCORED_POLLENS), len(SCORED_POLLENS)
-)
-HAS_POLLEN = f"(coalesce({', '.join(SCORED_POLLENS)}) IS NOT NULL)"
+
+def pollen_mean() -> Column:
+    """The mean of the six pollens. A missing one counts as none in the air."""
+    grains = total(F.coalesce(pollen, F.lit(0)) for pollen in SCORED_POLLENS)
+    return grains / len(SCORED_POLLENS)
+
+
+def measured_pollen_mean() -> Column:
+    """:func:`pollen_mean`, but null for an hour without any pollen value."""
+    return F.when(F.isnotnull(F.coalesce(*SCORED_POLLENS)), pollen_mean())
+
+
+@dataclass(frozen=True)
+class Term:
+    """One part of a score: a ``share`` of its ``full_points``, unknown without ``measure``."""
+
+    share: Column
+    full_points: float
+    measure: str | None = None
+
+    def points(self) -> Column:
+        """The points of the term; null if its measure is missing."""
+        points = self.share * self.full_points
+        return if_present([self.measure], points) if self.measure else points
+
+
+def score(terms: Collection[Term]) -> Column:
+    """The terms' points, added from left to right and held within 0 and 100."""
+    # Testing the measures, and not the sum, for null keeps each formula in the plan once.
+    # The generated code then stays small enough for the JVM to compile.
+    points = total(term.share * term.full_points for term in terms)
+    return if_present([term.measure for term in terms if term.measure], clamp(points, 0, 100))
 
 
 @dataclass(frozen=True)
@@ -19,7 +50,6 @@ class Rules:
     """Weights and thresholds of the scores and flags, and the formulas that use them.
 
     Both scores run from 0 to 100 and are null if an input other than pollen is missing.
-    A flag is 0 if its input is missing.
     """
 
     # Planting readiness: each term's full points, and the range over which they are won or lost.
@@ -51,65 +81,74 @@ class Rules:
     best_readiness_from: float = 65
     best_allergy_up_to: float = 40
 
-    def planting_terms(self) -> dict[str, str]:
-        """The four terms of planting readiness, under the names of their weights."""
+    def planting_terms(self) -> dict[str, Term]:
+        """The points won for warm soil, little chance of rain, little wind and dry soil."""
         soil = clamp("soil_temperature_0cm", self.cold_soil_f, self.warm_soil_f)
+        warmth = (soil - self.cold_soil_f) / (self.warm_soil_f - self.cold_soil_f)
+        fair_weather = 1 - F.col("precipitation_probability") / 100
+        calm = clamp(1 - F.col("wind_speed_10m") / self.strong_wind_mph, 0, 1)
         moisture = clamp("soil_moisture_0_to_1cm", 0, self.soaked_soil_share)
-        soil_span = self.warm_soil_f - self.cold_soil_f
-        return self._weighted(
-            soil_warmth_points=f"({soil} - {self.cold_soil_f}) / {soil_span}",
-            rain_points="1 - precipitation_probability / 100",
-            wind_points=clamp(f"1 - wind_speed_10m / {self.strong_wind_mph}", 0, 1),
-            soil_moisture_points=f"1 - {moisture} / {self.soaked_soil_share}",
-        )
-
-    def allergy_terms(self) -> dict[str, str]:
-        """The three terms of allergy risk, under the names of their weights."""
-        return self._weighted(
-            particle_points=clamp(f"pm2_5 / {self.full_pm2_5}", 0, 1),
-            ozone_points=clamp(f"ozone / {self.full_ozone}", 0, 1),
-            pollen_points=clamp(f"{POLLEN_MEAN} / {self.full_pollen}", 0, 1),
-        )
-
-    def planting_readiness(self) -> str:
-        """Higher with warm, dry soil, little wind and little chance of rain."""
-        return clamp(" + ".join(self.planting_terms().values()), 0, 100)
-
-    def allergy_risk(self) -> str:
-        """Higher with more fine dust, ozone and pollen."""
-        return clamp(" + ".join(self.allergy_terms().values()), 0, 100)
-
-    def condition(self, flag: str) -> str:
-        """When a flag is raised. The best-hour flag reads the scores and three other flags."""
+        dryness = 1 - moisture / self.soaked_soil_share
         return {
-            "high_wind_flag": f"wind_speed_10m > {self.high_wind_above}",
-            "rain_expected_flag": f"precipitation_probability > {self.rain_expected_above}",
-            "soil_too_wet_flag": f"soil_moisture_0_to_1cm > {self.soil_too_wet_above}",
-            "poor_air_quality_flag": self.is_poor_air("us_aqi"),
-            "high_pollen_flag": f"{POLLEN_MEAN} > {self.high_pollen_above}",
-            "heat_stress_flag": f"temperature_2m >= {self.heat_stress_from}",
-            "respiratory_risk_flag": f"allergy_risk >= {self.respiratory_risk_from}",
-            "best_overall_day_flag": self.is_best(self.best_readiness_from, self.best_allergy_up_to),
-        }[flag]
-
-    def flags(self, *names: str) -> dict[str, str]:
-        """The named flags as 0 or 1."""
-        return {name: as_flag(self.condition(name)) for name in names}
-
-    def is_poor_air(self, index: str) -> str:
-        """Whether an air index counts as poor."""
-        return f"{index} > {self.poor_air_above}"
-
-    @staticmethod
-    def is_best(min_readiness: float | str, max_allergy: float | str) -> str:
-        """Whether an hour is good for both planting and breathing, at the given score limits."""
-        return (
-            f"planting_readiness >= {min_readiness} AND allergy_risk <= {max_allergy} "
-            "AND rain_expected_flag + high_wind_flag + poor_air_quality_flag = 0"
-        )
-
-    def _weighted(self, **shares: str) -> dict[str, str]:
-        return {name: f"({share}) * {getattr(self, name)}" for name, share in shares.items()}
+            "soil_warmth": Term(warmth, self.soil_warmth_points, "soil_temperature_0cm"),
+            "rain": Term(fair_weather, self.rain_points, "precipitation_probability"),
+            "wind": Term(calm, self.wind_points, "wind_speed_10m"),
+            "soil_moisture": Term(dryness, self.soil_moisture_points, "soil_moisture_0_to_1cm"),
+        }
+
+    def allergy_terms(self) -> dict[str, Term]:
+        """The points added by fine dust, ozone and pollen."""
+        particles = clamp(F.col("pm2_5") / self.full_pm2_5, 0, 1)
+        ozone = clamp(F.col("ozone") / self.full_ozone, 0, 1)
+        pollen = clamp(pollen_mean() / self.full_pollen, 0, 1)
+        return {
+            "particles": Term(particles, self.particle_points, "pm2_5"),
+            "ozone": Term(ozone, self.ozone_points, "ozone"),
+            "pollen": Term(pollen, self.pollen_points),
+        }
+
+    def planting_readiness(self) -> Column:
+        """How good an hour is for planting."""
+        return score(self.planting_terms().values())
+
+    def allergy_risk(self) -> Column:
+        """How bad an hour is for people with allergies."""
+        return score(self.allergy_terms().values())
+
+    def raises(self, flag: str) -> Column:
+        """Whether a row raises a flag; null if an input is missing."""
+        match flag:
+            case "high_wind_flag":
+                return F.col("wind_speed_10m") > self.high_wind_above
+            case "rain_expected_flag":
+                return F.col("precipitation_probability") > self.rain_expected_above
+            case "soil_too_wet_flag":
+                return F.col("soil_moisture_0_to_1cm") > self.soil_too_wet_above
+            case "poor_air_quality_flag":
+                return self.is_poor_air("us_aqi")
+            case "high_pollen_flag":
+                return pollen_mean() > self.high_pollen_above
+            case "heat_stress_flag":
+                return F.col("temperature_2m") >= self.heat_stress_from
+            case "respiratory_risk_flag":
+                return F.col("allergy_risk") >= self.respiratory_risk_from
+            case "best_overall_day_flag":
+                return is_best_hour(self.best_readiness_from, self.best_allergy_up_to)
+        raise ValueError(f"no such flag: {flag}")
+
+    def is_poor_air(self, index: str) -> Column:
+        """Whether the air index in a column counts as poor."""
+        return F.col(index) > self.poor_air_above
 
 
 RULES = Rules()
+
+
+def is_best_hour(min_readiness: Column | float, max_allergy: Column | float) -> Column:
+    """Whether a scored, flagged hour is good for planting and breathing at the given limits."""
+    warnings = F.greatest("rain_expected_flag", "high_wind_flag", "poor_air_quality_flag")
+    return (
+        (F.col("planting_readiness") >= min_readiness)
+        & (F.col("allergy_risk") <= max_allergy)
+        & (warnings == 0)
+    )

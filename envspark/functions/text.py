@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import re
 
-from envspark.functions.expressions import literal
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _SEPARATORS = "[ _-]+"
 _OUTER_SPACE = r"(?U)\A\s+|\s+\z"
@@ -17,21 +19,18 @@ def clean_name(name: str) -> str:
     return re.sub(_SEPARATORS, "_", name.strip().lower())
 
 
-def clean_name_sql(name: str) -> str:
-    """:func:`clean_name` for names that are data, such as the headers of staged files."""
-    stripped = f"regexp_replace({name}, {literal(_OUTER_SPACE)}, '')"
-    return f"regexp_replace(lower({stripped}), {literal(_SEPARATORS)}, '_')"
+def clean_header(field: Column) -> Column:
+    """:func:`clean_name` for names that are data: the header fields of staged files."""
+    stripped = F.regexp_replace(field, _OUTER_SPACE, "")
+    return F.regexp_replace(F.lower(stripped), _SEPARATORS, "_")
 
 
-def parse_number(cell: str) -> str:
+def parse_number(cell: Column) -> Column:
     """A finite decimal number, else null. A plain cast would also take 'NaN', 'inf' and '1d'."""
-    number = f"try_cast({cell} AS DOUBLE)"
-    return (
-        f"CASE WHEN {cell} RLIKE {literal(_DECIMAL)} AND abs({number}) < double('inf') "
-        f"THEN {number} END"
-    )
+    number = cell.try_cast("double")
+    return F.when(cell.rlike(_DECIMAL) & (F.abs(number) < math.inf), number)
 
 
-def parse_time(cell: str) -> str:
+def parse_time(cell: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` time, else null."""
-    return f"CASE WHEN {cell} RLIKE {literal(_TIME)} THEN try_cast({cell} AS TIMESTAMP_NTZ) END"
+    return F.when(cell.rlike(_TIME), cell.try_cast("timestamp_ntz"))

@@ -2,24 +2,35 @@
 
 from __future__ import annotations
 
-from envspark.functions.expressions import literal
+from collections.abc import Callable
+from typing import NamedTuple
 
-# Per measure: each unit that is understood, and the formula that takes it to the US unit.
-_TEMPERATURE = {"°F": "{}", "°C": "{} * 9 / 5 + 32"}
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+KM_PER_MILE = 1.609344
+MM_PER_INCH = 25.4
+
+
+class Conversion(NamedTuple):
+    """A US unit and a metric one as the service spells them, and the way from metric to US."""
+
+    us_unit: str
+    metric_unit: str
+    from_metric: Callable[[Column], Column]
+
+    def apply(self, value: Column, unit: Column) -> Column:
+        """The value in the US unit; null rather than a guess if it came in a third one."""
+        as_sent = F.when(unit == self.us_unit, value)
+        return as_sent.when(unit == self.metric_unit, self.from_metric(value))
+
+
+_TEMPERATURE = Conversion("°F", "°C", lambda celsius: celsius * 9 / 5 + 32)
+
+# The measures that are not listed here are shares and have no unit to convert.
 CONVERSIONS = {
     "temperature_2m": _TEMPERATURE,
     "soil_temperature_0cm": _TEMPERATURE,
-    "wind_speed_10m": {"mph": "{}", "km/h": "{} / 1.609344"},
-    "precipitation": {"inch": "{}", "mm": "{} / 25.4"},
+    "wind_speed_10m": Conversion("mph", "km/h", lambda speed: speed / KM_PER_MILE),
+    "precipitation": Conversion("inch", "mm", lambda depth: depth / MM_PER_INCH),
 }
-
-
-def in_us_units(measure: str, value: str, unit: str) -> str:
-    """The value in the measure's US unit; null rather than a guess if its unit is unknown."""
-    if measure not in CONVERSIONS:
-        return value
-    branches = " ".join(
-        f"WHEN {literal(known)} THEN {formula.format(f'({value})')}"
-        for known, formula in CONVERSIONS[measure].items()
-    )
-    return f"CASE {unit} {branches} END"

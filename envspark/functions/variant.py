@@ -2,30 +2,31 @@
 
 from __future__ import annotations
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def member(document: str, path: str, kind: str = "VARIANT") -> str:
+
+def member(document: Column | str, path: str, kind: str = "variant") -> Column:
     """What a document holds under a dotted path; null if absent or not of that kind."""
-    return f"try_variant_get({document}, '$.{path}', '{kind}')"
+    return F.try_variant_get(document, f"$.{path}", kind)
 
 
-def is_text(value: str) -> str:
+def is_text(value: Column) -> Column:
     """Whether the value is a JSON string."""
-    return f"schema_of_variant({value}) = 'STRING'"
+    return F.schema_of_variant(value) == "STRING"
 
 
-def text(value: str) -> str:
+def text(value: Column) -> Column:
     """A JSON string, else null."""
-    return f"CASE WHEN {is_text(value)} THEN try_cast({value} AS STRING) END"
+    return F.when(is_text(value), value.try_cast("string"))
 
 
-def integer(value: str) -> str:
+def integer(value: Column) -> Column:
     """A JSON integer of up to 64 bits, else null."""
-    return f"CASE WHEN schema_of_variant({value}) = 'BIGINT' THEN try_cast({value} AS BIGINT) END"
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("bigint"))
 
 
-def number(value: str) -> str:
+def number(value: Column) -> Column:
     """A JSON number as a double, else null."""
-    kind = f"substring_index(schema_of_variant({value}), '(', 1)"
-    return (
-        f"CASE WHEN {kind} IN ('BIGINT', 'DECIMAL', 'DOUBLE') THEN try_cast({value} AS DOUBLE) END"
-    )
+    is_castable_non_number = F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(~is_castable_non_number, value.try_cast("double"))

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envspark.functions.expressions import array, named
-from envspark.operators.reshape import aggregate_each
 from envspark.plans.inputs import current_hours
 from envspark.schemas import WEATHER
-from envspark.workspace import materialize
+from envspark.workspace import scratch_table
+
+log = logging.getLogger(__name__)
 
-CLIMATE = {
-    "avg_temperature": "avg(temperature_2m)",
-    "avg_humidity": "avg(relative_humidity_2m)",
-    "avg_wind_speed": "avg(wind_speed_10m)",
-    "avg_soil_moisture": "avg(soil_moisture_0_to_1cm)",
+# Each feature, and the measure of which it is the site's mean.
+FEATURES = {
+    "avg_temperature": "temperature_2m",
+    "avg_humidity": "relative_humidity_2m",
+    "avg_wind_speed": "wind_speed_10m",
+    "avg_soil_moisture": "soil_moisture_0_to_1cm",
 }
 MAX_STARTS = 10
+MAX_ITERATIONS = 100
 
 # Means of one constant differ in their last bits. A spread below this is no spread.
 _NO_SPREAD = 1e-11
@@ -30,35 +34,38 @@ def site_climate_clusters(spark: SparkSession, data_dir: str, clusters: int = 5)
 
     Clusters are numbered in the order of their smallest site id.
     """
-    climates = current_hours(spark, data_dir, WEATHER).groupBy("location_id").agg(*named(**CLIMATE))
-    grouped = _assign(_standardized(materialize(climates.dropna())), clusters)
+    means = [F.avg(measure).alias(name) for name, measure in FEATURES.items()]
+    sites = current_hours(spark, data_dir, WEATHER).groupBy("location_id").agg(*means).dropna()
+    grouped = _with_cluster(_with_z_scores(scratch_table(sites)), clusters)
+
     # One row per cluster.
-    numbers = (
-        grouped.groupBy("cluster")
-        .agg(*named(first_site="min(location_id)"))
-        .selectExpr("cluster", "row_number() OVER (ORDER BY first_site) AS cluster_no")
+    first_sites = grouped.groupBy("cluster").agg(F.min("location_id").alias("first_site"))
+    order = F.lit(sorted(row.first_site for row in first_sites.collect())).cast("array<bigint>")
+    number = F.array_position(order, F.col("first_site")).cast("int")
+    return grouped.join(F.broadcast(first_sites), "cluster").select(
+        "location_id", *FEATURES, number.alias("cluster_no")
     )
-    return grouped.join(F.broadcast(numbers), "cluster").select("location_id", *CLIMATE, "cluster_no")
 
 
-def _standardized(sites: DataFrame) -> DataFrame:
+def _with_z_scores(sites: DataFrame) -> DataFrame:
     """Add ``z_scores``, so that degrees, percentages and shares weigh the same."""
-    scales = aggregate_each(sites, list(CLIMATE), "name", mean="avg({0})", spread="stddev_pop({0})")
-    z_scores = (
-        f"({name} - {mean}D) / {spread}D" if (spread or 0) > _NO_SPREAD else "0D"
-        for name, mean, spread in scales.collect()
-    )
-    return sites.selectExpr("*", f"{array(z_scores)} AS z_scores")
+    scales = sites.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in FEATURES)).first()
+    z_scores = [
+        (F.col(name) - mean) / spread if (spread or 0) > _NO_SPREAD else F.lit(0.0)
+        for name, (mean, spread) in zip(FEATURES, scales, strict=True)
+    ]
+    return sites.withColumn("z_scores", F.array(*z_scores))
 
 
-def _assign(sites: DataFrame, clusters: int) -> DataFrame:
+def _with_cluster(sites: DataFrame, clusters: int) -> DataFrame:
     """Add ``cluster``, any value that tells the clusters apart."""
-    if len(sites.select("z_scores").distinct().take(clusters + 1)) <= clusters:
-        return sites.selectExpr("*", "z_scores AS cluster")
+    if sites.select("z_scores").distinct().count() <= clusters:
+        return sites.withColumn("cluster", F.col("z_scores"))
     points = sites.withColumn("features", array_to_vector(F.col("z_scores")))
-    # A start can leave a cluster empty; another one is tried then.
     for seed in range(MAX_STARTS):
-        model = KMeans(k=clusters, seed=seed, maxIter=100, predictionCol="cluster").fit(points)
+        kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster")
+        model = kmeans.fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
+        log.warning("Start %d of %d left a cluster empty", seed + 1, MAX_STARTS)
     return model.transform(points)

@@ -1,11 +1,12 @@
-"""Model inputs as SQL. Each is a number in every row, whatever the row lacks."""
+"""Model inputs. Each is a number in every row, whatever the row lacks.
+
+They are SQL text rather than Columns because they are saved as part of the model.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from envspark.functions.expressions import as_flag
-
 # Readings outside these ranges are sensor codes or unit mix-ups, and count as missing.
 PHYSICAL_RANGES = {
     "temperature_2m": (-80, 135),
@@ -28,7 +29,7 @@ def readings(measures: Iterable[str]) -> dict[str, str]:
     features = {}
     for measure in measures:
         features[f"{measure}_or_zero"] = reading(measure)
-        features[f"has_{measure}"] = as_flag(_is_usable(measure))
+        features[f"has_{measure}"] = f"IF({_is_usable(measure)}, 1, 0)"
     return features
 
 

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import as_flag, literal, named
+from envspark.functions.clock import timestamp
 from envspark.functions.scores import RULES
 from envspark.models.features import reading, readings, scaled_by, time_of_day
 from envspark.models.learning import Model
-from envspark.operators.latest import early_forecasts
+from envspark.operators.latest import early_forecasts, rain_outcomes
 from envspark.plans.inputs import current_hours
-from envspark.plans.revisions import rain_outcomes
 from envspark.schemas import AIR, RUN_HOUR, SITE_HOUR, WEATHER
 from envspark.sinks.files import write_parquet
 from envspark.sources.tables import read_hours
-from envspark.workspace import materialize, output_folder
+from envspark.workspace import checkpoint, output_folder
 
 TRAIN_BEFORE = datetime(2026, 5, 15)
+MIN_POINTS_PER_LINE = 3
 
 # Bare soil follows the air, plus a daily swing from the sun that rain clouds damp.
 SOIL_TEMPERATURE = Model(
@@ -46,7 +47,7 @@ _LEAD_DAYS = "least(lead_hours / 24, 8)"
 _RAIN_SIGNS = {
     "stated_chance": "raw_probability",
     "stated_log_odds": "ln((raw_probability + 0.01) / (1.01 - raw_probability))",
-    "expects_rain": as_flag("precipitation > 0"),
+    "expects_rain": "IF(precipitation > 0, 1, 0)",
 }
 RAIN_PROBABILITY = Model(
     name="rain_probability",
@@ -62,15 +63,6 @@ RAIN_PROBABILITY = Model(
 )
 
 
-def _score_held_out(
-    model: Model, rows: DataFrame, is_training: str, output_dir: str | None
-) -> DataFrame:
-    """Train on the rows that meet a condition, and score all the others."""
-    stored = materialize(rows)
-    fitted = model.train(stored.where(is_training), output_folder(rows.sparkSession, output_dir))
-    return model.score(fitted, stored.where(f"NOT ({is_training})"))
-
-
 def soil_temperature_model(
     spark: SparkSession,
     data_dir: str,
@@ -78,11 +70,11 @@ def soil_temperature_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn soil temperature from the other weather values, and predict it for unseen hours."""
-    hours = current_hours(spark, data_dir, WEATHER).where("temperature_2m IS NOT NULL")
-    is_training = f"soil_temperature_0cm IS NOT NULL AND valid_at < {literal(train_before)}"
-    return _score_held_out(SOIL_TEMPERATURE, hours, is_training, output_dir).selectExpr(
-        *SITE_HOUR, "soil_temperature_0cm AS actual", "predicted"
-    )
+    hours = current_hours(spark, data_dir, WEATHER).where(F.isnotnull("temperature_2m"))
+    actual = F.col("soil_temperature_0cm")
+    is_training = actual.isNotNull() & _is_before(train_before)
+    scored = _score_held_out(SOIL_TEMPERATURE, hours, is_training, output_dir)
+    return scored.select(*SITE_HOUR, actual.alias("actual"), "predicted")
 
 
 def poor_air_model(
@@ -92,18 +84,16 @@ def poor_air_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Learn the chance of poor air from weather alone, to cover hours that the air feed doesn't."""
-    labels = current_hours(spark, data_dir, AIR).selectExpr(
-        *SITE_HOUR, f"int({RULES.is_poor_air('us_aqi')}) AS label"
-    )
-    is_early = f"valid_at < {literal(train_before)}"
+    label = RULES.raises("poor_air_quality_flag").cast("int").alias("label")
+    labels = current_hours(spark, data_dir, AIR).select(*SITE_HOUR, label)
+    is_early = _is_before(train_before)
     hours = (
         current_hours(spark, data_dir, WEATHER)
-        .join(labels, list(SITE_HOUR), "left")
-        .where(f"label IS NOT NULL OR NOT {is_early}")
-    )
-    return _score_held_out(POOR_AIR, hours, is_early, output_dir).select(
-        *SITE_HOUR, "label", "probability"
+        .join(labels, SITE_HOUR, "left")
+        .where(F.isnotnull("label") | ~is_early)
     )
+    scored = _score_held_out(POOR_AIR, hours, is_early, output_dir)
+    return scored.select(*SITE_HOUR, "label", "probability")
 
 
 def rain_probability_model(
@@ -114,32 +104,44 @@ def rain_probability_model(
 ) -> DataFrame:
     """Recalibrate early rain probabilities against the final forecast, allowing for lead time."""
     examples = rain_outcomes(read_hours(spark, data_dir, WEATHER))
-    is_training = f"valid_at < {literal(train_before)}"
-    return _score_held_out(RAIN_PROBABILITY, examples, is_training, output_dir).select(
-        *RUN_HOUR, "label", "raw_probability", "probability"
-    )
+    scored = _score_held_out(RAIN_PROBABILITY, examples, _is_before(train_before), output_dir)
+    return scored.select(*RUN_HOUR, "label", "raw_probability", "probability")
 
 
 def temperature_bias_by_site(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Fit and store each site's straight line of temperature error against lead time in hours."""
-    has_line = "count(*) >= 3 AND min(x) < max(x)"
-    slope = "try_divide(covar_pop(x, y), var_pop(x))"
-    line = {
-        "intercept": f"avg(y) - {slope} * avg(x)",
-        "slope": slope,
-        "rmse_after": f"sqrt(greatest(var_pop(y) - {slope} * covar_pop(x, y), 0))",
-    }
+    """Fit and store each site's straight line of temperature error against lead time in hours.
+
+    The least-squares line follows from a few running totals, so no site is gathered in one task.
+    """
+    x, y = F.col("lead_hours"), F.col("temperature_2m") - F.col("final_temperature_2m")
+    has_line = (F.count("*") >= MIN_POINTS_PER_LINE) & (F.min(x) < F.max(x))
+    slope = F.when(has_line, F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
+    unexplained = F.greatest(F.var_pop(y) - slope * F.covar_pop(x, y), F.lit(0))
     fits = (
         early_forecasts(read_hours(spark, data_dir, WEATHER), ["temperature_2m"])
-        .selectExpr("location_id", "lead_hours AS x", "temperature_2m - final_temperature_2m AS y")
-        .where("y IS NOT NULL")
+        .where(y.isNotNull())
         .groupBy("location_id")
         .agg(
-            *named(point_count="count(*)", rmse_before="sqrt(avg(y * y))"),
-            *named(**{name: f"IF({has_line}, {sql}, NULL)" for name, sql in line.items()}),
+            F.count("*").alias("point_count"),
+            (F.avg(y) - slope * F.avg(x)).alias("intercept"),
+            slope.alias("slope"),
+            F.sqrt(F.avg(y * y)).alias("rmse_before"),
+            F.when(has_line, F.sqrt(unexplained)).alias("rmse_after"),
         )
-        .select("location_id", "point_count", "intercept", "slope", "rmse_before", "rmse_after")
     )
     return write_parquet(fits, output_folder(spark, output_dir), "temperature_bias")
+
+
+def _is_before(cutoff: datetime) -> Column:
+    return F.col("valid_at") < timestamp(cutoff)
+
+
+def _score_held_out(
+    model: Model, rows: DataFrame, is_training: Column, output_dir: str | None
+) -> DataFrame:
+    """Train on the rows that meet a condition, and score all the others."""
+    stored = checkpoint(rows)
+    fitted = model.train(stored.where(is_training), output_folder(rows.sparkSession, output_dir))
+    return model.score(fitted, stored.where(~is_training))

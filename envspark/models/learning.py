@@ -56,7 +56,7 @@ class Model:
     def score(self, fitted: PipelineModel | None, rows: DataFrame) -> DataFrame:
         """Add the predicted value, or the chance of label 1; null if there is no model."""
         if fitted is None:
-            return rows.selectExpr("*", f"double(NULL) AS {self.output}")
+            return rows.withColumn(self.output, F.lit(None).cast("double"))
         value = vector_to_array(F.col("chances"))[1] if self.is_classifier else F.col("prediction")
         return fitted.transform(rows).select(*rows.columns, value.alias(self.output))
 

@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import named
 from envspark.functions.scores import RULES, Rules
-from envspark.operators.merge import distinct_scored_hours
-from envspark.schemas import MEASURES, RUN, RUN_HOUR, SCORED_HOURS, SCORES
+from envspark.operators.merge import INSTANTS, distinct_scored_hours
+from envspark.schemas import MEASURES, RUN, RUN_HOUR, SCORES
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
     """Each distinct row once, with the number of ``copies`` that it stands for."""
-    return rows.groupBy(*rows.columns).agg(*named(copies="count(*)"))
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def distinct_hours(hours: DataFrame) -> DataFrame:
-    """One archive row per run and instant. Such rows are copies, so unused measures stay unread."""
-    return hours.dropDuplicates(list(RUN_HOUR))
+    """One row per run and instant. Such rows are copies, so unused measures stay unread."""
+    return hours.dropDuplicates(RUN_HOUR)
 
 
 def fill_gaps(
@@ -27,17 +27,24 @@ def fill_gaps(
 ) -> DataFrame:
     """Give each null its column's nearest earlier value, else the nearest later one.
 
-    A group is sorted in one task, so this suits bounded groups such as the distinct hours of a
-    run. For a site's whole history use :func:`envspark.operators.series.fill_series`.
+    A group is sorted in one task. That suits the distinct hours of a run, which the forecast
+    horizon keeps to a few hundred. For a site's whole history, use
+    :func:`envspark.operators.series.fill_series`.
     """
-    window = f"PARTITION BY {', '.join(within)} ORDER BY {', '.join(order)} ROWS BETWEEN"
+    group = Window.partitionBy(*within).orderBy(*order)
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Only a leading gap looks ahead, and it needs the group's first value. A frame from the
     # current row to the end would give the same, but Spark evaluates it in quadratic time.
-    filled = f"""coalesce(
-        last({{0}}, true) OVER ({window} UNBOUNDED PRECEDING AND CURRENT ROW),
-        first({{0}}, true) OVER ({window} UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
-    ) AS {{0}}"""
-    return rows.selectExpr(*(filled.format(c) if c in columns else c for c in rows.columns))
+    everywhere = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return rows.withColumns(
+        {
+            name: F.coalesce(
+                F.last(name, ignorenulls=True).over(so_far),
+                F.first(name, ignorenulls=True).over(everywhere),
+            )
+            for name in columns
+        }
+    )
 
 
 def fill_scored_hours(distinct: DataFrame) -> DataFrame:
@@ -45,10 +52,10 @@ def fill_scored_hours(distinct: DataFrame) -> DataFrame:
 
     Scores are filled rather than recomputed, and flags keep what the unfilled values gave.
     """
-    order = ("date", "weather_valid_at", "air_valid_at")
-    return fill_gaps(distinct, (*MEASURES, *SCORES), RUN, order).selectExpr(*SCORED_HOURS.names)
+    filled = fill_gaps(distinct, [*MEASURES, *SCORES], within=RUN, order=["date", *INSTANTS])
+    return filled.drop(*INSTANTS, "copies")
 
 
 def clean_hours(weather: DataFrame, air: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """The whole transformation: merge, score, flag, drop duplicates, fill gaps."""
+    """The whole transformation as one lazy plan: merge, score, flag, drop duplicates, fill gaps."""
     return fill_scored_hours(distinct_scored_hours(weather, air, rules))

@@ -8,9 +8,9 @@ component is ever gathered in one place.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import named
-from envspark.workspace import materialize
+from envspark.workspace import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,42 +18,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     That one is its ``root``. A node that is its own root is not listed.
     """
-    links = materialize(
-        edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root").distinct()
+    downhill = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
     )
+    links = scratch_table(downhill.distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = scratch_table(_small_star(_large_star(links)))
     return links
 
 
 def _lowest(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(*named(lowest="min(root)"))
+    return links.groupBy("node").agg(F.min("root").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its lower end, at that end's lowest neighbour."""
     return (
         links.join(_lowest(links).withColumnRenamed("node", "root"), "root", "left")
-        .selectExpr("node", "coalesce(lowest, root) AS root")
+        .select("node", F.coalesce("lowest", "root").alias("root"))
         .distinct()
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all its lower neighbours, at the lowest of them."""
+    other_end = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return (
         links.join(_lowest(links), "node")
-        .selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root")
+        .select(other_end.alias("node"), F.col("lowest").alias("root"))
         .distinct()
     )
 
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a link has only that one, and is itself nobody's root."""
-    ends = links.selectExpr("stack(2, node, 1, root, 0) AS (node, leaves)")
     return (
-        ends.groupBy("node")
-        .agg(*named(leaving="sum(leaves)", touching="count(*)"))
-        .where("leaving > 0 AND touching > 1")
+        links.unpivot([], ["node", "root"], "role", "end")
+        .groupBy("end")
+        .agg(F.bool_or(F.col("role") == "node").alias("has_root"), F.count("*").alias("links"))
+        .where(F.col("has_root") & (F.col("links") > 1))
         .isEmpty()
     )

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from envspark.functions.expressions import named
-from envspark.workspace import materialize
+from envspark.schemas import BIGINT, INT, struct
+from envspark.sources.tables import constant_rows
+from envspark.workspace import checkpoint
+
+_SHIFTS = struct(slice=INT, shift=BIGINT)
 
 
 def with_dense_key(
@@ -18,20 +21,18 @@ def with_dense_key(
     retried task can't move rows between them, and each is then shifted past those before it.
     """
     ordered = rows.orderBy(order_by) if order_by else rows
-    sliced = materialize(
-        ordered.selectExpr(
-            "*", "spark_partition_id() AS slice", "monotonically_increasing_id() AS place"
-        )
-    )
-    # One row per task of the write above, however many rows there are.
-    shifts = (
-        sliced.groupBy("slice")
-        .agg(*named(size="count(*)", first_place="min(place)"))
-        .selectExpr("slice", "sum(size) OVER (ORDER BY slice) - size - first_place AS shift")
-    )
-    return sliced.join(F.broadcast(shifts), "slice").selectExpr(
-        f"place + shift + {after + 1} AS {name}", *rows.columns
-    )
+    places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    sliced = checkpoint(ordered.withColumns(places))
+
+    # One row per task of the checkpoint, however many rows there are.
+    slices = sliced.groupBy("slice").agg(F.min("place"), F.count("*")).collect()
+    shifts, next_key = [], after + 1
+    for number, first_place, size in sorted(slices):
+        shifts.append((number, next_key - first_place))
+        next_key += size
+
+    shifted = sliced.join(F.broadcast(constant_rows(rows.sparkSession, _SHIFTS, shifts)), "slice")
+    return shifted.select((F.col("place") + F.col("shift")).alias(name), *rows.columns)
 
 
 def greatest_key(rows: DataFrame, name: str) -> int:

@@ -9,26 +9,30 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from envspark.functions.clock import hours_between
-from envspark.functions.expressions import named
+from envspark.functions.clock import HOUR, fractional
+from envspark.functions.expressions import as_flag
 from envspark.functions.scores import RULES, Rules
 from envspark.operators.cleaning import distinct_hours
 from envspark.operators.scoring import add_scores_and_flags
-from envspark.schemas import AIR, MEASURES, RUN, SITE_HOUR
+from envspark.schemas import MEASURES, RUN, RUN_HOUR, SITE_HOUR
 
 
 def newest_per_hour(hours: DataFrame) -> DataFrame:
     """Per site and instant, the whole row of the newest run, missing values included."""
-    values = {name: f"max_by({name}, run_at)" for name in hours.columns if name not in SITE_HOUR}
-    return hours.groupBy(*SITE_HOUR).agg(*named(**{**values, "run_at": "max(run_at)"}))
+    values = [name for name in hours.columns if name not in RUN_HOUR]
+    return hours.groupBy(*SITE_HOUR).agg(
+        F.max("run_at").alias("run_at"),
+        *(F.max_by(name, "run_at").alias(name) for name in values),
+    )
 
 
 def newest_conditions(weather: DataFrame, air: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Each site and instant that both feeds cover, with each feed's newest values, scored."""
     weather_side = newest_per_hour(weather).withColumnRenamed("run_at", "weather_run_at")
-    air_side = newest_per_hour(air).selectExpr(*SITE_HOUR, "run_at AS air_run_at", *AIR.measures)
-    matched = weather_side.join(air_side, list(SITE_HOUR)).selectExpr(
+    air_side = newest_per_hour(air.drop("date")).withColumnRenamed("run_at", "air_run_at")
+    matched = weather_side.join(air_side, SITE_HOUR).select(
         *SITE_HOUR, "date", "weather_run_at", "air_run_at", *MEASURES
     )
     return add_scores_and_flags(matched, rules)
@@ -36,12 +40,12 @@ def newest_conditions(weather: DataFrame, air: DataFrame, rules: Rules = RULES)
 
 def latest_runs(rows: DataFrame) -> DataFrame:
     """Each site's greatest ``run_at`` among the rows."""
-    return rows.groupBy("location_id").agg(*named(run_at="max(run_at)"))
+    return rows.groupBy("location_id").agg(F.max("run_at").alias("run_at"))
 
 
 def keep_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """The rows that belong to the given runs."""
-    return rows.join(runs, list(RUN), "left_semi")
+    return rows.join(runs, RUN, "left_semi")
 
 
 def early_forecasts(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -49,12 +53,25 @@ def early_forecasts(hours: DataFrame, measures: Sequence[str]) -> DataFrame:
 
     Adds ``final_<measure>`` for each listed measure, and ``lead_hours``.
     """
-    final = newest_per_hour(hours).selectExpr(
-        *SITE_HOUR, *(f"{name} AS final_{name}" for name in ("run_at", *measures))
+    run_at, valid_at = F.col("run_at"), F.col("valid_at")
+    final = newest_per_hour(hours.select(*RUN_HOUR, *measures)).withColumnsRenamed(
+        {name: f"final_{name}" for name in ("run_at", *measures)}
+    )
+    return (
+        distinct_hours(hours.where(run_at <= valid_at))
+        .join(final, SITE_HOUR)
+        .where(run_at < F.col("final_run_at"))
+        .withColumn("lead_hours", fractional(HOUR, valid_at - run_at))
+        .drop("final_run_at")
     )
+
+
+def rain_outcomes(weather: DataFrame) -> DataFrame:
+    """Early rain forecasts as ``raw_probability``, with ``label`` 1 if the final one has rain."""
+    percent, final = F.col("precipitation_probability"), F.col("final_precipitation")
     return (
-        distinct_hours(hours.where("run_at <= valid_at"))
-        .join(final, list(SITE_HOUR))
-        .where("run_at < final_run_at")
-        .selectExpr("*", f"{hours_between('run_at', 'valid_at')} AS lead_hours")
+        early_forecasts(weather, ["precipitation"])
+        .where(percent.between(0, 100) & final.isNotNull())
+        .withColumns({"raw_probability": percent / 100, "label": as_flag(final > 0)})
+        .drop("final_precipitation")
     )

@@ -9,27 +9,28 @@ from __future__ import annotations
 from typing import Literal
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import named
 from envspark.functions.scores import RULES, Rules
 from envspark.operators.scoring import add_scores_and_flags
 from envspark.schemas import AIR, MEASURES, RUN, RUN_LOCAL_HOUR, SCORED_HOURS, WEATHER, Feed
 
+# The true instants of a pair's two halves.
+INSTANTS = ["weather_valid_at", "air_valid_at"]
+
 
 def merge_feeds(
     weather: DataFrame, air: DataFrame, on: Literal["date", "valid_at"] = "date"
 ) -> DataFrame:
     """Every pair of a weather and an air row of one run and hour. Repeated rows multiply."""
-    weather_side = weather.selectExpr("*", "valid_at AS weather_valid_at")
-    air_side = air.selectExpr(*RUN, on, "valid_at AS air_valid_at", *AIR.measures)
-    return weather_side.join(air_side, [*RUN, on]).selectExpr(
-        *RUN_LOCAL_HOUR, "weather_valid_at", "air_valid_at", *MEASURES
-    )
+    weather_side = weather.withColumn("weather_valid_at", F.col("valid_at"))
+    air_side = air.select(*RUN, on, F.col("valid_at").alias("air_valid_at"), *AIR.measures)
+    return weather_side.join(air_side, [*RUN, on]).select(*RUN_LOCAL_HOUR, *INSTANTS, *MEASURES)
 
 
 def scored_hours(weather: DataFrame, air: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The merged rows with scores and flags, before any cleaning."""
-    return add_scores_and_flags(merge_feeds(weather, air), rules).selectExpr(*SCORED_HOURS.names)
+    return add_scores_and_flags(merge_feeds(weather, air).drop(*INSTANTS), rules)
 
 
 def distinct_readings(hours: DataFrame, feed: Feed) -> DataFrame:
@@ -38,7 +39,8 @@ def distinct_readings(hours: DataFrame, feed: Feed) -> DataFrame:
     Each comes with ``<feed>_valid_at``, its earliest instant, and ``<feed>_copies``.
     """
     return hours.groupBy(*RUN_LOCAL_HOUR, *feed.measures).agg(
-        *named(**{f"{feed.name}_valid_at": "min(valid_at)", f"{feed.name}_copies": "count(*)"})
+        F.min("valid_at").alias(f"{feed.name}_valid_at"),
+        F.count("*").alias(f"{feed.name}_copies"),
     )
 
 
@@ -48,21 +50,31 @@ def distinct_scored_hours(weather: DataFrame, air: DataFrame, rules: Rules = RUL
     Two pairs are equal only if both their halves are. So each feed is reduced before the join,
     and a row that came a million times never turns into a million squared pairs.
     """
-    pairs = distinct_readings(weather, WEATHER).join(
-        distinct_readings(air, AIR), list(RUN_LOCAL_HOUR)
+    # Partitioned by run, the pairs can be filled run by run without a further shuffle.
+    weather_side = distinct_readings(weather, WEATHER).repartition(*RUN)
+    air_side = distinct_readings(air, AIR).repartition(*RUN)
+    copies = F.col("weather_copies") * F.col("air_copies")
+    return add_scores_and_flags(weather_side.join(air_side, RUN_LOCAL_HOUR), rules).select(
+        *SCORED_HOURS.names, *INSTANTS, copies.alias("copies")
     )
-    return add_scores_and_flags(pairs, rules).selectExpr(
-        *SCORED_HOURS.names,
-        "weather_valid_at",
-        "air_valid_at",
-        "weather_copies * air_copies AS copies",
+
+
+def hour_presence(weather: DataFrame, air: DataFrame, keys: list[str]) -> DataFrame:
+    """Each key of either feed once, with its number of ``weather_rows`` and ``air_rows``."""
+    weather_side = weather.select(*keys, F.lit(True).alias("is_weather"))
+    air_side = air.select(*keys, F.lit(False).alias("is_weather"))
+    return (
+        weather_side.union(air_side)
+        .groupBy(*keys)
+        .agg(
+            F.count_if("is_weather").alias("weather_rows"),
+            F.count_if(~F.col("is_weather")).alias("air_rows"),
+        )
     )
 
 
 def pair_counts(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """How many ``pairs`` the merge has for each run and local hour, from the key columns alone."""
-    weather_rows = weather.groupBy(*RUN_LOCAL_HOUR).agg(*named(weather_rows="count(*)"))
-    air_rows = air.groupBy(*RUN_LOCAL_HOUR).agg(*named(air_rows="count(*)"))
-    return weather_rows.join(air_rows, list(RUN_LOCAL_HOUR)).selectExpr(
-        *RUN_LOCAL_HOUR, "weather_rows * air_rows AS pairs"
-    )
+    """How many ``pairs`` the merge has for each run and local hour, without making them."""
+    pairs = F.col("weather_rows") * F.col("air_rows")
+    shared = hour_presence(weather, air, RUN_LOCAL_HOUR).where(pairs > 0)
+    return shared.select(*RUN_LOCAL_HOUR, pairs.alias("pairs"))

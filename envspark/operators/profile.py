@@ -1,85 +1,99 @@
-"""Column profiles."""
+"""Column profiles. Times are profiled as epoch seconds and get no standard deviation."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from envspark.functions.clock import EPOCH, micros_between
-from envspark.functions.expressions import named
+from envspark.functions.clock import SECOND, fractional, since_epoch
+from envspark.functions.expressions import sum_or_zero
 from envspark.operators.quantiles import count_values, exact_quantiles
-from envspark.operators.reshape import unpivot
+from envspark.operators.reshape import with_blank_rows
 from envspark.schemas import FLAGS, MEASURES, SCORES
-from envspark.sources.tables import label_rows
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 PROFILED_COLUMNS = ("date", *MEASURES, *SCORES, *FLAGS)
 
+_COLUMN = ["column_name"]
 
-def profile_numbers(rows: DataFrame, columns: Sequence[str], weight: str = "1") -> DataFrame:
-    """Count, mean, sample deviation, range and exact quartiles of each column, without nulls.
 
-    Each row counts ``weight`` times. Times are taken as epoch seconds and get no deviation.
+def summarize_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    """Count, mean, sample deviation and range of each column in one pass, without nulls.
+
+    Each row counts as often as its column ``weight`` says.
     """
-    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
-    numbers = rows.selectExpr(
-        f"{weight} AS weight",
-        *(
-            f"{micros_between(EPOCH, c)} / 1e6 AS {c}" if c in times else f"double({c}) AS {c}"
-            for c in columns
-        ),
-    )
-    key = ["column_name"]
-    counts = count_values(unpivot(numbers, ["weight"], columns, *key), key, "weight")
-    # Deviations are taken from a first estimate of the mean, which keeps the sums accurate.
-    centres = counts.groupBy(*key).agg(*named(centre="sum(value * weight) / sum(weight)"))
-    shift, squares = "sum((value - centre) * weight)", "sum(pow(value - centre, 2) * weight)"
-    spread = f"greatest({squares} - pow({shift}, 2) / sum(weight), 0)"
-    moments = (
-        counts.join(centres.hint("broadcast"), key)
-        .groupBy(*key, "centre")
-        .agg(
-            *named(
-                mean_value=f"centre + {shift} / sum(weight)",
-                std_value=f"sqrt(try_divide({spread}, sum(weight) - 1))",
-                min_value="min(value)",
-                max_value="max(value)",
-            )
+    values = _with_every_column(_as_numbers(rows, columns, weight), columns)
+    return values.groupBy(*_COLUMN).agg(*_moments(rows, centre=F.lit(0)))
+
+
+def profile_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    """:func:`summarize_numbers` with exact quartiles, which takes a shuffle of distinct values."""
+    counts = count_values(_as_numbers(rows, columns, weight), _COLUMN, "weight")
+    # One row per column.
+    quartiles = F.broadcast(exact_quantiles(counts, _COLUMN, QUARTILES))
+    return (
+        _with_every_column(counts, columns)
+        .join(quartiles, _COLUMN, "left")
+        .groupBy(*_COLUMN, *QUARTILES)
+        .agg(*_moments(rows, centre=F.col("q50")))
+        .select(
+            *_COLUMN, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
         )
     )
-    labels = label_rows(rows.sparkSession, [*key, "is_time"], ((c, c in times) for c in columns))
-    return labels.join(
-        moments.join(exact_quantiles(counts, key, QUARTILES), key), key, "left"
-    ).selectExpr(
-        *key,
-        "coalesce(value_count, 0) AS value_count",
-        "mean_value",
-        "IF(is_time, NULL, std_value) AS std_value",
-        "min_value",
-        *QUARTILES,
-        "max_value",
-    )
 
 
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, distinct count and most frequent value of each column, ties to the smallest."""
     counts = (
-        unpivot(rows, [], columns, "column_name")
-        .where("value IS NOT NULL")
-        .groupBy("column_name", "value")
-        .agg(*named(uses="count(*)"))
+        rows.unpivot([], columns, *_COLUMN, "value")
+        .where(F.isnotnull("value"))
+        .groupBy(*_COLUMN, "value")
+        .agg(F.count("*").alias("uses"))
     )
-    labels = label_rows(rows.sparkSession, ["column_name"], ((column,) for column in columns))
+    popularity = F.when(F.isnotnull("uses"), F.struct(-F.col("uses"), "value"))
     return (
-        counts.unionByName(labels, allowMissingColumns=True)
-        .groupBy("column_name")
+        _with_every_column(counts, columns)
+        .groupBy(*_COLUMN)
         .agg(
-            *named(
-                value_count="coalesce(sum(uses), 0)",
-                unique_count="count(value)",
-                top_value="min_by(value, struct(-uses, value)) FILTER (WHERE uses > 0)",
-                top_count="max(uses)",
-            )
+            sum_or_zero("uses").alias("value_count"),
+            F.count("value").alias("unique_count"),
+            F.min_by("value", popularity).alias("top_value"),
+            F.max("uses").alias("top_count"),
         )
     )
+
+
+def _time_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+
+
+def _as_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
+    """One row per cell: ``column_name``, ``value`` and ``weight``."""
+    seconds = {name: fractional(SECOND, since_epoch(F.col(name))) for name in _time_columns(rows)}
+    return (
+        rows.withColumns(seconds)
+        .unpivot(F.col(weight).alias("weight"), columns, *_COLUMN, "value")
+        .withColumn("value", F.col("value").cast("double"))
+        .where(F.isnotnull("value"))
+    )
+
+
+def _with_every_column(values: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return with_blank_rows(values, _COLUMN, [(name,) for name in columns])
+
+
+def _moments(rows: DataFrame, centre: Column) -> list[Column]:
+    """Weighted statistics. The nearer ``centre`` is to the mean, the fewer digits they lose."""
+    offset, weight = F.col("value") - centre, F.col("weight")
+    count, shift = F.sum(weight), F.sum(offset * weight)
+    squares = F.sum(offset * offset * weight) - shift * shift / count
+    deviation = F.sqrt(F.try_divide(F.greatest(squares, F.lit(0)), count - 1))
+    return [
+        sum_or_zero(weight).alias("value_count"),
+        (centre + shift / count).alias("mean_value"),
+        F.when(~F.col("column_name").isin(_time_columns(rows)), deviation).alias("std_value"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+    ]

@@ -1,25 +1,26 @@
 """Exact searches within a radius that never pair up all the sites of a dense area.
 
 Sites are binned in a 3-D grid and compared only with those in the cells around them. A cell
-with more than ``leaf_size`` sites is never opened. Its bounding box either settles the question
-for all its sites at once, or it is cut into finer cells and looked at again.
+with more than ``leaf_size`` sites is crowded and never opened. Its bounding box either settles
+the question for all its sites at once, or it is cut into finer cells and looked at again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import named, record
-from envspark.functions.geo import HAS_COORDINATES, chord_km, distance_km, position
-from envspark.workspace import materialize
+from envspark.functions.expressions import comparable, total
+from envspark.functions.geo import AXES, chord_km, distance_km, has_coordinates, position
+from envspark.operators.reshape import union_all
+from envspark.workspace import scratch_table
 
 LEAF_SIZE = 64
 
-_AXES = "xyz"
+# Each level cuts a crowded cell this many times along each axis.
 _CUTS = 4
 # At this depth, cells are a ten-billionth of the radius wide.
 _MAX_DEPTH = 17
@@ -38,34 +39,49 @@ class Neighbourhoods(NamedTuple):
     members: DataFrame
 
 
+class _Level(NamedTuple):
+    """One cell size of the grid."""
+
+    depth: int
+    has_crowds: bool
+    # The sites with their cells.
+    members: DataFrame
+    # The seekers with the cells in their reach, and the distances to each cell's bounding box.
+    visits: DataFrame
+    # The seekers with the sites in their reach, from the cells that are not crowded.
+    pairs: DataFrame
+
+
 def site_positions(locations: DataFrame) -> DataFrame:
     """``location_id`` and ``position`` of the sites that have valid coordinates."""
-    return locations.where(HAS_COORDINATES).selectExpr(
-        "location_id", f"{position('latitude', 'longitude')} AS position"
-    )
+    placed = locations.where(has_coordinates())
+    return placed.select("location_id", position("latitude", "longitude").alias("position"))
 
 
-def neighbourhoods(sites: DataFrame, radius_km: float, leaf_size: int = LEAF_SIZE) -> Neighbourhoods:
-    """The sites within ``radius_km`` of each of the :func:`site_positions`."""
-    enclosed = f"crowded AND farthest < {chord_km(radius_km) - _SLACK_KM}"
-    seekers = sites.toDF("seeker_id", "origin")
-    reaches, members = [], [sites.selectExpr("location_id", "string(location_id) AS group_id")]
-    for level in _descend(seekers, sites, [], radius_km, leaf_size, refine=f"NOT ({enclosed})"):
-        reaches.append(level.pairs.selectExpr("seeker_id", "string(location_id)"))
+def neighbourhoods(
+    sites: DataFrame, radius_km: float, leaf_size: int = LEAF_SIZE
+) -> Neighbourhoods:
+    """The sites within ``radius_km`` of each of the :func:`site_positions`.
+
+    A crowded cell that lies wholly within the radius is one group. Any other site is its own.
+    """
+    is_enclosed = F.col("crowded") & (F.col("farthest") < chord_km(radius_km) - _SLACK_KM)
+    seeker = F.col("seeker_id").alias("location_id")
+    site_group = F.col("location_id").cast("string").alias("group_id")
+    reaches, members = [], [sites.select("location_id", site_group)]
+    for level in _descend(sites, sites, [], radius_km, leaf_size, is_settled=is_enclosed):
+        reaches.append(level.pairs.select(seeker, site_group))
         if level.has_crowds:
-            cell_id = f"concat_ws('/', {level.depth}, cell.x, cell.y, cell.z)"
-            reaches.append(level.visits.where(enclosed).selectExpr("seeker_id", cell_id))
-            members.append(level.members.selectExpr("location_id", cell_id))
-    return Neighbourhoods(
-        materialize(reduce(DataFrame.union, reaches).toDF("location_id", "group_id")),
-        reduce(DataFrame.union, members),
-    )
+            cell_group = F.struct(F.lit(level.depth), "cell").cast("string").alias("group_id")
+            reaches.append(level.visits.where(is_enclosed).select(seeker, cell_group))
+            members.append(level.members.select("location_id", cell_group))
+    return Neighbourhoods(scratch_table(union_all(reaches)), union_all(members))
 
 
 def nearest_within(
     seekers: DataFrame,
     sites: DataFrame,
-    by: Sequence[str],
+    by: list[str],
     radius_km: float,
     leaf_size: int = LEAF_SIZE,
 ) -> DataFrame:
@@ -75,104 +91,95 @@ def nearest_within(
     seeker's ``location_id``, ``by``, and a struct ``nearest`` with ``distance_km`` and the site's
     other columns. Distances are compared at six decimals, ties to the smaller id.
     """
-    details = [name for name in sites.columns if name not in (*by, "position")]
+    details = sites.drop(*by, "position").columns
     one_per_place = sites.groupBy(*by, "position").agg(
-        *named(**{name: f"min_by({name}, location_id)" for name in details})
+        *(F.min_by(name, "location_id").alias(name) for name in details)
     )
 
     def drop_outdone(visits: DataFrame) -> DataFrame:
-        best = f"min(farthest) OVER (PARTITION BY {', '.join(['seeker_id', *by])})"
-        return visits.selectExpr("*", f"{best} AS best").where(f"nearest <= best + {_SLACK_KM}")
-
-    levels = _descend(
-        seekers.selectExpr(*by, "location_id AS seeker_id", "position AS origin"),
-        one_per_place,
-        by,
-        radius_km,
-        leaf_size,
-        narrow=drop_outdone,
-    )
-    found = (level.pairs.select("seeker_id", *by, "distance_km", *details) for level in levels)
-    site = f"struct(distance_km, {', '.join(details)})"
+        """Forget the cells that lie wholly beyond another one."""
+        bound = F.min("farthest").over(Window.partitionBy("seeker_id", *by)) + _SLACK_KM
+        return visits.withColumn("bound", bound).where(F.col("closest") <= F.col("bound"))
+
+    levels = _descend(seekers, one_per_place, by, radius_km, leaf_size, narrow=drop_outdone)
+    site = F.struct("distance_km", *details)
+    ranking = F.struct(comparable("distance_km"), "location_id")
     return (
-        reduce(DataFrame.union, found)
+        union_all(level.pairs.select("seeker_id", *by, "distance_km", *details) for level in levels)
         .groupBy("seeker_id", *by)
-        .agg(*named(nearest=f"min_by({site}, struct(round(distance_km, 6), location_id))"))
+        .agg(F.min_by(site, ranking).alias("nearest"))
         .withColumnRenamed("seeker_id", "location_id")
     )
 
 
-class _Level(NamedTuple):
-    depth: int
-    has_crowds: bool
-    members: DataFrame
-    visits: DataFrame
-    pairs: DataFrame
-
-
 def _descend(
     seekers: DataFrame,
     sites: DataFrame,
-    by: Sequence[str],
+    by: list[str],
     radius_km: float,
     leaf_size: int,
-    narrow: Callable[[DataFrame], DataFrame] = lambda visits: visits,
-    refine: str = "true",
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
+    is_settled: Column | None = None,
 ) -> Iterator[_Level]:
     """Walk from coarse cells to fine ones, for as long as a seeker visits a crowded cell.
 
-    Each level has the sites with their cells (``members``), the seekers with the cells in their
-    reach (``visits``), and the seekers with the sites in reach in uncrowded cells (``pairs``).
-    ``narrow`` may discard visits, and only crowded cells that meet ``refine`` are cut further.
+    ``narrow`` may discard visits. A crowded cell is not cut for a visit that ``is_settled``.
     """
+    seeker = [*by, "seeker_id", "origin"]
     reach = chord_km(radius_km) + _SLACK_KM
     width = parent_width = 2 * reach
-    frontier = seekers
-    for axis in _AXES:
-        low, high = (f"floor((origin.{axis} {sign} {reach}D) / {width}D)" for sign in "-+")
-        frontier = frontier.selectExpr("*", f"explode(sequence({low}, {high})) AS {axis}")
-    frontier = frontier.selectExpr(*seekers.columns, "struct(x, y, z) AS parent")
+    frontier = _cells_around(seekers.select(*by, "location_id", "position").toDF(*seeker), reach)
 
     for depth in range(_MAX_DEPTH + 1):
-        members = sites.select("*", *named(parent=_cell(parent_width), cell=_cell(width)))
+        members = sites.withColumns({"parent": _cell(parent_width), "cell": _cell(width)})
         cells = members.groupBy(*by, "parent", "cell").agg(
-            *named(crowded=f"count(*) > {leaf_size} AND {depth < _MAX_DEPTH}"),
-            *named(**{f"{f}_{a}": f"{f}(position.{a})" for f in ("min", "max") for a in _AXES}),
-        )
-        visits = (
-            frontier.join(cells, [*by, "parent"])
-            .select(
-                "*",
-                *named(
-                    nearest=_length("greatest(min_{0} - origin.{0}, origin.{0} - max_{0}, 0)"),
-                    farthest=_length("greatest(origin.{0} - min_{0}, max_{0} - origin.{0})"),
-                ),
-            )
-            .where(f"nearest <= {reach}D")
+            ((F.count("*") > leaf_size) & (depth < _MAX_DEPTH)).alias("crowded"),
+            *(F.min(f"position.{axis}").alias(f"min_{axis}") for axis in AXES),
+            *(F.max(f"position.{axis}").alias(f"max_{axis}") for axis in AXES),
         )
         has_crowds = not cells.where("crowded").isEmpty()
+        visits = frontier.join(cells, [*by, "parent"]).withColumns(_distances_to_box())
+        visits = visits.where(F.col("closest") <= reach)
         if has_crowds:
-            visits = materialize(narrow(visits))
+            visits = scratch_table(narrow(visits) if narrow else visits)
         pairs = (
-            visits.where("NOT crowded")
-            .select(*seekers.columns, "cell")
+            visits.where(~F.col("crowded"))
+            .select(*seeker, "cell")
             .join(members, [*by, "cell"])
-            .select("*", *named(distance_km=distance_km("origin", "position")))
-            .where(f"distance_km <= {radius_km}")
+            .withColumn("distance_km", distance_km(F.col("origin"), F.col("position")))
+            .where(F.col("distance_km") <= radius_km)
         )
         yield _Level(depth, has_crowds, members, visits, pairs)
 
-        frontier = visits.where(f"crowded AND {refine}").selectExpr(*seekers.columns, "cell AS parent")
+        unsettled = visits if is_settled is None else visits.where(~is_settled)
+        frontier = unsettled.where("crowded").select(*seeker, F.col("cell").alias("parent"))
         if not has_crowds or frontier.isEmpty():
             return
-        open_cells = frontier.selectExpr(*by, "parent AS cell").distinct()
-        sites = materialize(members.join(open_cells, [*by, "cell"]).select(*sites.columns))
+        cut_cells = frontier.select(*by, F.col("parent").alias("cell")).distinct()
+        sites = scratch_table(members.join(cut_cells, [*by, "cell"]).select(*sites.columns))
         parent_width, width = width, width / _CUTS
 
 
-def _cell(width: float) -> str:
-    return record(**{axis: f"floor(position.{axis} / {width}D)" for axis in _AXES})
+def _cells_around(seekers: DataFrame, reach: float) -> DataFrame:
+    """Each seeker with each ``parent`` cell of the coarsest level in its reach: at most eight."""
+    around = seekers
+    for axis in AXES:
+        origin = F.col(f"origin.{axis}")
+        low, high = (F.floor((origin + offset) / (2 * reach)) for offset in (-reach, reach))
+        around = around.withColumn(axis, F.explode(F.sequence(low, high)))
+    return around.select(*seekers.columns, F.struct(*AXES).alias("parent"))
+
+
+def _cell(width: float) -> Column:
+    return F.struct(*(F.floor(F.col(f"position.{axis}") / width).alias(axis) for axis in AXES))
 
 
-def _length(per_axis: str) -> str:
-    return f"sqrt({' + '.join(f'pow({per_axis.format(axis)}, 2)' for axis in _AXES)})"
+def _distances_to_box() -> dict[str, Column]:
+    """The straight distances from ``origin`` to a cell's ``closest`` and ``farthest`` point."""
+    closest, farthest = [], []
+    for axis in AXES:
+        above_min = F.col(f"origin.{axis}") - F.col(f"min_{axis}")
+        below_max = F.col(f"max_{axis}") - F.col(f"origin.{axis}")
+        closest.append(F.least(above_min, below_max, F.lit(0)) ** 2)
+        farthest.append(F.greatest(above_min, below_max) ** 2)
+    return {"closest": F.sqrt(total(closest)), "farthest": F.sqrt(total(farthest))}

@@ -1,83 +1,87 @@
-"""Exact quantiles of groups of any size, from counts of their distinct values."""
+"""Exact quantiles of groups of any size, from counts of their distinct values.
+
+Spark's own ``percentile`` holds all of a group's values in one task's memory. Here a group is
+sorted in one task only if it is checked to be small, and otherwise split into value ranges.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from envspark.workspace import checkpoint, scratch_table
 
-from envspark.functions.expressions import named
-from envspark.workspace import materialize
+MAX_VALUES_PER_TASK = 1_000_000
 
-# Spark's `percentile` keeps a group's distinct values in one task's memory.
-MAX_VALUES_IN_MEMORY = 200_000
+Ranker = Callable[[DataFrame, list[str]], DataFrame]
 
 
-def count_values(rows: DataFrame, keys: Sequence[str], weight: str = "1") -> DataFrame:
+def count_values(rows: DataFrame, keys: list[str], weight: str | None = None) -> DataFrame:
     """The stored ``weight`` of each non-null ``value`` per group: the input of the others here."""
-    present = rows.where("value IS NOT NULL")
-    return materialize(present.groupBy(*keys, "value").agg(*named(weight=f"sum({weight})")))
+    uses = F.sum(weight) if weight else F.count("*")
+    present = rows.where(F.isnotnull("value"))
+    return scratch_table(present.groupBy(*keys, "value").agg(uses.alias("weight")))
 
 
 def exact_quantiles(
     counts: DataFrame,
-    keys: Sequence[str],
+    keys: list[str],
     shares: Mapping[str, float],
-    max_in_memory: int = MAX_VALUES_IN_MEMORY,
+    max_per_task: int = MAX_VALUES_PER_TASK,
 ) -> DataFrame:
-    """One row per group with the named quantiles, interpolated linearly between neighbours."""
-    return _method_for(counts, keys, max_in_memory)(counts, keys, shares)
+    """Per group: ``value_count`` and the named quantiles, interpolated between neighbours."""
+    rank = _ranker(counts, keys, max_per_task)
+    quantiles = [_quantile(share).alias(name) for name, share in shares.items()]
+    return rank(counts, keys).groupBy(*keys, "value_count").agg(*quantiles)
 
 
 def median_and_mad(
-    counts: DataFrame, keys: Sequence[str], max_in_memory: int = MAX_VALUES_IN_MEMORY
+    counts: DataFrame, keys: list[str], max_per_task: int = MAX_VALUES_PER_TASK
 ) -> DataFrame:
     """Per group: ``value_count``, ``median_value`` and ``mad``, the median distance from it."""
-    quantiles = _method_for(counts, keys, max_in_memory)
-    distances = counts.join(quantiles(counts, keys, {"median_value": 0.5}), list(keys)).selectExpr(
-        *keys, "median_value", "abs(value - median_value) AS value", "weight"
-    )
-    return quantiles(distances, [*keys, "median_value"], {"mad": 0.5})
+    rank = _ranker(counts, keys, max_per_task)
+    median = _quantile(0.5)
+    medians = rank(counts, keys).groupBy(*keys).agg(median.alias("median_value"))
+    distance = F.abs(F.col("value") - F.col("median_value"))
+    distances = rank(counts.join(medians, keys).withColumn("value", distance), keys)
+    return distances.groupBy(*keys, "value_count", "median_value").agg(median.alias("mad"))
 
 
-def _method_for(counts: DataFrame, keys: Sequence[str], max_in_memory: int):
-    widest = counts.groupBy(*keys).count().agg({"count": "max"}).first()[0] or 0
-    return _in_memory if widest <= max_in_memory else _by_slices
+def _ranker(counts: DataFrame, keys: list[str], max_per_task: int) -> Ranker:
+    """How to add each group's ``value_count``, and the count ``reached`` with each value."""
+    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    return _rank_whole_groups if widest <= max_per_task else _rank_by_ranges
 
 
-def _in_memory(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    together = f"percentile(value, array({', '.join(map(str, shares.values()))}), weight)"
-    results = {name: f"{together}[{index}]" for index, name in enumerate(shares)}
-    return counts.groupBy(*keys).agg(*named(value_count="sum(weight)", **results))
+def _rank_whole_groups(counts: DataFrame, keys: list[str]) -> DataFrame:
+    group = Window.partitionBy(*keys)
+    weight = F.sum("weight")
+    return counts.withColumns(
+        {"reached": weight.over(group.orderBy("value")), "value_count": weight.over(group)}
+    )
 
 
-def _by_slices(counts: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
-    """Spread each group over value ranges, and sort only the ranges that hold a wanted rank."""
-    group = ", ".join(keys)
-    sliced = materialize(
-        counts.repartitionByRange(*keys, "value").selectExpr("*", "spark_partition_id() AS slice")
-    )
-    ranks = {name: f"{share}D * (value_count - 1)" for name, share in shares.items()}
-    holds_a_rank = " OR ".join(
-        f"(ceil({rank}) >= below AND floor({rank}) < below + size)" for rank in ranks.values()
+def _rank_by_ranges(counts: DataFrame, keys: list[str]) -> DataFrame:
+    # The ranges come from a sample, so they are stored to be the same in both uses.
+    spread = counts.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id())
+    ranges = checkpoint(spread)
+    group = Window.partitionBy(*keys)
+    offsets = (
+        ranges.groupBy(*keys, "range")
+        .agg(F.sum("weight").alias("size"))
+        .withColumn("below", F.sum("size").over(group.orderBy("range")) - F.col("size"))
+        .withColumn("value_count", F.sum("size").over(group))
     )
-    wanted = (
-        sliced.groupBy(*keys, "slice")
-        .agg(*named(size="sum(weight)"))
-        .selectExpr(
-            "*",
-            f"sum(size) OVER (PARTITION BY {group} ORDER BY slice) - size AS below",
-            f"sum(size) OVER (PARTITION BY {group}) AS value_count",
-        )
-        .where(holds_a_rank)
-    )
-    ranked = sliced.join(wanted, [*keys, "slice"]).selectExpr(
-        "*", f"below + sum(weight) OVER (PARTITION BY {group}, slice ORDER BY value) AS reached"
-    )
-    results = {}
-    for name, rank in ranks.items():
-        lower, upper = (f"min(value) FILTER (WHERE reached > {f}({rank}))" for f in ("floor", "ceil"))
-        fraction = f"({rank} - floor({rank}))"
-        between = f"(1 - {fraction}) * {lower} + {fraction} * {upper}"
-        results[name] = f"IF({lower} = {upper}, {lower}, {between})"
-    return ranked.groupBy(*keys, "value_count").agg(*named(**results))
+    in_range = F.sum("weight").over(Window.partitionBy(*keys, "range").orderBy("value"))
+    return ranges.join(offsets, [*keys, "range"]).withColumn("reached", F.col("below") + in_range)
+
+
+def _quantile(share: float) -> Column:
+    """The aggregate that reads a quantile off ranked values."""
+    index = share * (F.col("value_count") - 1)
+    lower = F.min(F.when(F.col("reached") > F.floor(index), F.col("value")))
+    upper = F.min(F.when(F.col("reached") > F.ceil(index), F.col("value")))
+    fraction = F.max(index % 1)
+    return F.when(lower == upper, lower).otherwise((1 - fraction) * lower + fraction * upper)

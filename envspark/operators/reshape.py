@@ -1,15 +1,17 @@
-"""Moving between wide and long layouts."""
+"""Renaming, stacking, and moving between wide and long layouts."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from envspark.functions.expressions import array, literal, named, record
 from envspark.functions.text import clean_name
+from envspark.sources.tables import constant_rows
 
 
 def normalize_columns(rows: DataFrame) -> DataFrame:
@@ -21,27 +23,30 @@ def normalize_columns(rows: DataFrame) -> DataFrame:
     return rows.toDF(*names)
 
 
-def unpivot(
-    rows: DataFrame,
-    keep: Sequence[str],
-    columns: Sequence[str],
-    label: str = "variable",
-    value: str = "value",
-) -> DataFrame:
-    """One row per input row and listed column, nulls included."""
-    return rows.unpivot(list(keep), list(columns), label, value)
+def union_all(parts: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more DataFrames that have the same column names."""
+    return reduce(DataFrame.unionByName, parts)
+
+
+def with_blank_rows(rows: DataFrame, keys: Sequence[str], values: Iterable[tuple]) -> DataFrame:
+    """Add a row of nulls for each key, so that grouping gives it a line even without data."""
+    schema = StructType([rows.schema[key] for key in keys])
+    blanks = constant_rows(rows.sparkSession, schema, values)
+    return rows.unionByName(blanks, allowMissingColumns=True)
 
 
 def aggregate_each(
-    rows: DataFrame, columns: Sequence[str], label: str, by: Sequence[str] = (), **aggregates: str
+    rows: DataFrame,
+    columns: Sequence[str],
+    aggregates: Callable[[str], list[Column]],
+    label: str,
+    by: Sequence[str] = (),
 ) -> DataFrame:
     """The same aggregates for many columns, as one row per group and column.
 
-    ``{0}`` in an aggregate stands for the column, whose name is returned in ``label``. Rows are
-    aggregated while still wide, and only the totals are unpivoted.
+    ``aggregates`` gives the aliased aggregates for a column, whose name is returned in ``label``.
+    Rows are aggregated while still wide, and only the totals are unpivoted.
     """
-    records = array(
-        record(**{label: literal(column)}, **{n: sql.format(column) for n, sql in aggregates.items()})
-        for column in columns
-    )
-    return rows.groupBy(*by).agg(*named(records=records)).select(*by, F.inline("records"))
+    records = [F.struct(F.lit(name).alias(label), *aggregates(name)) for name in columns]
+    totals = rows.groupBy(*by).agg(F.array(*records).alias("records"))
+    return totals.select(*by, F.inline("records"))

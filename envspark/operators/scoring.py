@@ -4,32 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from envspark.functions.expressions import as_flag
 from envspark.functions.scores import RULES, Rules
-from envspark.schemas import FLAGS
+from envspark.schemas import BEST_FLAG, FLAGS, SCORES
 
-_BEST = "best_overall_day_flag"
 
-
-def add_scores(hours: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Add ``planting_readiness`` and ``allergy_risk``."""
-    return hours.selectExpr(
-        "*",
-        f"{rules.planting_readiness()} AS planting_readiness",
-        f"{rules.allergy_risk()} AS allergy_risk",
+def add_scores_and_flags(hours: DataFrame, rules: Rules = RULES) -> DataFrame:
+    """Add both scores and all eight flags to rows that have both feeds' measures."""
+    scored = hours.withColumns(
+        {"planting_readiness": rules.planting_readiness(), "allergy_risk": rules.allergy_risk()}
     )
+    return add_flags(scored, FLAGS, rules)
 
 
-def add_flags(hours: DataFrame, flags: Sequence[str] = FLAGS, rules: Rules = RULES) -> DataFrame:
-    """Add or replace the named flags. The best-hour flag comes last, as it reads others."""
-    formulas = {name: F.expr(sql) for name, sql in rules.flags(*flags).items()}
-    best = formulas.pop(_BEST, None)
+def add_flags(hours: DataFrame, flags: Sequence[str], rules: Rules = RULES) -> DataFrame:
+    """Add or replace the named flags: 1 if raised, and 0 if not or if an input is missing."""
+    formulas = {flag: as_flag(rules.raises(flag)) for flag in flags}
+    # The best-hour flag reads three of the others, so it comes after them.
+    best = formulas.pop(BEST_FLAG, None)
     flagged = hours.withColumns(formulas)
-    return flagged if best is None else flagged.withColumn(_BEST, best)
+    return flagged if best is None else flagged.withColumn(BEST_FLAG, best)
 
 
-def add_scores_and_flags(hours: DataFrame, rules: Rules = RULES) -> DataFrame:
-    """Add both scores and all eight flags to rows that have both feeds' measures."""
-    return add_flags(add_scores(hours, rules), rules=rules)
+def score_subtotals() -> list[Column]:
+    """Each score's sum and count in a group, from which :func:`score_means` can be taken."""
+    sums = [F.sum(score).alias(f"{score}_sum") for score in SCORES]
+    return sums + [F.count(score).alias(f"{score}_count") for score in SCORES]
+
+
+def score_means() -> list[Column]:
+    """``avg_<score>`` over rows of :func:`score_subtotals`: true means, not means of means."""
+    return [
+        F.try_divide(F.sum(f"{score}_sum"), F.sum(f"{score}_count")).alias(f"avg_{score}")
+        for score in SCORES
+    ]

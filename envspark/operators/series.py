@@ -1,181 +1,179 @@
-"""Ordered operations on series of any length.
+"""Ordered operations on a site's series, however long it is.
 
 A window over a site alone would sort the site's whole history in one task. Here a series is cut
 into blocks of days that are processed in parallel, and only a row or two per block travels on
-to connect the blocks.
+to connect the blocks. Times must be unique within a site.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
-from envspark.functions.clock import DAY, EPOCH, HOUR, day_of, micros_between
-from envspark.functions.expressions import named
+from envspark.functions.clock import DAY, HOUR, MICROSECOND, interval, since_epoch, whole
+from envspark.functions.expressions import aliased
 
-BLOCK_DAYS = 14
-_MICROS = 10**6
+BLOCK = 14 * DAY
 
+_SITE = "location_id"
+_SITE_BLOCK = [_SITE, "block"]
 
-def hourly_axis(spans: DataFrame, start: str, end: str, name: str) -> DataFrame:
-    """One row per span and hour from ``start`` up to at most ``end``, in column ``name``."""
-    block = f"INTERVAL {BLOCK_DAYS * 24} HOURS"
-    keys = [column for column in spans.columns if column not in (start, end)]
-    return (
-        spans.where(f"{start} <= {end}")
-        .selectExpr("*", f"explode(sequence({start}, {end}, {block})) AS block_start")
-        .repartition(*keys, "block_start")
-        .selectExpr(
-            *keys,
-            f"""explode(sequence(
-                block_start, least({end}, block_start + {block} - INTERVAL 1 HOUR), INTERVAL 1 HOUR
-            )) AS {name}""",
-        )
-    )
 
+class Total(NamedTuple):
+    """An aggregate that can be taken in parts and then again over them: sum, min or max."""
 
-def fill_series(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    columns: Sequence[str],
-    block_days: int = BLOCK_DAYS,
-) -> DataFrame:
-    """Give each null its series' nearest earlier value, else the nearest later one.
+    function: Callable[[str], Column]
+    of: Column
 
-    Times must be unique within a series.
-    """
-    blocked = _in_blocks(rows, time, block_days)
-    ends = blocked.groupBy(*keys, "block").agg(
-        *named(**{f"first_{c}": _present("min_by", c, time) for c in columns}),
-        *named(**{f"last_{c}": _present("max_by", c, time) for c in columns}),
+
+def hourly_axis(hours: DataFrame, block: timedelta = BLOCK) -> DataFrame:
+    """Per site, a ``valid_at`` for every hour from its first row up to at most its last."""
+    block_end = F.least("until", F.col("block_start") + interval(block - HOUR))
+    return (
+        hours.groupBy(_SITE)
+        .agg(F.min("valid_at").alias("since"), F.max("valid_at").alias("until"))
+        .withColumn("block_start", F.explode(F.sequence("since", "until", interval(block))))
+        .repartition(_SITE, "block_start")
+        .withColumn("valid_at", F.explode(F.sequence("block_start", block_end, interval(HOUR))))
+        .select(_SITE, "valid_at")
     )
-    earlier = _over(keys, "block", "UNBOUNDED PRECEDING AND 1 PRECEDING")
-    everywhere = _over(keys, "block", "UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING")
-    incoming = ends.selectExpr(
-        *keys,
-        "block",
-        *(
-            f"coalesce(last(last_{c}, true) {earlier}, first(first_{c}, true) {everywhere}) "
-            f"AS incoming_{c}"
-            for c in columns
-        ),
+
+
+def fill_series(hours: DataFrame, columns: Sequence[str], block: timedelta = BLOCK) -> DataFrame:
+    """Give each null its site's nearest earlier value, else the nearest later one."""
+    blocked = hours.withColumn("block", _block_of(F.col("valid_at"), block))
+    times = {name: F.when(F.isnotnull(name), F.col("valid_at")) for name in columns}
+    ends = blocked.groupBy(*_SITE_BLOCK).agg(
+        *(F.min_by(name, times[name]).alias(f"first_{name}") for name in columns),
+        *(F.max_by(name, times[name]).alias(f"last_{name}") for name in columns),
     )
-    so_far = _over([*keys, "block"], time, "UNBOUNDED PRECEDING AND CURRENT ROW")
-    return blocked.join(incoming, [*keys, "block"]).selectExpr(
-        *(
-            f"coalesce(last({c}, true) {so_far}, incoming_{c}) AS {c}" if c in columns else c
-            for c in rows.columns
+    blocks = Window.partitionBy(_SITE).orderBy("block")
+    earlier, everywhere = _up_to(blocks, -1), _up_to(blocks, Window.unboundedFollowing)
+    incoming = {
+        f"incoming_{name}": F.coalesce(
+            F.last(f"last_{name}", ignorenulls=True).over(earlier),
+            F.first(f"first_{name}", ignorenulls=True).over(everywhere),
         )
+        for name in columns
+    }
+    so_far = _up_to(Window.partitionBy(*_SITE_BLOCK).orderBy("valid_at"), Window.currentRow)
+    return (
+        blocked.join(ends.select(*_SITE_BLOCK, *aliased(incoming)), _SITE_BLOCK)
+        .withColumns({name: _last_or_incoming(name, F.col(name), so_far) for name in columns})
+        .select(*hours.columns)
     )
 
 
 def carry(
     rows: DataFrame,
-    keys: Sequence[str],
     time: str,
-    values: Mapping[str, str],
+    values: Mapping[str, Column],
     *,
     from_later: bool = False,
     include_own: bool = True,
-    block_days: int = BLOCK_DAYS,
+    block: timedelta = BLOCK,
 ) -> DataFrame:
-    """Add, for each named expression, its nearest non-null value among a series' earlier rows.
+    """Add, for each named value, the nearest one that is not null among the site's earlier rows.
 
-    ``from_later`` looks at later rows instead. Times must be unique within a series.
+    ``from_later`` looks at later rows instead.
     """
-    direction, nearest = ("DESC", "min_by") if from_later else ("ASC", "max_by")
-    blocked = _in_blocks(rows, time, block_days)
-    other_blocks = _over(keys, f"block {direction}", "UNBOUNDED PRECEDING AND 1 PRECEDING")
-    incoming = (
-        blocked.groupBy(*keys, "block")
-        .agg(*named(**{name: _present(nearest, sql, time) for name, sql in values.items()}))
-        .selectExpr(
-            *keys, "block", *(f"last({n}, true) {other_blocks} AS incoming_{n}" for n in values)
-        )
-    )
-    frame_end = "CURRENT ROW" if include_own else "1 PRECEDING"
-    own_block = _over([*keys, "block"], f"{time} {direction}", f"UNBOUNDED PRECEDING AND {frame_end}")
-    return blocked.join(incoming, [*keys, "block"]).selectExpr(
-        *rows.columns,
-        *(f"coalesce(last({sql}, true) {own_block}, incoming_{n}) AS {n}" for n, sql in values.items()),
+    direction, nearest = (F.desc, F.min_by) if from_later else (F.asc, F.max_by)
+    blocked = rows.withColumn("block", _block_of(F.col(time), block))
+    outgoing = {
+        name: nearest(value, F.when(value.isNotNull(), F.col(time)))
+        for name, value in values.items()
+    }
+    other_blocks = _up_to(Window.partitionBy(_SITE).orderBy(direction("block")), -1)
+    incoming = {
+        f"incoming_{name}": F.last(name, ignorenulls=True).over(other_blocks) for name in values
+    }
+    ends = blocked.groupBy(*_SITE_BLOCK).agg(*aliased(outgoing))
+    own_block = Window.partitionBy(*_SITE_BLOCK).orderBy(direction(time))
+    so_far = _up_to(own_block, Window.currentRow if include_own else -1)
+    return (
+        blocked.join(ends.select(*_SITE_BLOCK, *aliased(incoming)), _SITE_BLOCK)
+        .withColumns({name: _last_or_incoming(name, values[name], so_far) for name in values})
+        .select(*rows.columns, *values)
     )
 
 
 def stretches(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    continues: str,
-    totals: Mapping[str, tuple[str, str]],
-    block_days: int = BLOCK_DAYS,
+    hours: DataFrame,
+    continues: Callable[[Column], Column],
+    totals: Mapping[str, Total],
+    block: timedelta = BLOCK,
 ) -> DataFrame:
-    """One row per longest stretch of a series, with ``first_<time>``, ``last_<time>`` and totals.
+    """One row per longest stretch of a site's rows: ``first_valid_at``, ``last_valid_at``, totals.
 
-    ``continues`` is a condition on ``{gap}``, the interval since the previous row. ``totals``
-    maps a name to an aggregate ('sum', 'min' or 'max') and the expression it is taken of.
+    ``continues`` tells from the interval since the previous row whether the stretch goes on.
     """
-    first, last = f"first_{time}", f"last_{time}"
-    totals = {first: ("min", time), last: ("max", time), **totals}
-
-    def fuse(pieces: DataFrame, scope: list[str], adjacent: str, *carried: str) -> DataFrame:
-        ordered = _over(scope, first)
-        joins_on = continues.format(gap=f"({first} - lag({last}) {ordered})")
+    time = F.col("valid_at")
+    totals = {"first_valid_at": Total(F.min, time), "last_valid_at": Total(F.max, time), **totals}
+    aggregates = [total.function(name).alias(name) for name, total in totals.items()]
+
+    def fuse(pieces: DataFrame, scope: list[str], across_blocks: bool) -> DataFrame:
+        ordered = Window.partitionBy(*scope).orderBy("first_valid_at")
+        goes_on = continues(F.col("first_valid_at") - F.lag("last_valid_at").over(ordered))
+        if across_blocks:
+            goes_on &= F.lag("block").over(ordered) != F.col("block")
         return (
-            pieces.selectExpr("*", f"IF({adjacent.format(ordered)} AND {joins_on}, 0, 1) AS opens")
-            .selectExpr("*", f"sum(opens) {ordered} AS stretch")
+            pieces.withColumn("opens", F.when(goes_on, 0).otherwise(1))
+            .withColumn("stretch", F.sum("opens").over(ordered))
             .groupBy(*scope, "stretch")
-            .agg(*named(**{name: f"{how}({name})" for name, (how, _) in totals.items()}))
-            .select(*keys, *totals, *carried)
+            .agg(*aggregates)
         )
 
-    single_rows = _in_blocks(rows, time, block_days).select(
-        *keys, "block", *named(**{name: sql for name, (_, sql) in totals.items()})
+    single_rows = hours.select(
+        _SITE,
+        _block_of(time, block).alias("block"),
+        *(total.of.alias(name) for name, total in totals.items()),
     )
-    fragments = fuse(single_rows, [*keys, "block"], "true", "block", "stretch")
+    fragments = fuse(single_rows, _SITE_BLOCK, across_blocks=False)
     # Only a block's first and last fragment can continue elsewhere; the rest stay spread out.
-    at_edge = f"stretch IN (1, max(stretch) OVER (PARTITION BY {', '.join(keys)}, block))"
-    fragments = fragments.selectExpr("*", f"IF({at_edge}, NULL, block) AS inner_block")
-    return fuse(fragments.drop("stretch"), [*keys, "inner_block"], "lag(block) {} != block")
+    is_last = F.col("stretch") == F.max("stretch").over(Window.partitionBy(*_SITE_BLOCK))
+    is_inner = (F.col("stretch") > 1) & ~is_last
+    fragments = fragments.withColumn("inner_block", F.when(is_inner, F.col("block")))
+    return fuse(fragments, [_SITE, "inner_block"], across_blocks=True).select(_SITE, *totals)
 
 
 def trailing_means(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    span_hours: Mapping[str, int],
-    block_days: int = BLOCK_DAYS,
+    hours: DataFrame, span_hours: Mapping[str, int], block: timedelta = BLOCK
 ) -> DataFrame:
     """Per row, ``<column>_mean_<n>h`` and the value count ``<column>_hours`` of the last n hours.
 
     The span is true time, with its start excluded. Rows near the end of a block are also lent
     to the blocks that look back on them.
     """
-    block_micros = block_days * DAY * _MICROS
-    reach = max(span_hours.values()) * HOUR * _MICROS
-    home, farthest = (f"floor((micros + {ahead}) / {block_micros})" for ahead in (0, reach))
-    lent = rows.selectExpr(*keys, time, *span_hours, f"{micros_between(EPOCH, time)} AS micros")
-    lent = lent.selectExpr("*", f"posexplode(sequence({home}, {farthest})) AS (hops, block)")
+    time = F.col("valid_at")
+    reach = interval(max(span_hours.values()) * HOUR)
+    blocks = F.sequence(_block_of(time, block), _block_of(time + reach, block))
+    ordered = Window.partitionBy(*_SITE_BLOCK).orderBy("micros")
     results = {}
-    for column, hours in span_hours.items():
-        span = (
-            f"OVER (PARTITION BY {', '.join(keys)}, block ORDER BY micros "
-            f"RANGE BETWEEN {hours * HOUR * _MICROS - 1} PRECEDING AND CURRENT ROW)"
-        )
-        results[f"{column}_mean_{hours}h"] = f"avg({column}) {span}"
-        results[f"{column}_hours"] = f"count({column}) {span}"
-    return lent.select(*keys, time, "hops", *named(**results)).where("hops = 0").drop("hops")
+    for name, length in span_hours.items():
+        span = ordered.rangeBetween(1 - length * HOUR // MICROSECOND, Window.currentRow)
+        results[f"{name}_mean_{length}h"] = F.avg(name).over(span)
+        results[f"{name}_hours"] = F.count(name).over(span)
+    return (
+        hours.withColumn("micros", whole(MICROSECOND, since_epoch(time)))
+        .select("*", F.posexplode(blocks).alias("blocks_ahead", "block"))
+        .withColumns(results)
+        .where(F.col("blocks_ahead") == 0)
+        .select(_SITE, "valid_at", *results)
+    )
 
 
-def _in_blocks(rows: DataFrame, time: str, block_days: int) -> DataFrame:
-    return rows.selectExpr("*", f"floor(unix_date({day_of(time)}) / {block_days}) AS block")
+def _block_of(time: Column, block: timedelta) -> Column:
+    return whole(block, since_epoch(time))
 
 
-def _present(pick: str, value: str, time: str) -> str:
-    return f"{pick}({value}, {time}) FILTER (WHERE {value} IS NOT NULL)"
+def _up_to(ordered: WindowSpec, last_row: int) -> WindowSpec:
+    return ordered.rowsBetween(Window.unboundedPreceding, last_row)
 
 
-def _over(keys: Sequence[str], order: str, frame: str | None = None) -> str:
-    rows = f" ROWS BETWEEN {frame}" if frame else ""
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {order}{rows})"
+def _last_or_incoming(name: str, value: Column, so_far: WindowSpec) -> Column:
+    """The last value within the block, else the one handed on from other blocks."""
+    return F.coalesce(F.last(value, ignorenulls=True).over(so_far), f"incoming_{name}")

@@ -3,39 +3,39 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from envspark.functions.clock import weekday_name
-from envspark.functions.expressions import literal, named, nan_as_null, nearest_int
+from envspark.functions.expressions import holds, nan_as_null, nearest_int, sum_or_zero
 from envspark.operators.keys import with_dense_key
 from envspark.schemas import FACT, FLAGS, FOREIGN_KEYS, STAR_TABLES
 
 MAX_NAME_LENGTH = 100
 
-# The fact columns that are not simply the staging column of the same name.
-_FACT_SOURCES = {
-    "pm25": "pm2_5",
-    "us_aqi": nearest_int("us_aqi"),
-    **{flag: f"{flag} = 1" for flag in FLAGS},
-}
-
 
 def datetime_dimension(staging: DataFrame, after: int = 0) -> DataFrame:
     """The distinct local times with their calendar fields, keyed in time order."""
-    times = staging.selectExpr("date AS timestamp_local").distinct()
-    return with_dense_key(times, "datetime_id", "timestamp_local", after).selectExpr(
-        "*",
-        *(f"{field}(timestamp_local) AS {field}" for field in ("year", "month", "day", "hour")),
-        f"{weekday_name('timestamp_local')} AS weekday",
+    time = "timestamp_local"
+    times = staging.select(F.col("date").alias(time)).distinct()
+    return with_dense_key(times, "datetime_id", time, after).withColumns(
+        {
+            "year": F.year(time),
+            "month": F.month(time),
+            "day": F.day(time),
+            "hour": F.hour(time),
+            "weekday": weekday_name(time),
+        }
     )
 
 
 def location_dimension(locations: DataFrame, after: int = 0) -> DataFrame:
     """The registered sites, keyed in the order of their ids, with names cut to the limit."""
-    sites = locations.selectExpr(
+    sites = locations.select(
         "location_id",
-        *(f"{nan_as_null(angle)} AS {angle}" for angle in ("latitude", "longitude")),
-        f"left(location_name, {MAX_NAME_LENGTH}) AS location_name",
-        f"coalesce(length(location_name) > {MAX_NAME_LENGTH}, false) AS name_was_cut",
+        nan_as_null("latitude").alias("latitude"),
+        nan_as_null("longitude").alias("longitude"),
+        F.substring("location_name", 1, MAX_NAME_LENGTH).alias("location_name"),
+        holds(F.length("location_name") > MAX_NAME_LENGTH).alias("name_was_cut"),
     )
     return with_dense_key(sites, "env_id", "location_id", after)
 
@@ -46,36 +46,32 @@ def facts(staging: DataFrame, times: DataFrame, sites: DataFrame, after: int = 0
     The dimensions should be stored tables. Spark then broadcasts one only if it is small, and
     otherwise splits the partitions of a very busy site.
     """
-    keyed = staging.join(sites.select("location_id", "env_id"), "location_id").join(
-        times.selectExpr("timestamp_local AS date", "datetime_id"), "date"
-    )
     key, *columns = STAR_TABLES[FACT].names
-    values = keyed.selectExpr(*(f"{_FACT_SOURCES.get(name, name)} AS {name}" for name in columns))
+    values = (
+        staging.join(times.select(F.col("timestamp_local").alias("date"), "datetime_id"), "date")
+        .join(sites.select("location_id", "env_id"), "location_id")
+        .withColumnRenamed("pm2_5", "pm25")
+        .withColumn("us_aqi", nearest_int("us_aqi"))
+        .withColumns({flag: F.col(flag) == 1 for flag in FLAGS})
+        .select(*columns)
+    )
     return with_dense_key(values, key, after=after)
 
 
-def foreign_key_audit(
-    column: str, rows: DataFrame, dimension: DataFrame, on: str, weight: str = "1"
-) -> DataFrame:
-    """One row that describes a fact foreign key and counts the rows that ``dimension`` lacks.
+def foreign_key_audit(column: str, uses: DataFrame, dimension: DataFrame, on: str) -> DataFrame:
+    """One row that describes a fact foreign key and counts what ``dimension`` lacks.
 
-    Rows are matched by the column ``on`` and count ``weight`` times each.
+    ``uses`` has each value of the column ``on`` once, with the ``count`` of its rows.
     """
-    known = dimension.selectExpr(on, "true AS is_known").distinct()
-    return (
-        rows.groupBy(on)
-        .agg(*named(uses=f"sum({weight})"))
-        .join(known, on, "left")
-        .agg(
-            *named(
-                constraint_name=literal(f"{FACT}_{column}_fkey"),
-                table_name=literal(FACT),
-                column_name=literal(column),
-                foreign_table=literal(FOREIGN_KEYS[column]),
-                foreign_column=literal(column),
-                checked_rows="coalesce(sum(uses), 0)",
-                orphan_rows="coalesce(sum(uses) FILTER (WHERE is_known IS NULL), 0)",
-                orphan_keys="count_if(is_known IS NULL)",
-            )
-        )
+    known = dimension.select(on, F.lit(True).alias("is_known"))
+    is_orphan = F.isnull("is_known")
+    return uses.join(known, on, "left").agg(
+        F.lit(f"{FACT}_{column}_fkey").alias("constraint_name"),
+        F.lit(FACT).alias("table_name"),
+        F.lit(column).alias("column_name"),
+        F.lit(FOREIGN_KEYS[column]).alias("foreign_table"),
+        F.lit(column).alias("foreign_column"),
+        sum_or_zero("count").alias("checked_rows"),
+        sum_or_zero(F.when(is_orphan, F.col("count"))).alias("orphan_rows"),
+        F.count_if(is_orphan).alias("orphan_keys"),
     )

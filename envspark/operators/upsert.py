@@ -6,6 +6,7 @@ Stored rows carry an ``outcome``: how they came into the table, 'kept' for its f
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from envspark.operators.latest import latest_runs, newest_per_hour
 from envspark.schemas import RUN, SITE_HOUR
@@ -13,32 +14,33 @@ from envspark.schemas import RUN, SITE_HOUR
 
 def as_kept(rows: DataFrame) -> DataFrame:
     """Mark rows as a table's first content."""
-    return rows.selectExpr("*", "'kept' AS outcome")
+    return rows.withColumn("outcome", F.lit("kept"))
 
 
 def upsert_hours(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Insert new hours, and replace whole rows for which the batch has a strictly newer run."""
-    values = [name for name in stored.columns if name not in (*SITE_HOUR, "outcome")]
-    is_new, is_newer = "old.run_at IS NULL", "new.run_at > old.run_at"
+    values = F.struct(*stored.drop(*SITE_HOUR, "outcome").columns)
+    old = stored.select(*SITE_HOUR, values.alias("old"), "outcome")
+    new = newest_per_hour(batch).select(*SITE_HOUR, values.alias("new"))
+    is_new, is_newer = F.isnull("old"), F.col("new.run_at") > F.col("old.run_at")
+    winner = F.when(is_new | is_newer, F.col("new")).otherwise(F.col("old"))
+    outcome = F.when(is_new, "inserted").when(is_newer, "updated").otherwise(F.col("outcome"))
     return (
-        stored.alias("old")
-        .join(newest_per_hour(batch).alias("new"), list(SITE_HOUR), "full")
-        .selectExpr(
-            *SITE_HOUR,
-            *(f"IF({is_new} OR {is_newer}, new.{name}, old.{name}) AS {name}" for name in values),
-            f"""CASE WHEN {is_new} THEN 'inserted' WHEN {is_newer} THEN 'updated'
-                ELSE old.outcome END AS outcome""",
-        )
+        old.join(new, SITE_HOUR, "full")
+        .withColumns({"winner": winner, "outcome": outcome})
+        .select(*SITE_HOUR, "winner.*", "outcome")
     )
 
 
 def replace_sites(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Swap all rows of a site for the batch's latest run, if that is new or strictly newer."""
+    stored_runs = latest_runs(stored).withColumnRenamed("run_at", "stored_run_at")
+    is_new = F.isnull("stored_run_at")
     refreshed = (
         latest_runs(batch)
-        .join(latest_runs(stored).toDF("location_id", "stored_run_at"), "location_id", "left")
-        .where("stored_run_at IS NULL OR run_at > stored_run_at")
-        .selectExpr(*RUN, "IF(stored_run_at IS NULL, 'added', 'replaced') AS outcome")
+        .join(stored_runs, "location_id", "left")
+        .where(is_new | (F.col("run_at") > F.col("stored_run_at")))
+        .select(*RUN, F.when(is_new, "added").otherwise("replaced").alias("outcome"))
     )
     untouched = stored.join(refreshed, "location_id", "left_anti")
-    return untouched.unionByName(batch.join(refreshed, list(RUN)))
+    return untouched.unionByName(batch.join(refreshed, RUN))

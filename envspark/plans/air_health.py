@@ -4,57 +4,51 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from envspark.functions.clock import week_of
-from envspark.functions.expressions import as_flag, comparable, name_of_greatest, named
+from envspark.functions.clock import HOUR, interval, week_of
+from envspark.functions.expressions import as_flag, comparable, name_of_greatest
 from envspark.functions.scores import RULES
-from envspark.operators.reshape import aggregate_each, unpivot
-from envspark.operators.series import stretches, trailing_means
-from envspark.plans.current import current_conditions
+from envspark.operators.reshape import aggregate_each, with_blank_rows
+from envspark.operators.series import Total, stretches, trailing_means
 from envspark.plans.inputs import current_hours, site_names, with_local_day
-from envspark.schemas import AIR, POLLENS, SUB_INDICES, WEATHER
-from envspark.sources.tables import label_rows
+from envspark.schemas import AIR, POLLENS, SITE_DAY, SITE_HOUR, SUB_INDICES, WEATHER
 
 EXPOSURE_HOURS = {"pm2_5": 24, "ozone": 8}
 
-_AT_RISK = RULES.condition("respiratory_risk_flag")
-_POOR_AIR = RULES.condition("poor_air_quality_flag")
-
-
-def _current_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    hours = current_hours(spark, data_dir, AIR)
-    return hours.selectExpr("*", f"{RULES.allergy_risk()} AS allergy_risk")
-
 
 def allergy_alert_episodes(spark: SparkSession, data_dir: str, max_gap_hours: int = 3) -> DataFrame:
     """Group each site's hours of respiratory risk into episodes with a start, end and peak."""
     episodes = stretches(
-        _current_risk(spark, data_dir).where(_AT_RISK),
-        keys=["location_id"],
-        time="valid_at",
-        continues=f"{{gap}} <= INTERVAL {max_gap_hours} HOURS",
+        _current_risk(spark, data_dir).where(RULES.raises("respiratory_risk_flag")),
+        continues=lambda gap: gap <= interval(max_gap_hours * HOUR),
         totals={
-            "alert_hours": ("sum", "1"),
-            "peak_risk": ("max", "allergy_risk"),
-            "peak_at": ("min", f"struct(-{comparable('allergy_risk')}, valid_at)"),
-            "poor_air_hours": ("sum", as_flag(_POOR_AIR)),
+            "alert_hours": Total(F.sum, F.lit(1)),
+            "peak_risk": Total(F.max, F.col("allergy_risk")),
+            "peak_at": Total(F.min, F.struct(-comparable("allergy_risk"), "valid_at")),
+            "poor_air_hours": Total(F.sum, as_flag(RULES.raises("poor_air_quality_flag"))),
         },
     )
-    return episodes.withColumn("peak_at", episodes["peak_at.valid_at"])
+    return episodes.withColumn("peak_at", F.col("peak_at.valid_at"))
 
 
 def worst_allergy_sites_daily(spark: SparkSession, data_dir: str, sites: int = 10) -> DataFrame:
     """Rank each day's sites with the highest allergy risk."""
-    ranking = f"{comparable('peak_risk')} DESC, risk_hours DESC, location_id"
+    ranking = Window.partitionBy("local_day").orderBy(
+        comparable("peak_risk").desc(), F.desc("risk_hours"), "location_id"
+    )
     # Spark applies the rank limit in every task before it gathers a day's candidates.
     return (
         with_local_day(_current_risk(spark, data_dir))
-        .groupBy("location_id", "local_day")
-        .agg(*named(peak_risk="max(allergy_risk)", risk_hours=f"count_if({_AT_RISK})"))
-        .where("peak_risk IS NOT NULL")
-        .selectExpr("*", f"row_number() OVER (PARTITION BY local_day ORDER BY {ranking}) AS site_rank")
-        .where(f"site_rank <= {sites}")
+        .groupBy(*SITE_DAY)
+        .agg(
+            F.max("allergy_risk").alias("peak_risk"),
+            F.count_if(RULES.raises("respiratory_risk_flag")).alias("risk_hours"),
+        )
+        .where(F.isnotnull("peak_risk"))
+        .withColumn("site_rank", F.row_number().over(ranking))
+        .where(F.col("site_rank") <= sites)
         .join(site_names(spark, data_dir), "location_id", "left")
         .select("local_day", "site_rank", "location_id", "location_name", "peak_risk", "risk_hours")
     )
@@ -62,65 +56,76 @@ def worst_allergy_sites_daily(spark: SparkSession, data_dir: str, sites: int = 1
 
 def weekly_pollen_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the pollen species at each site by their weekly peak."""
-    hours = current_hours(spark, data_dir, AIR).selectExpr("*", f"{week_of('date')} AS week_start")
-    weekly = aggregate_each(
-        hours,
-        POLLENS,
-        label="pollen",
-        by=["location_id", "week_start"],
-        hour_count="count({0})",
-        avg_grains="avg({0})",
-        peak_grains="max({0})",
-        peak_at="min_by(valid_at, struct(-{0}, valid_at)) FILTER (WHERE {0} IS NOT NULL)",
+
+    def weekly_figures(name: str) -> list[Column]:
+        grains = F.col(name)
+        highest_then_earliest = F.when(grains.isNotNull(), F.struct(-grains, "valid_at"))
+        return [
+            F.count(grains).alias("hour_count"),
+            F.avg(grains).alias("avg_grains"),
+            F.max(grains).alias("peak_grains"),
+            F.min_by("valid_at", highest_then_earliest).alias("peak_at"),
+        ]
+
+    site_week = ["location_id", "week_start"]
+    species = {pollen: pollen.removesuffix("_pollen") for pollen in POLLENS}
+    hours = (
+        current_hours(spark, data_dir, AIR)
+        .withColumnsRenamed(species)
+        .withColumn("week_start", week_of("date"))
     )
-    return weekly.where("hour_count > 0").selectExpr(
-        "location_id",
-        "week_start",
-        "replace(pollen, '_pollen') AS species",
-        "* EXCEPT (location_id, week_start, pollen)",
-        """row_number() OVER (
-            PARTITION BY location_id, week_start ORDER BY peak_grains DESC, pollen
-        ) AS species_rank""",
+    ranking = Window.partitionBy(*site_week).orderBy(F.desc("peak_grains"), "species")
+    return (
+        aggregate_each(hours, list(species.values()), weekly_figures, "species", by=site_week)
+        .where(F.col("hour_count") > 0)
+        .withColumn("species_rank", F.row_number().over(ranking))
     )
 
 
 def dominant_pollutant_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per site which pollutant has the highest sub-index, and when the index disagrees."""
     dominant = name_of_greatest({index.removeprefix("us_aqi_"): index for index in SUB_INDICES})
-    highest = f"greatest({', '.join(SUB_INDICES)})"
+    highest = F.greatest(*SUB_INDICES)
     return (
         current_hours(spark, data_dir, AIR)
-        .groupBy("location_id", *named(pollutant=f"coalesce({dominant}, 'unknown')"))
+        .groupBy("location_id", F.coalesce(dominant, F.lit("unknown")).alias("pollutant"))
         .agg(
-            *named(
-                hour_count="count(*)",
-                poor_air_hours=f"count_if({_POOR_AIR})",
-                peak_sub_index=f"max({highest})",
-                mismatch_hours=f"count_if(us_aqi != {highest})",
-            )
+            F.count("*").alias("hour_count"),
+            F.count_if(RULES.raises("poor_air_quality_flag")).alias("poor_air_hours"),
+            F.max(highest).alias("peak_sub_index"),
+            F.count_if(F.col("us_aqi") != highest).alias("mismatch_hours"),
         )
     )
 
 
 def rolling_air_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each site's trailing 24-hour fine dust and 8-hour ozone."""
-    hours = current_hours(spark, data_dir, AIR)
-    return trailing_means(hours, ["location_id"], "valid_at", EXPOSURE_HOURS)
+    return trailing_means(current_hours(spark, data_dir, AIR), EXPOSURE_HOURS)
 
 
 def weather_air_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correlate every weather and soil variable with every air and pollen variable."""
-    pair = ["weather_variable", "air_variable"]
-    hours = current_conditions(spark, data_dir)
-    by_weather = unpivot(hours, AIR.measures, WEATHER.measures, pair[0], "x")
+    """Correlate every weather and soil variable with every air and pollen variable.
+
+    Each task adds its hours to the running totals of the 133 combinations, and only those
+    totals are shuffled.
+    """
+    names = ["weather_variable", "air_variable"]
+    values = (
+        current_hours(spark, data_dir, WEATHER)
+        .join(current_hours(spark, data_dir, AIR), SITE_HOUR)
+        .unpivot(AIR.measures, WEATHER.measures, "weather_variable", "x")
+        .unpivot(["weather_variable", "x"], AIR.measures, "air_variable", "y")
+        .where(F.isnotnull("x") & F.isnotnull("y"))
+    )
     # Spark's `corr` raises on a constant column in ANSI mode, so the coefficient is spelled out.
-    both_vary = "min(x) < max(x) AND min(y) < max(y)"
-    pearson = "try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y))"
-    found = (
-        unpivot(by_weather, [pair[0], "x"], AIR.measures, pair[1], "y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy(*pair)
-        .agg(*named(pair_count="count(*)", correlation=f"IF({both_vary}, {pearson}, NULL)"))
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    return (
+        with_blank_rows(values, names, product(WEATHER.measures, AIR.measures))
+        .groupBy(*names)
+        .agg(F.count("x").alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))
     )
-    every_pair = label_rows(spark, pair, product(WEATHER.measures, AIR.measures))
-    return every_pair.join(found, pair, "left").fillna(0, ["pair_count"])
+
+
+def _current_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_hours(spark, data_dir, AIR).withColumn("allergy_risk", RULES.allergy_risk())

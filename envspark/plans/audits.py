@@ -2,83 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from envspark.functions.clock import DAY, FORECAST_DAYS, day_of, seconds_between
-from envspark.functions.expressions import array, comparable, literal, named
+from envspark.functions.clock import DAY, SECOND, whole
+from envspark.functions.expressions import any_of, comparable, evaluated_once, holds
 from envspark.operators.cleaning import clean_hours, distinct_hours
+from envspark.operators.merge import hour_presence
 from envspark.operators.quantiles import count_values, median_and_mad
-from envspark.operators.reshape import aggregate_each, unpivot
+from envspark.operators.reshape import aggregate_each, union_all
 from envspark.operators.scoring import add_flags
 from envspark.plans.inputs import archive
-from envspark.schemas import FEEDS, FLAGS, RUN, RUN_HOUR, RUN_LOCAL_HOUR, WEATHER
-from envspark.sources.tables import read_hours, read_measure_catalog, read_responses, read_table
-from envspark.workspace import materialize
+from envspark.schemas import (
+    FEEDS,
+    FLAGS,
+    FORECAST_DAYS,
+    RUN,
+    RUN_HOUR,
+    RUN_LOCAL_HOUR,
+    WEATHER,
+    Feed,
+)
+from envspark.sources.responses import has_succeeded
+from envspark.sources.tables import read_hours, read_locations, read_measure_catalog, read_responses
+from envspark.workspace import scratch_table
 
 OUTLIER_MEASURES = ("temperature_2m", "wind_speed_10m", "soil_temperature_0cm")
 
 
-def _presence(weather: DataFrame, air: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Each key of either feed once, with ``in_weather`` and ``in_air``."""
-    return (
-        weather.selectExpr(*keys, "true AS is_weather")
-        .union(air.selectExpr(*keys, "false"))
-        .groupBy(*keys)
-        .agg(*named(in_weather="bool_or(is_weather)", in_air="bool_or(NOT is_weather)"))
-    )
-
-
 def feed_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per run how many hours the merge loses because only one feed has them."""
+    in_weather, in_air = F.col("weather_rows") > 0, F.col("air_rows") > 0
+    is_shared = in_weather & in_air
+    status = (
+        F.when(~F.bool_or(in_air), "no_air")
+        .when(~F.bool_or(in_weather), "no_weather")
+        .when(F.bool_and(is_shared), "complete")
+        .otherwise("partial")
+    )
     return (
-        _presence(*archive(spark, data_dir), RUN_LOCAL_HOUR)
+        hour_presence(*archive(spark, data_dir), RUN_LOCAL_HOUR)
         .groupBy(*RUN)
         .agg(
-            *named(
-                shared_hours="count_if(in_weather AND in_air)",
-                weather_only_hours="count_if(NOT in_air)",
-                air_only_hours="count_if(NOT in_weather)",
-                last_shared="max(date) FILTER (WHERE in_weather AND in_air)",
-                status="""CASE
-                    WHEN NOT bool_or(in_air) THEN 'no_air'
-                    WHEN NOT bool_or(in_weather) THEN 'no_weather'
-                    WHEN bool_and(in_weather AND in_air) THEN 'complete'
-                    ELSE 'partial'
-                END""",
-            )
+            F.count_if(is_shared).alias("shared_hours"),
+            F.count_if(~in_air).alias("weather_only_hours"),
+            F.count_if(~in_weather).alias("air_only_hours"),
+            F.max(F.when(is_shared, F.col("date"))).alias("last_shared"),
+            status.alias("status"),
         )
     )
 
 
 def clock_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the clock changes inside runs, and the pairs they add to a merge on local time."""
-    offset = seconds_between("valid_at", "date")
-    same_date = "OVER (PARTITION BY location_id, run_at ORDER BY date RANGE CURRENT ROW)"
-    earlier = """OVER (
-        PARTITION BY location_id, run_at ORDER BY valid_at
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )"""
+    in_weather, in_air = F.col("weather_rows") > 0, F.col("air_rows") > 0
+    offset = F.when(in_weather, whole(SECOND, F.col("date") - F.col("valid_at")))
+    run = Window.partitionBy(*RUN)
+    earlier = run.orderBy("valid_at").rowsBetween(Window.unboundedPreceding, -1)
+    same_date = run.orderBy("date").rangeBetween(Window.currentRow, Window.currentRow)
+
+    def instants(condition: Column) -> Column:
+        return F.count_if(condition).over(same_date)
+
+    before, after = F.col("offset_before"), F.col("offset_after")
+    kind = F.when(after < before, "back").otherwise("forward").alias("kind")
     return (
-        _presence(*archive(spark, data_dir), (*RUN_HOUR, "date"))
-        .select(
-            "*",
-            *named(
-                offset_before=f"last(IF(in_weather, {offset}, NULL), true) {earlier}",
-                offset_after=offset,
-                local_pairs=f"count_if(in_weather) {same_date} * count_if(in_air) {same_date}",
-                instant_pairs=f"count_if(in_weather AND in_air) {same_date}",
-            ),
-        )
-        .where("in_weather AND offset_after != offset_before")
-        .selectExpr(
-            *RUN_HOUR,
-            "date",
-            "offset_before",
-            "offset_after",
-            "IF(offset_after < offset_before, 'back', 'forward') AS kind",
-            "local_pairs",
-            "instant_pairs",
+        hour_presence(*archive(spark, data_dir), [*RUN_HOUR, "date"])
+        .withColumns(
+            {
+                "offset_before": F.last(offset, ignorenulls=True).over(earlier),
+                "offset_after": offset,
+                "local_pairs": instants(in_weather) * instants(in_air),
+                "instant_pairs": instants(in_weather & in_air),
+            }
         )
+        .where(before != after)
+        .select(*RUN_HOUR, "date", before, after, kind, "local_pairs", "instant_pairs")
     )
 
 
@@ -88,83 +87,86 @@ def feed_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     Ages are taken at the latest landing of any response.
     """
     site_feed = ["location_id", "feed"]
-    succeeded = "error IS NULL AND hourly IS NOT NULL"
-    weather, air = (
-        read_responses(spark, data_dir, feed).selectExpr(
-            *RUN,
-            f"{literal(feed.name)} AS feed",
-            "landed_at",
-            f"IF({succeeded}, run_at, NULL) AS last_success_at",
-            f"IF({succeeded}, 0, 1) AS failures",
+    responses = union_all(
+        read_responses(spark, data_dir, feed).select(
+            *RUN, F.lit(feed.name).alias("feed"), "landed_at", has_succeeded().alias("succeeded")
         )
         for feed in FEEDS
     )
-    responses = weather.union(air)
-    # A site's history is reduced day by day first, so that no task sees all of its runs.
-    runs = responses.drop("landed_at").distinct().selectExpr("*", f"{day_of('run_at')} AS run_day")
-    histories = _since_last_success(_since_last_success(runs, [*site_feed, "run_day"]), site_feed)
-    age = seconds_between("last_success_at", "now")
+    successes = (
+        responses.where("succeeded")
+        .groupBy(*site_feed)
+        .agg(F.max("run_at").alias("last_success_at"))
+    )
+    failures = (
+        responses.where(~F.col("succeeded"))
+        .dropDuplicates([*site_feed, "run_at"])
+        .join(successes, site_feed, "left")
+        .where(~holds(F.col("run_at") <= F.col("last_success_at")))
+        .groupBy(*site_feed)
+        .agg(F.count("*").alias("failures"))
+    )
+    now = responses.agg(F.max("landed_at")).scalar()
+    is_current = F.col("age_seconds") <= FORECAST_DAYS * DAY // SECOND
     return (
-        read_table(spark, data_dir, "locations")
-        .selectExpr("location_id", f"explode({array(literal(f.name) for f in FEEDS)}) AS feed")
-        .join(histories, site_feed, "left")
-        .withColumn("now", responses.agg({"landed_at": "max"}).scalar())
-        .selectExpr(
+        read_locations(spark, data_dir)
+        .select("location_id", F.explode(F.lit([feed.name for feed in FEEDS])).alias("feed"))
+        .join(successes, site_feed, "left")
+        .join(failures, site_feed, "left")
+        .withColumn("age_seconds", whole(SECOND, now - F.col("last_success_at")))
+        .select(
             *site_feed,
             "last_success_at",
-            f"{age} AS age_seconds",
-            "coalesce(failures, 0) AS failures_since",
-            f"coalesce({age} > {FORECAST_DAYS * DAY}, true) AS is_expired",
-        )
-    )
-
-
-def _since_last_success(history: DataFrame, keys: list[str]) -> DataFrame:
-    """Reduce each group to its last run, its last success and the failures after that."""
-    latest = f"max(last_success_at) OVER (PARTITION BY {', '.join(keys)})"
-    return (
-        history.selectExpr("*", f"run_at <= {latest} AS is_outdated")
-        .groupBy(*keys)
-        .agg(
-            *named(
-                run_at="max(run_at)",
-                last_success_at="max(last_success_at)",
-                failures="sum(IF(is_outdated, 0, failures))",
-            )
+            "age_seconds",
+            F.coalesce("failures", F.lit(0)).alias("failures_since"),
+            (~holds(is_current)).alias("is_expired"),
         )
     )
 
 
 def flags_after_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count where published flags, set before filling, disagree with the filled values."""
+
+    def disagreements(flag: str) -> list[Column]:
+        published, judged = F.col(f"published_{flag}"), F.col(flag)
+        return [
+            F.count("*").alias("row_count"),
+            F.count_if(published == 1).alias("published_rows"),
+            F.count_if(published < judged).alias("missed_rows"),
+            F.count_if(published > judged).alias("withdrawn_rows"),
+        ]
+
     cleaned = clean_hours(*archive(spark, data_dir))
-    return aggregate_each(
-        add_flags(cleaned.selectExpr("*", *(f"{flag} AS published_{flag}" for flag in FLAGS))),
-        FLAGS,
-        label="flag_name",
-        row_count="count(*)",
-        published_rows="count_if(published_{0} = 1)",
-        missed_rows="count_if(published_{0} < {0})",
-        withdrawn_rows="count_if(published_{0} > {0})",
-    )
+    both = add_flags(cleaned.withColumns({f"published_{f}": F.col(f) for f in FLAGS}), FLAGS)
+    return aggregate_each(both, FLAGS, disagreements, label="flag_name")
 
 
 def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find archived values outside the plausible range given in the variable catalog."""
-    weather, air = (
-        unpivot(read_hours(spark, data_dir, feed), RUN_HOUR, feed.measures) for feed in FEEDS
-    )
-    # Copies are dropped last, so only the few findings are shuffled.
+    catalog = read_measure_catalog(spark, data_dir)
+    ranges = {row.variable: (row.min_value, row.max_value) for row in catalog.collect()}
+
+    def suspect_cells(feed: Feed) -> DataFrame:
+        """Rows are filtered while still wide, so only the few with a finding are unpivoted."""
+        outside = (~F.col(m).between(*ranges.get(m, (None, None))) for m in feed.measures)
+        return (
+            read_hours(spark, data_dir, feed)
+            .select("*", evaluated_once(is_suspect=any_of(outside)))
+            .where("is_suspect")
+            .unpivot(RUN_HOUR, feed.measures, "variable", "measure_value")
+        )
+
+    value, low, high = F.col("measure_value"), F.col("min_value"), F.col("max_value")
     return (
-        weather.union(air)
-        .join(read_measure_catalog(spark, data_dir), "variable")
-        .where("value < min_value OR value > max_value")
-        .selectExpr(
+        union_all(map(suspect_cells, FEEDS))
+        .join(catalog, "variable")
+        .where((value < low) | (value > high))
+        .select(
             *RUN_HOUR,
             "variable",
-            "value AS measure_value",
-            "IF(value < min_value, 'low', 'high') AS side",
-            "IF(value < min_value, min_value, max_value) AS limit_value",
+            value,
+            F.when(value < low, "low").otherwise("high").alias("side"),
+            F.when(value < low, low).otherwise(high).alias("limit_value"),
         )
         .distinct()
     )
@@ -175,22 +177,25 @@ def weather_outliers(
 ) -> DataFrame:
     """Find weather values far from their site's median for that hour of the day.
 
-    Far means more than ``max_mads`` median absolute deviations.
+    Far means more than ``max_mads`` median absolute deviations. Groups with fewer than
+    ``min_values`` values, or without any spread, are skipped.
     """
     group = ["location_id", "hour", "variable"]
-    hours = read_hours(spark, data_dir, WEATHER).selectExpr("*", "hour(date) AS hour")
+    hours = read_hours(spark, data_dir, WEATHER).withColumn("hour", F.hour("date"))
 
-    def values_of(rows: DataFrame) -> DataFrame:
-        return unpivot(rows, [*RUN_HOUR, "hour"], OUTLIER_MEASURES)
+    def cells(rows: DataFrame) -> DataFrame:
+        return rows.unpivot([*RUN_HOUR, "hour"], OUTLIER_MEASURES, "variable", "value")
 
-    usual = median_and_mad(count_values(values_of(distinct_hours(hours)), group), group)
+    usual = median_and_mad(count_values(cells(distinct_hours(hours)), group), group)
     # Joined as a stored table, it is broadcast if small; otherwise busy sites can be split.
-    usual = materialize(usual.where(f"value_count >= {min_values} AND mad > 0"))
-    distance, limit = "abs(value - median_value)", f"{max_mads} * mad"
+    usual = scratch_table(usual.where((F.col("value_count") >= min_values) & (F.col("mad") > 0)))
+    distance, limit = F.abs(F.col("value") - F.col("median_value")), F.col("mad") * max_mads
+    # Rounding is slow, so it only confirms what the plain comparison has found.
+    is_far = F.when(distance > limit, comparable(distance) > comparable(limit))
     return (
-        values_of(hours)
+        cells(hours)
         .join(usual, group)
-        .where(f"IF({distance} > {limit}, {comparable(distance)} > {comparable(limit)}, false)")
-        .selectExpr(*RUN_HOUR, "variable", "value AS measure_value", "median_value", "mad")
+        .where(is_far)
+        .select(*RUN_HOUR, "variable", F.col("value").alias("measure_value"), "median_value", "mad")
         .distinct()
     )

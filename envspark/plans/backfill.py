@@ -4,29 +4,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping
-from datetime import date, datetime, time, timedelta
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from envspark import filesystem
-from envspark.functions.clock import day_of
-from envspark.functions.expressions import literal, named
+from envspark.functions.clock import day_of, timestamp
 from envspark.operators.cleaning import clean_hours
 from envspark.operators.merge import pair_counts
 from envspark.plans.inputs import archive
 from envspark.schemas import BIGINT, DATE, INT, RUN, SCORED_HOURS, extended, struct
 from envspark.sinks.committed import AppendTable
-from envspark.sources.tables import label_rows
-from envspark.workspace import output_folder, together
+from envspark.sources.tables import constant_rows
+from envspark.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
 
 ROWS_PER_COMMIT = 10**10
 DEFAULT_PAUSE_DAY = date(2026, 5, 15)
 
-_RUN_DAY = day_of("run_at")
 _TABLE = extended(SCORED_HOURS, run_day=DATE)
 _LEDGER = struct(run_day=DATE, attempt=INT, run_count=BIGINT, merged_rows=BIGINT)
+_ATTEMPTS = struct(attempt=INT, missing_days=INT)
 
 
 class Backfill:
@@ -40,28 +40,33 @@ class Backfill:
         self.spark = spark
         self.path = f"{folder}/clean_hours"
         self.ledger = AppendTable(spark, f"{folder}/clean_hours_ledger", _LEDGER)
+        self.attempts = AppendTable(spark, f"{folder}/clean_hours_attempts", _ATTEMPTS)
 
     def run(
         self,
         weather: DataFrame,
         air: DataFrame,
-        attempt: int,
-        before: date | None = None,
+        before: date = date.max,
         rows_per_commit: int = ROWS_PER_COMMIT,
     ) -> list[date]:
-        """Write the days that are still missing, or those ``before`` a day, and return them.
+        """Make one attempt at the missing days that lie ``before`` a day, and return them.
 
         Days are committed in batches of about ``rows_per_commit`` weather rows, which is the
-        most work that a stop can cost.
+        most work that a stop can cost. If no day is missing, nothing is written.
         """
-        if before:
-            weather = weather.where(f"run_at < {_midnight(before)}")
-        day_sizes = weather.groupBy(*named(run_day=_RUN_DAY)).count()
+        # One row per calendar day.
+        day_sizes = _with_run_day(weather).groupBy("run_day").count()
         missing = dict(day_sizes.join(self.ledger.read(), "run_day", "left_anti").collect())
-        for days in _batches(missing, rows_per_commit):
+        if not missing:
+            return []
+        attempt = self.attempts.next_number()
+        self.attempts.append(constant_rows(self.spark, _ATTEMPTS, [(attempt, len(missing))]))
+
+        due = {day: size for day, size in missing.items() if day < before}
+        for days in _batches(due, rows_per_commit):
             self._commit(_on_days(weather, days), _on_days(air, days), days, attempt)
             log.info("Attempt %d committed %d day(s) up to %s", attempt, len(days), days[-1])
-        return sorted(missing)
+        return sorted(due)
 
     def read(self) -> DataFrame:
         """The cleaned table, with its ``run_day``."""
@@ -70,46 +75,21 @@ class Backfill:
 
     def _commit(self, weather: DataFrame, air: DataFrame, days: list[date], attempt: int) -> None:
         writer = (
-            clean_hours(weather, air)
-            .selectExpr("*", f"{_RUN_DAY} AS run_day")
+            _with_run_day(clean_hours(weather, air))
             .hint("rebalance", "run_day")
             .write.partitionBy("run_day")
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
         )
         merged = (
-            pair_counts(weather, air)
-            .groupBy(*named(run_day=_RUN_DAY))
-            .agg(*named(runs=f"count(DISTINCT {', '.join(RUN)})", pairs="sum(pairs)"))
+            _with_run_day(pair_counts(weather, air))
+            .groupBy("run_day")
+            .agg(F.count_distinct(*RUN), F.sum("pairs"))
         )
-        counted, _ = together(self.spark, merged.collect, lambda: writer.parquet(self.path))
+        counted, _ = concurrently(self.spark, merged.collect, lambda: writer.parquet(self.path))
         counts = {day: (runs, pairs) for day, runs, pairs in counted}
-        entries = ((day, attempt, *counts.get(day, (0, 0))) for day in days)
-        self.ledger.append(label_rows(self.spark, _LEDGER.names, entries).to(_LEDGER))
-
-
-def _midnight(day: date) -> str:
-    return literal(datetime.combine(day, time()))
-
-
-def _on_days(hours: DataFrame, days: list[date]) -> DataFrame:
-    """The runs of the sorted days. The range on ``run_at`` lets the scan skip other row groups."""
-    return hours.where(
-        f"run_at >= {_midnight(days[0])} AND run_at < {_midnight(days[-1] + timedelta(days=1))} "
-        f"AND {_RUN_DAY} IN ({', '.join(map(literal, days))})"
-    )
-
-
-def _batches(day_sizes: Mapping[date, int], limit: int) -> Iterator[list[date]]:
-    days, rows = [], 0
-    for day, size in sorted(day_sizes.items()):
-        if days and rows + size > limit:
-            yield days
-            days, rows = [], 0
-        days.append(day)
-        rows += size
-    if days:
-        yield days
+        entries = [(day, attempt, *counts.get(day, (0, 0))) for day in days]
+        self.ledger.append(constant_rows(self.spark, _LEDGER, entries))
 
 
 def resumable_backfill(
@@ -124,11 +104,37 @@ def resumable_backfill(
     """
     backfill = Backfill(spark, output_folder(spark, output_dir))
     weather, air = archive(spark, data_dir)
-    backfill.run(weather, air, attempt=1, before=pause_before)
-    backfill.run(weather, air, attempt=2)
+    backfill.run(weather, air, before=pause_before)
+    backfill.run(weather, air)
     written = (
         backfill.read()
         .groupBy("run_day")
-        .agg(*named(written_rows="count(*)", best_overall_hours="sum(best_overall_day_flag)"))
+        .agg(
+            F.count("*").alias("written_rows"),
+            F.sum("best_overall_day_flag").alias("best_overall_hours"),
+        )
     )
     return backfill.ledger.read().join(written, "run_day")
+
+
+def _with_run_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("run_day", day_of("run_at"))
+
+
+def _on_days(hours: DataFrame, days: list[date]) -> DataFrame:
+    """The runs of the sorted days. The range on ``run_at`` lets the scan skip other row groups."""
+    first, last = datetime.combine(days[0], time.min), datetime.combine(days[-1], time.max)
+    in_range = F.col("run_at").between(timestamp(first), timestamp(last))
+    return hours.where(in_range & day_of("run_at").isin(days))
+
+
+def _batches(day_sizes: Mapping[date, int], limit: int) -> Iterator[list[date]]:
+    days, rows = [], 0
+    for day, size in sorted(day_sizes.items()):
+        if days and rows + size > limit:
+            yield days
+            days, rows = [], 0
+        days.append(day)
+        rows += size
+    if days:
+        yield days

@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import count_nulls, named
+from envspark.functions.expressions import count_nulls, sum_or_zero
 from envspark.operators.cleaning import fill_gaps
 from envspark.operators.scoring import add_scores_and_flags
-from envspark.schemas import AIR, FEEDS, RUN, RUN_LOCAL_HOUR, WEATHER
+from envspark.schemas import AIR, RUN, RUN_LOCAL_HOUR, WEATHER, Feed
 from envspark.sinks.files import quarantine, write_csv
 from envspark.sources.csv_files import FILE, cells_as_numbers, header_fields, read_cells, rejects
 from envspark.sources.tables import read_table
-from envspark.workspace import materialize, observed, output_folder, together
+from envspark.workspace import checkpoint, concurrently, observed, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,29 +24,35 @@ FINAL_EXPORT = "merged_hours_final"
 
 def csv_header_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalize every staged file's column names, and mark collisions and unknown columns."""
-    listed = read_table(spark, data_dir, "variable_catalog").selectExpr(
-        "feed", "variable AS clean_name", "true AS is_listed"
+    listed = read_table(spark, data_dir, "variable_catalog").select(
+        "feed", F.col("variable").alias("clean_name"), F.lit(True).alias("is_listed")
     )
     fields = header_fields(read_table(spark, data_dir, "csv_files"))
-    return fields.join(listed, ["feed", "clean_name"], "left").selectExpr(
-        *fields.columns, "clean_name = 'date' OR is_listed IS NOT NULL AS is_known"
+    is_known = (F.col("clean_name") == "date") | F.isnotnull("is_listed")
+    return fields.join(listed, ["feed", "clean_name"], "left").select(
+        *fields.columns, is_known.alias("is_known")
     )
 
 
-def csv_reject_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_reject_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Quarantine each staged file and line that can't be loaded, with the reason."""
     files = read_table(spark, data_dir, "csv_files")
     return quarantine(rejects(files), output_folder(spark, output_dir), "csv_lines")
 
 
-def csv_weather_read(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_weather_read(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Read hand-edited weather files into typed rows, counting the cells of stray text."""
-    files = read_table(spark, data_dir, "csv_files").where("feed = 'weather'")
+    files = read_table(spark, data_dir, "csv_files").where(F.col("feed") == WEATHER.name)
     quarantine(rejects(files), output_folder(spark, output_dir), "weather_csv_lines")
     nulls = count_nulls(WEATHER.measures)
-    cells = read_cells(files, WEATHER).selectExpr("*", f"{nulls} AS empty_cells")
-    return cells_as_numbers(cells, WEATHER).selectExpr(
-        *RUN, "line_no", "date", *WEATHER.measures, f"{nulls} - empty_cells AS coerced_cells"
+    cells = read_cells(files, WEATHER).withColumn("empty_cells", nulls)
+    coerced = nulls - F.col("empty_cells")
+    return cells_as_numbers(cells, WEATHER).select(
+        *RUN, "line_no", "date", *WEATHER.measures, coerced.alias("coerced_cells")
     )
 
 
@@ -57,36 +64,39 @@ def csv_air_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct = (
         read_cells(read_table(spark, data_dir, "csv_files"), AIR)
         .groupBy(*FILE, "date", *AIR.measures)
-        .agg(*named(line_no="min(line_no)", copies="count(*)"))
+        .agg(F.min("line_no").alias("line_no"), F.count("*").alias("copies"))
     )
     filled = fill_gaps(distinct, AIR.measures, within=FILE, order=["date", "line_no"])
-    counted, metrics = observed(cells_as_numbers(filled, AIR), removed="coalesce(sum(copies - 1), 0)")
-    cleaned = materialize(counted.selectExpr(*RUN, "line_no", "date", *AIR.measures))
+    counted, metrics = observed(filled, removed=sum_or_zero(F.col("copies") - 1))
+    lines = counted.select(*RUN, "line_no", "date", *AIR.measures)
+    cleaned = checkpoint(cells_as_numbers(lines, AIR))
     log.info("Removed %d duplicate lines", metrics.get["removed"])
     return cleaned
 
 
-def csv_staged_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def csv_staged_export(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge both feeds' staged files, add scores and flags, and export each stage as CSV.
 
     Nothing is deduplicated or filled.
     """
     folder = output_folder(spark, output_dir)
     files = read_table(spark, data_dir, "csv_files")
-    weather, air = (
-        cells_as_numbers(read_cells(files, feed), feed).selectExpr(*RUN_LOCAL_HOUR, *feed.measures)
-        for feed in FEEDS
-    )
-    merged, _ = together(
+
+    def hours_of(feed: Feed) -> DataFrame:
+        return cells_as_numbers(read_cells(files, feed), feed).drop("feed", "line_no")
+
+    merged, _ = concurrently(
         spark,
-        lambda: materialize(weather.join(air, list(RUN_LOCAL_HOUR))),
+        lambda: checkpoint(hours_of(WEATHER).join(hours_of(AIR), RUN_LOCAL_HOUR)),
         lambda: quarantine(rejects(files), folder, "csv_lines"),
     )
     final = add_scores_and_flags(merged)
-    _, row_count = together(
+    _, row_count = concurrently(
         spark,
         lambda: write_csv(merged, folder, MERGED_EXPORT),
         lambda: write_csv(final, folder, FINAL_EXPORT),
     )
-    log.info("Exported %d rows to %s/%s", row_count, folder, FINAL_EXPORT)
+    log.info("Exported %d rows to %s", row_count, FINAL_EXPORT)
     return final

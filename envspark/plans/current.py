@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
 
-from envspark.functions.expressions import comparable, count_true, literal, name_of_greatest, named
-from envspark.functions.scores import POLLEN_MEAN, RULES
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from envspark.functions.expressions import comparable, count_nulls, if_present, name_of_greatest
+from envspark.functions.scores import RULES, pollen_mean, score
 from envspark.operators.latest import newest_conditions
-from envspark.operators.reshape import unpivot
+from envspark.operators.reshape import union_all
 from envspark.operators.series import fill_series, hourly_axis
 from envspark.plans.inputs import archive, current_hours
-from envspark.schemas import AIR, FEEDS, POLLENS, SITE_HOUR, WEATHER
+from envspark.schemas import AIR, FEEDS, POLLENS, RUN_HOUR, SITE_HOUR, WEATHER
 from envspark.sinks.files import write_parquet
 from envspark.sources.tables import read_measure_catalog
-from envspark.workspace import materialize, output_folder
+from envspark.workspace import output_folder, scratch_table
 
 
 def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,53 +27,48 @@ def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def planting_readiness_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each hour's planting readiness into its terms and name the one that loses most."""
     terms = RULES.planting_terms()
-    shortfalls = {
-        term.removesuffix("_points"): comparable(f"{getattr(RULES, term)} - {term}") for term in terms
-    }
+    shortfalls = {name: term.full_points - F.col(f"{name}_points") for name, term in terms.items()}
     scored = current_hours(spark, data_dir, WEATHER).select(
-        *SITE_HOUR, "date", *named(**terms, planting_readiness=RULES.planting_readiness())
+        *SITE_HOUR,
+        "date",
+        *(term.points().alias(f"{name}_points") for name, term in terms.items()),
+        score(terms.values()).alias("planting_readiness"),
     )
-    return _with_leader(scored, "limiting_factor", shortfalls, score="planting_readiness")
+    return scored.withColumn("limiting_factor", _leader(shortfalls, "planting_readiness"))
 
 
 def allergy_risk_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split each hour's allergy risk into its terms and show how much pollen data it rests on."""
+    terms = RULES.allergy_terms()
+    columns = {"particles": "particle_points", "ozone": "ozone_points", "pollen": "pollen_points"}
     scored = current_hours(spark, data_dir, AIR).select(
         *SITE_HOUR,
         "date",
-        *named(
-            pollen_mean=POLLEN_MEAN,
-            pollens_reported=count_true(f"{pollen} IS NOT NULL" for pollen in POLLENS),
-            **RULES.allergy_terms(),
-            allergy_risk=RULES.allergy_risk(),
-        ),
+        pollen_mean().alias("pollen_mean"),
+        (len(POLLENS) - count_nulls(POLLENS)).alias("pollens_reported"),
+        *(term.points().alias(columns[name]) for name, term in terms.items()),
+        score(terms.values()).alias("allergy_risk"),
     )
-    points = {"particles": "particle_points", "ozone": "ozone_points", "pollen": "pollen_points"}
-    compared = {name: comparable(term) for name, term in points.items()}
-    return _with_leader(scored, "main_driver", compared, score="allergy_risk")
+    return scored.withColumn("main_driver", _leader(columns, "allergy_risk"))
 
 
-def _with_leader(rows: DataFrame, name: str, candidates: dict[str, str], score: str) -> DataFrame:
-    """Add the name of the greatest candidate, wherever the score is known."""
-    leader = name_of_greatest({candidate: candidate for candidate in candidates})
-    return rows.select("*", *named(**candidates)).selectExpr(
-        *rows.columns, f"IF({score} IS NULL, NULL, {leader}) AS {name}"
+def _leader(candidates: Mapping[str, Column | str], score_name: str) -> Column:
+    """The name of the greatest candidate, wherever the score is known."""
+    return name_of_greatest(
+        {name: if_present([score_name], comparable(value)) for name, value in candidates.items()}
     )
 
 
 def continuous_weather_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stitch a site's runs into one unbroken hourly series, filling absent hours and values."""
-    current = materialize(current_hours(spark, data_dir, WEATHER).drop("run_at", "date"))
-    spans = current.groupBy("location_id").agg(*named(since="min(valid_at)", until="max(valid_at)"))
-    axis = hourly_axis(spans, "since", "until", "valid_at")
+    current = scratch_table(current_hours(spark, data_dir, WEATHER).drop("run_at", "date"))
+    steps = hourly_axis(current).withColumn("is_step", F.lit(True))
     # Rows between the steps, as when a site's zone is changed, lend values but aren't returned.
-    series = axis.selectExpr("*", "true AS on_axis").join(
-        current.selectExpr("*", "true AS has_forecast"), list(SITE_HOUR), "full"
-    )
+    series = steps.join(current.withColumn("has_forecast", F.lit(True)), SITE_HOUR, "full")
     return (
-        fill_series(series, ["location_id"], "valid_at", WEATHER.measures)
-        .where("on_axis")
-        .selectExpr(*SITE_HOUR, "has_forecast IS NOT NULL AS has_forecast", *WEATHER.measures)
+        fill_series(series, WEATHER.measures)
+        .where("is_step")
+        .select(*SITE_HOUR, F.isnotnull("has_forecast").alias("has_forecast"), *WEATHER.measures)
     )
 
 
@@ -78,15 +76,16 @@ def measures_long_format(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the current forecast as one row per site, hour and variable, with its unit."""
-    weather, air = (
-        unpivot(current_hours(spark, data_dir, feed), [*SITE_HOUR, "run_at"], feed.measures)
-        .where("value IS NOT NULL")
-        .selectExpr("*", f"{literal(feed.name)} AS feed")
+    values = union_all(
+        current_hours(spark, data_dir, feed)
+        .unpivot(RUN_HOUR, feed.measures, "variable", "measure_value")
+        .withColumn("feed", F.lit(feed.name))
         for feed in FEEDS
     )
+    units = read_measure_catalog(spark, data_dir).select("variable", "unit")
     labelled = (
-        weather.union(air)
-        .join(read_measure_catalog(spark, data_dir).select("variable", "unit"), "variable", "left")
-        .selectExpr(*SITE_HOUR, "variable", "run_at", "feed", "value AS measure_value", "unit")
+        values.where(F.isnotnull("measure_value"))
+        .join(units, "variable", "left")
+        .select(*SITE_HOUR, "variable", "run_at", "feed", "measure_value", "unit")
     )
     return write_parquet(labelled, output_folder(spark, output_dir), "current_measures")

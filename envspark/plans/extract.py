@@ -7,15 +7,16 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from envspark.functions.clock import AIR_FEED_LAST_DAY, day_of, last_requested_day
-from envspark.functions.expressions import literal, named
-from envspark.operators.cleaning import distinct_hours
-from envspark.schemas import AIR, FEEDS, RUN, WEATHER, Feed
+from envspark.functions.clock import day_of
+from envspark.operators.cleaning import count_copies, distinct_hours
+from envspark.operators.reshape import union_all
+from envspark.schemas import AIR, AIR_FEED_LAST_DAY, FEEDS, FORECAST_DAYS, RUN, WEATHER, Feed
 from envspark.sinks.files import quarantine, write_csv, write_parquet
-from envspark.sources.responses import STEP_COUNT, extract_hours, unusable, with_status
+from envspark.sources.responses import OK, extract_hours, step_count, unusable, with_status
 from envspark.sources.tables import read_hours, read_responses
-from envspark.workspace import output_folder, together
+from envspark.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,25 +24,26 @@ log = logging.getLogger(__name__)
 def extract_weather_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Unpack weather and soil responses into local hours, staged as the CSV ``weather_soil``."""
-    return _extract(read_responses(spark, data_dir, WEATHER), WEATHER, output_dir)
+    """Unpack weather and soil responses into local hours, staged as CSV ``weather_soil``."""
+    return _extract(spark, data_dir, WEATHER, output_folder(spark, output_dir))
 
 
-def extract_air_feed(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Unpack air and pollen responses into local hours, staged as the CSV ``air_quality_pollen``."""
-    return _extract(read_responses(spark, data_dir, AIR), AIR, output_dir)
+def extract_air_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Unpack air and pollen responses into local hours, staged as CSV ``air_quality_pollen``."""
+    return _extract(spark, data_dir, AIR, output_folder(spark, output_dir))
 
 
-def _extract(responses: DataFrame, feed: Feed, output_dir: str | None) -> DataFrame:
-    spark = responses.sparkSession
-    folder = output_folder(spark, output_dir)
+def _extract(spark: SparkSession, data_dir: str, feed: Feed, folder: str) -> DataFrame:
+    responses = read_responses(spark, data_dir, feed)
     hours = extract_hours(responses, feed)
-    row_count, _ = together(
+    row_count, _ = concurrently(
         spark,
         lambda: write_csv(hours, folder, feed.export_name),
         lambda: quarantine(unusable(responses, feed), folder, feed.responses_table),
     )
-    log.info("Extracted %d %s rows to %s/%s", row_count, feed.name, folder, feed.export_name)
+    log.info("Extracted %d %s rows to %s", row_count, feed.name, feed.export_name)
     return hours
 
 
@@ -50,24 +52,24 @@ def response_validation(
 ) -> DataFrame:
     """Give each distinct response a verdict before it is unpacked, and quarantine the bad ones."""
     folder = output_folder(spark, output_dir)
-
-    def validate(feed: Feed) -> DataFrame:
-        responses = read_responses(spark, data_dir, feed)
-        quarantine(unusable(responses, feed), folder, feed.responses_table)
-        entries = f"concat({', '.join(f'hourly.{measure}' for measure in feed.measures)})"
-        missing = f"size(filter({entries}, entry -> entry IS NULL OR isnan(entry)))"
-        verdicts = with_status(responses, feed).selectExpr(
-            f"{literal(feed.name)} AS feed",
-            *RUN,
-            "status",
-            f"IF(status = 'ok', int({STEP_COUNT}), NULL) AS step_count",
-            f"IF(status = 'ok', bigint({missing}), NULL) AS missing_values",
-        )
-        return verdicts.groupBy(*verdicts.columns).agg(*named(deliveries="count(*)"))
-
-    weather, air = together(spark, *(partial(validate, feed) for feed in FEEDS))
-    return weather.union(air).select(
-        "feed", *RUN, "deliveries", "status", "step_count", "missing_values"
+    steps = [partial(_validate, read_responses(spark, data_dir, f), f, folder) for f in FEEDS]
+    return union_all(concurrently(spark, *steps))
+
+
+def _validate(responses: DataFrame, feed: Feed, folder: str) -> DataFrame:
+    quarantine(unusable(responses, feed), folder, feed.responses_table)
+    entries = F.concat(*(f"hourly.{measure}" for measure in feed.measures))
+    missing = F.size(F.filter(entries, lambda entry: entry.isNull() | entry.isNaN()))
+    is_ok = F.col("status") == OK
+    verdicts = with_status(responses, feed).select(
+        F.lit(feed.name).alias("feed"),
+        *RUN,
+        "status",
+        F.when(is_ok, step_count().cast("int")).alias("step_count"),
+        F.when(is_ok, missing.cast("bigint")).alias("missing_values"),
+    )
+    return count_copies(verdicts).select(
+        "feed", *RUN, F.col("copies").alias("deliveries"), "status", "step_count", "missing_values"
     )
 
 
@@ -82,27 +84,28 @@ def request_window_trim(
     The air feed's window ends no later than ``air_last_day``.
     """
     folder = output_folder(spark, output_dir)
-    day = day_of("date")
-    is_kept = f"{day} BETWEEN window_start AND window_end"
-
-    def trim(feed: Feed, cap: date | None) -> DataFrame:
-        hours = distinct_hours(read_hours(spark, data_dir, feed)).selectExpr(
-            "*",
-            f"{literal(feed.name)} AS feed",
-            f"{day_of('run_at')} AS window_start",
-            f"{last_requested_day(day_of('run_at'), cap)} AS window_end",
-        )
-        kept = hours.where(is_kept).selectExpr(*feed.hours_schema.names)
-        write_parquet(kept, folder, f"trimmed_{feed.hours_table}")
-        return hours.groupBy("feed", *RUN, "window_start", "window_end").agg(
-            *named(
-                early_rows=f"count_if({day} < window_start)",
-                beyond_rows=f"count_if({day} >= window_start AND {day} > window_end)",
-                kept_rows=f"count_if({is_kept})",
-                first_kept=f"min(date) FILTER (WHERE {is_kept})",
-                last_kept=f"max(date) FILTER (WHERE {is_kept})",
-            )
-        )
-
-    weather, air = together(spark, partial(trim, WEATHER, None), partial(trim, AIR, air_last_day))
-    return weather.union(air)
+    accounts = concurrently(
+        spark,
+        lambda: _trim(read_hours(spark, data_dir, WEATHER), WEATHER, None, folder),
+        lambda: _trim(read_hours(spark, data_dir, AIR), AIR, air_last_day, folder),
+    )
+    return union_all(accounts)
+
+
+def _trim(hours: DataFrame, feed: Feed, last_day: date | None, folder: str) -> DataFrame:
+    day, start = day_of("date"), day_of("run_at")
+    end = F.least(F.date_add(start, FORECAST_DAYS), F.lit(last_day))
+    is_kept = day.between(start, end)
+    distinct = distinct_hours(hours)
+    write_parquet(distinct.where(is_kept), folder, f"trimmed_{feed.hours_table}")
+
+    kept_date = F.when(is_kept, F.col("date"))
+    return distinct.groupBy(
+        F.lit(feed.name).alias("feed"), *RUN, start.alias("window_start"), end.alias("window_end")
+    ).agg(
+        F.count_if(day < start).alias("early_rows"),
+        F.count_if((day >= start) & (day > end)).alias("beyond_rows"),
+        F.count_if(is_kept).alias("kept_rows"),
+        F.min(kept_date).alias("first_kept"),
+        F.max(kept_date).alias("last_kept"),
+    )

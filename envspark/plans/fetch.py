@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from envspark import filesystem
-from envspark.functions.clock import day_of
-from envspark.functions.expressions import literal
-from envspark.schemas import FEEDS, RUN, STRING, TIMESTAMP, Feed, struct
+from envspark.functions.clock import HOUR, day_of, timestamp
+from envspark.operators.reshape import union_all
+from envspark.schemas import AIR, FEEDS, RUN, TIMESTAMP, Feed, extended
 from envspark.sinks.committed import AppendTable, Partitioning
-from envspark.sources.responses import STEP_COUNT, with_status
-from envspark.sources.service import Service, as_responses
-from envspark.sources.tables import read_measure_catalog, read_responses, read_table
-from envspark.workspace import output_folder, together
+from envspark.sources.responses import OK, step_count, with_status
+from envspark.sources.service import ANSWERS, Service, as_responses
+from envspark.sources.tables import read_locations, read_measure_catalog, read_responses
+from envspark.workspace import concurrently, output_folder
 
-CACHE_LIFE = timedelta(hours=1)
+CACHE_LIFE = HOUR
 
-_ANSWERS = struct(url=STRING, fetched_at=TIMESTAMP, body=STRING, error=STRING)
+_CACHE = extended(ANSWERS, fetched_at=TIMESTAMP)
+_BY_FETCH_DAY = Partitioning("day", lambda: day_of("fetched_at"))
 
 
 def live_feed_fetch(
@@ -34,66 +36,80 @@ def live_feed_fetch(
 
     The output folder becomes a data folder for the jobs that read responses. ``run_at`` is in
     UTC and defaults to now. An answer up to an hour old is reused, sites at one place share a
-    call, and a failure lands as a response with an error.
+    call, and a failure lands as a response with an error. Repeating a run lands nothing twice.
     """
-    folder = output_folder(spark, output_dir)
     service = service or Service.from_environment()
+    folder = output_folder(spark, output_dir)
     started = datetime.now(UTC)
     run_at = run_at or started.replace(tzinfo=None, microsecond=0)
-    this_run = f"run_at = {literal(run_at)}"
+
+    sites = read_locations(spark, data_dir)
     listed = {row.variable for row in read_measure_catalog(spark, data_dir).collect()}
+    requests = {
+        feed: service.requests(
+            _not_landed(sites, feed, run_at, folder),
+            feed,
+            variables=[measure for measure in feed.measures if measure in listed],
+            start=run_at.date(),
+            cap=air_last_day if feed is AIR else None,
+        )
+        for feed in FEEDS
+    }
+    cache = AppendTable(spark, f"{folder}/service_answers", _CACHE, _BY_FETCH_DAY)
+    answers = _answers(service, union_all(requests.values()), cache, now=run_at)
+    landed_at = run_at + (datetime.now(UTC) - started)
 
-    def unlanded_requests(feed: Feed, cap: date | None) -> DataFrame:
-        sites = read_table(spark, data_dir, "locations")
-        if filesystem.find(spark, folder, f"{feed.responses_table}.parquet"):
-            landed = read_responses(spark, folder, feed).where(this_run)
-            sites = sites.join(landed, "location_id", "left_anti")
-        variables = [measure for measure in feed.measures if measure in listed]
-        return service.requests(sites, feed, variables, run_at.date(), cap)
+    landings = [
+        partial(_land, requests[feed].join(answers, "url", "left"), feed, run_at, landed_at, folder)
+        for feed in FEEDS
+    ]
+    return union_all(concurrently(spark, *landings))
 
-    weather, air = map(unlanded_requests, FEEDS, (None, air_last_day))
-    answers = _answers(service, weather.union(air), run_at, f"{folder}/service_answers")
-    landed_at = run_at + (datetime.now(UTC) - started)
 
-    def land(feed: Feed, requests: DataFrame) -> DataFrame:
-        answered = requests.join(answers, "url", "left").selectExpr(
-            "location_id",
-            f"{literal(run_at)} AS run_at",
-            f"{literal(landed_at)} AS landed_at",
-            "coalesce(obstacle, error) AS error",
-            "body",
-        )
-        as_responses(answered, feed).write.parquet(f"{folder}/{feed.responses_table}.parquet", "append")
-        return with_status(read_responses(spark, folder, feed).where(this_run), feed).selectExpr(
-            f"{literal(feed.name)} AS feed",
-            *RUN,
-            "status",
-            f"IF(status = 'ok', int({STEP_COUNT}), NULL) AS step_count",
-            "error",
-        )
+def _landed(spark: SparkSession, feed: Feed, run_at: datetime, folder: str) -> DataFrame:
+    return read_responses(spark, folder, feed).where(F.col("run_at") == timestamp(run_at))
 
-    reports = together(spark, *(partial(land, *pair) for pair in zip(FEEDS, (weather, air))))
-    return DataFrame.union(*reports)
 
+def _not_landed(sites: DataFrame, feed: Feed, run_at: datetime, folder: str) -> DataFrame:
+    spark = sites.sparkSession
+    if not filesystem.find(spark, folder, f"{feed.responses_table}.parquet"):
+        return sites
+    return sites.join(_landed(spark, feed, run_at, folder), "location_id", "left_anti")
 
-def _answers(service: Service, requests: DataFrame, now: datetime, path: str) -> DataFrame:
-    """The latest ``body`` and ``error`` per ``url``, calling those that lack a recent success."""
-    by_day = Partitioning("day", day_of("fetched_at"))
-    stored = AppendTable(requests.sparkSession, path, _ANSWERS, by_day)
+
+def _answers(service: Service, requests: DataFrame, cache: AppendTable, now: datetime) -> DataFrame:
+    """One ``body`` or ``error`` per ``url``, after calling those that lack a recent success."""
     oldest = now - CACHE_LIFE
+    is_fresh = (F.col("fetched_at") > timestamp(oldest)) & (F.col("fetched_at") <= timestamp(now))
 
     def recent() -> DataFrame:
-        rows = stored.read({str(oldest.date()), str(now.date())})
-        return rows.where(f"fetched_at > {literal(oldest)} AND fetched_at <= {literal(now)}")
-
-    cached = recent().where("error IS NULL").select("url")
-    wanted = requests.select("url").dropna().subtract(cached)
-    stored.append(service.call(wanted).selectExpr("*", f"{literal(now)} AS fetched_at"))
-    # Nulls sort first, so this takes a success if there is one.
-    return (
-        recent()
-        .selectExpr("url", "struct(error, body) AS answer")
-        .groupBy("url")
-        .agg({"answer": "min"})
-        .selectExpr("url", "`min(answer)`.*")
+        return cache.read({str(oldest.date()), str(now.date())}).where(is_fresh)
+
+    known = recent().where(F.isnull("error")).select("url")
+    wanted = requests.select("url").dropna().distinct().subtract(known)
+    cache.append(service.call(wanted).withColumn("fetched_at", timestamp(now)))
+
+    latest_success_else_failure = F.struct(F.isnull("error"), "fetched_at")
+    answer = F.max_by(F.struct("body", "error"), latest_success_else_failure)
+    return recent().groupBy("url").agg(answer.alias("answer")).select("url", "answer.*")
+
+
+def _land(
+    answered: DataFrame, feed: Feed, run_at: datetime, landed_at: datetime, folder: str
+) -> DataFrame:
+    """Append the answers to the feed's responses, and give the verdict on the whole run."""
+    stamped = answered.withColumns(
+        {
+            "run_at": timestamp(run_at),
+            "landed_at": timestamp(landed_at),
+            "error": F.coalesce("obstacle", "error"),
+        }
+    )
+    as_responses(stamped, feed).write.parquet(f"{folder}/{feed.responses_table}.parquet", "append")
+    return with_status(_landed(answered.sparkSession, feed, run_at, folder), feed).select(
+        F.lit(feed.name).alias("feed"),
+        *RUN,
+        "status",
+        F.when(F.col("status") == OK, step_count().cast("int")).alias("step_count"),
+        "error",
     )

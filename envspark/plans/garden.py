@@ -4,39 +4,37 @@ from __future__ import annotations
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
-
-from envspark.functions.clock import hours_between
-from envspark.functions.expressions import array, comparable, named, record
-from envspark.functions.scores import RULES
-from envspark.operators.series import carry, stretches
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from envspark.functions.clock import HOUR, fractional, interval
+from envspark.functions.expressions import aliased, comparable, holds, sum_or_zero
+from envspark.functions.scores import RULES, is_best_hour
+from envspark.operators.reshape import with_blank_rows
+from envspark.operators.series import Total, carry, stretches
 from envspark.plans.current import current_conditions
 from envspark.plans.inputs import site_names, with_local_day
-from envspark.schemas import FLAGS, SITE_HOUR
-from envspark.sources.tables import label_rows
-
-READINESS_LIMITS = (55, 60, 65, 70, 75)
-ALLERGY_LIMITS = (30, 40, 50, 60)
+from envspark.schemas import BEST_FLAG, FLAGS, SITE_DAY, SITE_HOUR
+from envspark.workspace import checkpoint
 
-_IS_BEST = "best_overall_day_flag = 1"
+READINESS_LIMITS = [55, 60, 65, 70, 75]
+ALLERGY_LIMITS = [30, 40, 50, 60]
 
 
 def daily_garden_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up each site's day: temperatures, rain, both scores and the hours under each flag."""
     return (
         with_local_day(current_conditions(spark, data_dir))
-        .groupBy("location_id", "local_day")
+        .groupBy(*SITE_DAY)
         .agg(
-            *named(
-                hour_count="count(*)",
-                min_temperature="min(temperature_2m)",
-                max_temperature="max(temperature_2m)",
-                total_precipitation="sum(precipitation)",
-                avg_planting_readiness="avg(planting_readiness)",
-                max_allergy_risk="max(allergy_risk)",
-                max_us_aqi="max(us_aqi)",
-                **{flag.replace("_flag", "_hours"): f"sum({flag})" for flag in FLAGS},
-            )
+            F.count("*").alias("hour_count"),
+            F.min("temperature_2m").alias("min_temperature"),
+            F.max("temperature_2m").alias("max_temperature"),
+            F.sum("precipitation").alias("total_precipitation"),
+            F.avg("planting_readiness").alias("avg_planting_readiness"),
+            F.max("allergy_risk").alias("max_allergy_risk"),
+            F.max("us_aqi").alias("max_us_aqi"),
+            *(F.sum(flag).alias(flag.replace("_flag", "_hours")) for flag in FLAGS),
         )
     )
 
@@ -44,106 +42,104 @@ def daily_garden_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_planting_windows(spark: SparkSession, data_dir: str, min_hours: int = 3) -> DataFrame:
     """Find the unbroken stretches of hours that are good for both planting and breathing."""
     windows = stretches(
-        current_conditions(spark, data_dir).where(_IS_BEST),
-        keys=["location_id"],
-        time="valid_at",
-        continues="{gap} = INTERVAL 1 HOUR",
+        _best_hours(spark, data_dir),
+        continues=lambda gap: gap == interval(HOUR),
         totals={
-            "opening": ("min", "struct(valid_at, date)"),
-            "hour_count": ("sum", "1"),
-            "total_readiness": ("sum", "planting_readiness"),
-            "max_allergy_risk": ("max", "allergy_risk"),
+            "opening": Total(F.min, F.struct("valid_at", "date")),
+            "hour_count": Total(F.sum, F.lit(1)),
+            "total_readiness": Total(F.sum, F.col("planting_readiness")),
+            "max_allergy_risk": Total(F.max, F.col("allergy_risk")),
         },
     )
-    return windows.where(f"hour_count >= {min_hours}").selectExpr(
+    return windows.where(F.col("hour_count") >= min_hours).select(
         "location_id",
         "first_valid_at",
         "last_valid_at",
-        "opening.date AS local_start",
+        F.col("opening.date").alias("local_start"),
         "hour_count",
-        "total_readiness / hour_count AS avg_planting_readiness",
+        (F.col("total_readiness") / F.col("hour_count")).alias("avg_planting_readiness"),
         "max_allergy_risk",
     )
 
 
 def best_days_per_site(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
     """Pick each site's best gardening days: most best hours, then highest readiness."""
-    ranking = f"best_hours DESC, {comparable('peak_readiness')} DESC, local_day"
+    ranking = Window.partitionBy("location_id").orderBy(
+        F.desc("best_hours"), comparable("peak_readiness").desc(), "local_day"
+    )
     return (
-        with_local_day(current_conditions(spark, data_dir).where(_IS_BEST))
-        .groupBy("location_id", "local_day")
+        with_local_day(_best_hours(spark, data_dir))
+        .groupBy(*SITE_DAY)
         .agg(
-            *named(
-                best_hours="count(*)",
-                peak_readiness="max(planting_readiness)",
-                first_best_hour="min(date)",
-            )
+            F.count("*").alias("best_hours"),
+            F.max("planting_readiness").alias("peak_readiness"),
+            F.min("date").alias("first_best_hour"),
         )
-        .selectExpr(f"row_number() OVER (PARTITION BY location_id ORDER BY {ranking}) AS day_rank", "*")
-        .where(f"day_rank <= {days}")
+        .select(F.row_number().over(ranking).alias("day_rank"), "*")
+        .where(F.col("day_rank") <= days)
         .join(site_names(spark, data_dir), "location_id", "left")
     )
 
 
 def next_good_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every hour how long it is until the site's next best hour."""
-    hours = current_conditions(spark, data_dir).selectExpr(
-        *SITE_HOUR, "date", "planting_readiness", f"{_IS_BEST} AS is_best"
-    )
-    upcoming = {
-        "next_good_at": "IF(is_best, valid_at, NULL)",
-        "next_good_local": "IF(is_best, date, NULL)",
-        "next_good_readiness": "IF(is_best, planting_readiness, NULL)",
+    sources = {
+        "next_good_at": "valid_at",
+        "next_good_local": "date",
+        "next_good_readiness": "planting_readiness",
     }
-    return carry(hours, ["location_id"], "valid_at", upcoming, from_later=True).selectExpr(
-        *SITE_HOUR, *upcoming, f"{hours_between('valid_at', 'next_good_at')} AS wait_hours"
-    )
+    is_best = F.col(BEST_FLAG) == 1
+    upcoming = {name: F.when(is_best, F.col(source)) for name, source in sources.items()}
+    hours = carry(current_conditions(spark, data_dir), "valid_at", upcoming, from_later=True)
+    wait = fractional(HOUR, F.col("next_good_at") - F.col("valid_at"))
+    return hours.select(*SITE_HOUR, *upcoming, wait.alias("wait_hours"))
 
 
 def best_hour_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which conditions, alone or together, keep hours from being best overall."""
+    readiness, allergy = F.col("planting_readiness"), F.col("allergy_risk")
     blockers = {
-        "low_readiness": f"(planting_readiness >= {RULES.best_readiness_from}) IS NOT TRUE",
-        "high_allergy": f"(allergy_risk <= {RULES.best_allergy_up_to}) IS NOT TRUE",
-        "rain": "rain_expected_flag = 1",
-        "wind": "high_wind_flag = 1",
-        "poor_air": "poor_air_quality_flag = 1",
+        "low_readiness": ~holds(readiness >= RULES.best_readiness_from),
+        "high_allergy": ~holds(allergy <= RULES.best_allergy_up_to),
+        "rain": F.col("rain_expected_flag") == 1,
+        "wind": F.col("high_wind_flag") == 1,
+        "poor_air": F.col("poor_air_quality_flag") == 1,
     }
-    combinations = (
+    combinations = checkpoint(
         current_conditions(spark, data_dir)
-        .groupBy(*named(**blockers))
+        .groupBy(*aliased(blockers))
         .agg(
-            *named(
-                hour_count="count(*)",
-                site_count="count(DISTINCT location_id)",
-                unscored_hours="count_if(planting_readiness IS NULL OR allergy_risk IS NULL)",
-            )
+            F.count("*").alias("hour_count"),
+            F.count_distinct("location_id").alias("site_count"),
+            F.count_if(readiness.isNull() | allergy.isNull()).alias("unscored_hours"),
         )
     )
-    # Five blockers make at most 32 rows.
-    return combinations.selectExpr("*", "hour_count / sum(hour_count) OVER () AS hour_share")
+    all_hours = combinations.agg(F.sum("hour_count")).scalar()
+    return combinations.withColumn("hour_share", F.col("hour_count") / all_hours)
 
 
 def best_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the best hours that other limits on the two scores would give."""
     limits = ["min_readiness", "max_allergy"]
-    grid = list(product(READINESS_LIMITS, ALLERGY_LIMITS))
-    choices = array(record(min_readiness=str(low), max_allergy=str(high)) for low, high in grid)
     site_days = (
         with_local_day(current_conditions(spark, data_dir))
-        .selectExpr("*", f"inline({choices})")
-        .where(RULES.is_best(*limits))
-        .groupBy(*limits, "location_id", "local_day")
-        .agg(*named(hours="count(*)"))
+        .where(is_best_hour(min(READINESS_LIMITS), max(ALLERGY_LIMITS)))
+        .withColumn("min_readiness", F.explode(F.lit(READINESS_LIMITS)))
+        .withColumn("max_allergy", F.explode(F.lit(ALLERGY_LIMITS)))
+        .where(is_best_hour(F.col("min_readiness"), F.col("max_allergy")))
+        .groupBy(*limits, *SITE_DAY)
+        .agg(F.count("*").alias("hours"))
     )
     return (
-        site_days.unionByName(label_rows(spark, limits, grid), allowMissingColumns=True)
+        with_blank_rows(site_days, limits, product(READINESS_LIMITS, ALLERGY_LIMITS))
         .groupBy(*limits)
         .agg(
-            *named(
-                best_hours="coalesce(sum(hours), 0)",
-                site_count="count(DISTINCT location_id)",
-                site_days="count(hours)",
-            )
+            sum_or_zero("hours").alias("best_hours"),
+            F.count_distinct("location_id").alias("site_count"),
+            F.count("hours").alias("site_days"),
         )
     )
+
+
+def _best_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    return current_conditions(spark, data_dir).where(F.col(BEST_FLAG) == 1)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from envspark.functions.clock import day_of
 from envspark.operators.latest import newest_per_hour
 from envspark.schemas import AIR, WEATHER, Feed
-from envspark.sources.tables import read_hours, read_responses, read_table
+from envspark.sources.tables import read_hours, read_locations, read_responses
 
 
 def archive(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -27,9 +27,9 @@ def current_hours(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 def site_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registered sites' ids and names."""
-    return read_table(spark, data_dir, "locations").select("location_id", "location_name")
+    return read_locations(spark, data_dir).select("location_id", "location_name")
 
 
 def with_local_day(hours: DataFrame) -> DataFrame:
     """Add ``local_day``, the day on the site's own calendar."""
-    return hours.selectExpr("*", f"{day_of('date')} AS local_day")
+    return hours.withColumn("local_day", day_of("date"))

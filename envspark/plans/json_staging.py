@@ -5,18 +5,21 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from envspark.functions import variant
-from envspark.functions.expressions import literal, named
+from envspark.functions.clock import timestamp
+from envspark.functions.expressions import sum_or_zero
 from envspark.operators.keys import greatest_key, with_dense_key
-from envspark.schemas import PAYLOAD_LOG
+from envspark.schemas import AIR, PAYLOAD_LOG
 from envspark.sinks.committed import AppendTable
 from envspark.sinks.files import quarantine, write_parquet
 from envspark.sources import payloads
 from envspark.sources.tables import read_table
-from envspark.workspace import materialize, output_folder
+from envspark.workspace import output_folder, scratch_table
 
 DEFAULT_LOAD_TIME = datetime(2026, 6, 15)
+TYPED_AIR_MEASURES = ("us_aqi", "pm2_5")
 
 
 def payload_log_load(
@@ -31,31 +34,33 @@ def payload_log_load(
     extraction time.
     """
     table = AppendTable(spark, f"{output_folder(spark, output_dir)}/api_data", PAYLOAD_LOG)
-    logged = table.read()
-    incoming = read_table(spark, data_dir, "api_payloads")
-    # Only the ids are sorted for numbering; the bodies join them afterwards.
-    new_ids = incoming.select("payload_id").join(logged, "payload_id", "left_anti")
-    numbered = with_dense_key(new_ids, "id", "payload_id", after=greatest_key(logged, "id"))
-    timezone, reason = (variant.text(variant.member("document", k)) for k in ("timezone", "reason"))
-    table.append(
-        payloads.with_document(incoming.join(numbered, "payload_id")).selectExpr(
-            "id",
-            "payload_id",
-            f"coalesce(extracted_at, {literal(load_time)}) AS extracted_at",
-            f"coalesce({timezone}, {reason}) AS some_value",
-            "document AS nested_value",
-        )
-    )
-    times = variant.member("nested_value", "hourly.time", "ARRAY<VARIANT>")
+    table.append(_log_entries(read_table(spark, data_dir, "api_payloads"), table.read(), load_time))
+
+    times = variant.member("nested_value", "hourly.time", "array<variant>")
     unit = variant.member("nested_value", "hourly_units.temperature_2m")
-    return table.read().selectExpr(
+    return table.read().select(
         "id",
         "payload_id",
         "extracted_at",
-        "nested_value IS NOT NULL AS is_json",
+        F.isnotnull("nested_value").alias("is_json"),
         "some_value",
-        f"array_size({times}) AS hour_count",
-        f"{variant.text(unit)} AS temperature_unit",
+        F.array_size(times).alias("hour_count"),
+        variant.text(unit).alias("temperature_unit"),
+    )
+
+
+def _log_entries(incoming: DataFrame, logged: DataFrame, load_time: datetime) -> DataFrame:
+    # Only the ids are sorted for numbering; the bodies join them afterwards.
+    new_ids = incoming.select("payload_id").join(logged, "payload_id", "left_anti")
+    numbered = with_dense_key(new_ids, "id", "payload_id", after=greatest_key(logged, "id"))
+    timezone = variant.text(variant.member("document", "timezone"))
+    reason = variant.text(variant.member("document", "reason"))
+    return payloads.with_document(incoming.join(numbered, "payload_id")).select(
+        "id",
+        "payload_id",
+        F.coalesce("extracted_at", timestamp(load_time)).alias("extracted_at"),
+        F.coalesce(timezone, reason).alias("some_value"),
+        F.col("document").alias("nested_value"),
     )
 
 
@@ -64,7 +69,7 @@ def json_weather_us_units(
 ) -> DataFrame:
     """Unpack JSON weather bodies into hours in Fahrenheit, miles per hour and inches."""
     opened = payloads.open_weather_payloads(read_table(spark, data_dir, "api_payloads"))
-    skipped = opened.where("reason IS NOT NULL").select("payload_id", "location_id", "reason")
+    skipped = opened.where(F.isnotnull("reason")).select("payload_id", "location_id", "reason")
     quarantine(skipped, output_folder(spark, output_dir), "weather_payloads")
     return payloads.weather_hours(opened)
 
@@ -73,55 +78,60 @@ def staging_with_raw_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stage air readings from JSON bodies, keeping each hour's raw values as queryable JSON."""
-    hours = payloads.raw_hours(read_table(spark, data_dir, "api_payloads").where("feed = 'air'"))
-    typed = {name: variant.number(variant.member("raw_data", name)) for name in ("us_aqi", "pm2_5")}
-    staged = write_parquet(
-        hours.select("*", *named(**typed)), output_folder(spark, output_dir), "staging_air_raw"
-    )
-    entries = "map_values(CAST(raw_data AS MAP<STRING, VARIANT>))"
-    return staged.selectExpr(
-        "* EXCEPT (raw_data)",
-        f"size({entries}) AS raw_keys",
-        f"size(filter({entries}, entry -> is_variant_null(entry))) AS raw_nulls",
-        "to_json(raw_data) AS raw_data",
+    air = read_table(spark, data_dir, "api_payloads").where(F.col("feed") == AIR.name)
+    typed = {name: variant.number(variant.member("raw_data", name)) for name in TYPED_AIR_MEASURES}
+    hours = payloads.raw_hours(air).withColumns(typed)
+    staged = write_parquet(hours, output_folder(spark, output_dir), "staging_air_raw")
+
+    # Cast to text, a JSON null becomes a SQL null, and every other value stays a value.
+    entries = F.map_values(F.col("raw_data").cast("map<string, string>"))
+    return staged.withColumn("entries", entries).select(
+        *payloads.ENTRY,
+        *TYPED_AIR_MEASURES,
+        F.size("entries").alias("raw_keys"),
+        F.size(F.filter("entries", F.isnull)).alias("raw_nulls"),
+        F.to_json("raw_data").alias("raw_data"),
     )
 
 
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what JSON bodies deliver with the variable catalog: absences, lengths and units."""
     key = ["feed", "variable"]
-    opened = payloads.with_lists(payloads.with_document(read_table(spark, data_dir, "api_payloads")))
-    # Every counted payload delivers 'time', so that name's line doubles as the feed's total.
-    seen = materialize(
-        opened.where("lists['time'] IS NOT NULL")
-        .selectExpr("*", "size(lists['time']) AS hour_count")
-        .selectExpr("feed", "units", "hour_count", "explode(lists) AS (variable, entries)")
-        .groupBy(*key, *named(sent_unit="units[variable]"))
-        .agg(
-            *named(
-                payloads="count(*)",
-                uneven="count_if(size(entries) != hour_count)",
-                texts=f"sum(size(filter(entries, entry -> {variant.is_text('entry')})))",
-            )
-        )
-    )
-    totals = seen.where("variable = 'time'").groupBy("feed").agg(*named(total="sum(payloads)"))
+    seen = scratch_table(_deliveries(read_table(spark, data_dir, "api_payloads")))
+    # Every counted payload delivers 'time', so that name's lines double as the feed's total.
+    is_time = F.col("variable") == "time"
+    totals = seen.where(is_time).groupBy("feed").agg(F.sum("payloads").alias("total"))
     listed = read_table(spark, data_dir, "variable_catalog").select(*key, "unit")
-    delivered = "coalesce(sum(payloads), 0)"
-    in_other_unit = "unit IS NOT NULL AND sent_unit IS DISTINCT FROM unit"
+
+    delivered = sum_or_zero("payloads")
+    in_other_unit = F.isnotnull("unit") & ~F.equal_null("sent_unit", "unit")
     return (
-        seen.where("variable != 'time'")
+        seen.where(~is_time)
         .join(listed, key, "full")
         .join(totals, "feed", "left")
         .groupBy(*key)
         .agg(
-            *named(
-                in_catalog="count(unit) > 0",
-                delivered=delivered,
-                absent=f"coalesce(max(total), 0) - {delivered}",
-                wrong_length="coalesce(sum(uneven), 0)",
-                other_unit=f"coalesce(sum(payloads) FILTER (WHERE {in_other_unit}), 0)",
-                text_entries="coalesce(sum(texts), 0)",
-            )
+            (F.count("unit") > 0).alias("in_catalog"),
+            delivered.alias("delivered"),
+            (F.coalesce(F.max("total"), F.lit(0)) - delivered).alias("absent"),
+            sum_or_zero("uneven").alias("wrong_length"),
+            sum_or_zero(F.when(in_other_unit, F.col("payloads"))).alias("other_unit"),
+            sum_or_zero("texts").alias("text_entries"),
+        )
+    )
+
+
+def _deliveries(bodies: DataFrame) -> DataFrame:
+    """Per feed, variable and unit: the payloads that deliver it, and what is odd about them."""
+    return (
+        payloads.with_lists(bodies)
+        .withColumn("hour_count", F.array_size("lists.time"))
+        .where(F.isnotnull("hour_count"))
+        .select("feed", "units", "hour_count", F.explode("lists").alias("variable", "entries"))
+        .groupBy("feed", "variable", F.try_element_at("units", "variable").alias("sent_unit"))
+        .agg(
+            F.count("*").alias("payloads"),
+            F.count_if(F.size("entries") != F.col("hour_count")).alias("uneven"),
+            F.sum(F.size(F.filter("entries", variant.is_text))).alias("texts"),
         )
     )

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import named
 from envspark.operators.cleaning import distinct_hours
 from envspark.operators.latest import keep_runs, latest_runs, newest_per_hour
 from envspark.operators.upsert import as_kept, replace_sites, upsert_hours
 from envspark.schemas import AIR, RUN, SITE_HOUR, WEATHER
-from envspark.sinks.committed import BY_FORECAST_WEEK, BY_SITE_BUCKET, SnapshotTable
+from envspark.sinks.committed import BY_FORECAST_WEEK, BY_SITE, SnapshotTable
 from envspark.sinks.files import quarantine
 from envspark.sources.responses import extract_hours, unusable
 from envspark.sources.tables import read_hours, read_responses, read_table
-from envspark.workspace import materialize, output_folder, together
+from envspark.workspace import concurrently, output_folder, scratch_table
 
 
 def current_forecast_upsert(
@@ -41,7 +41,7 @@ def site_forecast_replace(
     folder = output_folder(spark, output_dir)
     hours = read_hours(spark, data_dir, WEATHER)
     start = as_kept(newest_per_hour(keep_runs(hours, latest_runs(hours))))
-    table = SnapshotTable(spark, f"{folder}/site_weather", start.schema, BY_SITE_BUCKET)
+    table = SnapshotTable(spark, f"{folder}/site_weather", start.schema, BY_SITE)
     return _refresh(table, start, read_responses(spark, data_dir, WEATHER), replace_sites, folder)
 
 
@@ -52,9 +52,9 @@ def _refresh(
     combine: Callable[[DataFrame, DataFrame], DataFrame],
     folder: str,
 ) -> DataFrame:
-    batch, *_ = together(
+    batch, *_ = concurrently(
         table.spark,
-        lambda: materialize(extract_hours(responses, WEATHER)),
+        lambda: scratch_table(extract_hours(responses, WEATHER)),
         lambda: quarantine(unusable(responses, WEATHER), folder, WEATHER.responses_table),
         lambda: table.create_if_absent(start),
     )
@@ -66,28 +66,31 @@ def archive_retention(
     spark: SparkSession, data_dir: str, runs_per_site: int = 3, output_dir: str | None = None
 ) -> DataFrame:
     """Compact a stored copy of the air archive to each site's newest runs, without copies."""
-    path = f"{output_folder(spark, output_dir)}/air_archive"
-    table = SnapshotTable(spark, path, AIR.hours_schema)
+    folder = output_folder(spark, output_dir)
+    table = SnapshotTable(spark, f"{folder}/air_archive", AIR.hours_schema)
     table.create_if_absent(read_table(spark, data_dir, AIR.hours_table))
     before = table.read()
-    runs = before.groupBy(*RUN).agg(*named(run_rows="count(*)"))
-    newest = runs.selectExpr(
-        *RUN, "row_number() OVER (PARTITION BY location_id ORDER BY run_at DESC) AS age"
-    ).where(f"age <= {runs_per_site}")
-    table.replace(distinct_hours(keep_runs(before, newest)))
-    after = table.read()
-
-    had = runs.groupBy("location_id").agg(*named(runs_before="count(*)", rows_before="sum(run_rows)"))
+    # Spark applies the rank limit in every task before it gathers a site's runs.
+    age = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("run_at")))
+    runs = before.select(*RUN).distinct().withColumn("age", age)
+    table.replace(distinct_hours(keep_runs(before, runs.where(F.col("age") <= runs_per_site))))
+    return _retention_report(before, after=table.read())
+
+
+def _retention_report(before: DataFrame, after: DataFrame) -> DataFrame:
+    had = before.groupBy("location_id").agg(
+        F.count_distinct("run_at").alias("runs_before"), F.count("*").alias("rows_before")
+    )
     kept = after.groupBy("location_id").agg(
-        *named(
-            runs_kept="count(DISTINCT run_at)", rows_kept="count(*)", oldest_kept_run_at="min(run_at)"
-        )
+        F.count_distinct("run_at").alias("runs_kept"),
+        F.count("*").alias("rows_kept"),
+        F.min("run_at").alias("oldest_kept_run_at"),
     )
     lost = (
         before.select(*SITE_HOUR)
         .distinct()
-        .join(after, list(SITE_HOUR), "left_anti")
+        .join(after, SITE_HOUR, "left_anti")
         .groupBy("location_id")
-        .agg(*named(hours_lost="count(*)"))
+        .agg(F.count("*").alias("hours_lost"))
     )
     return had.join(kept, "location_id", "left").join(lost, "location_id", "left").fillna(0)

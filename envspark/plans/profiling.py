@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from functools import reduce
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame, SparkSession
-
-from envspark.functions.expressions import array, literal, named, record
+from envspark.functions.expressions import sum_or_zero
 from envspark.operators.cleaning import distinct_hours
 from envspark.operators.merge import distinct_readings, distinct_scored_hours
 from envspark.operators.profile import PROFILED_COLUMNS, profile_numbers, profile_text
-from envspark.operators.reshape import aggregate_each
+from envspark.operators.reshape import union_all, with_blank_rows
 from envspark.plans.inputs import archive
-from envspark.schemas import FEEDS, RUN, RUN_LOCAL_HOUR, WEATHER
-from envspark.sources.tables import label_rows, read_hours, read_table
+from envspark.schemas import AIR, RUN, RUN_HOUR, RUN_LOCAL_HOUR, WEATHER, Feed
+from envspark.sources.tables import read_hours, read_table
 
 TEXT_COLUMNS = {
     "locations": ("location_name", "timezone"),
@@ -30,101 +29,102 @@ def profile_merged_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the text columns of the site register and the responses."""
-    profiles = (
-        profile_text(read_table(spark, data_dir, table), columns).selectExpr(
-            f"{literal(table)} AS table_name", "*"
-        )
-        for table, columns in TEXT_COLUMNS.items()
-    )
-    return reduce(DataFrame.union, profiles)
+
+    def profile(table: str) -> DataFrame:
+        lines = profile_text(read_table(spark, data_dir, table), TEXT_COLUMNS[table])
+        return lines.select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(map(profile, TEXT_COLUMNS))
 
 
 def null_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each merged column's nulls, and those that filling can't repair: whole empty runs."""
-    per_run = aggregate_each(
-        distinct_scored_hours(*archive(spark, data_dir)),
-        PROFILED_COLUMNS,
-        label="column_name",
-        by=RUN,
-        run_rows="sum(copies)",
-        run_nulls="sum(IF({0} IS NULL, copies, 0))",
+    copies = F.col("copies")
+    per_run = (
+        distinct_scored_hours(*archive(spark, data_dir))
+        .groupBy(*RUN)
+        .agg(
+            F.sum(copies).alias("run_rows"),
+            *(F.sum(F.when(F.isnull(name), copies)).alias(name) for name in PROFILED_COLUMNS),
+        )
+        .unpivot("run_rows", PROFILED_COLUMNS, "column_name", "run_nulls")
     )
-    every_column = label_rows(spark, ["column_name"], ((name,) for name in PROFILED_COLUMNS))
+    is_empty = F.col("run_nulls") == F.col("run_rows")
     return (
-        per_run.unionByName(every_column, allowMissingColumns=True)
+        with_blank_rows(per_run, ["column_name"], [(name,) for name in PROFILED_COLUMNS])
         .groupBy("column_name")
         .agg(
-            *named(
-                row_count="sum(run_rows)",
-                null_count="sum(run_nulls)",
-                empty_runs="count_if(run_nulls = run_rows)",
-                unfillable_count="sum(run_rows) FILTER (WHERE run_nulls = run_rows)",
-            )
+            sum_or_zero("run_rows").alias("row_count"),
+            sum_or_zero("run_nulls").alias("null_count"),
+            F.count_if(is_empty).alias("empty_runs"),
+            sum_or_zero(F.when(is_empty, F.col("run_rows"))).alias("unfillable_count"),
         )
-        .fillna(0)
     )
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per site the duplicates that merging makes, and the hours that stay ambiguous."""
-    weather, air = (
-        distinct_readings(read_hours(spark, data_dir, feed), feed)
-        .groupBy(*RUN_LOCAL_HOUR)
-        .agg(*named(copies=f"sum({feed.name}_copies)", variants="count(*)"))
-        .alias(feed.name)
-        for feed in FEEDS
-    )
-    pairs, distinct_pairs = "weather.copies * air.copies", "weather.variants * air.variants"
+    """Count per site the duplicates that merging makes, and the hours that stay ambiguous.
+
+    Each feed is counted on its own and the counts are multiplied, so no pair is ever made.
+    """
+
+    def hour_counts(feed: Feed) -> DataFrame:
+        return (
+            distinct_readings(read_hours(spark, data_dir, feed), feed)
+            .groupBy(*RUN_LOCAL_HOUR)
+            .agg(F.sum(f"{feed.name}_copies").alias("copies"), F.count("*").alias("variants"))
+            .alias(feed.name)
+        )
+
+    pairs = F.col("weather.copies") * F.col("air.copies")
+    distinct_pairs = F.col("weather.variants") * F.col("air.variants")
     return (
-        weather.join(air, list(RUN_LOCAL_HOUR))
+        hour_counts(WEATHER)
+        .join(hour_counts(AIR), RUN_LOCAL_HOUR)
         .groupBy("location_id")
         .agg(
-            *named(
-                merged_rows=f"sum({pairs})",
-                distinct_rows=f"sum({distinct_pairs})",
-                duplicate_rows=f"sum({pairs}) - sum({distinct_pairs})",
-                conflicting_hours=f"count_if({distinct_pairs} > 1)",
-            )
+            F.sum(pairs).alias("merged_rows"),
+            F.sum(distinct_pairs).alias("distinct_rows"),
+            F.sum(pairs - distinct_pairs).alias("duplicate_rows"),
+            F.count_if(distinct_pairs > 1).alias("conflicting_hours"),
         )
     )
 
 
 def missing_value_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each run's stretches of missing weather values, with the values on either side."""
-    in_run = "OVER (PARTITION BY location_id, run_at ORDER BY valid_at)"
-    # All rows of a stretch have seen the same number of values, which therefore names it.
-    cells = array(
-        record(
-            variable=literal(measure),
-            is_missing=f"{measure} IS NULL",
-            values_seen=f"count({measure}) {in_run}",
-            earlier=f"lag({measure}) {in_run}",
-            later=f"lead({measure}) {in_run}",
+    in_run = Window.partitionBy(*RUN).orderBy("valid_at")
+
+    def cell(measure: str) -> Column:
+        return F.struct(
+            F.lit(measure).alias("variable"),
+            F.isnull(measure).alias("is_missing"),
+            # All rows of a stretch have seen the same number of values, which thus names it.
+            F.count(measure).over(in_run).alias("values_seen"),
+            F.lag(measure).over(in_run).alias("earlier"),
+            F.lead(measure).over(in_run).alias("later"),
         )
-        for measure in WEATHER.measures
+
+    starts_run, ends_run = F.isnull("value_before"), F.isnull("value_after")
+    kind = (
+        F.when(starts_run & ends_run, "whole")
+        .when(starts_run, "leading")
+        .when(ends_run, "trailing")
+        .otherwise("inner")
     )
     return (
         distinct_hours(read_hours(spark, data_dir, WEATHER))
-        .selectExpr(*RUN, "valid_at", f"{cells} AS cells")
-        .selectExpr(*RUN, "valid_at", "inline(cells)")
+        .withColumn("cells", F.array(*map(cell, WEATHER.measures)))
+        .select(*RUN_HOUR, F.inline("cells"))
         .where("is_missing")
         .groupBy(*RUN, "variable", "values_seen")
         .agg(
-            *named(
-                first_valid_at="min(valid_at)",
-                last_valid_at="max(valid_at)",
-                missing_rows="count(*)",
-                value_before="max(earlier)",
-                value_after="max(later)",
-            )
-        )
-        .selectExpr(
-            "* EXCEPT (values_seen)",
-            """CASE
-                WHEN value_before IS NULL AND value_after IS NULL THEN 'whole'
-                WHEN value_before IS NULL THEN 'leading'
-                WHEN value_after IS NULL THEN 'trailing'
-                ELSE 'inner'
-            END AS kind""",
+            F.min("valid_at").alias("first_valid_at"),
+            F.max("valid_at").alias("last_valid_at"),
+            F.count("*").alias("missing_rows"),
+            F.max("earlier").alias("value_before"),
+            F.max("later").alias("value_after"),
         )
+        .drop("values_seen")
+        .withColumn("kind", kind)
     )

@@ -1,15 +1,15 @@
-"""Jobs that relate sites to their surroundings."""
+"""Jobs that relate sites to their surroundings.
 
-from __future__ import annotations
+``leaf_size`` only tunes the search for neighbours. It never changes a result.
+"""
 
-from functools import reduce
-from itertools import count
+from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import named, record
-from envspark.functions.geo import HAS_COORDINATES
-from envspark.functions.scores import HAS_POLLEN, POLLEN_MEAN, RULES
+from envspark.functions.geo import has_coordinates
+from envspark.functions.scores import RULES, measured_pollen_mean
 from envspark.operators.components import connected_components
 from envspark.operators.proximity import (
     LEAF_SIZE,
@@ -18,51 +18,37 @@ from envspark.operators.proximity import (
     neighbourhoods,
     site_positions,
 )
+from envspark.operators.reshape import union_all
+from envspark.operators.scoring import score_means, score_subtotals
 from envspark.plans.current import current_conditions
 from envspark.plans.inputs import current_hours, with_local_day
-from envspark.schemas import AIR, SITE_HOUR
-from envspark.sources.tables import read_table
-from envspark.workspace import materialize, observed, together
+from envspark.schemas import AIR, SITE_DAY, SITE_HOUR
+from envspark.sources.tables import read_locations
+from envspark.workspace import concurrently, observed, scratch_table
 
-_SITE_DAY = ["location_id", "local_day"]
 _GROUP_DAY = ["group_id", "local_day"]
 
 
 def daily_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average both scores on a daily one-degree map, and count the sites at risk."""
-    at_risk = "respiratory_risk_flag = 1 OR poor_air_quality_flag = 1"
+    at_risk = F.greatest("respiratory_risk_flag", "poor_air_quality_flag") == 1
     site_days = (
         with_local_day(current_conditions(spark, data_dir))
-        .groupBy(*_SITE_DAY)
-        .agg(
-            *named(
-                hours="count(*)",
-                readiness="sum(planting_readiness)",
-                readiness_hours="count(planting_readiness)",
-                allergy="sum(allergy_risk)",
-                allergy_hours="count(allergy_risk)",
-                at_risk=f"bool_or({at_risk})",
-            )
-        )
-    )
-    cells = (
-        read_table(spark, data_dir, "locations")
-        .where(HAS_COORDINATES)
-        .select(
-            "location_id", *named(cell_lat="int(floor(latitude))", cell_lon="int(floor(longitude))")
-        )
+        .groupBy(*SITE_DAY)
+        .agg(F.count("*").alias("hours"), F.bool_or(at_risk).alias("at_risk"), *score_subtotals())
     )
     return (
-        site_days.join(cells, "location_id")
-        .groupBy("cell_lat", "cell_lon", "local_day")
+        site_days.join(read_locations(spark, data_dir).where(has_coordinates()), "location_id")
+        .groupBy(
+            F.floor("latitude").cast("int").alias("cell_lat"),
+            F.floor("longitude").cast("int").alias("cell_lon"),
+            "local_day",
+        )
         .agg(
-            *named(
-                site_count="count(*)",
-                hour_count="sum(hours)",
-                avg_planting_readiness="try_divide(sum(readiness), sum(readiness_hours))",
-                avg_allergy_risk="try_divide(sum(allergy), sum(allergy_hours))",
-                sites_at_risk="count_if(at_risk)",
-            )
+            F.count("*").alias("site_count"),
+            F.sum("hours").alias("hour_count"),
+            *score_means(),
+            F.count_if("at_risk").alias("sites_at_risk"),
         )
     )
 
@@ -71,25 +57,22 @@ def nearest_site_pollen(
     spark: SparkSession, data_dir: str, radius_km: float = 30, leaf_size: int = LEAF_SIZE
 ) -> DataFrame:
     """Borrow pollen from the nearest site for hours without any, which would be scored as zero."""
-    positions = site_positions(read_table(spark, data_dir, "locations"))
-    hours = materialize(
-        current_hours(spark, data_dir, AIR).selectExpr(
-            *SITE_HOUR, f"IF({HAS_POLLEN}, {POLLEN_MEAN}, NULL) AS pollen_mean"
-        )
-    )
-    lacking = hours.where("pollen_mean IS NULL")
+    positions = site_positions(read_locations(spark, data_dir))
+    air = current_hours(spark, data_dir, AIR)
+    hours = scratch_table(air.select(*SITE_HOUR, measured_pollen_mean().alias("pollen_mean")))
+    lacking = hours.where(F.isnull("pollen_mean"))
     donors = nearest_within(
         seekers=lacking.join(positions, "location_id"),
-        sites=hours.where("pollen_mean IS NOT NULL").join(positions, "location_id"),
+        sites=hours.where(F.isnotnull("pollen_mean")).join(positions, "location_id"),
         by=["valid_at"],
         radius_km=radius_km,
         leaf_size=leaf_size,
     )
-    return lacking.join(donors, list(SITE_HOUR), "left").selectExpr(
+    return lacking.join(donors, SITE_HOUR, "left").select(
         *SITE_HOUR,
-        "nearest.location_id AS donor_id",
+        F.col("nearest.location_id").alias("donor_id"),
         "nearest.distance_km",
-        "nearest.pollen_mean AS borrowed_pollen_mean",
+        F.col("nearest.pollen_mean").alias("borrowed_pollen_mean"),
     )
 
 
@@ -100,37 +83,37 @@ def pollen_neighbour_spread(
 
     ``fill_round`` is the number of hops from measured pollen; both columns stay null out of reach.
     """
-    measured = f"avg({POLLEN_MEAN}) FILTER (WHERE {HAS_POLLEN})"
-    site_days = (
+    measured = (
         with_local_day(current_hours(spark, data_dir, AIR))
-        .groupBy(*_SITE_DAY)
-        .agg(*named(pollen_level=measured))
+        .groupBy(*SITE_DAY)
+        .agg(F.avg(measured_pollen_mean()).alias("pollen_level"))
     )
-    levels, near = _beside_neighbourhoods(site_days, data_dir, radius_km, leaf_size)
+    levels, near = _store_with_neighbourhoods(measured, data_dir, radius_km, leaf_size)
     settled = []
-    for hops in count():
+    while True:
         # Only the newest levels matter: an older one would have reached its neighbours already.
-        newest = levels.where("pollen_level IS NOT NULL")
-        settled.append(newest.selectExpr("*", f"{hops} AS fill_round"))
-        waiting = levels.where("pollen_level IS NULL").select(*_SITE_DAY)
-        offered = waiting.join(_neighbour_means(waiting, newest, near), _SITE_DAY, "left")
-        counted, metrics = observed(offered, reached="count(pollen_level)")
-        levels = materialize(counted)
+        newest = levels.where(F.isnotnull("pollen_level"))
+        waiting = levels.where(F.isnull("pollen_level")).select(*SITE_DAY)
+        settled.append(newest.withColumn("fill_round", F.lit(len(settled))))
+
+        offered = waiting.join(_neighbour_means(waiting, newest, near), SITE_DAY, "left")
+        counted, metrics = observed(offered, reached=F.count("pollen_level"))
+        levels = scratch_table(counted)
         if not metrics.get["reached"]:
-            return reduce(DataFrame.union, [*settled, levels.selectExpr("*", "NULL")])
+            return union_all(settled).unionByName(waiting, allowMissingColumns=True)
 
 
 def _neighbour_means(waiting: DataFrame, levels: DataFrame, near: Neighbourhoods) -> DataFrame:
     group_totals = (
         levels.join(near.members, "location_id")
         .groupBy(*_GROUP_DAY)
-        .agg(*named(total="sum(pollen_level)", sites="count(*)"))
+        .agg(F.sum("pollen_level").alias("total"), F.count("*").alias("sites"))
     )
     return (
         waiting.join(near.reaches, "location_id")
         .join(group_totals, _GROUP_DAY)
-        .groupBy(*_SITE_DAY)
-        .agg(*named(pollen_level="sum(total) / sum(sites)"))
+        .groupBy(*SITE_DAY)
+        .agg((F.sum("total") / F.sum("sites")).alias("pollen_level"))
     )
 
 
@@ -143,25 +126,24 @@ def poor_air_events(
     """
     site_days = (
         with_local_day(current_hours(spark, data_dir, AIR))
-        .where(RULES.condition("poor_air_quality_flag"))
-        .groupBy(*_SITE_DAY)
-        .agg(*named(poor_hours="count(*)"))
-    )
-    poor, near = _beside_neighbourhoods(site_days, data_dir, radius_km, leaf_size)
-    event = ["event_day", "event_location_id"]
-    labelled = materialize(
-        poor.selectExpr("*", f"{_node()} AS node")
+        .where(RULES.raises("poor_air_quality_flag"))
+        .groupBy(*SITE_DAY)
+        .agg(F.count("*").alias("poor_hours"))
+    )
+    poor, near = _store_with_neighbourhoods(site_days, data_dir, radius_km, leaf_size)
+    first = F.coalesce("root", "node")
+    event = {"event_day": first["day"], "event_location_id": first["site"]}
+    labelled = scratch_table(
+        poor.withColumn("node", _node())
         .join(connected_components(_event_links(poor, near)), "node", "left")
-        .selectExpr(
-            *poor.columns,
-            "coalesce(root, node).day AS event_day",
-            "coalesce(root, node).site AS event_location_id",
-        )
+        .withColumns(event)
+        .drop("node", "root")
     )
     sizes = labelled.groupBy(*event).agg(
-        *named(event_site_days="count(*)", event_sites="count(DISTINCT location_id)")
+        F.count("*").alias("event_site_days"), F.count_distinct("location_id").alias("event_sites")
     )
-    return labelled.join(materialize(sizes), event).select(
+    # With the sizes stored, Spark is free to split the join of a very large event.
+    return labelled.join(scratch_table(sizes), list(event)).select(
         *labelled.columns, "event_site_days", "event_sites"
     )
 
@@ -172,31 +154,37 @@ def _event_links(poor: DataFrame, near: Neighbourhoods) -> DataFrame:
     A site-day links to one delegate of each group that it reaches, on its own day and the next.
     The other poor members of a reached group link to their delegate.
     """
+    day = F.col("local_day")
     present = poor.join(near.members, "location_id")
-    delegates = present.groupBy(*_GROUP_DAY).agg(*named(delegate="min(location_id)"))
-    looking = poor.selectExpr(
-        "location_id", f"{_node()} AS a", "explode(array(local_day, local_day + 1)) AS local_day"
+    delegates = present.groupBy(*_GROUP_DAY).agg(F.min("location_id").alias("delegate"))
+    looking = poor.select(
+        "location_id", _node().alias("a"), F.explode(F.array(day, day + 1)).alias("local_day")
     )
     reached = looking.join(near.reaches, "location_id").join(delegates, _GROUP_DAY)
     represented = present.join(reached.select(*_GROUP_DAY, "delegate").distinct(), _GROUP_DAY)
-    return (
-        reached.selectExpr("a", f"{_node('delegate')} AS b")
-        .union(represented.selectExpr(_node(), _node("delegate")))
-        .union(looking.join(poor, _SITE_DAY).selectExpr("a", _node()))
+    return union_all(
+        [
+            reached.select("a", _node("delegate").alias("b")),
+            represented.select(_node().alias("a"), _node("delegate").alias("b")),
+            # A site without coordinates is in no group, but still links to its own next day.
+            looking.join(poor, SITE_DAY).select("a", _node().alias("b")),
+        ]
     )
 
 
-def _node(site: str = "location_id") -> str:
-    return record(day="local_day", site=site)
+def _node(site: str = "location_id") -> Column:
+    return F.struct(F.col("local_day").alias("day"), F.col(site).alias("site"))
 
 
-def _beside_neighbourhoods(
+def _store_with_neighbourhoods(
     site_days: DataFrame, data_dir: str, radius_km: float, leaf_size: int
 ) -> tuple[DataFrame, Neighbourhoods]:
     """Store the site-days while the register's neighbourhoods are worked out."""
     spark = site_days.sparkSession
-    positions = site_positions(read_table(spark, data_dir, "locations"))
-    stored, near = together(
-        spark, lambda: materialize(site_days), lambda: neighbourhoods(positions, radius_km, leaf_size)
+    positions = site_positions(read_locations(spark, data_dir))
+    stored, near = concurrently(
+        spark,
+        lambda: scratch_table(site_days),
+        lambda: neighbourhoods(positions, radius_km, leaf_size),
     )
     return stored, near

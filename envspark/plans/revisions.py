@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import as_flag, named
+from envspark.functions.clock import DAY, interval
+from envspark.functions.expressions import as_flag
 from envspark.functions.scores import RULES
 from envspark.operators.cleaning import distinct_hours
-from envspark.operators.latest import early_forecasts
-from envspark.operators.reshape import aggregate_each
+from envspark.operators.latest import early_forecasts, rain_outcomes
+from envspark.operators.reshape import union_all
 from envspark.operators.scoring import add_flags
 from envspark.operators.series import carry
-from envspark.schemas import FEEDS, RUN, SITE_HOUR, WEATHER, WEATHER_FLAGS
+from envspark.schemas import FEEDS, RUN, RUN_HOUR, SITE_HOUR, WEATHER, WEATHER_FLAGS, Feed
 from envspark.sinks.files import write_parquet
 from envspark.sources.tables import read_hours
 from envspark.workspace import output_folder
@@ -23,38 +25,37 @@ def weather_flag_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a version of each hour's weather flags for every time that a run changed them."""
-    by_run = "OVER (PARTITION BY location_id, valid_at ORDER BY run_at)"
-    by_version = "OVER (PARTITION BY location_id, valid_at ORDER BY version_no)"
-    unchanged = " AND ".join(f"{flag} = lag({flag}) {by_run}" for flag in WEATHER_FLAGS)
+    hour = Window.partitionBy(*SITE_HOUR)
+    flags = F.struct(*WEATHER_FLAGS)
+    is_changed = ~flags.eqNullSafe(F.lag(flags).over(hour.orderBy("run_at")))
     history = (
         distinct_hours(add_flags(read_hours(spark, data_dir, WEATHER), WEATHER_FLAGS))
-        .selectExpr(*SITE_HOUR, "run_at", *WEATHER_FLAGS, f"IF({unchanged}, 0, 1) AS opens")
-        .selectExpr("*", f"int(sum(opens) {by_run}) AS version_no")
+        .withColumn("is_changed", is_changed)
+        .withColumn("version_no", F.count_if("is_changed").over(hour.orderBy("run_at")).cast("int"))
         .groupBy(*SITE_HOUR, "version_no", *WEATHER_FLAGS)
-        .agg(*named(known_from="min(run_at)", run_count="count(*)"))
-        .selectExpr(
-            "* EXCEPT (run_count)", f"lead(known_from) {by_version} AS known_until", "run_count"
-        )
+        .agg(F.min("run_at").alias("known_from"), F.count("*").alias("run_count"))
+        .withColumn("known_until", F.lead("known_from").over(hour.orderBy("version_no")))
+        .select(*SITE_HOUR, "version_no", *WEATHER_FLAGS, "known_from", "known_until", "run_count")
     )
     return write_parquet(history, output_folder(spark, output_dir), "weather_flag_history")
 
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each hour's planting readiness as known a day ahead beside the current one."""
-    a_day_ahead = "FILTER (WHERE run_at <= valid_at - INTERVAL 24 HOURS)"
+    run_at = F.col("run_at")
+    early_run_at = F.when(run_at <= F.col("valid_at") - interval(DAY), run_at)
+    change = F.col("current_readiness") - F.col("ahead_readiness")
     return (
         read_hours(spark, data_dir, WEATHER)
-        .selectExpr("*", f"{RULES.planting_readiness()} AS readiness")
+        .withColumn("readiness", RULES.planting_readiness())
         .groupBy(*SITE_HOUR)
         .agg(
-            *named(
-                current_run_at="max(run_at)",
-                current_readiness="max_by(readiness, run_at)",
-                ahead_run_at=f"max(run_at) {a_day_ahead}",
-                ahead_readiness=f"max_by(readiness, run_at) {a_day_ahead}",
-            )
+            F.max(run_at).alias("current_run_at"),
+            F.max_by("readiness", run_at).alias("current_readiness"),
+            F.max(early_run_at).alias("ahead_run_at"),
+            F.max_by("readiness", early_run_at).alias("ahead_readiness"),
         )
-        .selectExpr("*", "round(current_readiness - ahead_readiness, 6) AS readiness_change")
+        .withColumn("readiness_change", F.round(change, 6))
     )
 
 
@@ -63,98 +64,72 @@ def run_to_run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     weather = read_hours(spark, data_dir, WEATHER)
     successions = carry(
         weather.select(*RUN).distinct(),
-        keys=["location_id"],
         time="run_at",
-        values={"previous_run_at": "run_at"},
+        values={"previous_run_at": F.col("run_at")},
         include_own=False,
-        block_days=1,
-    ).where("previous_run_at IS NOT NULL")
-    hours = distinct_hours(weather).selectExpr(
-        *RUN,
-        "valid_at",
-        "temperature_2m AS temperature",
-        f"{as_flag(RULES.condition('rain_expected_flag'))} AS rain",
+        block=DAY,
+    ).where(F.isnotnull("previous_run_at"))
+    hours = distinct_hours(weather).select(
+        *RUN_HOUR, "temperature_2m", as_flag(RULES.raises("rain_expected_flag")).alias("rain")
+    )
+    previous = hours.withColumnsRenamed(
+        {name: f"previous_{name}" for name in ("run_at", "temperature_2m", "rain")}
     )
-    previous = hours.toDF("location_id", "previous_run_at", "valid_at", "old_temperature", "old_rain")
-    change = "abs(temperature - old_temperature)"
+    change = F.abs(F.col("temperature_2m") - F.col("previous_temperature_2m"))
     return (
-        hours.join(successions, list(RUN))
-        .join(previous, ["location_id", "previous_run_at", "valid_at"], "left")
+        hours.join(successions, RUN)
+        .join(previous, [*SITE_HOUR, "previous_run_at"], "left")
         .groupBy(*RUN, "previous_run_at")
         .agg(
-            *named(
-                shared_hours="count(old_rain)",
-                new_hours="count_if(old_rain IS NULL)",
-                mean_abs_temperature_change=f"avg({change})",
-                max_abs_temperature_change=f"max({change})",
-                rain_flips="count_if(rain != old_rain)",
-            )
+            F.count("previous_rain").alias("shared_hours"),
+            F.count_if(F.isnull("previous_rain")).alias("new_hours"),
+            F.avg(change).alias("mean_abs_temperature_change"),
+            F.max(change).alias("max_abs_temperature_change"),
+            F.count_if(F.col("rain") != F.col("previous_rain")).alias("rain_flips"),
         )
     )
 
 
 def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every variable how its error against the final value grows with the lead time."""
-    weather, air = (
-        aggregate_each(
-            early_forecasts(read_hours(spark, data_dir, feed), feed.measures).selectExpr(
-                "int(floor(lead_hours / 24)) AS lead_day",
-                *(f"{measure} - final_{measure} AS {measure}" for measure in feed.measures),
-            ),
-            feed.measures,
-            label="variable",
-            by=["lead_day"],
-            pair_count="count({0})",
-            total="sum({0})",
-            absolute="sum(abs({0}))",
-            squared="sum({0} * {0})",
-        )
-        for feed in FEEDS
-    )
-    return (
-        weather.union(air)
-        .where("pair_count > 0")
-        .selectExpr(
-            "variable",
-            "lead_day",
-            "pair_count",
-            "round(total / pair_count, 9) AS bias",
-            "absolute / pair_count AS mae",
-            "sqrt(squared / pair_count) AS rmse",
-        )
-    )
 
+    def errors(feed: Feed) -> DataFrame:
+        return (
+            early_forecasts(read_hours(spark, data_dir, feed), feed.measures)
+            .withColumn("lead_day", F.floor(F.col("lead_hours") / 24).cast("int"))
+            .withColumns({name: F.col(name) - F.col(f"final_{name}") for name in feed.measures})
+            .unpivot("lead_day", feed.measures, "variable", "error")
+        )
 
-def rain_outcomes(weather: DataFrame) -> DataFrame:
-    """Early rain forecasts as ``raw_probability``, with ``label`` 1 if the final one has rain."""
+    error = F.col("error")
     return (
-        early_forecasts(weather, ["precipitation"])
-        .where("precipitation_probability BETWEEN 0 AND 100 AND final_precipitation IS NOT NULL")
-        .selectExpr(
-            *weather.columns,
-            "lead_hours",
-            "precipitation_probability / 100 AS raw_probability",
-            f"{as_flag('final_precipitation > 0')} AS label",
+        union_all(map(errors, FEEDS))
+        .where(error.isNotNull())
+        .groupBy("variable", "lead_day")
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.round(F.avg(error), 9).alias("bias"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
         )
     )
 
 
 def rain_probability_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check early rain probabilities against how often the final forecast has rain."""
+    lead_band = F.when(F.col("lead_hours") < NEAR_LEAD_HOURS, "near").otherwise("far")
     return (
         rain_outcomes(read_hours(spark, data_dir, WEATHER))
-        .groupBy(
-            *named(
-                lead_band=f"IF(lead_hours < {NEAR_LEAD_HOURS}, 'near', 'far')",
-                bin_start="least(int(precipitation_probability / 10) * 10, 90)",
-            )
-        )
+        .groupBy(lead_band.alias("lead_band"), _probability_bin().alias("bin_start"))
         .agg(
-            *named(
-                forecast_count="count(*)",
-                mean_probability="avg(raw_probability)",
-                wet_share="avg(label)",
-                brier_score="avg(pow(raw_probability - label, 2))",
-            )
+            F.count("*").alias("forecast_count"),
+            F.avg("raw_probability").alias("mean_probability"),
+            F.avg("label").alias("wet_share"),
+            F.avg((F.col("raw_probability") - F.col("label")) ** 2).alias("brier_score"),
         )
     )
+
+
+def _probability_bin() -> Column:
+    """Bins of ten percentage points, with 100% in the last."""
+    return F.least((F.col("precipitation_probability") / 10).cast("int") * 10, F.lit(90))

@@ -2,77 +2,71 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from envspark.functions.clock import day_of, month_of, week_of
-from envspark.functions.expressions import named
+from envspark.functions.scores import RULES
 from envspark.operators.cleaning import distinct_hours
-from envspark.operators.reshape import aggregate_each, unpivot
-from envspark.operators.scoring import add_flags
+from envspark.operators.reshape import aggregate_each, union_all
 from envspark.schemas import AIR, FEEDS, WEATHER, WEATHER_FLAGS
 from envspark.sinks.files import write_parquet
 from envspark.sources.tables import read_hours
 from envspark.workspace import output_folder
 
-# A rank error of at most 0.1%.
-PERCENTILE_ACCURACY = 1000
-# A rank error of about 0.4%, at 99% confidence.
-KLL_SIZE = 800
-# Exact up to 2^14 sites, and a standard error of 0.8% beyond. Unlike a HyperLogLog estimate,
-# the result depends only on the set of sites and not on their order or repeats.
-THETA_LOG_SIZE = 14
+# Sizes of KLL quantile sketches. At 99% confidence, their rank errors are 0.07% and 0.35%.
+ARCHIVE_SKETCH_SIZE = 4000
+MONTHLY_SKETCH_SIZE = 800
+
+# A theta sketch is exact up to 2^14 sites and has a standard error of 0.8% beyond. Unlike a
+# HyperLogLog estimate, it depends only on the set of sites and not on their order or repeats.
+SITE_SKETCH_LOG_SIZE = 14
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every archived measure in one pass, with approximate quartiles and 99th percentile."""
-    shares = {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99}
-    listed = ", ".join(map(str, shares.values()))
-    estimates = f"percentile_approx({{0}}, array({listed}), {PERCENTILE_ACCURACY})"
-    weather, air = (
-        aggregate_each(
-            read_hours(spark, data_dir, feed),
-            feed.measures,
-            label="variable",
-            value_count="count({0})",
-            min_value="min({0})",
-            max_value="max({0})",
-            **{name: f"{estimates}[{index}]" for index, name in enumerate(shares)},
-        )
+    """Profile all archived measures in one pass, with approximate quartiles and 99th percentile."""
+
+    def summary(measure: str) -> list[Column]:
+        return [
+            F.count(measure).alias("value_count"),
+            F.min(measure).alias("min_value"),
+            F.max(measure).alias("max_value"),
+            F.kll_sketch_agg_double(measure, ARCHIVE_SKETCH_SIZE).alias("sketch"),
+        ]
+
+    summaries = union_all(
+        aggregate_each(read_hours(spark, data_dir, feed), feed.measures, summary, label="variable")
         for feed in FEEDS
     )
-    return weather.union(air)
+    return _read_sketches(summaries, {"q25": 0.25, "q50": 0.5, "q75": 0.75, "q99": 0.99})
 
 
 def approx_sites_under_warning(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate the sites under each weather flag per day and, from stored sketches, per week."""
-    flagged = add_flags(read_hours(spark, data_dir, WEATHER), WEATHER_FLAGS)
+    warnings = [RULES.raises(flag).alias(flag.removesuffix("_flag")) for flag in WEATHER_FLAGS]
     daily = (
-        unpivot(flagged, ["location_id", "date"], WEATHER_FLAGS)
-        .where("value = 1")
-        .groupBy("variable", "location_id", *named(day=day_of("date")))
-        .agg(*named(site_rows="count(*)"))
-        .groupBy(*named(flag_name="replace(variable, '_flag')"), "day")
+        read_hours(spark, data_dir, WEATHER)
+        .unpivot(["location_id", day_of("date").alias("day")], warnings, "flag_name", "is_raised")
+        .where("is_raised")
+        .groupBy("flag_name", "day", "location_id")
+        .count()
+        .groupBy("flag_name", "day")
         .agg(
-            *named(
-                flagged_rows="sum(site_rows)",
-                sites=f"theta_sketch_agg(location_id, {THETA_LOG_SIZE})",
-            )
+            F.sum("count").alias("flagged_rows"),
+            F.theta_sketch_agg("location_id", SITE_SKETCH_LOG_SIZE).alias("sites"),
         )
     )
     stored = write_parquet(daily, output_folder(spark, output_dir), "daily_warning_sketches")
+    sites = F.theta_sketch_estimate(F.theta_union_agg("sites", SITE_SKETCH_LOG_SIZE))
     return (
-        stored.selectExpr(
-            "*", f"stack(2, 'day', day, 'week', {week_of('day')}) AS (level, period_start)"
-        )
+        stored.withColumn("week", week_of("day"))
+        .unpivot(["flag_name", "flagged_rows", "sites"], ["day", "week"], "level", "period_start")
         .groupBy("flag_name", "level", "period_start")
-        .agg(
-            *named(
-                flagged_rows="sum(flagged_rows)",
-                site_estimate=f"theta_sketch_estimate(theta_union_agg(sites, {THETA_LOG_SIZE}))",
-            )
-        )
+        .agg(F.sum("flagged_rows").alias("flagged_rows"), sites.alias("site_estimate"))
     )
 
 
@@ -81,27 +75,29 @@ def approx_monthly_aqi_percentiles(
 ) -> DataFrame:
     """Estimate each site's air index percentiles per month and, from stored sketches, overall."""
     monthly = (
-        distinct_hours(read_hours(spark, data_dir, AIR).where("us_aqi IS NOT NULL"))
-        .groupBy("location_id", *named(period=month_of("date")))
+        distinct_hours(read_hours(spark, data_dir, AIR).where(F.isnotnull("us_aqi")))
+        .groupBy("location_id", month_of("date").alias("period"))
         .agg(
-            *named(
-                value_count="count(*)",
-                max_us_aqi="max(us_aqi)",
-                sketch=f"kll_sketch_agg_double(us_aqi, {KLL_SIZE})",
-            )
+            F.count("*").alias("value_count"),
+            F.max("us_aqi").alias("max_us_aqi"),
+            F.kll_sketch_agg_double("us_aqi", MONTHLY_SKETCH_SIZE).alias("sketch"),
         )
     )
     stored = write_parquet(monthly, output_folder(spark, output_dir), "monthly_aqi_sketches")
     overall = stored.groupBy("location_id").agg(
-        *named(
-            period="'all'",
-            value_count="sum(value_count)",
-            max_us_aqi="max(max_us_aqi)",
-            sketch=f"kll_merge_agg_double(sketch, {KLL_SIZE})",
-        )
-    )
-    return stored.unionByName(overall).selectExpr(
-        "* EXCEPT (sketch)",
-        "kll_sketch_get_quantile_double(sketch, 0.5D) AS p50",
-        "kll_sketch_get_quantile_double(sketch, 0.95D) AS p95",
+        F.lit("all").alias("period"),
+        F.sum("value_count").alias("value_count"),
+        F.max("max_us_aqi").alias("max_us_aqi"),
+        F.kll_merge_agg_double("sketch", MONTHLY_SKETCH_SIZE).alias("sketch"),
     )
+    return _read_sketches(stored.unionByName(overall), {"p50": 0.5, "p95": 0.95})
+
+
+def _read_sketches(summaries: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+    """Replace each row's ``sketch`` by the named quantiles; null if it holds no values."""
+    has_values = F.col("value_count") > 0
+    quantiles = {
+        name: F.when(has_values, F.kll_sketch_get_quantile_double("sketch", F.lit(share)))
+        for name, share in shares.items()
+    }
+    return summaries.withColumns(quantiles).drop("sketch")

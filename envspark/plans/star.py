@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 from datetime import datetime
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from envspark.errors import LoadCheckError
-from envspark.functions.expressions import count_nulls, literal, named
+from envspark.functions.clock import timestamp
+from envspark.functions.expressions import count_nulls, total
 from envspark.operators import star
 from envspark.operators.merge import pair_counts, scored_hours
-from envspark.operators.reshape import aggregate_each
+from envspark.operators.reshape import union_all
 from envspark.plans.csv_staging import FINAL_EXPORT
 from envspark.plans.inputs import archive
 from envspark.reporting import as_text
@@ -22,17 +22,18 @@ from envspark.schemas import (
     DIM_LOCATION,
     FACT,
     FLAGS,
-    FOREIGN_KEYS,
     MEASURES,
     RUN,
     SCORES,
     STAGING,
     STAR_TABLES,
 )
-from envspark.sinks import catalog
-from envspark.sinks.files import check_csv, quarantine, read_csv, write_csv
-from envspark.sources.tables import read_table
-from envspark.workspace import output_folder, together
+from envspark.sinks.committed import AppendTable
+from envspark.sinks.database import Database
+from envspark.sinks.files import check_csv, read_csv, write_csv
+from envspark.sinks.warehouse import IncrementalWarehouse, Warehouse
+from envspark.sources.tables import read_locations
+from envspark.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
 
@@ -41,118 +42,41 @@ DEFAULT_CUTOFF = datetime(2026, 5, 15)
 PREVIEW_ROWS = 5
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """The star's tables in one catalog schema, with their files in ``folder``."""
-
-    spark: SparkSession
-    schema: str
-    folder: str
-
-    def table(self, name: str) -> DataFrame:
-        """A stored table. Raises if its columns differ from the declared ones."""
-        stored = self.spark.table(f"{self.schema}.{name}")
-        catalog.check_columns(name, stored, STAR_TABLES[name])
-        return stored
-
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with the rows' declared columns, and return it."""
-        declared = rows.selectExpr(*STAR_TABLES[name].names)
-        catalog.replace_table(declared, f"{self.schema}.{name}", self.folder)
-        return self.table(name)
-
-    def load(self, scored: DataFrame, locations: DataFrame) -> None:
-        """Replace staging, both dimensions, and last the facts that depend on them.
-
-        Staged rows of unregistered sites get no fact and are quarantined.
-        """
-        staging, sites = together(
-            self.spark,
-            lambda: self.replace(STAGING, scored),
-            lambda: self.replace(DIM_LOCATION, star.location_dimension(locations)),
-        )
-        unregistered = staging.join(sites, "location_id", "left_anti")
-        times, _ = together(
-            self.spark,
-            lambda: self.replace(DIM_DATETIME, star.datetime_dimension(staging)),
-            lambda: quarantine(unregistered, self.folder, "unregistered_sites"),
-        )
-        self.replace(FACT, star.facts(staging, times, sites))
-
-    def reconciliation(self) -> DataFrame:
-        """One row with each table's row count, the rows left out, and the staged date range."""
-        counted = {
-            "dim_datetime_rows": DIM_DATETIME,
-            "dim_location_rows": DIM_LOCATION,
-            "fact_rows": FACT,
-        }
-        return (
-            self.table(STAGING)
-            .agg(*named(staging_rows="count(*)", min_date="min(date)", max_date="max(date)"))
-            .withColumns({c: self.table(t).groupBy().count().scalar() for c, t in counted.items()})
-            .selectExpr(
-                "staging_rows",
-                *counted,
-                "staging_rows - fact_rows AS unloaded_rows",
-                "min_date",
-                "max_date",
-            )
-        )
-
-    def check_foreign_keys(self) -> None:
-        """Raise if a stored fact refers to a key that its dimension lacks."""
-        audits = (
-            star.foreign_key_audit(column, self.table(FACT), self.table(dimension), on=column)
-            for column, dimension in FOREIGN_KEYS.items()
-        )
-        broken = reduce(DataFrame.union, audits).where("orphan_rows > 0").collect()
-        if broken:
-            raise LoadCheckError(f"broken foreign keys:\n{as_text(broken)}")
-
-    def column_listing(self) -> DataFrame:
-        """Each stored table's columns and types, with how many values they hold."""
-        listings = []
-        for name in STAR_TABLES:
-            stored = self.table(name)
-            types = ", ".join(literal(text) for column in stored.dtypes for text in column)
-            counts = aggregate_each(
-                stored, stored.columns, "column_name", table_rows="count(*)", filled_rows="count({0})"
-            )
-            listings.append(
-                counts.selectExpr(
-                    f"{literal(name)} AS table_name",
-                    "column_name",
-                    f"map({types})[column_name] AS data_type",
-                    "table_rows",
-                    "filled_rows",
-                )
-            )
-        return reduce(DataFrame.union, listings)
-
-
-def _warehouse(spark: SparkSession, schema: str, output_dir: str | None) -> Warehouse:
-    return Warehouse(spark, schema, output_folder(spark, output_dir))
-
+def staging_table_load(
+    spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, output_dir: str | None = None
+) -> DataFrame:
+    """Export the scored hours as CSV, load that into staging, and give control totals per run.
 
-def _loaded(spark: SparkSession, data_dir: str, schema: str, output_dir: str | None) -> Warehouse:
-    warehouse = _warehouse(spark, schema, output_dir)
-    warehouse.load(scored_hours(*archive(spark, data_dir)), read_table(spark, data_dir, "locations"))
-    return warehouse
+    A wrong header or row count stops the job before the staging table is touched.
+    """
+    warehouse = _open(spark, schema, output_dir)
+    folder, declared = warehouse.folder, STAR_TABLES[STAGING]
+    exported_rows = write_csv(scored_hours(*archive(spark, data_dir)), folder, FINAL_EXPORT)
+    check_csv(spark, folder, FINAL_EXPORT, declared, exported_rows)
+    staging = warehouse.replace(STAGING, read_csv(spark, folder, FINAL_EXPORT, declared))
+    return staging.groupBy(*RUN).agg(
+        F.count("*").alias("staged_rows"),
+        F.min("date").alias("min_date"),
+        F.max("date").alias("max_date"),
+        F.sum(count_nulls([*MEASURES, *SCORES])).alias("null_cells"),
+        F.sum(total(map(F.col, FLAGS))).alias("flags_set"),
+        *(F.max(score).alias(f"max_{score}") for score in SCORES),
+    )
 
 
 def star_schema_load(
     spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the star from the archive, check it, and return the fact table."""
-    warehouse = _loaded(spark, data_dir, schema, output_dir)
-    _, counts, *previews = together(
+    warehouse = _rebuild(spark, data_dir, schema, output_dir)
+    _, counts, *previews = concurrently(
         spark,
         warehouse.check_foreign_keys,
         lambda: warehouse.reconciliation().collect(),
         *(partial(warehouse.table(name).take, PREVIEW_ROWS) for name in STAR_TABLES),
     )
     log.info("Loaded the star:\n%s", as_text(counts))
-    for name, preview in zip(STAR_TABLES, previews):
+    for name, preview in zip(STAR_TABLES, previews, strict=True):
         log.info("First rows of %s:\n%s", name, as_text(preview))
     return warehouse.table(FACT)
 
@@ -161,56 +85,52 @@ def star_load_validation(
     spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the star and reconcile its row counts. A shortfall is reported, not raised."""
-    return _loaded(spark, data_dir, schema, output_dir).reconciliation()
+    return _rebuild(spark, data_dir, schema, output_dir).reconciliation()
 
 
 def star_column_listing(
     spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, output_dir: str | None = None
 ) -> DataFrame:
     """Rebuild the star and list every stored column with its type and number of values."""
-    return _loaded(spark, data_dir, schema, output_dir).column_listing()
+    warehouse = _rebuild(spark, data_dir, schema, output_dir)
+    return union_all(warehouse.column_listing(name) for name in STAR_TABLES)
 
 
-def star_dim_datetime(
+def star_database_load(
     spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild only the time dimension, with gapless keys in date order."""
-    times = star.datetime_dimension(pair_counts(*archive(spark, data_dir)))
-    return _warehouse(spark, schema, output_dir).replace(DIM_DATETIME, times)
+    """Rebuild and check the star, copy its tables to a database, and return the facts there."""
+    database = Database.from_environment(spark)
+    warehouse = _rebuild(spark, data_dir, schema, output_dir)
+    warehouse.check_foreign_keys()
+    copies = {
+        name: database.replace_table(warehouse.table(name), name, split_by=declared.names[0])
+        for name, declared in STAR_TABLES.items()
+    }
+    return copies[FACT]
 
 
-def star_dim_location(
+def star_dim_datetime(
     spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, output_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild only the site dimension, and tell which names had to be cut."""
-    sites = star.location_dimension(read_table(spark, data_dir, "locations"))
-    _warehouse(spark, schema, output_dir).replace(DIM_LOCATION, sites)
-    return sites
+    """Rebuild only the time dimension, with gapless keys in date order.
 
+    Keys can shift, so facts that were loaded earlier must be rebuilt too.
+    """
+    times = star.datetime_dimension(pair_counts(*archive(spark, data_dir)))
+    return _open(spark, schema, output_dir).replace(DIM_DATETIME, times)
 
-def staging_table_load(
+
+def star_dim_location(
     spark: SparkSession, data_dir: str, schema: str = DEFAULT_SCHEMA, output_dir: str | None = None
 ) -> DataFrame:
-    """Export the scored hours as CSV, load that into staging, and give control totals per run.
+    """Rebuild only the site dimension, and tell which names had to be cut.
 
-    A wrong header or row count stops the job before the staging table is touched.
+    Keys can shift, so facts that were loaded earlier must be rebuilt too.
     """
-    warehouse = _warehouse(spark, schema, output_dir)
-    folder, declared = warehouse.folder, STAR_TABLES[STAGING]
-    exported = write_csv(scored_hours(*archive(spark, data_dir)), folder, FINAL_EXPORT)
-    check_csv(spark, folder, FINAL_EXPORT, declared, exported)
-    staging = warehouse.replace(STAGING, read_csv(spark, folder, FINAL_EXPORT, declared))
-    return staging.groupBy(*RUN).agg(
-        *named(
-            staged_rows="count(*)",
-            min_date="min(date)",
-            max_date="max(date)",
-            null_cells=f"sum({count_nulls([*MEASURES, *SCORES])})",
-            flags_set=f"sum({' + '.join(FLAGS)})",
-            max_planting_readiness="max(planting_readiness)",
-            max_allergy_risk="max(allergy_risk)",
-        )
-    )
+    sites = star.location_dimension(read_locations(spark, data_dir))
+    _open(spark, schema, output_dir).replace(DIM_LOCATION, sites)
+    return sites
 
 
 def star_foreign_key_audit(
@@ -221,9 +141,50 @@ def star_foreign_key_audit(
     The time dimension is taken to hold the hours of the runs before ``built_at``.
     """
     staged = pair_counts(*archive(spark, data_dir))
-    times = staged.groupBy("date").agg(*named(first_run_at="min(run_at)", pairs="sum(pairs)"))
-    known_times = times.where(f"first_run_at < {literal(built_at)}")
-    sites = read_table(spark, data_dir, "locations")
-    return star.foreign_key_audit("datetime_id", times, known_times, "date", "pairs").union(
-        star.foreign_key_audit("env_id", staged, sites, "location_id", "pairs")
+    uses = F.sum("pairs").alias("count")
+    times = staged.groupBy("date").agg(uses, F.min("run_at").alias("first_run_at"))
+    known_times = times.where(F.col("first_run_at") < timestamp(built_at))
+    sites = staged.groupBy("location_id").agg(uses)
+    return star.foreign_key_audit("datetime_id", times, known_times, on="date").union(
+        star.foreign_key_audit("env_id", sites, read_locations(spark, data_dir), on="location_id")
+    )
+
+
+def star_incremental_load(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Load a star with the runs before ``cutoff``, add the later ones, and trace both per hour."""
+    warehouse = IncrementalWarehouse(spark, output_folder(spark, output_dir))
+    staging = scored_hours(*archive(spark, data_dir))
+    is_early = F.col("run_at") < timestamp(cutoff)
+    loads = {1: staging.where(is_early), 2: staging.where(~is_early)}
+    # The last load is sent twice, as it would be after losing its confirmation.
+    for load in (1, 2, 2):
+        warehouse.add(load, loads[load], read_locations(spark, data_dir))
+
+    def with_load(table: AppendTable) -> DataFrame:
+        return union_all(table.read(batch=load).withColumn("load", F.lit(load)) for load in loads)
+
+    times = with_load(warehouse.times).select(
+        "timestamp_local", "datetime_id", F.col("load").alias("added_in_load")
     )
+    fact_counts = ["first_load_facts", "second_load_facts"]
+    uses = with_load(warehouse.facts).groupBy("datetime_id").pivot("load", list(loads)).count()
+    return (
+        times.join(uses.toDF("datetime_id", *fact_counts), "datetime_id", "left")
+        .select(*times.columns, *fact_counts)
+        .fillna(0, fact_counts)
+    )
+
+
+def _open(spark: SparkSession, schema: str, output_dir: str | None) -> Warehouse:
+    return Warehouse(spark, schema, output_folder(spark, output_dir))
+
+
+def _rebuild(spark: SparkSession, data_dir: str, schema: str, output_dir: str | None) -> Warehouse:
+    warehouse = _open(spark, schema, output_dir)
+    warehouse.load(scored_hours(*archive(spark, data_dir)), read_locations(spark, data_dir))
+    return warehouse

@@ -6,58 +6,33 @@ straight from the archive, since a report needs no surrogate keys.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from envspark.functions.clock import day_of, month_of, weekday_name
-from envspark.functions.expressions import named
+from envspark.functions.expressions import aliased
 from envspark.operators.merge import scored_hours
+from envspark.operators.scoring import score_means, score_subtotals
 from envspark.plans.inputs import archive
-from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, SCORES
-from envspark.sources.tables import read_table
+from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT
+from envspark.sources.tables import read_locations
 
-# Means are put together from sums and counts, so that subtotals are not means of means.
-_MEANS = {f"avg_{score}": f"try_divide(sum({score}_sum), sum({score}_count))" for score in SCORES}
 
-
-def _site_totals(spark: SparkSession, data_dir: str, schema: str | None, **by: str) -> DataFrame:
-    """Additive totals of the facts per registered site and ``by``, beside the site's register row.
-
-    Facts are summed before they meet the register, so a busy site can't skew that join.
-    """
-    if schema:
-        facts = (
-            spark.table(f"{schema}.{FACT}")
-            .join(spark.table(f"{schema}.{DIM_LOCATION}"), "env_id")
-            .join(spark.table(f"{schema}.{DIM_DATETIME}"), "datetime_id")
-            .withColumnRenamed("timestamp_local", "date")
-        )
-    else:
-        facts = scored_hours(*archive(spark, data_dir))
-    totals = facts.groupBy("location_id", *named(**by)).agg(
-        *named(
-            facts="count(*)",
-            best="count_if(boolean(best_overall_day_flag))",
-            at_risk="count_if(boolean(respiratory_risk_flag))",
-            **{f"{score}_{how}": f"{how}({score})" for score in SCORES for how in ("sum", "count")},
-        )
-    )
-    return totals.join(read_table(spark, data_dir, "locations"), "location_id")
-
-
-def star_calendar_rollup(spark: SparkSession, data_dir: str, schema: str | None = None) -> DataFrame:
+def star_calendar_rollup(
+    spark: SparkSession, data_dir: str, schema: str | None = None
+) -> DataFrame:
     """Report scores and risk hours per site by day, with monthly and overall subtotals."""
-    periods = f"stack(3, string(day), 'day', {month_of('day')}, 'month', 'all', 'all')"
+    periods = {"day": F.col("day").cast("string"), "month": month_of("day"), "all": F.lit("all")}
+    days = _site_totals(spark, data_dir, schema, day=day_of("date"))
     return (
-        _site_totals(spark, data_dir, schema, day=day_of("date"))
-        .selectExpr("*", f"{periods} AS (period, level)")
+        days.withColumns(periods)
+        .unpivot(days.drop("day").columns, list(periods), "level", "period")
         .groupBy("location_id", "period", "level")
         .agg(
-            *named(
-                fact_rows="sum(facts)",
-                **_MEANS,
-                best_overall_rows="sum(best)",
-                respiratory_risk_rows="sum(at_risk)",
-            )
+            F.sum("facts").alias("fact_rows"),
+            *score_means(),
+            F.sum("best").alias("best_overall_rows"),
+            F.sum("at_risk").alias("respiratory_risk_rows"),
         )
     )
 
@@ -67,14 +42,38 @@ def star_weekday_hour_profile(
 ) -> DataFrame:
     """Show per time zone at which weekdays and hours conditions are usually best."""
     return (
-        _site_totals(spark, data_dir, schema, weekday=weekday_name("date"), hour="hour(date)")
-        .groupBy(*named(timezone="coalesce(timezone, 'unknown')"), "weekday", "hour")
+        _site_totals(spark, data_dir, schema, weekday=weekday_name("date"), hour=F.hour("date"))
+        .fillna({"timezone": "unknown"})
+        .groupBy("timezone", "weekday", "hour")
         .agg(
-            *named(
-                fact_rows="sum(facts)",
-                site_count="count(*)",
-                best_share="sum(best) / sum(facts)",
-                **_MEANS,
-            )
+            F.sum("facts").alias("fact_rows"),
+            F.count("*").alias("site_count"),
+            (F.sum("best") / F.sum("facts")).alias("best_share"),
+            *score_means(),
         )
     )
+
+
+def _site_totals(spark: SparkSession, data_dir: str, schema: str | None, **by: Column) -> DataFrame:
+    """Additive totals of the facts per registered site and ``by``, with the site's ``timezone``.
+
+    Facts are summed before they meet the register, so a busy site can't skew that join.
+    """
+    facts = _stored_facts(spark, schema) if schema else scored_hours(*archive(spark, data_dir))
+    totals = facts.groupBy("location_id", *aliased(by)).agg(
+        F.count("*").alias("facts"),
+        F.count_if(F.col("best_overall_day_flag").cast("boolean")).alias("best"),
+        F.count_if(F.col("respiratory_risk_flag").cast("boolean")).alias("at_risk"),
+        *score_subtotals(),
+    )
+    zones = read_locations(spark, data_dir).select("location_id", "timezone")
+    return totals.join(zones, "location_id")
+
+
+def _stored_facts(spark: SparkSession, schema: str) -> DataFrame:
+    return (
+        spark.table(f"{schema}.{FACT}")
+        .join(spark.table(f"{schema}.{DIM_LOCATION}"), "env_id")
+        .join(spark.table(f"{schema}.{DIM_DATETIME}"), "datetime_id")
+        .withColumnRenamed("timestamp_local", "date")
+    )

@@ -1,51 +1,60 @@
-"""The transformation of archived feeds, whole and step by step."""
+"""The transformation of extracted feeds, whole and step by step."""
 
 from __future__ import annotations
 
 import logging
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from envspark.functions.expressions import count_nulls
+from envspark.functions.expressions import count_nulls, sum_or_zero
 from envspark.functions.scores import RULES, Rules
 from envspark.operators.cleaning import count_copies, distinct_hours, fill_gaps, fill_scored_hours
 from envspark.operators.merge import distinct_scored_hours, merge_feeds, pair_counts, scored_hours
-from envspark.operators.profile import PROFILED_COLUMNS, profile_numbers
+from envspark.operators.profile import PROFILED_COLUMNS, profile_numbers, summarize_numbers
 from envspark.operators.reshape import normalize_columns
 from envspark.plans.inputs import archive
 from envspark.reporting import as_text
 from envspark.schemas import AIR, RUN, RUN_HOUR, SCORED_HOURS, WEATHER
 from envspark.sources.tables import read_hours
-from envspark.workspace import materialize, observed
+from envspark.workspace import checkpoint, observed
 
 log = logging.getLogger(__name__)
 
+Diagnostics = Literal["none", "summary", "quartiles"]
+
+_PROFILERS = {"summary": summarize_numbers, "quartiles": profile_numbers}
+
 
 def transform(
-    weather: DataFrame, air: DataFrame, rules: Rules = RULES, diagnostics: bool = True
+    weather: DataFrame, air: DataFrame, rules: Rules = RULES, diagnostics: Diagnostics = "summary"
 ) -> DataFrame:
     """Turn both feeds' hourly rows into the cleaned wide table, logging what cleaning finds.
 
-    Without ``diagnostics`` nothing is logged, and the result is one lazy plan.
+    ``diagnostics`` chooses the logged column profile: a one-pass 'summary', or that and exact
+    'quartiles'. With 'none' nothing is logged, and the result is one lazy plan.
     """
     distinct = distinct_scored_hours(normalize_columns(weather), normalize_columns(air), rules)
-    if diagnostics:
-        counted, metrics = observed(distinct, merged="coalesce(sum(copies), 0)", kept="count(*)")
-        distinct = materialize(counted)
-        _log_diagnostics(distinct, **metrics.get)
+    if diagnostics == "none":
+        return fill_scored_hours(distinct)
+    counted, metrics = observed(distinct, merged=sum_or_zero("copies"), kept=F.count("*"))
+    distinct = checkpoint(counted)
+    _log_diagnostics(_PROFILERS[diagnostics](distinct, PROFILED_COLUMNS, "copies"), **metrics.get)
     return fill_scored_hours(distinct)
 
 
-def _log_diagnostics(distinct: DataFrame, merged: int, kept: int) -> None:
-    profile = profile_numbers(distinct, PROFILED_COLUMNS, weight="copies")
-    lines = profile.selectExpr("*", f"{merged} - value_count AS null_count").collect()
+def _log_diagnostics(profile: DataFrame, merged: int, kept: int) -> None:
+    lines = profile.withColumn("null_count", merged - F.col("value_count")).collect()
     lines.sort(key=lambda line: PROFILED_COLUMNS.index(line.column_name))
     log.info("Column profile and null counts before cleaning:\n%s", as_text(lines))
     log.info("Of %d merged rows, %d are duplicates and were removed", merged, merged - kept)
     log.info("The cleaned table has %d rows in %d columns", kept, len(SCORED_HOURS))
 
 
-def transform_clean_hours(spark: SparkSession, data_dir: str, diagnostics: bool = True) -> DataFrame:
+def transform_clean_hours(
+    spark: SparkSession, data_dir: str, diagnostics: Diagnostics = "summary"
+) -> DataFrame:
     """Merge, score, flag, deduplicate and gap-fill the whole archive, run by run."""
     return transform(*archive(spark, data_dir), diagnostics=diagnostics)
 
@@ -53,7 +62,7 @@ def transform_clean_hours(spark: SparkSession, data_dir: str, diagnostics: bool
 def merge_feeds_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair weather with air quality and pollen on the local hour, where both feeds have it."""
     weather, air = archive(spark, data_dir)
-    merged_rows = pair_counts(weather, air).agg({"pairs": "sum"}).first()[0] or 0
+    (merged_rows,) = pair_counts(weather, air).agg(sum_or_zero("pairs")).first()
     log.info("The merge gives %d rows", merged_rows)
     return merge_feeds(weather, air)
 
@@ -66,7 +75,8 @@ def hourly_scores_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_duplicate_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the weather archive to its distinct rows, each with its number of copies."""
     weather = read_hours(spark, data_dir, WEATHER)
-    removed = count_copies(weather.select(*RUN_HOUR)).selectExpr("sum(copies - 1)").first()[0] or 0
+    surplus = sum_or_zero(F.col("copies") - 1)
+    (removed,) = count_copies(weather.select(*RUN_HOUR)).agg(surplus).first()
     log.info("Removed %d duplicate rows", removed)
     return count_copies(weather)
 
@@ -74,7 +84,7 @@ def drop_duplicate_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing air and pollen values within each run, and count the filled cells."""
     missing = count_nulls(AIR.measures)
-    hours = distinct_hours(read_hours(spark, data_dir, AIR)).selectExpr("*", f"{missing} AS missing")
-    return fill_gaps(hours, AIR.measures, within=RUN, order=["valid_at"]).selectExpr(
-        *AIR.hours_schema.names, f"missing - {missing} AS filled_cells"
+    hours = distinct_hours(read_hours(spark, data_dir, AIR)).withColumn("missing_before", missing)
+    return fill_gaps(hours, AIR.measures, within=RUN, order=["valid_at"]).select(
+        *AIR.hours_schema.names, (F.col("missing_before") - missing).alias("filled_cells")
     )

@@ -7,16 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Row
 
 
-def as_text(rows: Sequence[Row]) -> str:
+def as_text(rows: Sequence[Row], decimals: int = 4) -> str:
     """A few collected rows as an aligned table under their column names."""
     if not rows:
         return "(no rows)"
-    lines = [list(rows[0].asDict()), *([_cell(value) for value in row] for row in rows)]
-    widths = [max(map(len, column)) for column in zip(*lines)]
+    lines = [list(rows[0].asDict()), *([_cell(value, decimals) for value in row] for row in rows)]
+    widths = [max(map(len, column)) for column in zip(*lines, strict=True)]
     return "\n".join("  ".join(map(str.rjust, line, widths)) for line in lines)
 
 
-def _cell(value: object) -> str:
+def _cell(value: object, decimals: int) -> str:
     if value is None:
         return "null"
-    return str(round(value, 4) if isinstance(value, float) else value)
+    return str(round(value, decimals) if isinstance(value, float) else value)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import types as T
 
@@ -68,14 +69,23 @@ FLAGS = (
     "respiratory_risk_flag",
     "best_overall_day_flag",
 )
+
+# The flags that one feed decides alone, and the one that needs both.
 WEATHER_FLAGS = ("high_wind_flag", "rain_expected_flag", "soil_too_wet_flag", "heat_stress_flag")
+AIR_FLAGS = ("poor_air_quality_flag", "high_pollen_flag", "respiratory_risk_flag")
+BEST_FLAG = "best_overall_day_flag"
 
 # A run is one pull of both feeds for one site. `valid_at` is the forecast hour in UTC and
 # `date` is the same hour on the site's wall clock.
-RUN = ("location_id", "run_at")
-RUN_HOUR = (*RUN, "valid_at")
-RUN_LOCAL_HOUR = (*RUN, "date")
-SITE_HOUR = ("location_id", "valid_at")
+RUN = ["location_id", "run_at"]
+RUN_HOUR = [*RUN, "valid_at"]
+RUN_LOCAL_HOUR = [*RUN, "date"]
+SITE_HOUR = ["location_id", "valid_at"]
+SITE_DAY = ["location_id", "local_day"]
+
+# A run asks for its own date and the seven days after it. The air feed has a last day.
+FORECAST_DAYS = 7
+AIR_FEED_LAST_DAY = date(2026, 6, 5)
 
 
 def struct(**types: T.DataType) -> T.StructType:
@@ -203,6 +213,18 @@ STAR_TABLES = {
 # The fact table's foreign keys: column name to the dimension that holds it.
 FOREIGN_KEYS = {"datetime_id": DIM_DATETIME, "env_id": DIM_LOCATION}
 
+# The log of raw bodies, each parsed into queryable JSON.
 PAYLOAD_LOG = struct(
     id=BIGINT, payload_id=BIGINT, extracted_at=TIMESTAMP, some_value=STRING, nested_value=VARIANT
 )
+
+# Each site and hour's two newest air indices, and the alert that follows from them.
+AIR_VERDICTS = struct(
+    location_id=BIGINT,
+    valid_at=TIMESTAMP,
+    alert=STRING,
+    run_at=TIMESTAMP,
+    us_aqi=DOUBLE,
+    previous_run_at=TIMESTAMP,
+    previous_us_aqi=DOUBLE,
+)

@@ -1 +1 @@
-"""Writers: files, catalog tables, relational databases, and tables changed by atomic commits."""
+"""Writers: files, catalog tables, databases, the star, and tables changed by atomic commits."""

@@ -9,53 +9,53 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from envspark import filesystem
 from envspark.functions.clock import week_of
 
+# Part of the layout of existing tables, so it can't change without rebuilding them.
+SITE_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are divided into folders: a name, and SQL that gives a day or a bucket number."""
+    """How rows are divided into folders: by a ``value`` that is a day or a bucket number."""
 
     name: str
-    sql: str
+    value: Callable[[], Column]
 
     def values_in(self, rows: DataFrame) -> set[str]:
         """The partitions that the rows fall into, bounded by the calendar or the bucket count."""
-        return {row[0] for row in rows.selectExpr(f"string({self.sql})").distinct().collect()}
+        return {row[0] for row in rows.select(self.value().cast("string")).distinct().collect()}
 
 
-BY_FORECAST_WEEK = Partitioning("week", week_of("valid_at"))
-BY_RUN_WEEK = Partitioning("run_week", week_of("run_at"))
-BY_SITE_BUCKET = Partitioning("site_bucket", "pmod(xxhash64(location_id), 16)")
+BY_FORECAST_WEEK = Partitioning("week", lambda: week_of("valid_at"))
+BY_RUN_WEEK = Partitioning("run_week", lambda: week_of("run_at"))
+BY_SITE = Partitioning("site_bucket", lambda: F.pmod(F.xxhash64("location_id"), SITE_BUCKETS))
 
 
 class _Part(NamedTuple):
+    """A folder of committed data files."""
+
     number: int
     commit: str
     partition: str | None
     path: str
 
 
+@dataclass
 class _CommittedTable(ABC):
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partitioning: Partitioning | None = None,
-    ) -> None:
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partitioning = partitioning
+    spark: SparkSession
+    path: str
+    schema: StructType
+    partitioning: Partitioning | None = None
 
     @abstractmethod
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
@@ -63,14 +63,15 @@ class _CommittedTable(ABC):
 
     def read_touched_by(self, batch: DataFrame) -> DataFrame:
         """The table's rows in the partitions that a batch falls into."""
-        prunable = self.partitioning and self.commit_numbers()
-        return self.read(self.partitioning.values_in(batch) if prunable else None)
+        is_prunable = self.partitioning and self.commit_numbers()
+        return self.read(self.partitioning.values_in(batch) if is_prunable else None)
 
     def commit_numbers(self) -> list[int]:
         """The numbers of the finished writes, ascending."""
         return sorted(self._commits().values())
 
-    def _next_number(self) -> int:
+    def next_number(self) -> int:
+        """The number that follows the last finished write."""
         return max(self.commit_numbers(), default=0) + 1
 
     def _commits(self) -> dict[str, int]:
@@ -82,7 +83,7 @@ class _CommittedTable(ABC):
         """The committed data folders, oldest first."""
         commits = self._commits()
         if not self.partitioning:
-            return sorted(_Part(n, name, None, f"{self.path}/{name}") for name, n in commits.items())
+            return sorted(_Part(commits[c], c, None, f"{self.path}/{c}") for c in commits)
         parts = []
         for path in filesystem.find(self.spark, self.path, f"commit-*/{self.partitioning.name}=*"):
             commit, leaf = path.split("/")[-2:]
@@ -92,22 +93,25 @@ class _CommittedTable(ABC):
         return sorted(parts)
 
     def _scan(self, parts: Collection[_Part]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+        rows = self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
+        # The limit tells Spark that there is nothing, so it drops the joins with an empty table.
+        return rows if parts else rows.limit(0)
 
     def _commit(self, rows: DataFrame, number: int) -> str:
         commit = f"commit-{number:08d}-{uuid4().hex}"
+        rows = rows.select(*self.schema.names)
+        writer = rows.write
         if self.partitioning:
             name = self.partitioning.name
-            divided = rows.selectExpr(*self.schema.names, f"{self.partitioning.sql} AS {name}")
             # Rebalancing gives a small partition one file and a large one many writers.
-            writer = divided.hint("rebalance", name).write.partitionBy(name)
-        else:
-            writer = rows.selectExpr(*self.schema.names).write
+            divided = rows.withColumn(name, self.partitioning.value()).hint("rebalance", name)
+            writer = divided.write.partitionBy(name)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{commit}")
         return commit
 
 
+@dataclass
 class SnapshotTable(_CommittedTable):
     """A table in which each commit replaces the partitions that it has rows for.
 
@@ -115,15 +119,7 @@ class SnapshotTable(_CommittedTable):
     commit stays readable. Older commits are removed only if this object wrote them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        partitioning: Partitioning | None = None,
-    ) -> None:
-        super().__init__(spark, path, schema, partitioning)
-        self._own_commits: set[str] = set()
+    _own_commits: set[str] = field(default_factory=set, init=False)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, of all partitions or only the given ones."""
@@ -132,7 +128,7 @@ class SnapshotTable(_CommittedTable):
     def replace(self, rows: DataFrame) -> None:
         """Commit the rows in place of their partitions' earlier content."""
         in_use = {part.commit for part in self._current()}
-        written = self._commit(rows, self._next_number())
+        written = self._commit(rows, self.next_number())
         for commit in self._own_commits - in_use:
             filesystem.remove(self.spark, f"{self.path}/{commit}")
         self._own_commits = (self._own_commits & in_use) | {written}
@@ -159,15 +155,14 @@ class AppendTable(_CommittedTable):
     """A table that grows by numbered batches, each stored at most once."""
 
     def read(
-        self, partitions: Collection[str] | None = None, batches: Collection[int] | None = None
+        self, partitions: Collection[str] | None = None, batch: int | None = None
     ) -> DataFrame:
         """The stored rows, of all partitions and batches or only the given ones."""
-        parts = self._parts(partitions)
-        return self._scan([part for part in parts if batches is None or part.number in batches])
+        return self._scan([p for p in self._parts(partitions) if batch in (None, p.number)])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add the rows under the next number, or under ``batch`` unless that one is stored."""
         if batch is None:
-            self._commit(rows, self._next_number())
+            self._commit(rows, self.next_number())
         elif batch not in self.commit_numbers():
             self._commit(rows, batch)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from envspark.errors import LoadCheckError
-from envspark.functions.expressions import literal, named
+from envspark.functions.expressions import sum_or_zero
 from envspark.workspace import observed
 
 
@@ -25,13 +26,9 @@ def quarantine(rows: DataFrame, folder: str, name: str) -> DataFrame:
 def write_csv(rows: DataFrame, folder: str, name: str) -> int:
     """Replace a CSV output, with headers and empty fields for nulls, and return its row count."""
     # Cast to text, a time shows its fraction of a second only if it has one.
-    printable = rows.selectExpr(
-        *(
-            f"string(`{column}`) AS `{column}`" if kind == "timestamp_ntz" else f"`{column}`"
-            for column, kind in rows.dtypes
-        )
-    )
-    counted, metrics = observed(printable, rows="count(*)")
+    times = [column for column, kind in rows.dtypes if kind == "timestamp_ntz"]
+    printable = rows.withColumns({column: F.col(column).cast("string") for column in times})
+    counted, metrics = observed(printable, rows=F.count("*"))
     counted.write.mode("overwrite").csv(f"{folder}/{name}", header=True)
     return metrics.get["rows"]
 
@@ -47,15 +44,15 @@ def check_csv(
     spark: SparkSession, folder: str, name: str, schema: StructType, expected_rows: int
 ) -> None:
     """Raise unless every file has the schema's header and the rows add up, parsing no field."""
-    header = literal(",".join(schema.names))
-    found = (
+    is_header = F.col("value") == ",".join(schema.names)
+    row_count, bad_files = (
         spark.read.text(f"{folder}/{name}")
         .groupBy("_metadata.file_path")
-        .agg(*named(lines="count(*)", headers=f"count_if(value = {header})"))
-        .agg(*named(rows="coalesce(sum(lines - 1), 0)", bad_files="count_if(headers != 1)"))
+        .agg(F.count_if(~is_header).alias("rows"), F.count_if(is_header).alias("headers"))
+        .agg(sum_or_zero("rows"), F.count_if(F.col("headers") != 1))
         .first()
     )
-    if found.bad_files:
-        raise LoadCheckError(f"{name}: {found.bad_files} file(s) lack the declared header")
-    if found.rows != expected_rows:
-        raise LoadCheckError(f"{name}: {expected_rows} rows were exported, {found.rows} found")
+    if bad_files:
+        raise LoadCheckError(f"{name}: {bad_files} file(s) lack the declared header")
+    if row_count != expected_rows:
+        raise LoadCheckError(f"{name}: {expected_rows} rows were exported, {row_count} found")

@@ -6,104 +6,105 @@ read them. Each header is resolved once per file, and its lines are then split i
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envspark.functions.expressions import literal, named, record
-from envspark.functions.text import clean_name_sql, parse_number, parse_time
+from envspark.functions.text import clean_header, parse_number, parse_time
 from envspark.schemas import RUN, Feed
 
-FILE = (*RUN, "feed")
-
+FILE = [*RUN, "feed"]
 
-def open_files(files: DataFrame) -> DataFrame:
-    """Each file once, with its ``lines``, its header, and ``file_fault`` if it can't be loaded."""
-    return (
-        files.dropDuplicates(list(FILE))
-        .select(*FILE, F.split("content", r"\r?\n").alias("lines"))
-        .select("*", *named(header_no="array_position(transform(lines, l -> l != ''), true)"))
-        .select("*", *named(raw_names="split(get(lines, int(header_no) - 1), ',')"))
-        .select("*", *named(names=f"transform(raw_names, name -> {clean_name_sql('name')})"))
-        .selectExpr(
-            "*",
-            """CASE
-                WHEN header_no = 0 THEN 'no_header'
-                WHEN size(array_distinct(names)) < size(names) THEN 'repeated_column'
-                WHEN NOT array_contains(names, 'date') THEN 'no_date_column'
-            END AS file_fault""",
-        )
-    )
+# The line number under which a fault of the file as a whole is reported.
+WHOLE_FILE = 0
 
 
 def header_fields(files: DataFrame) -> DataFrame:
     """One row per file and header field: its place, both spellings, and whether it collides."""
+    name = F.get("names", "field_index")
+    uses = F.size("names") - F.size(F.array_remove("names", name))
     return (
-        open_files(files)
-        .selectExpr(*FILE, "names", "posexplode(raw_names) AS (field_index, raw_name)")
-        .selectExpr(
+        _open(files)
+        .select(*FILE, "names", F.posexplode("raw_names").alias("field_index", "raw_name"))
+        .select(
             *FILE,
-            "field_index + 1 AS field_no",
+            (F.col("field_index") + 1).alias("field_no"),
             "raw_name",
-            "names[field_index] AS clean_name",
-            "size(array_remove(names, names[field_index])) < size(names) - 1 AS collides",
+            name.alias("clean_name"),
+            (uses > 1).alias("collides"),
         )
     )
 
 
 def read_cells(files: DataFrame, feed: Feed) -> DataFrame:
     """A feed's accepted lines, with each measure as trimmed text; null if empty or absent."""
-    opened = open_files(files.where(f"feed = {literal(feed.name)}"))
-    return (
-        _data_lines(opened, feed.measures)
-        .where("reason IS NULL")
-        .selectExpr(
-            *FILE,
-            "line_no",
-            "date",
-            *(f"nullif({_cell(measure)}, '') AS {measure}" for measure in feed.measures),
-        )
-    )
+    lines = _data_lines(files.where(F.col("feed") == feed.name), feed.measures)
+    cells = [F.nullif(_cell(measure), F.lit("")).alias(measure) for measure in feed.measures]
+    return lines.where(F.isnull("reason")).select(*FILE, "line_no", "date", *cells)
 
 
 def cells_as_numbers(cells: DataFrame, feed: Feed) -> DataFrame:
     """Turn a feed's text cells into doubles. Stray text becomes null."""
-    return cells.withColumns({measure: F.expr(parse_number(measure)) for measure in feed.measures})
+    return cells.withColumns({measure: parse_number(F.col(measure)) for measure in feed.measures})
 
 
 def rejects(files: DataFrame) -> DataFrame:
-    """One row per file (``line_no`` 0) or line that can't be loaded, with the reason."""
-    lines = _data_lines(open_files(files), measures=())
-    return lines.where("reason IS NOT NULL").select(*FILE, "line_no", "reason", "line_text")
+    """One row per file or line that can't be loaded, with the reason."""
+    lines = _data_lines(files, measures=())
+    return lines.where(F.isnotnull("reason")).select(*FILE, "line_no", "reason", "line_text")
 
 
-def _data_lines(opened: DataFrame, measures: tuple[str, ...]) -> DataFrame:
-    """The non-empty lines below each header; a faulty file gives just one line, numbered 0."""
-    line = record(line_no="i + 1", line_text="line", cells="split(line, ',')")
-    whole_file = record(line_no="0", line_text="NULL", cells="NULL")
-    below_header = f"""
-        filter(transform(lines, (line, i) -> {line}), l -> l.line_no > header_no AND l.line_text != '')
+def _open(files: DataFrame) -> DataFrame:
+    """Each file once, with its ``lines``, its header, and ``file_fault`` if it can't be loaded."""
+    first_filled_line = F.array_position(F.transform("lines", lambda line: line != ""), True)
+    fault = (
+        F.when(F.col("header_no") == 0, "no_header")
+        .when(F.size(F.array_distinct("names")) < F.size("names"), "repeated_column")
+        .when(~F.array_contains("names", "date"), "no_date_column")
+    )
+    return (
+        files.dropDuplicates(FILE)
+        .select(*FILE, F.split("content", r"\r?\n").alias("lines"))
+        .withColumn("header_no", first_filled_line.cast("int"))
+        .withColumn("raw_names", F.split(F.get("lines", F.col("header_no") - 1), ","))
+        .withColumn("names", F.transform("raw_names", clean_header))
+        .withColumn("file_fault", fault)
+    )
+
+
+def _data_lines(files: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """The non-empty lines below each header, with the ``reason`` if one is rejected.
+
+    A faulty file gives a single line that stands for all of it.
     """
-    bound = opened.selectExpr(
-        *FILE,
-        "file_fault",
-        "lines",
-        "header_no",
-        "size(names) AS field_count",
-        *(f"int(array_position(names, '{name}')) - 1 AS {name}_at" for name in ("date", *measures)),
+    places = {
+        f"{name}_place": F.array_position("names", name).cast("int") - 1
+        for name in ("date", *measures)
+    }
+    below_header = F.filter(
+        F.transform("lines", lambda text, index: _line(index + 1, text)),
+        lambda line: (line["line_no"] > F.col("header_no")) & (line["line_text"] != ""),
+    )
+    whole_file = F.array(_line(F.lit(WHOLE_FILE), F.lit(None).cast("string")))
+    reason = (
+        F.when(F.col("line_no") == WHOLE_FILE, F.col("file_fault"))
+        .when(F.size("cells") != F.col("field_count"), "field_count")
+        .when(F.isnull("date"), "bad_date")
     )
     return (
-        bound.selectExpr("*", f"inline(IF(file_fault IS NULL, {below_header}, array({whole_file})))")
-        .selectExpr("*", f"{parse_time(_cell('date'))} AS date")
-        .selectExpr(
-            "*",
-            """CASE
-                WHEN line_no = 0 THEN file_fault
-                WHEN size(cells) != field_count THEN 'field_count'
-                WHEN date IS NULL THEN 'bad_date'
-            END AS reason""",
-        )
+        _open(files)
+        .withColumns({"field_count": F.size("names"), **places})
+        .select("*", F.inline(F.when(F.isnull("file_fault"), below_header).otherwise(whole_file)))
+        .withColumn("date", parse_time(_cell("date")))
+        .withColumn("reason", reason)
     )
 
 
-def _cell(name: str) -> str:
-    return f"trim(get(cells, {name}_at))"
+def _line(number: Column, text: Column) -> Column:
+    cells = F.split(text, ",")
+    return F.struct(number.alias("line_no"), text.alias("line_text"), cells.alias("cells"))
+
+
+def _cell(name: str) -> Column:
+    return F.trim(F.get("cells", f"{name}_place"))

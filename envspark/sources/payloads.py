@@ -2,94 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from envspark.functions import variant
 from envspark.functions.clock import from_epoch
-from envspark.functions.expressions import literal, record
-from envspark.functions.units import CONVERSIONS, in_us_units
+from envspark.functions.expressions import aliased, any_of, evaluated_once
+from envspark.functions.units import CONVERSIONS
 from envspark.schemas import WEATHER
 
-_OPENS_OBJECT = literal(r"\A[ \t\r\n]*\{")
+ENTRY = ["payload_id", "entry_no", "location_id", "valid_at"]
+
+_OPENS_OBJECT = r"\A[ \t\r\n]*\{"
 
 
 def with_document(payloads: DataFrame) -> DataFrame:
     """Replace ``body`` by ``document``: the parsed body if it is one JSON object, else null."""
     # Spark's parser ignores whatever follows the first value. Reading the body as the first
     # entry of an array, with its own hash as the second, proves that nothing follows.
-    # Exploding the one result keeps later filters from being rewritten into further parses.
-    wrapped = payloads.selectExpr(
-        "*", f"body RLIKE {_OPENS_OBJECT} AS opens_object", "xxhash64(body) AS seal"
-    ).selectExpr("*", "explode(array(try_parse_json(concat('[', body, ',', seal, ']')))) AS pair")
-    return wrapped.selectExpr(
-        *(column for column in payloads.columns if column != "body"),
-        """CASE WHEN opens_object AND try_variant_get(pair, '$[1]', 'BIGINT') = seal
-            THEN try_variant_get(pair, '$[0]') END AS document""",
+    seal = F.xxhash64("body")
+    sealed = F.concat(F.lit("["), "body", F.lit(","), seal.cast("string"), F.lit("]"))
+    is_whole = F.try_variant_get("sealed", "$[1]", "bigint") == seal
+    document = F.when(
+        F.col("body").rlike(_OPENS_OBJECT) & is_whole,
+        F.try_variant_get("sealed", "$[0]", "variant"),
     )
+    parsed = payloads.select("*", evaluated_once(sealed=F.try_parse_json(sealed)))
+    return parsed.withColumn("document", document).drop("body", "sealed")
 
 
-def with_lists(documents: DataFrame) -> DataFrame:
-    """Add ``lists``, the arrays under ``hourly`` by name, and ``units``, their units by name."""
-    lists = variant.member("document", "hourly", "MAP<STRING, ARRAY<VARIANT>>")
-    units = variant.member("document", "hourly_units", "MAP<STRING, VARIANT>")
-    both = record(
-        lists=f"map_filter({lists}, (name, entries) -> entries IS NOT NULL)",
-        units=f"transform_values({units}, (name, unit) -> {variant.text('unit')})",
+def with_lists(payloads: DataFrame) -> DataFrame:
+    """Add ``document``, ``lists`` (the arrays under ``hourly``, by name) and their ``units``."""
+    lists = variant.member("document", "hourly", "map<string, array<variant>>")
+    units = variant.member("document", "hourly_units", "map<string, variant>")
+    contents = evaluated_once(
+        lists=F.map_filter(lists, lambda _, entries: entries.isNotNull()),
+        units=F.transform_values(units, lambda _, unit: variant.text(unit)),
     )
-    return documents.selectExpr("*", f"inline(array({both}))")
+    return with_document(payloads).select("*", contents)
 
 
 def open_weather_payloads(payloads: DataFrame) -> DataFrame:
     """The weather payloads with their lists, and a ``reason`` if they can't be unpacked."""
-    uneven = " OR ".join(
-        f"array_size(lists['{measure}']) != array_size(lists['time'])"
-        for measure in WEATHER.measures
-    )
-    return with_lists(with_document(payloads.where("feed = 'weather'"))).selectExpr(
-        "*",
-        f"""CASE
-            WHEN document IS NULL THEN 'not_json'
-            WHEN lists['time'] IS NULL THEN 'no_time_axis'
-            WHEN {uneven} THEN 'bad_length'
-        END AS reason""",
+    hour_count = F.array_size("lists.time")
+    is_uneven = any_of(F.array_size(f"lists.{name}") != hour_count for name in WEATHER.measures)
+    reason = (
+        F.when(F.isnull("document"), "not_json")
+        .when(hour_count.isNull(), "no_time_axis")
+        .when(is_uneven, "bad_length")
     )
+    return with_lists(payloads.where(F.col("feed") == WEATHER.name)).withColumn("reason", reason)
 
 
 def weather_hours(opened: DataFrame) -> DataFrame:
     """Hourly rows in US units from the result of :func:`open_weather_payloads`."""
     names = ("time", *WEATHER.measures)
-    spread = opened.where("reason IS NULL").selectExpr(
-        "payload_id",
-        "location_id",
-        *(f"coalesce(lists['{name}'], array()) AS {name}" for name in names),
-        *(f"units['{measure}'] AS {measure}_unit" for measure in CONVERSIONS),
-    )
-    values = (
-        f"{in_us_units(name, variant.number(f'entry.{name}'), f'{name}_unit')} AS {name}"
-        for name in WEATHER.measures
-    )
-    return _timed_entries(spread, f"arrays_zip({', '.join(names)})", *values)
+    lists = {name: F.coalesce(f"lists.{name}", F.array()) for name in names}
+    units = {f"{name}_unit": F.col(f"units.{name}") for name in CONVERSIONS}
+    values = {name: variant.number(F.col(f"entry.{name}")) for name in WEATHER.measures}
+    for name, conversion in CONVERSIONS.items():
+        values[name] = conversion.apply(values[name], F.col(f"{name}_unit"))
+    usable = opened.where(F.isnull("reason")).withColumns(lists | units)
+    return _timed_entries(usable, F.arrays_zip(*names)).select(*ENTRY, *aliased(values))
 
 
 def raw_hours(payloads: DataFrame) -> DataFrame:
     """Hourly rows with ``raw_data``: an object of every list's entry for that hour, unconverted."""
-    entries = "transform_values(map_filter(lists, (k, v) -> size(v) > i), (k, v) -> v[i])"
-    hour = record(time="t", raw_data=f"to_variant_object({entries})")
-    opened = with_lists(with_document(payloads))
-    return _timed_entries(opened, f"transform(lists['time'], (t, i) -> {hour})", "entry.raw_data")
+
+    def hour(time: Column, index: Column) -> Column:
+        long_enough = F.map_filter("lists", lambda _, entries: F.size(entries) > index)
+        values = F.transform_values(long_enough, lambda _, entries: entries[index])
+        return F.struct(time.alias("time"), F.to_variant_object(values).alias("raw_data"))
+
+    hours = _timed_entries(with_lists(payloads), F.transform("lists.time", hour))
+    return hours.select(*ENTRY, "entry.raw_data")
 
 
-def _timed_entries(payloads: DataFrame, entries: str, *values: str) -> DataFrame:
+def _timed_entries(payloads: DataFrame, entries: Column) -> DataFrame:
     """One row per ``entry`` whose time is an integer, numbered among all entries."""
-    second = variant.integer("entry.time")
+    second = variant.integer(F.col("entry.time"))
     return (
-        payloads.selectExpr("*", f"posexplode({entries}) AS (entry_index, entry)")
-        .where(f"{second} IS NOT NULL")
-        .selectExpr(
-            "payload_id",
-            "entry_index + 1 AS entry_no",
-            "location_id",
-            f"{from_epoch(second)} AS valid_at",
-            *values,
-        )
+        payloads.select("*", F.posexplode(entries).alias("entry_index", "entry"))
+        .where(second.isNotNull())
+        .withColumns({"entry_no": F.col("entry_index") + 1, "valid_at": from_epoch(second)})
     )

@@ -2,90 +2,97 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envspark.functions.clock import from_epoch, wall_clock, zone_names
-from envspark.functions.expressions import literal, named, nan_as_null
+from envspark.functions.clock import from_epoch
+from envspark.functions.expressions import evaluated_once, holds, nan_as_null
+from envspark.functions.zones import is_zone, resolve_alias, wall_clock
 from envspark.schemas import AIR, RUN, WEATHER, Feed
 
-STEP_COUNT = "(try_subtract(hourly.time_end, hourly.time_start) - 1) DIV hourly.interval_seconds + 1"
+OK = "ok"
+ABSENT = "absent"
+
+
+def step_count() -> Column:
+    """The number of steps on a response's time axis, whose end is excluded."""
+    span = F.try_subtract("hourly.time_end", "hourly.time_start")
+    return F.call_function("div", span - 1, "hourly.interval_seconds") + 1
+
+
+def has_succeeded() -> Column:
+    """Whether the request was answered with a body, usable or not."""
+    # Testing a struct of one small field lets the scan skip the measure lists.
+    body = F.when(F.isnotnull("hourly"), F.struct("hourly.time_start"))
+    return F.isnull("error") & body.isNotNull()
 
 
 def with_status(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add ``status``: 'ok', or the first reason why the response can't be unpacked."""
-    zones = ", ".join(map(literal, zone_names(responses.sparkSession)))
-    first, *others = (f"array_size(hourly.{measure})" for measure in feed.measures)
-    lists_fit = " AND ".join(f"{first} = {length}" for length in (STEP_COUNT, *others))
-    status = f"""
-        CASE
-            WHEN error IS NOT NULL THEN 'request_failed'
-            WHEN hourly IS NULL THEN 'no_body'
-            WHEN (timezone IN ({zones})) IS NOT TRUE THEN 'bad_timezone'
-            WHEN (hourly.interval_seconds > 0 AND hourly.time_end > hourly.time_start) IS NOT TRUE
-                THEN 'no_steps'
-            WHEN ({lists_fit}) IS NOT TRUE THEN 'bad_length'
-            WHEN {from_epoch("hourly.time_start")} IS NULL OR {from_epoch("hourly.time_end")} IS NULL
-                THEN 'no_steps'
-            ELSE 'ok'
-        END"""
-    return responses.select("*", *named(status=status))
+    start, end = F.col("hourly.time_start"), F.col("hourly.time_end")
+    has_steps = (F.col("hourly.interval_seconds") > 0) & (end > start)
+    lengths = F.array(*(F.array_size(f"hourly.{measure}") for measure in feed.measures))
+    lists_fit = F.array_distinct(lengths).cast("array<bigint>") == F.array(step_count())
+    status = (
+        F.when(F.isnotnull("error"), "request_failed")
+        .when(F.isnull("hourly"), "no_body")
+        .when(~holds(is_zone(responses.sparkSession, "timezone")), "bad_timezone")
+        .when(~holds(has_steps), "no_steps")
+        .when(~lists_fit, "bad_length")
+        .when(from_epoch(start).isNull() | from_epoch(end).isNull(), "no_steps")
+        .otherwise(OK)
+    )
+    return responses.select("*", evaluated_once(status=status))
 
 
 def usable(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The responses that can be unpacked, each once. Works on batches and streams."""
-    return with_status(responses, feed).where("status = 'ok'").dropDuplicates(list(RUN))
+    """The responses that can be unpacked, copies included."""
+    return with_status(responses, feed).where(F.col("status") == OK)
 
 
 def unusable(responses: DataFrame, feed: Feed) -> DataFrame:
     """The other responses, each once, with the reason in ``status``."""
-    return with_status(responses, feed).where("status != 'ok'").dropDuplicates(list(RUN))
+    return with_status(responses, feed).where(F.col("status") != OK).dropDuplicates(RUN)
 
 
 def unpack(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row per step of each response, which must be usable. Lists are bound by name."""
-    lists = ", ".join(f"hourly.{measure}" for measure in feed.measures)
-    steps = responses.select(
-        *RUN,
-        "timezone",
-        "hourly.time_start",
-        "hourly.interval_seconds",
-        F.expr(f"posexplode(arrays_zip({lists})) AS (step, entries)"),
-    )
-    timed = steps.select(
-        "*", *named(valid_at=from_epoch("time_start + step * CAST(interval_seconds AS BIGINT)"))
-    )
-    return timed.selectExpr(
-        *RUN,
-        "valid_at",
-        f"{wall_clock('valid_at', 'timezone')} AS date",
-        *(f"{nan_as_null(f'entries.{measure}')} AS {measure}" for measure in feed.measures),
+    """One row per step of each distinct response, which must be usable. Lists are bound by name.
+
+    Copies are dropped while a run is still one row, and lists that nothing reads are pruned.
+    """
+    packed = responses.select(*RUN, resolve_alias("timezone").alias("zone"), "hourly.*")
+    last_second = F.col("time_end") - 1
+    axis = F.sequence("time_start", last_second, F.col("interval_seconds").cast("bigint"))
+    step = F.col("step")
+    return (
+        packed.dropDuplicates(RUN)
+        .select("*", F.posexplode(axis).alias("step", "second"))
+        .withColumn("valid_at", from_epoch(F.col("second")))
+        .select(
+            *RUN,
+            "valid_at",
+            wall_clock("valid_at", F.col("zone")).alias("date"),
+            *(nan_as_null(F.get(measure, step)).alias(measure) for measure in feed.measures),
+        )
     )
 
 
 def extract_hours(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The hourly rows of all usable responses. Copies are dropped while still packed."""
+    """The hourly rows of all usable responses."""
     return unpack(usable(responses, feed), feed)
 
 
-def run_statuses(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """Per run, ``weather_status`` and ``air_status`` ('absent' without a response)."""
-    weather_side, air_side = (
-        with_status(responses, feed).selectExpr(*RUN, f"status AS {feed.name}_status")
-        for responses, feed in ((weather, WEATHER), (air, AIR))
-    )
+def aborted_runs(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """The runs that lack a usable response in a feed, with ``weather_status`` and ``air_status``.
+
+    A feed without any response is 'absent'.
+    """
+    weather_side = with_status(weather, WEATHER).select(*RUN, F.col("status").alias("weather"))
+    air_side = with_status(air, AIR).select(*RUN, F.col("status").alias("air"))
     return (
         weather_side.unionByName(air_side, allowMissingColumns=True)
         .groupBy(*RUN)
-        .agg(
-            *named(
-                weather_status="coalesce(max(weather_status), 'absent')",
-                air_status="coalesce(max(air_status), 'absent')",
-            )
-        )
+        .agg(F.max("weather").alias("weather_status"), F.max("air").alias("air_status"))
+        .fillna(ABSENT)
+        .where((F.col("weather_status") != OK) | (F.col("air_status") != OK))
     )
-
-
-def aborted_runs(weather: DataFrame, air: DataFrame) -> DataFrame:
-    """The runs that lack a usable response in one feed or both, with each feed's status."""
-    return run_statuses(weather, air).where("weather_status != 'ok' OR air_status != 'ok'")

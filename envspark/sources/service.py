@@ -3,21 +3,23 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
-from datetime import date, timedelta
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
+from datetime import date
 from urllib.parse import urlencode
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from envspark.errors import ConfigurationError
-from envspark.functions.clock import FORECAST_DAYS, HOUR
-from envspark.functions.expressions import literal, named, record
-from envspark.functions.geo import HAS_COORDINATES
+from envspark.functions.clock import DAY, HOUR, SECOND
+from envspark.functions.expressions import holds
+from envspark.functions.geo import has_coordinates
 from envspark.functions.variant import member
-from envspark.schemas import FEEDS, Feed
+from envspark.schemas import FEEDS, FORECAST_DAYS, RUN, STRING, Feed, struct
 from envspark.sources import http
 from envspark.sources.payloads import with_document
 
@@ -35,82 +37,81 @@ FEED_PARAMETERS = {
     "air": {"domains": "cams_global"},
 }
 
+ANSWERS = struct(url=STRING, body=STRING, error=STRING)
+
 
 @dataclass(frozen=True)
 class Service:
     """Each feed's endpoint, the client that calls it, and how many calls may run at once."""
 
     endpoints: Mapping[str, str]
-    client: http.Client = http.Client()
+    client: http.Client = field(default_factory=http.Client)
     connections: int = 8
 
     @classmethod
     def from_environment(cls) -> Service:
-        """Endpoints from ``WEATHER_FEED_URL`` and ``AIR_FEED_URL``."""
+        """Settings from ``WEATHER_FEED_URL``, ``AIR_FEED_URL`` and ``FEED_CONNECTIONS``."""
         variables = {feed.name: f"{feed.name.upper()}_FEED_URL" for feed in FEEDS}
         unset = [variable for variable in variables.values() if not os.environ.get(variable)]
         if unset:
             raise ConfigurationError(f"set {' and '.join(unset)} to the service's endpoints")
-        return cls({name: os.environ[variable] for name, variable in variables.items()})
+        return cls(
+            endpoints={name: os.environ[variable] for name, variable in variables.items()},
+            connections=int(os.environ.get("FEED_CONNECTIONS", cls.connections)),
+        )
 
     def requests(
         self, sites: DataFrame, feed: Feed, variables: Sequence[str], start: date, cap: date | None
     ) -> DataFrame:
         """Per site, the ``url`` to call, or the ``obstacle`` because of which there is none."""
-        end = min(start + timedelta(days=FORECAST_DAYS), cap or date.max)
-        fixed = {"hourly": ",".join(variables), "start_date": start, "end_date": end}
-        query = urlencode({**fixed, **COMMON_PARAMETERS, **FEED_PARAMETERS[feed.name]}, safe=",")
-        prefix = literal(f"{self.endpoints[feed.name]}?{query}")
-        obstacle = f"""CASE
-            WHEN {end < start} THEN 'the feed ends before the run date'
-            WHEN ({HAS_COORDINATES}) IS NOT TRUE THEN 'the site has no valid coordinates'
-        END"""
-        place = ", ".join(
-            f"'&{angle}=', try_cast({angle} AS DECIMAL(7, 4))" for angle in ("latitude", "longitude")
+        end = min(start + FORECAST_DAYS * DAY, cap or date.max)
+        window = {"hourly": ",".join(variables), "start_date": start, "end_date": end}
+        query = urlencode(window | COMMON_PARAMETERS | FEED_PARAMETERS[feed.name], safe=",")
+        url = F.format_string(
+            "%s?%s&latitude=%.4f&longitude=%.4f",
+            F.lit(self.endpoints[feed.name]),
+            F.lit(query),
+            "latitude",
+            "longitude",
         )
+        too_late = F.when(F.lit(end < start), "the feed ends before the run date")
+        obstacle = too_late.when(~holds(has_coordinates()), "the site has no valid coordinates")
         return sites.select(
-            "location_id",
-            *named(
-                feed=literal(feed.name),
-                obstacle=obstacle,
-                url=f"IF({obstacle} IS NULL, concat({prefix}, {place}), NULL)",
-            ),
+            "location_id", obstacle.alias("obstacle"), F.when(obstacle.isNull(), url).alias("url")
         )
 
     def call(self, urls: DataFrame) -> DataFrame:
-        """Each ``url`` with its ``body`` or ``error``. Store the result, or every use calls again."""
-        client = self.client
-        layout = pa.schema(dict.fromkeys(("url", "body", "error"), pa.string()))
+        """Each ``url`` with its ``body`` or ``error``. Store the result: every use calls again."""
+        client, layout = self.client, to_arrow_schema(ANSWERS)
 
-        def fetch_all(batches):
+        def fetch_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for url in batch["url"].to_pylist():
                     yield pa.RecordBatch.from_pylist([client.fetch(url)], layout)
 
         spread = urls.select("url").repartition(self.connections, "url")
-        return spread.mapInArrow(fetch_all, "url STRING, body STRING, error STRING")
+        return spread.mapInArrow(fetch_all, ANSWERS)
 
 
 def as_responses(answers: DataFrame, feed: Feed) -> DataFrame:
     """Rows with a run, ``landed_at``, ``body`` and ``error``, as the feed's landed responses."""
-    step = f"coalesce(try_cast(try_subtract(get(times, 1), times[0]) AS INT), {HOUR})"
-    hourly = record(
-        time_start="times[0]",
-        time_end=f"try_add(element_at(times, -1), {step})",
-        interval_seconds=step,
-        **{name: member("document", f"hourly.{name}", "ARRAY<DOUBLE>") for name in feed.measures},
+    first_gap = F.try_subtract(F.get("times", 1), F.get("times", 0))
+    step = F.coalesce(first_gap.try_cast("int"), F.lit(HOUR // SECOND))
+    hourly = F.struct(
+        F.get("times", 0).alias("time_start"),
+        F.try_add(F.element_at("times", -1), step).alias("time_end"),
+        step.alias("interval_seconds"),
+        *(member("document", f"hourly.{m}", "array<double>").alias(m) for m in feed.measures),
     )
+    not_json = F.when(F.isnull("document"), "the answer is not JSON")
     return (
         with_document(answers)
-        .select("*", *named(times=member("document", "hourly.time", "ARRAY<BIGINT>")))
+        .withColumn("times", member("document", "hourly.time", "array<bigint>"))
         .select(
-            "location_id",
-            "run_at",
+            *RUN,
             "landed_at",
-            *named(
-                timezone=member("document", "timezone", "STRING"),
-                error="coalesce(error, IF(document IS NULL, 'the answer is not JSON', NULL))",
-                hourly=f"IF(array_size(times) > 0, {hourly}, NULL)",
-            ),
+            member("document", "timezone", "string").alias("timezone"),
+            F.coalesce("error", not_json).alias("error"),
+            F.when(F.array_size("times") > 0, hourly).alias("hourly"),
         )
     )

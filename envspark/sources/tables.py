@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from envspark.filesystem import escape_glob
-from envspark.functions.expressions import literal, nan_as_null
+from envspark.functions.expressions import nan_as_null
 from envspark.schemas import INPUT_TABLES, MEASURES, Feed
 
 # Spark ignores stream files that are a week older than the newest; here no file is too late.
@@ -23,12 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table's files as a stream, read with its declared schema."""
+    """A table's files as a stream, read with its declared schema and with NaN as null."""
     reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only through a glob, hence the braces.
-    return reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}")
+    return without_nan(reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}"))
 
 
 def read_hours(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
@@ -46,24 +49,27 @@ def read_json_responses(spark: SparkSession, path: str, feed: Feed) -> DataFrame
     return spark.read.schema(feed.responses_schema).json(path, mode="FAILFAST")
 
 
+def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The register of sites. It grows with them, so Spark broadcasts it only while it is small."""
+    return read_table(spark, data_dir, "locations")
+
+
 def read_measure_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog rows of the known measures: at most 26, so they are broadcast."""
+    """The catalog rows of the known measures: at most 26, so they are marked for broadcast."""
     catalog = read_table(spark, data_dir, "variable_catalog")
-    known = catalog.where(f"variable IN ({', '.join(map(literal, MEASURES))})")
-    return F.broadcast(without_nan(known))
+    return F.broadcast(without_nan(catalog.where(F.col("variable").isin(*MEASURES))))
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
     """Replace NaN by null in every double column."""
-    return rows.selectExpr(
-        *(
-            f"{nan_as_null(f'`{name}`')} AS `{name}`" if kind == "double" else f"`{name}`"
-            for name, kind in rows.dtypes
-        )
-    )
-
-
-def label_rows(spark: SparkSession, columns: Sequence[str], rows: Iterable[tuple]) -> DataFrame:
-    """A few constant rows, such as the lines that a report shows even without data."""
-    values = ", ".join(f"({', '.join(map(literal, row))})" for row in rows)
-    return spark.sql(f"VALUES {values}").toDF(*columns)
+    doubles = [name for name, kind in rows.dtypes if kind == "double"]
+    return rows.withColumns({name: nan_as_null(name) for name in doubles})
+
+
+def constant_rows(spark: SparkSession, schema: StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A few known rows, such as the lines that a report shows even without data.
+
+    Handed over through Arrow, they become part of the plan and need no Python worker.
+    """
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -2,46 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from envspark.functions.expressions import count_nulls, named
+from envspark.functions.expressions import count_nulls
 from envspark.functions.scores import RULES
 from envspark.operators.cleaning import distinct_hours
-from envspark.operators.latest import newest_per_hour
+from envspark.operators.latest import keep_runs, newest_per_hour
 from envspark.operators.scoring import add_flags
 from envspark.schemas import (
     AIR,
-    BIGINT,
-    DOUBLE,
+    AIR_FLAGS,
+    AIR_VERDICTS,
+    BEST_FLAG,
     FLAGS,
+    RUN,
     RUN_HOUR,
     SCORES,
     SITE_HOUR,
-    STRING,
-    TIMESTAMP,
     WEATHER,
     WEATHER_FLAGS,
-    struct,
 )
 from envspark.sinks.committed import BY_FORECAST_WEEK, BY_RUN_WEEK, AppendTable, SnapshotTable
-from envspark.streaming.runner import UNTIL_CAUGHT_UP, Pace, merging_into
+from envspark.streaming.runner import UNTIL_CAUGHT_UP, Pace
 from envspark.workspace import output_folder
 
 MONITOR_PERIOD = "24 hours"
 MONITOR_STEP = "6 hours"
 
-_AIR_FLAGS = ("poor_air_quality_flag", "high_pollen_flag", "respiratory_risk_flag")
-_VERDICTS = struct(
-    location_id=BIGINT,
-    valid_at=TIMESTAMP,
-    alert=STRING,
-    run_at=TIMESTAMP,
-    us_aqi=DOUBLE,
-    previous_run_at=TIMESTAMP,
-    previous_us_aqi=DOUBLE,
-)
-
 
 def stream_current_air_table(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
@@ -49,11 +37,13 @@ def stream_current_air_table(
     """Keep a table of the newest air forecast per site and hour up to date."""
     folder = output_folder(spark, output_dir)
     hours = pace.read(spark, data_dir, AIR.hours_table)
-    schema = newest_per_hour(hours).schema
-    table = SnapshotTable(spark, f"{folder}/current_air", schema, BY_FORECAST_WEEK)
-    writer = merging_into(table, hours, lambda old, new: newest_per_hour(old.unionByName(new)))
-    pace.run(folder, current_air=writer)
-    return table.read()
+    table = SnapshotTable(spark, f"{folder}/current_air", AIR.hours_schema, BY_FORECAST_WEEK)
+
+    def upsert(batch: DataFrame, _: int) -> None:
+        table.merge(batch, lambda stored, new: newest_per_hour(stored.unionByName(new)))
+
+    pace.run(hours, upsert, f"{folder}/checkpoints/current_air")
+    return table.read().select(*SITE_HOUR, "run_at", "date", *AIR.measures)
 
 
 def stream_poor_air_alerts(
@@ -61,45 +51,41 @@ def stream_poor_air_alerts(
 ) -> DataFrame:
     """Raise, continue or clear an hour's poor-air alert by comparing its two newest runs."""
     folder = output_folder(spark, output_dir)
-    readings = (
-        pace.read(spark, data_dir, AIR.hours_table)
-        .select(*SITE_HOUR, "run_at", "us_aqi")
-        .where("us_aqi IS NOT NULL")
-    )
-    table = SnapshotTable(spark, f"{folder}/air_verdicts", _VERDICTS, BY_FORECAST_WEEK)
-    pace.run(folder, air_verdicts=merging_into(table, readings, _revise_verdicts))
-    return table.read().where("alert IS NOT NULL")
+    readings = pace.read(spark, data_dir, AIR.hours_table).select(*RUN_HOUR, "us_aqi").dropna()
+    table = SnapshotTable(spark, f"{folder}/air_verdicts", AIR_VERDICTS, BY_FORECAST_WEEK)
+
+    def revise(batch: DataFrame, _: int) -> None:
+        table.merge(batch, _revised_verdicts)
 
+    pace.run(readings, revise, f"{folder}/checkpoints/air_verdicts")
+    return table.read().where(F.isnotnull("alert"))
+
+
+def _revised_verdicts(verdicts: DataFrame, readings: DataFrame) -> DataFrame:
+    """Each hour's two newest readings. Hours without an alert stay: a later run may raise one."""
+    newest = verdicts.select(*RUN_HOUR, "us_aqi")
+    previous = verdicts.select("location_id", "previous_run_at", "valid_at", "previous_us_aqi")
+    age = F.row_number().over(Window.partitionBy(*SITE_HOUR).orderBy(F.desc("run_at")))
+
+    def at_age(number: int, column: str) -> Column:
+        return F.max(F.when(F.col("age") == number, F.col(column)))
 
-def _revise_verdicts(verdicts: DataFrame, readings: DataFrame) -> DataFrame:
-    """Each hour's two newest readings. Hours without an alert stay, as a later run may raise one."""
-    remembered = verdicts.selectExpr(
-        *SITE_HOUR, "stack(2, run_at, us_aqi, previous_run_at, previous_us_aqi) AS (run_at, us_aqi)"
-    ).where("run_at IS NOT NULL")
     is_poor, was_poor = RULES.is_poor_air("us_aqi"), RULES.is_poor_air("previous_us_aqi")
+    alert = (
+        F.when(is_poor & was_poor, "continuing").when(is_poor, "raised").when(was_poor, "cleared")
+    )
     return (
-        distinct_hours(remembered.unionByName(readings))
-        .selectExpr(
-            "*", "row_number() OVER (PARTITION BY location_id, valid_at ORDER BY run_at DESC) AS age"
-        )
-        .where("age <= 2")
+        distinct_hours(newest.union(previous.dropna()).unionByName(readings))
+        .withColumn("age", age)
+        .where(F.col("age") <= 2)
         .groupBy(*SITE_HOUR)
         .agg(
-            *named(
-                run_at="max(run_at)",
-                us_aqi="max_by(us_aqi, run_at)",
-                previous_run_at="max(run_at) FILTER (WHERE age = 2)",
-                previous_us_aqi="max(us_aqi) FILTER (WHERE age = 2)",
-            )
-        )
-        .selectExpr(
-            "*",
-            f"""CASE
-                WHEN {is_poor} AND {was_poor} THEN 'continuing'
-                WHEN {is_poor} THEN 'raised'
-                WHEN {was_poor} THEN 'cleared'
-            END AS alert""",
+            at_age(1, "run_at").alias("run_at"),
+            at_age(1, "us_aqi").alias("us_aqi"),
+            at_age(2, "run_at").alias("previous_run_at"),
+            at_age(2, "us_aqi").alias("previous_us_aqi"),
         )
+        .withColumn("alert", alert)
     )
 
 
@@ -109,44 +95,52 @@ def stream_merge_and_score(
     """Match both feeds' hours on the true instant as they arrive, and store each scored hour once.
 
     Each half is scored on arrival, so only its score and flags have to wait for the other.
+    Waiting halves are kept in the same table, so one commit covers all that a batch changes.
     """
     folder = output_folder(spark, output_dir)
-    weather, air = (pace.read(spark, data_dir, feed.hours_table) for feed in (WEATHER, AIR))
-    weather = weather.selectExpr("*", f"{RULES.planting_readiness()} AS planting_readiness")
-    air = air.selectExpr("*", f"{RULES.allergy_risk()} AS allergy_risk")
-    halves = (
-        add_flags(weather, WEATHER_FLAGS)
-        .selectExpr(*RUN_HOUR, "true AS has_weather", "date", "planting_readiness", *WEATHER_FLAGS)
-        .unionByName(
-            add_flags(air, _AIR_FLAGS).selectExpr(
-                *RUN_HOUR, "true AS has_air", "allergy_risk", *_AIR_FLAGS
-            ),
-            allowMissingColumns=True,
-        )
+    halves = _scored_halves(
+        pace.read(spark, data_dir, WEATHER.hours_table), pace.read(spark, data_dir, AIR.hours_table)
     )
-    schema = add_flags(halves, ["best_overall_day_flag"]).schema
+    schema = add_flags(halves, [BEST_FLAG]).schema
     table = AppendTable(spark, f"{folder}/scored_hours", schema, BY_RUN_WEEK)
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        table.append(_progress(table.read_touched_by(batch), batch), batch_id)
+    def match(batch: DataFrame, number: int) -> None:
+        stored = keep_runs(table.read_touched_by(batch), batch.select(*RUN).distinct())
+        table.append(add_flags(_advanced_hours(stored, batch), [BEST_FLAG]), number)
 
-    pace.run(folder, scored_hours=halves.writeStream.foreachBatch(match))
-    return table.read().where("has_weather AND has_air").select(*RUN_HOUR, "date", *SCORES, *FLAGS)
+    pace.run(halves, match, f"{folder}/checkpoints/scored_hours")
+    matched = table.read().where(F.col("has_weather") & F.col("has_air"))
+    return matched.select(*RUN_HOUR, "date", *SCORES, *FLAGS)
 
 
-def _progress(stored: DataFrame, halves: DataFrame) -> DataFrame:
-    """All that is known of each hour to which the batch adds a half that wasn't stored yet."""
-    known = {name: f"max({name})" for name in halves.columns if name not in RUN_HOUR}
-    adds_a_half = " OR ".join(
-        f"bool_and(is_new) FILTER (WHERE has_{feed.name})" for feed in (WEATHER, AIR)
+def _scored_halves(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """Both feeds' rows in one layout, each with the score and flags that it decides alone."""
+    weather = weather.withColumn("planting_readiness", RULES.planting_readiness())
+    weather_halves = add_flags(weather, WEATHER_FLAGS).select(
+        *RUN_HOUR, F.lit(True).alias("has_weather"), "date", "planting_readiness", *WEATHER_FLAGS
+    )
+    air = air.withColumn("allergy_risk", RULES.allergy_risk())
+    air_halves = add_flags(air, AIR_FLAGS).select(
+        *RUN_HOUR, F.lit(True).alias("has_air"), "allergy_risk", *AIR_FLAGS
     )
-    hours = (
-        stored.selectExpr(*halves.columns, "false AS is_new")
-        .union(halves.selectExpr("*", "true"))
+    return weather_halves.unionByName(air_halves, allowMissingColumns=True)
+
+
+def _advanced_hours(stored: DataFrame, halves: DataFrame) -> DataFrame:
+    """All that is known of each hour to which the batch adds a half that wasn't stored yet."""
+
+    def is_first_seen(half: str) -> Column:
+        return F.bool_and(F.when(F.col(half), F.col("is_new")))
+
+    known = [F.max(name).alias(name) for name in halves.columns if name not in RUN_HOUR]
+    has_advanced = is_first_seen("has_weather") | is_first_seen("has_air")
+    return (
+        stored.select(*halves.columns, F.lit(False).alias("is_new"))
+        .unionByName(halves.withColumn("is_new", F.lit(True)))
         .groupBy(*RUN_HOUR)
-        .agg(*named(**known, has_progressed=adds_a_half))
+        .agg(*known, has_advanced.alias("has_advanced"))
+        .where("has_advanced")
     )
-    return add_flags(hours.where("has_progressed"), ["best_overall_day_flag"])
 
 
 def stream_weather_quality_monitor(
@@ -154,19 +148,26 @@ def stream_weather_quality_monitor(
 ) -> DataFrame:
     """Watch the volume, missing values and flags of weather rows over a sliding day of runs."""
     folder = output_folder(spark, output_dir)
-    flagged = {f.replace("_flag", "_rows"): f"count_if({RULES.condition(f)})" for f in WEATHER_FLAGS}
     periods = (
         pace.read(spark, data_dir, WEATHER.hours_table)
+        .withColumn("missing_cells", count_nulls(WEATHER.measures))
         .groupBy(F.window("run_at", MONITOR_PERIOD, MONITOR_STEP))
         .agg(
-            *named(
-                row_count="count(*)", missing_cells=f"sum({count_nulls(WEATHER.measures)})", **flagged
-            )
+            F.count("*").alias("row_count"),
+            F.sum("missing_cells").alias("missing_cells"),
+            *(
+                F.count_if(RULES.raises(flag)).alias(flag.replace("_flag", "_rows"))
+                for flag in WEATHER_FLAGS
+            ),
         )
-        .selectExpr("window.start AS period_start", "* EXCEPT (window)")
+        .select(F.col("window.start").alias("period_start"), "*")
+        .drop("window")
     )
-    # Four periods a day are few enough to publish whole after every batch.
     table = SnapshotTable(spark, f"{folder}/weather_quality", periods.schema)
-    writer = periods.writeStream.outputMode("complete")
-    pace.run(folder, weather_quality=writer.foreachBatch(lambda totals, _: table.replace(totals)))
+
+    # Four periods a day are few enough to keep as state and to publish whole after every batch.
+    def publish(totals: DataFrame, _: int) -> None:
+        table.replace(totals)
+
+    pace.run(periods, publish, f"{folder}/checkpoints/weather_quality", output_mode="complete")
     return table.read()

@@ -2,155 +2,121 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from envspark.functions.clock import seconds_between
-from envspark.functions.expressions import named
+from envspark.functions.clock import HOUR, SECOND, interval, whole
+from envspark.functions.expressions import any_of, sum_or_zero
 from envspark.operators.cleaning import clean_hours
-from envspark.operators.latest import keep_runs
+from envspark.operators.latest import keep_runs, latest_runs
+from envspark.operators.merge import pair_counts
+from envspark.operators.reshape import union_all
 from envspark.operators.upsert import replace_sites
-from envspark.schemas import AIR, FEEDS, RUN, SCORED_HOURS, STRING, Feed, extended
-from envspark.sinks.committed import BY_RUN_WEEK, BY_SITE_BUCKET, AppendTable, SnapshotTable
-from envspark.sources.responses import extract_hours, unpack, unusable, with_status
-from envspark.streaming.runner import UNTIL_CAUGHT_UP, Pace, cached, merging_into
-from envspark.workspace import output_folder, together
+from envspark.schemas import AIR, FEEDS, RUN, SCORED_HOURS, STRING, WEATHER, Feed, extended
+from envspark.sinks.committed import BY_RUN_WEEK, BY_SITE, AppendTable, SnapshotTable
+from envspark.sources.responses import ABSENT, OK, extract_hours, has_succeeded, unusable
+from envspark.streaming.runner import UNTIL_CAUGHT_UP, Pace
+from envspark.workspace import cached, concurrently, output_folder
 
-ON_TIME = "INTERVAL 1 HOUR"
+ON_TIME = HOUR
 
+_Reader = Callable[[DataFrame, Feed], DataFrame]
 
-def stream_response_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
-) -> DataFrame:
-    """Unpack air responses as they land, storing each run once, and account for them per site."""
-    folder = output_folder(spark, output_dir)
-    responses = pace.read(spark, data_dir, AIR.responses_table)
-    hours, hours_path = extract_hours(responses, AIR), f"{folder}/ingested_air_hours"
-    rejects, rejects_path = unusable(responses, AIR), f"{folder}/quarantine/ingested_air_responses"
-    pace.run(
-        folder,
-        ingested_hours=hours.writeStream.format("parquet").option("path", hours_path),
-        ingest_rejects=rejects.writeStream.format("parquet").option("path", rejects_path),
-    )
-    stored_runs = (
-        spark.read.schema(hours.schema)
-        .parquet(hours_path)
-        .groupBy(*RUN)
-        .agg(*named(hours="count(*)", since="min(valid_at)", until="max(valid_at)"))
-    )
-    rejected_runs = spark.read.schema(rejects.schema).parquet(rejects_path).select(*RUN)
-    return (
-        stored_runs.unionByName(rejected_runs, allowMissingColumns=True)
-        .groupBy("location_id")
-        .agg(
-            *named(
-                usable_runs="count(hours)",
-                quarantined_runs="count_if(hours IS NULL)",
-                hour_rows="coalesce(sum(hours), 0)",
-                first_valid_at="min(since)",
-                last_valid_at="max(until)",
-            )
-        )
-    )
 
+class Inbox:
+    """What has landed of one feed: the hours of usable responses, and the others in quarantine."""
 
-def stream_incomplete_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
-) -> DataFrame:
-    """Track the runs in which a feed failed, came late or has not come."""
-    folder = output_folder(spark, output_dir)
-    state = f"""CASE
-        WHEN error IS NOT NULL OR hourly IS NULL THEN 'failed'
-        WHEN landed_at > run_at + {ON_TIME} THEN 'late'
-        ELSE 'ok'
-    END"""
-    weather, air = (
-        pace.read(spark, data_dir, feed.responses_table).selectExpr(
-            *RUN,
-            f"{state} AS {feed.name}_state",
-            f"{seconds_between('run_at', 'landed_at')} AS {feed.name}_delay_seconds",
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed) -> None:
+        self.feed = feed
+        self.hours = AppendTable(
+            spark, f"{folder}/{feed.hours_table}", feed.hours_schema, BY_RUN_WEEK
+        )
+        self.quarantine = AppendTable(
+            spark,
+            f"{folder}/quarantine/{feed.responses_table}",
+            extended(feed.responses_schema, status=STRING),
+            BY_RUN_WEEK,
         )
-        for feed in FEEDS
-    )
-    arrivals = weather.unionByName(air, allowMissingColumns=True)
-    known = {name: f"max({name})" for name in arrivals.columns if name not in RUN}
-
-    def combine(stored: DataFrame, batch: DataFrame) -> DataFrame:
-        return stored.unionByName(batch).groupBy(*RUN).agg(*named(**known))
 
-    table = SnapshotTable(spark, f"{folder}/run_arrivals", arrivals.schema, BY_RUN_WEEK)
-    pace.run(folder, run_arrivals=merging_into(table, arrivals, combine))
-    return (
-        table.read()
-        .fillna("absent")
-        .where("weather_state != 'ok' OR air_state != 'ok'")
-        .selectExpr(
-            *RUN,
-            "weather_state",
-            "air_state",
-            "weather_delay_seconds",
-            "air_delay_seconds",
-            "weather_state IN ('absent', 'failed') OR air_state IN ('absent', 'failed') AS is_aborted",
+    def receive(self, responses: DataFrame, batch: int) -> None:
+        """Store a batch of responses, except for the runs that have come before."""
+        concurrently(
+            self.hours.spark,
+            lambda: self._add_new_runs(self.hours, extract_hours, responses, batch),
+            lambda: self._add_new_runs(self.quarantine, unusable, responses, batch),
         )
-    )
+
+    def _add_new_runs(
+        self, table: AppendTable, rows_of: _Reader, responses: DataFrame, batch: int
+    ) -> None:
+        seen = table.read_touched_by(responses).select(*RUN).distinct()
+        table.append(rows_of(responses.join(seen, RUN, "left_anti"), self.feed), batch)
 
 
 class ForecastPublisher:
     """Publishes a site's cleaned forecast once both feeds of a newer run have been received.
 
-    Usable responses wait in a table per feed. Every step is safe to repeat, so a batch that
-    was cut short is simply handled again.
+    Every step is safe to repeat, so a batch that was cut short is simply handled again.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
+        self.inboxes = [Inbox(spark, f"{folder}/received", feed) for feed in FEEDS]
         self.published = SnapshotTable(
-            spark,
-            f"{folder}/published_forecast",
-            extended(SCORED_HOURS, outcome=STRING),
-            BY_SITE_BUCKET,
-        )
-        self.received, self.rejected = (
-            {
-                feed: AppendTable(
-                    spark,
-                    f"{folder}/{prefix}_{feed.responses_table}",
-                    extended(feed.responses_schema, status=STRING),
-                    BY_RUN_WEEK,
-                )
-                for feed in FEEDS
-            }
-            for prefix in ("received", "quarantine/rejected")
+            spark, f"{folder}/published_forecast", extended(SCORED_HOURS, outcome=STRING), BY_SITE
         )
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
+    def handle(self, responses: DataFrame, batch: int) -> None:
         """Take a batch whose rows hold a response in the struct ``weather`` or ``air``."""
-        together(self.spark, *(partial(self._receive, feed, batch, batch_id) for feed in FEEDS))
-        weather_runs, air_runs = (
-            table.read(batches=[batch_id]).select(*RUN) for table in self.received.values()
-        )
-        runs = weather_runs.union(air_runs)
+        steps = [
+            partial(inbox.receive, _of_feed(responses, inbox.feed), batch) for inbox in self.inboxes
+        ]
+        concurrently(self.spark, *steps)
+
+        arrived = (inbox.hours.read(batch=batch).select(*RUN) for inbox in self.inboxes)
+        runs = union_all(arrived).distinct()
         weeks = BY_RUN_WEEK.values_in(runs)
-        weather, air = (
-            unpack(keep_runs(table.read(weeks), runs), feed) for feed, table in self.received.items()
-        )
-        with cached(clean_hours(weather, air)) as cleaned:
-            self.published.merge(cleaned, replace_sites)
+        weather, air = (inbox.hours.read(weeks) for inbox in self.inboxes)
+        completed = latest_runs(pair_counts(keep_runs(weather, runs), keep_runs(air, runs)))
+        with (
+            cached(completed) as latest,
+            cached(clean_hours(keep_runs(weather, latest), keep_runs(air, latest))) as forecasts,
+        ):
+            self.published.merge(forecasts, replace_sites)
 
-    def _receive(self, feed: Feed, batch: DataFrame, batch_id: int) -> None:
-        responses = batch.where(f"{feed.name} IS NOT NULL").select(f"{feed.name}.*")
-        checked = with_status(responses, feed)
 
-        def store_unseen(table: AppendTable, condition: str) -> None:
-            rows = checked.where(condition).dropDuplicates(list(RUN))
-            table.append(rows.join(table.read_touched_by(responses), list(RUN), "left_anti"), batch_id)
+def stream_response_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
+    """Unpack air responses as they land, storing each run once, and account for them per site."""
+    folder = output_folder(spark, output_dir)
+    inbox = Inbox(spark, f"{folder}/ingested", AIR)
+    responses = pace.read(spark, data_dir, AIR.responses_table)
+    pace.run(responses, inbox.receive, f"{folder}/checkpoints/ingested")
 
-        together(
-            self.spark,
-            partial(store_unseen, self.received[feed], "status = 'ok'"),
-            partial(store_unseen, self.rejected[feed], "status != 'ok'"),
+    stored_runs = (
+        inbox.hours.read()
+        .groupBy(*RUN)
+        .agg(
+            F.count("*").alias("hours"),
+            F.min("valid_at").alias("since"),
+            F.max("valid_at").alias("until"),
+        )
+    )
+    return (
+        stored_runs.unionByName(inbox.quarantine.read().select(*RUN), allowMissingColumns=True)
+        .groupBy("location_id")
+        .agg(
+            F.count("hours").alias("usable_runs"),
+            F.count_if(F.isnull("hours")).alias("quarantined_runs"),
+            sum_or_zero("hours").alias("hour_rows"),
+            F.min("since").alias("first_valid_at"),
+            F.max("until").alias("last_valid_at"),
         )
+    )
 
 
 def stream_forecast_publish(
@@ -159,10 +125,51 @@ def stream_forecast_publish(
     """Run the whole job continuously, replacing a site's forecast when a newer run is complete."""
     folder = output_folder(spark, output_dir)
     publisher = ForecastPublisher(spark, folder)
-    weather, air = (
-        pace.read(spark, data_dir, feed.responses_table).selectExpr(f"struct(*) AS {feed.name}")
-        for feed in FEEDS
-    )
-    responses = weather.unionByName(air, allowMissingColumns=True)
-    pace.run(folder, published_forecast=responses.writeStream.foreachBatch(publisher.handle))
+
+    def wrapped(feed: Feed) -> DataFrame:
+        responses = pace.read(spark, data_dir, feed.responses_table)
+        return responses.select(F.struct("*").alias(feed.name))
+
+    both = wrapped(WEATHER).unionByName(wrapped(AIR), allowMissingColumns=True)
+    pace.run(both, publisher.handle, f"{folder}/checkpoints/published_forecast")
     return publisher.published.read().drop("outcome")
+
+
+def stream_incomplete_runs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = UNTIL_CAUGHT_UP
+) -> DataFrame:
+    """Track the runs in which a feed failed, came late or has not come."""
+    folder = output_folder(spark, output_dir)
+    weather = _arrivals(pace.read(spark, data_dir, WEATHER.responses_table), WEATHER)
+    air = _arrivals(pace.read(spark, data_dir, AIR.responses_table), AIR)
+    arrivals = weather.unionByName(air, allowMissingColumns=True)
+    table = SnapshotTable(spark, f"{folder}/run_arrivals", arrivals.schema, BY_RUN_WEEK)
+    states = [f"{feed.name}_state" for feed in FEEDS]
+    delays = [f"{feed.name}_delay_seconds" for feed in FEEDS]
+
+    def record(batch: DataFrame, _: int) -> None:
+        known = [F.max(name).alias(name) for name in states + delays]
+        table.merge(batch, lambda stored, new: stored.unionByName(new).groupBy(*RUN).agg(*known))
+
+    pace.run(arrivals, record, f"{folder}/checkpoints/run_arrivals")
+    is_aborted = any_of(F.col(state).isin(ABSENT, "failed") for state in states)
+    return (
+        table.read()
+        .fillna(ABSENT, states)
+        .where(any_of(F.col(state) != OK for state in states))
+        .select(*RUN, *states, *delays, is_aborted.alias("is_aborted"))
+    )
+
+
+def _arrivals(responses: DataFrame, feed: Feed) -> DataFrame:
+    delay = F.col("landed_at") - F.col("run_at")
+    state = F.when(~has_succeeded(), "failed").when(delay > interval(ON_TIME), "late").otherwise(OK)
+    return responses.select(
+        *RUN,
+        state.alias(f"{feed.name}_state"),
+        whole(SECOND, delay).alias(f"{feed.name}_delay_seconds"),
+    )
+
+
+def _of_feed(responses: DataFrame, feed: Feed) -> DataFrame:
+    return responses.where(F.isnotnull(feed.name)).select(f"{feed.name}.*")

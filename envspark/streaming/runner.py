@@ -1,18 +1,13 @@
-"""Starting streams and waiting for them."""
+"""Reading streams and running them to their end."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from envspark.sinks.committed import SnapshotTable
-from envspark.sources.tables import stream_table, without_nan
-
-_POLL_SECONDS = 1
+from envspark.sources.tables import stream_table
 
 
 @dataclass(frozen=True)
@@ -27,39 +22,32 @@ class Pace:
     files_per_batch: int | None = None
 
     def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        """An input table as a stream, with null as the only missing value."""
-        return without_nan(stream_table(spark, data_dir, table, self.files_per_batch))
-
-    def run(self, folder: str, **writers: DataStreamWriter) -> None:
-        """Run the named streams side by side, until all have ended or one fails."""
+        """An input table as a stream."""
+        return stream_table(spark, data_dir, table, self.files_per_batch)
+
+    def run(
+        self,
+        stream: DataFrame,
+        handle: Callable[[DataFrame, int], None],
+        checkpoint: str,
+        output_mode: str = "append",
+    ) -> None:
+        """Pass each batch and its number to ``handle``, until the stream ends or fails.
+
+        A batch that a stop cut short comes again, so handling it twice must be harmless.
+        """
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        queries = []
+        query = (
+            stream.writeStream.foreachBatch(handle)
+            .outputMode(output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .start()
+        )
         try:
-            for name, writer in writers.items():
-                checkpointed = writer.option("checkpointLocation", f"{folder}/checkpoints/{name}")
-                queries.append(checkpointed.trigger(**trigger).start())
-            while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
-                continue
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
 
 UNTIL_CAUGHT_UP = Pace()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand while one batch uses them repeatedly. Lost parts are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def merging_into(
-    table: SnapshotTable, stream: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataStreamWriter:
-    """A writer that merges each batch into a table. ``combine`` must ignore a replayed batch."""
-    return stream.writeStream.foreachBatch(lambda batch, _: table.merge(batch, combine))

@@ -6,55 +6,82 @@ depends on disappears with an executor.
 
 from __future__ import annotations
 
+import logging
 import tempfile
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from envspark import filesystem
 from envspark.errors import ConfigurationError
-from envspark.functions.expressions import named
+from envspark.functions.expressions import aliased
 from envspark.session import is_single_process
 
+log = logging.getLogger(__name__)
 
-def shared_root(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-process session may go without one."""
     context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if root:
-        return root.rstrip("/")
-    if not is_single_process(spark):
-        raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="envspark-"))
-    return context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not is_single_process(spark):
+            raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
+        folder = tempfile.mkdtemp(prefix="envspark-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or a new one in the shared folder."""
-    return output_dir or f"{shared_root(spark)}/envspark/output-{uuid4().hex}"
+    folder = output_dir or f"{shared_folder(spark)}/envspark/output-{uuid4().hex}"
+    log.info("Outputs go to %s", folder)
+    return folder
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them safe, for a result that is read again as a whole."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a scratch table that is removed when the application ends."""
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table that is removed when the application ends.
+
+    This costs more than a :func:`checkpoint`, but Spark then knows the rows' true size instead of
+    an estimate. So it is the choice for inputs of joins, and above all for loops.
+    """
     spark = rows.sparkSession
-    path = f"{shared_root(spark)}/envspark/scratch-{uuid4().hex}"
+    path = f"{shared_folder(spark)}/envspark/scratch-{uuid4().hex}"
     rows.write.parquet(path)
     filesystem.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def observed(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Observation]:
-    """Attach SQL aggregates that are computed on the way, by the next action on the rows."""
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand while a block uses them repeatedly. Lost parts are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
+    """Attach aggregates that are computed on the way, by the next action on the rows."""
     observation = Observation()
-    return rows.observe(observation, *named(**metrics)), observation
+    return rows.observe(observation, *aliased(metrics)), observation
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Submit independent steps at once, so a small write doesn't leave the cluster idle."""
+def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Submit independent steps at once, so that a small write doesn't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
