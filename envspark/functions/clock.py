@@ -11,6 +11,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from envspark.functions.expressions import name_at
+
 MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 HOUR = timedelta(hours=1)
@@ -72,4 +74,4 @@ def month_of(time: Column | str) -> Column:
 def weekday_name(time: Column | str) -> Column:
     """The English day name, padded with spaces to the length of the longest."""
     width = max(map(len, WEEKDAYS))
-    return F.get(F.lit([name.ljust(width) for name in WEEKDAYS]), F.weekday(day_of(time)))
+    return name_at([name.ljust(width) for name in WEEKDAYS], F.weekday(day_of(time)))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -84,8 +84,12 @@ def nearest_int(value: Column | str) -> Column:
     return F.rint(value).try_cast("int")
 
 
+def name_at(names: Sequence[str], place: Column | str) -> Column:
+    """The name at a place, counted from 0; null if the place is."""
+    return F.get(F.lit(list(names)), place)
+
+
 def name_of_greatest(candidates: Mapping[str, Column | str]) -> Column:
     """The name whose value is greatest, ties to the first; null if all values are null."""
     values = F.array(*candidates.values())
-    place = F.array_position(values, F.array_max(values))
-    return F.try_element_at(F.lit(list(candidates)), place.cast("int"))
+    return name_at(list(candidates), F.array_position(values, F.array_max(values)).cast("int") - 1)

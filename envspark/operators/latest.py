@@ -15,6 +15,7 @@ from envspark.functions.clock import HOUR, fractional
 from envspark.functions.expressions import as_flag
 from envspark.functions.scores import RULES, Rules
 from envspark.operators.cleaning import distinct_hours
+from envspark.operators.merge import join_feeds
 from envspark.operators.scoring import add_scores_and_flags
 from envspark.schemas import MEASURES, RUN, RUN_HOUR, SITE_HOUR
 
@@ -32,7 +33,7 @@ def newest_conditions(weather: DataFrame, air: DataFrame, rules: Rules = RULES)
     """Each site and instant that both feeds cover, with each feed's newest values, scored."""
     weather_side = newest_per_hour(weather).withColumnRenamed("run_at", "weather_run_at")
     air_side = newest_per_hour(air.drop("date")).withColumnRenamed("run_at", "air_run_at")
-    matched = weather_side.join(air_side, SITE_HOUR).select(
+    matched = join_feeds(weather_side, air_side, SITE_HOUR).select(
         *SITE_HOUR, "date", "weather_run_at", "air_run_at", *MEASURES
     )
     return add_scores_and_flags(matched, rules)

@@ -19,13 +19,22 @@ from envspark.schemas import AIR, MEASURES, RUN, RUN_LOCAL_HOUR, SCORED_HOURS, W
 INSTANTS = ["weather_valid_at", "air_valid_at"]
 
 
+def join_feeds(weather: DataFrame, air: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join that never broadcasts, as both feeds grow alike.
+
+    Spark's estimates don't see that unpacking multiplies rows, and would take a feed for small.
+    """
+    return weather.hint("merge").join(air, keys)
+
+
 def merge_feeds(
     weather: DataFrame, air: DataFrame, on: Literal["date", "valid_at"] = "date"
 ) -> DataFrame:
     """Every pair of a weather and an air row of one run and hour. Repeated rows multiply."""
     weather_side = weather.withColumn("weather_valid_at", F.col("valid_at"))
     air_side = air.select(*RUN, on, F.col("valid_at").alias("air_valid_at"), *AIR.measures)
-    return weather_side.join(air_side, [*RUN, on]).select(*RUN_LOCAL_HOUR, *INSTANTS, *MEASURES)
+    pairs = join_feeds(weather_side, air_side, [*RUN, on])
+    return pairs.select(*RUN_LOCAL_HOUR, *INSTANTS, *MEASURES)
 
 
 def scored_hours(weather: DataFrame, air: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -54,9 +63,8 @@ def distinct_scored_hours(weather: DataFrame, air: DataFrame, rules: Rules = RUL
     weather_side = distinct_readings(weather, WEATHER).repartition(*RUN)
     air_side = distinct_readings(air, AIR).repartition(*RUN)
     copies = F.col("weather_copies") * F.col("air_copies")
-    return add_scores_and_flags(weather_side.join(air_side, RUN_LOCAL_HOUR), rules).select(
-        *SCORED_HOURS.names, *INSTANTS, copies.alias("copies")
-    )
+    scored = add_scores_and_flags(join_feeds(weather_side, air_side, RUN_LOCAL_HOUR), rules)
+    return scored.select(*SCORED_HOURS.names, *INSTANTS, copies.alias("copies"))
 
 
 def hour_presence(weather: DataFrame, air: DataFrame, keys: list[str]) -> DataFrame:

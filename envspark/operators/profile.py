@@ -1,4 +1,7 @@
-"""Column profiles. Times are profiled as epoch seconds and get no standard deviation."""
+"""Column profiles. Times are profiled as epoch seconds and get no standard deviation.
+
+In the profiles of numbers, nulls are left out and a row counts as often as its ``weight`` says.
+"""
 
 from __future__ import annotations
 
@@ -8,92 +11,80 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import SECOND, fractional, since_epoch
-from envspark.functions.expressions import sum_or_zero
+from envspark.functions.expressions import name_at
 from envspark.operators.quantiles import count_values, exact_quantiles
-from envspark.operators.reshape import with_blank_rows
+from envspark.operators.reshape import numbered_cells, with_every_line
 from envspark.schemas import FLAGS, MEASURES, SCORES
 
 QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 PROFILED_COLUMNS = ("date", *MEASURES, *SCORES, *FLAGS)
 
-_COLUMN = ["column_name"]
-
 
 def summarize_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-    """Count, mean, sample deviation and range of each column in one pass, without nulls.
-
-    Each row counts as often as its column ``weight`` says.
-    """
-    values = _with_every_column(_as_numbers(rows, columns, weight), columns)
-    return values.groupBy(*_COLUMN).agg(*_moments(rows, centre=F.lit(0)))
+    """Each column's count, mean, sample deviation and range, in one pass over the rows."""
+    summary = (
+        _cells(rows, columns, weight)
+        .groupBy("place")
+        .agg(*_statistics(rows, columns, F.col(weight), centre=F.lit(0)))
+    )
+    return with_every_line(summary.drop("place"), column_name=columns).fillna(0, "value_count")
 
 
 def profile_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
     """:func:`summarize_numbers` with exact quartiles, which takes a shuffle of distinct values."""
-    counts = count_values(_as_numbers(rows, columns, weight), _COLUMN, "weight")
+    counts = count_values(_cells(rows, columns, weight), ["place"], weight)
     # One row per column.
-    quartiles = F.broadcast(exact_quantiles(counts, _COLUMN, QUARTILES))
-    return (
-        _with_every_column(counts, columns)
-        .join(quartiles, _COLUMN, "left")
-        .groupBy(*_COLUMN, *QUARTILES)
-        .agg(*_moments(rows, centre=F.col("q50")))
-        .select(
-            *_COLUMN, "value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"
-        )
+    quartiles = F.broadcast(exact_quantiles(counts, ["place"], QUARTILES))
+    leading = ["column_name", "value_count", "mean_value", "std_value", "min_value"]
+    profile = (
+        counts.join(quartiles, "place")
+        .groupBy("place", *QUARTILES)
+        .agg(*_statistics(rows, columns, F.col("weight"), centre=F.col("q50")))
+        .select(*leading, *QUARTILES, "max_value")
     )
+    return with_every_line(profile, column_name=columns).fillna(0, "value_count")
 
 
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Count, distinct count and most frequent value of each column, ties to the smallest."""
-    counts = (
-        rows.unpivot([], columns, *_COLUMN, "value")
+    profile = (
+        rows.unpivot([], columns, "column_name", "value")
         .where(F.isnotnull("value"))
-        .groupBy(*_COLUMN, "value")
+        .groupBy("column_name", "value")
         .agg(F.count("*").alias("uses"))
-    )
-    popularity = F.when(F.isnotnull("uses"), F.struct(-F.col("uses"), "value"))
-    return (
-        _with_every_column(counts, columns)
-        .groupBy(*_COLUMN)
+        .groupBy("column_name")
         .agg(
-            sum_or_zero("uses").alias("value_count"),
-            F.count("value").alias("unique_count"),
-            F.min_by("value", popularity).alias("top_value"),
+            F.sum("uses").alias("value_count"),
+            F.count("*").alias("unique_count"),
+            F.min_by("value", F.struct(-F.col("uses"), "value")).alias("top_value"),
             F.max("uses").alias("top_count"),
         )
     )
+    return with_every_line(profile, column_name=columns).fillna(0, ["value_count", "unique_count"])
 
 
 def _time_columns(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
 
 
-def _as_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-    """One row per cell: ``column_name``, ``value`` and ``weight``."""
+def _cells(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
     seconds = {name: fractional(SECOND, since_epoch(F.col(name))) for name in _time_columns(rows)}
-    return (
-        rows.withColumns(seconds)
-        .unpivot(F.col(weight).alias("weight"), columns, *_COLUMN, "value")
-        .withColumn("value", F.col("value").cast("double"))
-        .where(F.isnotnull("value"))
-    )
-
-
-def _with_every_column(values: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return with_blank_rows(values, _COLUMN, [(name,) for name in columns])
+    return numbered_cells(rows.withColumns(seconds), [weight], columns)
 
 
-def _moments(rows: DataFrame, centre: Column) -> list[Column]:
-    """Weighted statistics. The nearer ``centre`` is to the mean, the fewer digits they lose."""
-    offset, weight = F.col("value") - centre, F.col("weight")
-    count, shift = F.sum(weight), F.sum(offset * weight)
-    squares = F.sum(offset * offset * weight) - shift * shift / count
-    deviation = F.sqrt(F.try_divide(F.greatest(squares, F.lit(0)), count - 1))
+def _statistics(
+    rows: DataFrame, columns: Sequence[str], weight: Column, centre: Column
+) -> list[Column]:
+    """Aggregates of a column's cells. A centre near the mean keeps the sums accurate."""
+    name, offset = name_at(columns, "place"), F.col("value") - centre
+    count, offsets = F.sum(weight), F.sum(offset * weight)
+    spread = F.greatest(F.sum(offset * offset * weight) - offsets * offsets / count, F.lit(0))
+    deviation = F.sqrt(F.try_divide(spread, count - 1))
     return [
-        sum_or_zero(weight).alias("value_count"),
-        (centre + shift / count).alias("mean_value"),
-        F.when(~F.col("column_name").isin(_time_columns(rows)), deviation).alias("std_value"),
+        name.alias("column_name"),
+        count.alias("value_count"),
+        (centre + offsets / count).alias("mean_value"),
+        F.when(~name.isin(_time_columns(rows)), deviation).alias("std_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     ]

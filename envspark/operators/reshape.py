@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,11 +29,26 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def with_blank_rows(rows: DataFrame, keys: Sequence[str], values: Iterable[tuple]) -> DataFrame:
-    """Add a row of nulls for each key, so that grouping gives it a line even without data."""
-    schema = StructType([rows.schema[key] for key in keys])
-    blanks = constant_rows(rows.sparkSession, schema, values)
-    return rows.unionByName(blanks, allowMissingColumns=True)
+def with_every_line(report: DataFrame, **keys: Sequence[str | int]) -> DataFrame:
+    """A small report, with a line of nulls for each combination of key values that it lacks."""
+    schema = StructType([report.schema[name] for name in keys])
+    lines = constant_rows(report.sparkSession, schema, product(*keys.values()))
+    return lines.join(report, list(keys), "left")
+
+
+def numbered_cells(
+    rows: DataFrame,
+    keep: Sequence[str],
+    columns: Sequence[Column | str],
+    place: str = "place",
+    value: str = "value",
+) -> DataFrame:
+    """One row per cell that is not null, with its column's place among ``columns``.
+
+    Grouping by that number is several times faster than by the name that ``unpivot`` gives.
+    """
+    cells = rows.select(*keep, F.posexplode(F.array(*columns)).alias(place, value))
+    return cells.where(F.isnotnull(value))
 
 
 def aggregate_each(

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import HOUR, interval, week_of
-from envspark.functions.expressions import as_flag, comparable, name_of_greatest
+from envspark.functions.expressions import as_flag, comparable, name_at, name_of_greatest
 from envspark.functions.scores import RULES
-from envspark.operators.reshape import aggregate_each, with_blank_rows
+from envspark.operators.merge import join_feeds
+from envspark.operators.reshape import aggregate_each, numbered_cells, with_every_line
 from envspark.operators.series import Total, stretches, trailing_means
 from envspark.plans.inputs import current_hours, site_names, with_local_day
 from envspark.schemas import AIR, POLLENS, SITE_DAY, SITE_HOUR, SUB_INDICES, WEATHER
@@ -109,22 +108,25 @@ def weather_air_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     Each task adds its hours to the running totals of the 133 combinations, and only those
     totals are shuffled.
     """
-    names = ["weather_variable", "air_variable"]
-    values = (
-        current_hours(spark, data_dir, WEATHER)
-        .join(current_hours(spark, data_dir, AIR), SITE_HOUR)
-        .unpivot(AIR.measures, WEATHER.measures, "weather_variable", "x")
-        .unpivot(["weather_variable", "x"], AIR.measures, "air_variable", "y")
-        .where(F.isnotnull("x") & F.isnotnull("y"))
-    )
+    weather, air = current_hours(spark, data_dir, WEATHER), current_hours(spark, data_dir, AIR)
+    hours = join_feeds(weather, air, SITE_HOUR)
+    by_weather = numbered_cells(hours, AIR.measures, WEATHER.measures, "i", "x")
     # Spark's `corr` raises on a constant column in ANSI mode, so the coefficient is spelled out.
     both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     pearson = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    return (
-        with_blank_rows(values, names, product(WEATHER.measures, AIR.measures))
-        .groupBy(*names)
-        .agg(F.count("x").alias("pair_count"), F.when(both_vary, pearson).alias("correlation"))
+    report = (
+        numbered_cells(by_weather, ["i", "x"], AIR.measures, "j", "y")
+        .groupBy("i", "j")
+        .agg(
+            name_at(WEATHER.measures, "i").alias("weather_variable"),
+            name_at(AIR.measures, "j").alias("air_variable"),
+            F.count("*").alias("pair_count"),
+            F.when(both_vary, pearson).alias("correlation"),
+        )
+        .drop("i", "j")
     )
+    lines = with_every_line(report, weather_variable=WEATHER.measures, air_variable=AIR.measures)
+    return lines.fillna(0, "pair_count")
 
 
 def _current_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from envspark.functions.expressions import count_nulls, sum_or_zero
 from envspark.operators.cleaning import fill_gaps
+from envspark.operators.merge import join_feeds
 from envspark.operators.scoring import add_scores_and_flags
 from envspark.schemas import AIR, RUN, RUN_LOCAL_HOUR, WEATHER, Feed
 from envspark.sinks.files import quarantine, write_csv
@@ -89,7 +90,7 @@ def csv_staged_export(
 
     merged, _ = concurrently(
         spark,
-        lambda: checkpoint(hours_of(WEATHER).join(hours_of(AIR), RUN_LOCAL_HOUR)),
+        lambda: checkpoint(join_feeds(hours_of(WEATHER), hours_of(AIR), RUN_LOCAL_HOUR)),
         lambda: quarantine(rejects(files), folder, "csv_lines"),
     )
     final = add_scores_and_flags(merged)

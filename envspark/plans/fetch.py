@@ -83,7 +83,8 @@ def _answers(service: Service, requests: DataFrame, cache: AppendTable, now: dat
     is_fresh = (F.col("fetched_at") > timestamp(oldest)) & (F.col("fetched_at") <= timestamp(now))
 
     def recent() -> DataFrame:
-        return cache.read({str(oldest.date()), str(now.date())}).where(is_fresh)
+        # A request names its run date, so the answers of other days can't match.
+        return cache.read([str(now.date())]).where(is_fresh)
 
     known = recent().where(F.isnull("error")).select("url")
     wanted = requests.select("url").dropna().distinct().subtract(known)
@@ -91,7 +92,9 @@ def _answers(service: Service, requests: DataFrame, cache: AppendTable, now: dat
 
     latest_success_else_failure = F.struct(F.isnull("error"), "fetched_at")
     answer = F.max_by(F.struct("body", "error"), latest_success_else_failure)
-    return recent().groupBy("url").agg(answer.alias("answer")).select("url", "answer.*")
+    answers = recent().groupBy("url").agg(answer.alias("answer")).select("url", "answer.*")
+    # Bodies compress so well that Spark would take many of them for small and broadcast them.
+    return answers.hint("merge")
 
 
 def _land(

@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import HOUR, fractional, interval
-from envspark.functions.expressions import aliased, comparable, holds, sum_or_zero
+from envspark.functions.expressions import aliased, comparable, holds
 from envspark.functions.scores import RULES, is_best_hour
-from envspark.operators.reshape import with_blank_rows
+from envspark.operators.reshape import with_every_line
 from envspark.operators.series import Total, carry, stretches
 from envspark.plans.current import current_conditions
 from envspark.plans.inputs import site_names, with_local_day
@@ -120,25 +118,23 @@ def best_hour_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the best hours that other limits on the two scores would give."""
-    limits = ["min_readiness", "max_allergy"]
-    site_days = (
+    limits = {"min_readiness": READINESS_LIMITS, "max_allergy": ALLERGY_LIMITS}
+    report = (
         with_local_day(current_conditions(spark, data_dir))
         .where(is_best_hour(min(READINESS_LIMITS), max(ALLERGY_LIMITS)))
         .withColumn("min_readiness", F.explode(F.lit(READINESS_LIMITS)))
         .withColumn("max_allergy", F.explode(F.lit(ALLERGY_LIMITS)))
         .where(is_best_hour(F.col("min_readiness"), F.col("max_allergy")))
         .groupBy(*limits, *SITE_DAY)
-        .agg(F.count("*").alias("hours"))
-    )
-    return (
-        with_blank_rows(site_days, limits, product(READINESS_LIMITS, ALLERGY_LIMITS))
+        .count()
         .groupBy(*limits)
         .agg(
-            sum_or_zero("hours").alias("best_hours"),
+            F.sum("count").alias("best_hours"),
             F.count_distinct("location_id").alias("site_count"),
-            F.count("hours").alias("site_days"),
+            F.count("*").alias("site_days"),
         )
     )
+    return with_every_line(report, **limits).fillna(0)
 
 
 def _best_hours(spark: SparkSession, data_dir: str) -> DataFrame:

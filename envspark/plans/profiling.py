@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from envspark.functions.expressions import sum_or_zero
 from envspark.operators.cleaning import distinct_hours
 from envspark.operators.merge import distinct_readings, distinct_scored_hours
 from envspark.operators.profile import PROFILED_COLUMNS, profile_numbers, profile_text
-from envspark.operators.reshape import union_all, with_blank_rows
+from envspark.operators.reshape import union_all, with_every_line
 from envspark.plans.inputs import archive
 from envspark.schemas import AIR, RUN, RUN_HOUR, RUN_LOCAL_HOUR, WEATHER, Feed
 from envspark.sources.tables import read_hours, read_table
@@ -50,16 +49,13 @@ def null_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
         .unpivot("run_rows", PROFILED_COLUMNS, "column_name", "run_nulls")
     )
     is_empty = F.col("run_nulls") == F.col("run_rows")
-    return (
-        with_blank_rows(per_run, ["column_name"], [(name,) for name in PROFILED_COLUMNS])
-        .groupBy("column_name")
-        .agg(
-            sum_or_zero("run_rows").alias("row_count"),
-            sum_or_zero("run_nulls").alias("null_count"),
-            F.count_if(is_empty).alias("empty_runs"),
-            sum_or_zero(F.when(is_empty, F.col("run_rows"))).alias("unfillable_count"),
-        )
+    report = per_run.groupBy("column_name").agg(
+        F.sum("run_rows").alias("row_count"),
+        F.sum("run_nulls").alias("null_count"),
+        F.count_if(is_empty).alias("empty_runs"),
+        F.sum(F.when(is_empty, F.col("run_rows"))).alias("unfillable_count"),
     )
+    return with_every_line(report, column_name=PROFILED_COLUMNS).fillna(0)
 
 
 def duplicate_row_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import DAY, interval
-from envspark.functions.expressions import as_flag
+from envspark.functions.expressions import as_flag, name_at
 from envspark.functions.scores import RULES
 from envspark.operators.cleaning import distinct_hours
 from envspark.operators.latest import early_forecasts, rain_outcomes
-from envspark.operators.reshape import union_all
+from envspark.operators.reshape import numbered_cells, union_all
 from envspark.operators.scoring import add_flags
 from envspark.operators.series import carry
 from envspark.schemas import FEEDS, RUN, RUN_HOUR, SITE_HOUR, WEATHER, WEATHER_FLAGS, Feed
@@ -92,26 +92,24 @@ def run_to_run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every variable how its error against the final value grows with the lead time."""
+    return union_all(_drift(read_hours(spark, data_dir, feed), feed) for feed in FEEDS)
 
-    def errors(feed: Feed) -> DataFrame:
-        return (
-            early_forecasts(read_hours(spark, data_dir, feed), feed.measures)
-            .withColumn("lead_day", F.floor(F.col("lead_hours") / 24).cast("int"))
-            .withColumns({name: F.col(name) - F.col(f"final_{name}") for name in feed.measures})
-            .unpivot("lead_day", feed.measures, "variable", "error")
-        )
 
+def _drift(hours: DataFrame, feed: Feed) -> DataFrame:
+    lead_day = F.floor(F.col("lead_hours") / 24).cast("int")
+    early = early_forecasts(hours, feed.measures).withColumn("lead_day", lead_day)
+    errors = [F.col(measure) - F.col(f"final_{measure}") for measure in feed.measures]
     error = F.col("error")
     return (
-        union_all(map(errors, FEEDS))
-        .where(error.isNotNull())
-        .groupBy("variable", "lead_day")
+        numbered_cells(early, ["lead_day"], errors, value="error")
+        .groupBy(F.col("place").alias("variable"), "lead_day")
         .agg(
             F.count("*").alias("pair_count"),
             F.round(F.avg(error), 9).alias("bias"),
             F.avg(F.abs(error)).alias("mae"),
             F.sqrt(F.avg(error * error)).alias("rmse"),
         )
+        .withColumn("variable", name_at(feed.measures, "variable"))
     )
 
 

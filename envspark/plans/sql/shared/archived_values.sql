@@ -1,6 +1,2 @@
 -- One row per distinct archive row and measure, missing values included.
-SELECT DISTINCT 'weather' AS feed, * FROM {{weather_rows}}
-UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE (location_id, run_at, valid_at, date))))
-UNION ALL
-SELECT DISTINCT 'air' AS feed, * FROM {{air_rows}}
-UNPIVOT INCLUDE NULLS (value FOR variable IN (COLUMNS(* EXCLUDE (location_id, run_at, valid_at, date))))
+SELECT DISTINCT * FROM {{repeated_values}}

@@ -46,7 +46,10 @@ def read_cells(files: DataFrame, feed: Feed) -> DataFrame:
 
 def cells_as_numbers(cells: DataFrame, feed: Feed) -> DataFrame:
     """Turn a feed's text cells into doubles. Stray text becomes null."""
-    return cells.withColumns({measure: parse_number(F.col(measure)) for measure in feed.measures})
+    # One loop over the cells, as a formula for each would be too much code for the JVM to compile.
+    parsed = cells.withColumn("numbers", F.transform(F.array(*feed.measures), parse_number))
+    numbers = {measure: F.get("numbers", place) for place, measure in enumerate(feed.measures)}
+    return parsed.withColumns(numbers).drop("numbers")
 
 
 def rejects(files: DataFrame) -> DataFrame:

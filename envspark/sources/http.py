@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 from http.client import HTTPException
+from time import sleep
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.request import urlopen
@@ -35,7 +35,7 @@ class Client(NamedTuple):
         """The ``url`` with its ``body``, or with the ``error`` of the last try. Never raises."""
         for attempt in range(self.retries + 1):
             if attempt:
-                time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+                sleep(self.backoff_seconds * 2 ** (attempt - 1))
             try:
                 status, body = self.get(url)
             except (OSError, HTTPException) as failure:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from envspark.functions.clock import from_epoch
 from envspark.functions.expressions import evaluated_once, holds, nan_as_null
 from envspark.functions.zones import is_zone, resolve_alias, wall_clock
-from envspark.schemas import AIR, RUN, WEATHER, Feed
+from envspark.schemas import AIR, RUN, RUN_HOUR, WEATHER, Feed
 
 OK = "ok"
 ABSENT = "absent"
@@ -17,14 +17,15 @@ ABSENT = "absent"
 def step_count() -> Column:
     """The number of steps on a response's time axis, whose end is excluded."""
     span = F.try_subtract("hourly.time_end", "hourly.time_start")
-    return F.call_function("div", span - 1, "hourly.interval_seconds") + 1
+    interval = F.col("hourly.interval_seconds")
+    return F.when(interval > 0, F.call_function("div", span - 1, interval) + 1)
 
 
 def has_succeeded() -> Column:
     """Whether the request was answered with a body, usable or not."""
-    # Testing a struct of one small field lets the scan skip the measure lists.
-    body = F.when(F.isnotnull("hourly"), F.struct("hourly.time_start"))
-    return F.isnull("error") & body.isNotNull()
+    # The first test is redundant, but naming one small field lets the scan skip the measure lists.
+    has_body = holds(F.col("hourly.interval_seconds") > 0) | F.isnotnull("hourly")
+    return F.isnull("error") & has_body
 
 
 def with_status(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -46,8 +47,8 @@ def with_status(responses: DataFrame, feed: Feed) -> DataFrame:
 
 
 def usable(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The responses that can be unpacked, copies included."""
-    return with_status(responses, feed).where(F.col("status") == OK)
+    """The responses that can be unpacked. Copies are dropped here, while a run is still one row."""
+    return with_status(responses, feed).where(F.col("status") == OK).dropDuplicates(RUN)
 
 
 def unusable(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -55,31 +56,34 @@ def unusable(responses: DataFrame, feed: Feed) -> DataFrame:
     return with_status(responses, feed).where(F.col("status") != OK).dropDuplicates(RUN)
 
 
-def unpack(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row per step of each distinct response, which must be usable. Lists are bound by name.
-
-    Copies are dropped while a run is still one row, and lists that nothing reads are pruned.
-    """
-    packed = responses.select(*RUN, resolve_alias("timezone").alias("zone"), "hourly.*")
-    last_second = F.col("time_end") - 1
-    axis = F.sequence("time_start", last_second, F.col("interval_seconds").cast("bigint"))
-    step = F.col("step")
-    return (
-        packed.dropDuplicates(RUN)
-        .select("*", F.posexplode(axis).alias("step", "second"))
-        .withColumn("valid_at", from_epoch(F.col("second")))
-        .select(
-            *RUN,
-            "valid_at",
-            wall_clock("valid_at", F.col("zone")).alias("date"),
-            *(nan_as_null(F.get(measure, step)).alias(measure) for measure in feed.measures),
-        )
+def extract_hours(responses: DataFrame, feed: Feed) -> DataFrame:
+    """One row per step of each usable response. Lists are bound by name."""
+    entries = F.arrays_zip(*(F.col(f"hourly.{name}").alias(name) for name in feed.measures))
+    packed = usable(responses, feed).withColumn("axis", _axis())
+    steps = packed.select(*RUN, "axis", F.posexplode(entries).alias("step", "entry"))
+    valid_at = _time_of_step(F.col("axis"), F.col("step"))
+    return steps.withColumn("valid_at", valid_at).select(
+        *RUN_HOUR,
+        wall_clock("valid_at", F.col("axis.zone")).alias("date"),
+        *(nan_as_null(f"entry.{name}").alias(name) for name in feed.measures),
     )
 
 
-def extract_hours(responses: DataFrame, feed: Feed) -> DataFrame:
-    """The hourly rows of all usable responses."""
-    return unpack(usable(responses, feed), feed)
+def mergeable_runs(weather: DataFrame, air: DataFrame) -> DataFrame:
+    """The runs whose two responses are usable and share a local hour, found without unpacking."""
+
+    def axes(responses: DataFrame, feed: Feed) -> DataFrame:
+        return usable(responses.withColumn(feed.name, _axis()), feed).select(*RUN, feed.name)
+
+    def local_hours(axis: Column) -> Column:
+        steps = F.sequence(F.lit(0), axis["steps"] - 1)
+        return F.transform(steps, lambda step: wall_clock(_time_of_step(axis, step), axis["zone"]))
+
+    one, other = F.col(WEATHER.name), F.col(AIR.name)
+    # Nearly all runs are settled by the cheap first test.
+    start_together = (one["start"] == other["start"]) & (one["zone"] == other["zone"])
+    overlap = start_together | F.arrays_overlap(local_hours(one), local_hours(other))
+    return axes(weather, WEATHER).join(axes(air, AIR), RUN).where(overlap).select(*RUN)
 
 
 def aborted_runs(weather: DataFrame, air: DataFrame) -> DataFrame:
@@ -96,3 +100,17 @@ def aborted_runs(weather: DataFrame, air: DataFrame) -> DataFrame:
         .fillna(ABSENT)
         .where((F.col("weather_status") != OK) | (F.col("air_status") != OK))
     )
+
+
+def _axis() -> Column:
+    """A response's time axis and zone, without its lists."""
+    return F.struct(
+        F.col("hourly.time_start").alias("start"),
+        F.col("hourly.interval_seconds").cast("bigint").alias("interval"),
+        step_count().alias("steps"),
+        resolve_alias("timezone").alias("zone"),
+    )
+
+
+def _time_of_step(axis: Column, step: Column) -> Column:
+    return from_epoch(axis["start"] + step * axis["interval"])

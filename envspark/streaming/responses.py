@@ -10,30 +10,49 @@ from pyspark.sql import functions as F
 
 from envspark.functions.clock import HOUR, SECOND, interval, whole
 from envspark.functions.expressions import any_of, sum_or_zero
-from envspark.operators.cleaning import clean_hours
 from envspark.operators.latest import keep_runs, latest_runs
-from envspark.operators.merge import pair_counts
 from envspark.operators.reshape import union_all
 from envspark.operators.upsert import replace_sites
-from envspark.schemas import AIR, FEEDS, RUN, SCORED_HOURS, STRING, WEATHER, Feed, extended
+from envspark.plans.etl import clean_runs
+from envspark.schemas import (
+    AIR,
+    FEEDS,
+    INPUT_TABLES,
+    RUN,
+    SCORED_HOURS,
+    STRING,
+    WEATHER,
+    Feed,
+    extended,
+)
 from envspark.sinks.committed import BY_RUN_WEEK, BY_SITE, AppendTable, SnapshotTable
-from envspark.sources.responses import ABSENT, OK, extract_hours, has_succeeded, unusable
+from envspark.sources.responses import (
+    ABSENT,
+    OK,
+    extract_hours,
+    has_succeeded,
+    mergeable_runs,
+    unusable,
+    usable,
+)
 from envspark.streaming.runner import UNTIL_CAUGHT_UP, Pace
-from envspark.workspace import cached, concurrently, output_folder
+from envspark.workspace import concurrently, output_folder, temporary_table
 
 ON_TIME = HOUR
 
-_Reader = Callable[[DataFrame, Feed], DataFrame]
-
 
 class Inbox:
-    """What has landed of one feed: the hours of usable responses, and the others in quarantine."""
+    """What has landed of one feed, each run once: ``accepted``, or in ``quarantine`` with a reason.
+
+    Accepted responses are stored as they came or, if ``unpacked``, as hourly rows.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, feed: Feed) -> None:
+    def __init__(self, spark: SparkSession, folder: str, feed: Feed, unpacked: bool) -> None:
+        self.spark = spark
         self.feed = feed
-        self.hours = AppendTable(
-            spark, f"{folder}/{feed.hours_table}", feed.hours_schema, BY_RUN_WEEK
-        )
+        self._accept = extract_hours if unpacked else usable
+        name = feed.hours_table if unpacked else feed.responses_table
+        self.accepted = AppendTable(spark, f"{folder}/{name}", INPUT_TABLES[name], BY_RUN_WEEK)
         self.quarantine = AppendTable(
             spark,
             f"{folder}/quarantine/{feed.responses_table}",
@@ -43,18 +62,17 @@ class Inbox:
 
     def receive(self, responses: DataFrame, batch: int) -> None:
         """Store a batch of responses, except for the runs that have come before."""
+
+        def store(table: AppendTable, select: Callable[[DataFrame, Feed], DataFrame]) -> None:
+            seen = table.read_touched_by(responses).select(*RUN).distinct()
+            table.append(select(responses.join(seen, RUN, "left_anti"), self.feed), batch)
+
         concurrently(
-            self.hours.spark,
-            lambda: self._add_new_runs(self.hours, extract_hours, responses, batch),
-            lambda: self._add_new_runs(self.quarantine, unusable, responses, batch),
+            self.spark,
+            lambda: store(self.accepted, self._accept),
+            lambda: store(self.quarantine, unusable),
         )
 
-    def _add_new_runs(
-        self, table: AppendTable, rows_of: _Reader, responses: DataFrame, batch: int
-    ) -> None:
-        seen = table.read_touched_by(responses).select(*RUN).distinct()
-        table.append(rows_of(responses.join(seen, RUN, "left_anti"), self.feed), batch)
-
 
 class ForecastPublisher:
     """Publishes a site's cleaned forecast once both feeds of a newer run have been received.
@@ -64,7 +82,7 @@ class ForecastPublisher:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
-        self.inboxes = [Inbox(spark, f"{folder}/received", feed) for feed in FEEDS]
+        self.inboxes = [Inbox(spark, f"{folder}/received", feed, unpacked=False) for feed in FEEDS]
         self.published = SnapshotTable(
             spark, f"{folder}/published_forecast", extended(SCORED_HOURS, outcome=STRING), BY_SITE
         )
@@ -76,14 +94,13 @@ class ForecastPublisher:
         ]
         concurrently(self.spark, *steps)
 
-        arrived = (inbox.hours.read(batch=batch).select(*RUN) for inbox in self.inboxes)
-        runs = union_all(arrived).distinct()
-        weeks = BY_RUN_WEEK.values_in(runs)
-        weather, air = (inbox.hours.read(weeks) for inbox in self.inboxes)
-        completed = latest_runs(pair_counts(keep_runs(weather, runs), keep_runs(air, runs)))
+        arrived = union_all(inbox.accepted.read(batch=batch).select(*RUN) for inbox in self.inboxes)
+        weeks = BY_RUN_WEEK.values_in(arrived)
+        weather, air = (inbox.accepted.read(weeks) for inbox in self.inboxes)
+        completed = mergeable_runs(keep_runs(weather, arrived), keep_runs(air, arrived))
         with (
-            cached(completed) as latest,
-            cached(clean_hours(keep_runs(weather, latest), keep_runs(air, latest))) as forecasts,
+            temporary_table(latest_runs(completed)) as latest,
+            temporary_table(clean_runs(weather, air, latest)) as forecasts,
         ):
             self.published.merge(forecasts, replace_sites)
 
@@ -93,12 +110,12 @@ def stream_response_ingest(
 ) -> DataFrame:
     """Unpack air responses as they land, storing each run once, and account for them per site."""
     folder = output_folder(spark, output_dir)
-    inbox = Inbox(spark, f"{folder}/ingested", AIR)
+    inbox = Inbox(spark, f"{folder}/ingested", AIR, unpacked=True)
     responses = pace.read(spark, data_dir, AIR.responses_table)
     pace.run(responses, inbox.receive, f"{folder}/checkpoints/ingested")
 
     stored_runs = (
-        inbox.hours.read()
+        inbox.accepted.read()
         .groupBy(*RUN)
         .agg(
             F.count("*").alias("hours"),

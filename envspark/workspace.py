@@ -57,21 +57,19 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     This costs more than a :func:`checkpoint`, but Spark then knows the rows' true size instead of
     an estimate. So it is the choice for inputs of joins, and above all for loops.
     """
-    spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/envspark/scratch-{uuid4().hex}"
-    rows.write.parquet(path)
-    filesystem.remove_at_exit(spark, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    path, stored = _write_scratch(rows)
+    filesystem.remove_at_exit(rows.sparkSession, path)
+    return stored
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows at hand while a block uses them repeatedly. Lost parts are recomputed."""
-    rows.persist()
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A :func:`scratch_table` that is removed after the block, for applications that never end."""
+    path, stored = _write_scratch(rows)
     try:
-        yield rows
+        yield stored
     finally:
-        rows.unpersist()
+        filesystem.remove(rows.sparkSession, path)
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
@@ -85,3 +83,10 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(len(steps)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark)}/envspark/scratch-{uuid4().hex}"
+    rows.write.parquet(path)
+    return path, spark.read.schema(rows.schema).parquet(path)

@@ -26,6 +26,7 @@ _EDGES = {
     "carbon_monoxide": (0.1,),
 }
 _NEW_YORK = "America/New_York"
+_NO_ZONES = (None, "", "auto", "utc", " UTC", "+02:00", "PST", "SystemV/EST5")
 _WITHOUT_POLLEN = (4, 5, 6, 8, 10, 12)
 
 # Site, zone, run, first hour and number of hours.
@@ -80,8 +81,13 @@ def _hours(feed: Feed, random: Random) -> list[dict]:
             rows += [row] * random.choice((0, 2, 3, *[1] * 20))
     # A repeated clock hour with equal values, and an hour without any value.
     for hour in (5, 6):
-        rows.append(hour_row(feed, datetime(2025, 11, 2, hour), datetime(2025, 11, 1), 15, _NEW_YORK))
+        instant = datetime(2025, 11, 2, hour)
+        rows.append(hour_row(feed, instant, datetime(2025, 11, 1), 15, _NEW_YORK))
     rows.append(hour_row(feed, site=16, **dict.fromkeys(feed.measures)))
+    # Fine hours across midnight and a clock change, in stretches of two, three and eight.
+    for step in (0, 1, 3, 4, 5, *range(7, 15)):
+        instant = datetime(2026, 3, 7, 20) + timedelta(hours=step)
+        rows.append(hour_row(feed, instant, datetime(2026, 3, 7), 17, _NEW_YORK))
     random.shuffle(rows)
     return rows
 
@@ -97,7 +103,7 @@ def _responses(feed: Feed, random: Random) -> list[dict]:
         {"error": "status 500"},
         {"error": "", "hourly": None},
         {"hourly": None},
-        *({"timezone": z} for z in (None, "", "auto", "utc", " UTC", "+02:00", "PST", "SystemV/EST5")),
+        *({"timezone": zone} for zone in _NO_ZONES),
         {"interval_seconds": 0},
         {"interval_seconds": -3600},
         {"time_start": None},
@@ -107,8 +113,9 @@ def _responses(feed: Feed, random: Random) -> list[dict]:
         {last: [1.0]},
         {last: [1.0] * 4},
     ]
+    clocks_go_back = datetime(2025, 11, 2, 2)
     rows = [
-        varied(8, site=1, run=datetime(2025, 11, 2), start=datetime(2025, 11, 2, 2), timezone=_NEW_YORK),
+        varied(8, site=1, run=clocks_go_back, start=clocks_go_back, timezone=_NEW_YORK),
         varied(8, site=2, run=400, start=datetime(2026, 4, 4, 12), timezone="Australia/Sydney"),
         varied(9, site=4, run=datetime(2026, 3, 8, 2, 15), start=datetime(2026, 3, 8)),
         varied(5, site=5, run=335.9, start=388),
@@ -128,11 +135,14 @@ def _responses(feed: Feed, random: Random) -> list[dict]:
 
 def _csv_files() -> list[dict]:
     one, two, three = (f"2026-03-08 0{hour}:00:00" for hour in (1, 2, 3))
-    cells = ("1", " 1.5 ", "+.5", "5.", "-1E-2", "1e999", "NaN", "inf", "1d", "0x1p3", "\t1", "١", "  ", ".")
-    dates = ("", "2026-02-30 00:00:00", "2026-3-08 01:00:00", "2026-03-08T01:00:00", "2026-03-08",
-             "2026-03-08 24:00:00", f"{one}.5", f"{one}\r\r", f" {one} ")
+    numbers = ("1", " 1.5 ", "+.5", "5.", "-1E-2")
+    cells = (*numbers, "1e999", "NaN", "inf", "1d", "0x1p3", "\t1", "١", "  ", ".")
+    impossible = ("", "2026-02-30 00:00:00", "2026-03-08 24:00:00")
+    misspelled = ("2026-3-08 01:00:00", "2026-03-08T01:00:00", "2026-03-08", f"{one}.5")
+    dates = (*impossible, *misspelled, f"{one}\r\r", f" {one} ")
+    edited_header = "\u00a0Wind--Speed 10M ,DATE, precipitation\t,notes"
     weather_files = [
-        f"\n\r\n Wind--Speed 10M ,DATE, precipitation\t,notes\r\n16,{one},,x\n\n16,{one},,x\n2,{two},0,",
+        f"\n\r\n{edited_header}\r\n16,{one},,x\n\n16,{one},,x\n2,{two},0,",
         "date,temperature_2m\n" + "".join(f"{two},{cell}\n" for cell in cells),
         "temperature_2m,date\n" + "".join(f"1,{date}\n" for date in dates),
         f"date,temperature_2m\n{one}\n{one},1,2\n \n,\n{three},3\r",
@@ -141,7 +151,7 @@ def _csv_files() -> list[dict]:
         "date,temperature_2m",
         f"date,Temperature 2m,temperature_2m\n{one},1,2",
         f"date,,\n{one},1,2",
-        f"﻿date,temperature_2m\n{one},1",
+        f"\ufeffdate,temperature_2m\n{one},1",
         f"a,a\n{one},1",
         f"date,,pm2.5,ozone, A--B  c_ ,ÉTÉ\n{one},1,2,3,4,5",
     ]
@@ -162,7 +172,7 @@ def _payloads() -> list[dict]:
         return json.dumps({"hourly": hourly, "timezone": "Europe/Zürich", "hourly_units": units})
 
     metric = {"temperature_2m": "°C", "wind_speed_10m": "km/h", "precipitation": "mm"}
-    odd = {"temperature_2m": 5, "wind_speed_10m": "kn", "soil_temperature_0cm": "°F", "us_aqi": "index"}
+    odd = {"temperature_2m": 5, "wind_speed_10m": "kn", "soil_temperature_0cm": "°F", "us_aqi": ""}
     times = [1772935200, "1772938800", None, 1772942400.0, -3600, True, [1], 0]
     mixed = [10, 2.5, 1e30, "3", None, [1], {"a": 1}, False]
     bodies = [

@@ -27,7 +27,7 @@ def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal names, types and rows in any order. Doubles may differ by rounding; NaN never passes."""
+    """Equal names, types and rows, in any order. Doubles may differ by rounding; NaN fails."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
@@ -41,8 +41,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             alike = pc.equal(left, right).fill_null(True).to_numpy()
         wrong = np.flatnonzero(~alike | (left.is_null().to_numpy() != right.is_null().to_numpy()))
         assert not len(wrong), (
-            f"{name} differs in {len(wrong)} rows, such as\n"
-            f"{actual.take(wrong[:1]).to_pylist()}\ninstead of\n{expected.take(wrong[:1]).to_pylist()}"
+            f"{name} differs in {len(wrong)} rows, such as\n{actual.take(wrong[:1]).to_pylist()}\n"
+            f"instead of\n{expected.take(wrong[:1]).to_pylist()}"
         )
 
 

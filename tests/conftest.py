@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
@@ -25,6 +25,9 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.driver.memory": "6g",
+            # The tests' jobs are too short for the JVM's optimizing compiler to pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -32,6 +35,34 @@ def spark() -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def no_real_services(monkeypatch) -> None:
+    """Keep the tests away from any database or service that the environment names."""
+    for variable in list(os.environ):
+        if variable.startswith("DB_") or "FEED_" in variable:
+            monkeypatch.delenv(variable)
+
+
+@pytest.fixture
+def settings(spark) -> Iterator[Callable[[str, str], None]]:
+    """Changes a session setting for one test."""
+    before = {}
+
+    def change(name: str, value: str) -> None:
+        before.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_tasks(settings) -> None:
+    """Keep even a few rows spread over several tasks after a shuffle."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as 'sf0.01'."""
