@@ -6,4 +6,4 @@ class ConfigurationError(RuntimeError):
 
 
 class LoadCheckError(RuntimeError):
-    """Written data doesn't match what was declared or sent."""
+    """Data is not fit to be loaded, or doesn't match what was declared or sent."""

@@ -37,6 +37,7 @@ _JOBS: list[Job] = [
     etl.forecast_database_load,
     etl.aborted_run_report,
     fetch.live_feed_fetch,
+    fetch.live_forecast_run,
     extract.extract_weather_feed,
     extract.extract_air_feed,
     extract.response_validation,

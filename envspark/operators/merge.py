@@ -30,7 +30,11 @@ def join_feeds(weather: DataFrame, air: DataFrame, keys: list[str]) -> DataFrame
 def merge_feeds(
     weather: DataFrame, air: DataFrame, on: Literal["date", "valid_at"] = "date"
 ) -> DataFrame:
-    """Every pair of a weather and an air row of one run and hour. Repeated rows multiply."""
+    """Every pair of a weather and an air row of one run and hour. Repeated rows multiply.
+
+    The key spreads a busy site over all tasks. An hour with very many copies is split by
+    Spark's adaptive skew join, as nothing downstream relies on this partitioning.
+    """
     weather_side = weather.withColumn("weather_valid_at", F.col("valid_at"))
     air_side = air.select(*RUN, on, F.col("valid_at").alias("air_valid_at"), *AIR.measures)
     pairs = join_feeds(weather_side, air_side, [*RUN, on])

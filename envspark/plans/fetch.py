@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envspark import filesystem
+from envspark.errors import LoadCheckError
 from envspark.functions.clock import HOUR, day_of, timestamp
 from envspark.operators.reshape import union_all
+from envspark.plans.etl import run_etl
 from envspark.schemas import AIR, FEEDS, RUN, TIMESTAMP, Feed, extended
 from envspark.sinks.committed import AppendTable, Partitioning
-from envspark.sources.responses import OK, step_count, with_status
+from envspark.sources.responses import OK, mergeable_runs, step_count, with_status
 from envspark.sources.service import ANSWERS, Service, as_responses
 from envspark.sources.tables import read_locations, read_measure_catalog, read_responses
 from envspark.workspace import concurrently, output_folder
@@ -40,8 +42,8 @@ def live_feed_fetch(
     """
     service = service or Service.from_environment()
     folder = output_folder(spark, output_dir)
-    started = datetime.now(UTC)
-    run_at = run_at or started.replace(tzinfo=None, microsecond=0)
+    started = _now()
+    run_at = run_at or started
 
     sites = read_locations(spark, data_dir)
     listed = {row.variable for row in read_measure_catalog(spark, data_dir).collect()}
@@ -57,7 +59,7 @@ def live_feed_fetch(
     }
     cache = AppendTable(spark, f"{folder}/service_answers", _CACHE, _BY_FETCH_DAY)
     answers = _answers(service, union_all(requests.values()), cache, now=run_at)
-    landed_at = run_at + (datetime.now(UTC) - started)
+    landed_at = run_at + (_now() - started)
 
     landings = [
         partial(_land, requests[feed].join(answers, "url", "left"), feed, run_at, landed_at, folder)
@@ -66,6 +68,32 @@ def live_feed_fetch(
     return union_all(concurrently(spark, *landings))
 
 
+def live_forecast_run(
+    spark: SparkSession,
+    data_dir: str,
+    destination: str = "skip",
+    table: str | None = None,
+    output_dir: str | None = None,
+    air_last_day: date | None = None,
+    service: Service | None = None,
+) -> DataFrame:
+    """Fetch the coming week for every registered site, then clean and load just that run.
+
+    ``destination`` is 'catalog' or 'database'; anything else skips the load. If no site's run
+    is usable, the job stops and the destination keeps its earlier forecast.
+    """
+    folder, run_at = output_folder(spark, output_dir), _now()
+    live_feed_fetch(spark, data_dir, folder, run_at, air_last_day, service)
+    weather, air = (_landed(spark, feed, run_at, folder) for feed in FEEDS)
+    if mergeable_runs(weather, air).isEmpty():
+        raise LoadCheckError(f"no site has usable answers in both feeds; see {folder}")
+    return run_etl(weather, air, destination, table, folder)
+
+
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def _landed(spark: SparkSession, feed: Feed, run_at: datetime, folder: str) -> DataFrame:
     return read_responses(spark, folder, feed).where(F.col("run_at") == timestamp(run_at))
 

@@ -11,11 +11,11 @@ from envspark.functions import variant
 from envspark.functions.clock import timestamp
 from envspark.functions.expressions import sum_or_zero
 from envspark.operators.keys import greatest_key, with_dense_key
-from envspark.schemas import AIR, PAYLOAD_LOG
+from envspark.schemas import AIR, PAYLOAD_LOG, WEATHER
 from envspark.sinks.committed import AppendTable
 from envspark.sinks.files import quarantine, write_parquet
 from envspark.sources import payloads
-from envspark.sources.tables import read_table
+from envspark.sources.tables import read_payloads, read_table
 from envspark.workspace import output_folder, scratch_table
 
 DEFAULT_LOAD_TIME = datetime(2026, 6, 15)
@@ -34,7 +34,7 @@ def payload_log_load(
     extraction time.
     """
     table = AppendTable(spark, f"{output_folder(spark, output_dir)}/api_data", PAYLOAD_LOG)
-    table.append(_log_entries(read_table(spark, data_dir, "api_payloads"), table.read(), load_time))
+    table.append(_log_entries(read_payloads(spark, data_dir), table.read(), load_time))
 
     times = variant.member("nested_value", "hourly.time", "array<variant>")
     unit = variant.member("nested_value", "hourly_units.temperature_2m")
@@ -68,7 +68,7 @@ def json_weather_us_units(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack JSON weather bodies into hours in Fahrenheit, miles per hour and inches."""
-    opened = payloads.open_weather_payloads(read_table(spark, data_dir, "api_payloads"))
+    opened = payloads.open_weather_payloads(read_payloads(spark, data_dir, WEATHER))
     skipped = opened.where(F.isnotnull("reason")).select("payload_id", "location_id", "reason")
     quarantine(skipped, output_folder(spark, output_dir), "weather_payloads")
     return payloads.weather_hours(opened)
@@ -78,7 +78,7 @@ def staging_with_raw_json(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Stage air readings from JSON bodies, keeping each hour's raw values as queryable JSON."""
-    air = read_table(spark, data_dir, "api_payloads").where(F.col("feed") == AIR.name)
+    air = read_payloads(spark, data_dir, AIR)
     typed = {name: variant.number(variant.member("raw_data", name)) for name in TYPED_AIR_MEASURES}
     hours = payloads.raw_hours(air).withColumns(typed)
     staged = write_parquet(hours, output_folder(spark, output_dir), "staging_air_raw")
@@ -97,7 +97,7 @@ def staging_with_raw_json(
 def json_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare what JSON bodies deliver with the variable catalog: absences, lengths and units."""
     key = ["feed", "variable"]
-    seen = scratch_table(_deliveries(read_table(spark, data_dir, "api_payloads")))
+    seen = scratch_table(_deliveries(read_payloads(spark, data_dir)))
     # Every counted payload delivers 'time', so that name's lines double as the feed's total.
     is_time = F.col("variable") == "time"
     totals = seen.where(is_time).groupBy("feed").agg(F.sum("payloads").alias("total"))

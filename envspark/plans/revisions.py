@@ -25,6 +25,7 @@ def weather_flag_history(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Keep a version of each hour's weather flags for every time that a run changed them."""
+    # Only runs within the forecast horizon cover an hour, so a busy site spreads over many groups.
     hour = Window.partitionBy(*SITE_HOUR)
     flags = F.struct(*WEATHER_FLAGS)
     is_changed = ~flags.eqNullSafe(F.lag(flags).over(hour.orderBy("run_at")))

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording the Python call site of every column costs milliseconds each on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A stream's batch needs more generated classes than the default 100, and would recompile them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Let Spark delete a checkpoint once no DataFrame uses it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

@@ -44,15 +44,18 @@ class Warehouse:
 
         Staged rows of unregistered sites get no fact and are quarantined.
         """
-        staging, sites = concurrently(
+        staging, keyed_sites = concurrently(
             self.spark,
             lambda: self.replace(STAGING, scored),
-            lambda: self.replace(DIM_LOCATION, star.location_dimension(locations)),
+            lambda: star.location_dimension(locations),
         )
-        unregistered = staging.join(sites, "location_id", "left_anti")
-        times, _ = concurrently(
+        # The keys are about to change, so a stop must not leave the old facts to be joined.
+        catalog.drop_table(self.spark, f"{self.schema}.{FACT}")
+        unregistered = staging.join(locations, "location_id", "left_anti")
+        times, sites, _ = concurrently(
             self.spark,
             lambda: self.replace(DIM_DATETIME, star.datetime_dimension(staging)),
+            lambda: self.replace(DIM_LOCATION, keyed_sites),
             lambda: quarantine(unregistered, self.folder, "unregistered_sites"),
         )
         self.replace(FACT, star.facts(staging, times, sites))

@@ -43,7 +43,7 @@ def with_lists(payloads: DataFrame) -> DataFrame:
 
 
 def open_weather_payloads(payloads: DataFrame) -> DataFrame:
-    """The weather payloads with their lists, and a ``reason`` if they can't be unpacked."""
+    """Weather payloads with their lists, and a ``reason`` if they can't be unpacked."""
     hour_count = F.array_size("lists.time")
     is_uneven = any_of(F.array_size(f"lists.{name}") != hour_count for name in WEATHER.measures)
     reason = (
@@ -51,7 +51,7 @@ def open_weather_payloads(payloads: DataFrame) -> DataFrame:
         .when(hour_count.isNull(), "no_time_axis")
         .when(is_uneven, "bad_length")
     )
-    return with_lists(payloads.where(F.col("feed") == WEATHER.name)).withColumn("reason", reason)
+    return with_lists(payloads).withColumn("reason", reason)
 
 
 def weather_hours(opened: DataFrame) -> DataFrame:

@@ -27,7 +27,6 @@ def spark() -> SparkSession:
             "spark.driver.memory": "6g",
             # The tests' jobs are too short for the JVM's optimizing compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
         },
     )

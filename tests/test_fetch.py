@@ -11,9 +11,8 @@ from uuid import uuid4
 import pytest
 from pyspark import cloudpickle
 
-from envspark.errors import ConfigurationError
-from envspark.plans.etl import forecast_etl_run
-from envspark.plans.fetch import live_feed_fetch
+from envspark.errors import ConfigurationError, LoadCheckError
+from envspark.plans.fetch import live_feed_fetch, live_forecast_run
 from envspark.schemas import MEASURES, WEATHER
 from envspark.sources import http
 from envspark.sources.service import Service
@@ -50,16 +49,24 @@ def fake(tmp_path_factory) -> FakeService:
 
 
 @pytest.fixture
-def fetch(spark, data, out, fake):
+def service(fake) -> Service:
+    return Service(ENDPOINTS, http.Client(get=fake), connections=2)
+
+
+@pytest.fixture
+def register(data) -> str:
     sites = [site(1), site(2), site(3, latitude=None), site(4, latitude=-30)]
-    folder = data(locations=sites, variable_catalog=[{"variable": name} for name in MEASURES])
-    service = Service(ENDPOINTS, http.Client(get=fake), connections=2)
+    return data(locations=sites, variable_catalog=[{"variable": name} for name in MEASURES])
+
+
+@pytest.fixture
+def fetch(spark, register, out, service):
     return lambda hour, **options: live_feed_fetch(
-        spark, folder, out, run_at=at(hour), service=service, **options
+        spark, register, out, run_at=at(hour), service=service, **options
     )
 
 
-def test_every_site_lands_and_the_whole_job_can_read_it(spark, fetch, fake, out):
+def test_every_site_lands_and_sites_at_one_place_share_a_call(fetch, fake):
     report = fetch(0, air_last_day=date(2026, 5, 3))
     assert tuples(report.where("feed = 'air'"), "location_id", "status", "step_count", "error") == [
         (1, "ok", 2, None),
@@ -73,8 +80,13 @@ def test_every_site_lands_and_the_whole_job_can_read_it(spark, fetch, fake, out)
     assert (shared["latitude"], shared["temperature_unit"]) == ("40.0000", "fahrenheit")
     assert {query["end_date"] for query in fake.queries("air")} == {"2026-05-03"}
 
-    hours = forecast_etl_run(spark, out, diagnostics="none").where("location_id = 1")
-    assert tuples(hours, "hour(date)", "ozone") == [(9, 1.5), (10, 1.5)]
+
+def test_a_live_run_is_loaded_unless_nothing_of_it_is_usable(spark, register, out, service):
+    live_forecast_run(spark, register, "catalog", "live", out, service=service)
+    with pytest.raises(LoadCheckError, match="no site"):
+        live_forecast_run(spark, register, "catalog", "live", out, date(2000, 1, 1), service)
+    loaded = tuples(spark.table("live"), "location_id", "hour(date)", "ozone")
+    assert loaded == [(1, 9, 1.5), (1, 10, 1.5), (2, 9, 1.5), (2, 10, 1.5)]
 
 
 def test_only_successes_are_cached_and_only_for_an_hour(fetch, fake):

@@ -1,5 +1,7 @@
 """The stored star: rebuilding, checking, reporting from it and adding to it."""
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from envspark.errors import LoadCheckError
 from envspark.operators.merge import scored_hours
 from envspark.plans import star, star_reports
 from envspark.plans.inputs import archive
-from envspark.schemas import DIM_DATETIME, DIM_LOCATION, INPUT_TABLES, STAR_TABLES
+from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, INPUT_TABLES, STAR_TABLES
 from envspark.sinks.catalog import replace_table
 from envspark.sinks.warehouse import IncrementalWarehouse, Warehouse
 from tests.builders import air, at, frame, site, weather
@@ -44,6 +46,14 @@ def test_rebuilding_replaces_the_star_and_its_checks_find_damage(spark, folder,
         warehouse.column_listing(DIM_DATETIME)
 
 
+def test_a_stopped_rebuild_leaves_no_facts_with_outdated_keys(spark, folder, out, monkeypatch):
+    Warehouse(spark, "stopped", out).replace(FACT, frame(spark, [], STAR_TABLES[FACT]))
+    monkeypatch.setattr("envspark.operators.star.facts", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        star.star_schema_load(spark, folder, "stopped", out)
+    assert not spark.catalog.tableExists(f"stopped.{FACT}")
+
+
 def test_the_star_can_be_copied_to_a_database_and_reported_from(spark, awkward_dir, out):
     facts = star.star_database_load(spark, awkward_dir, "stored", out)
     assert_same_rows(facts.drop("fact_id"), run_sql(awkward_dir, definition("fact_values")))
