@@ -1 +1,5 @@
-"""Row-level formulas. Each returns a Column of built-in Spark functions."""
+"""Row-level formulas. Each returns a Column of built-in Spark functions.
+
+A Column is immutable and belongs to no session, but every operator in it takes several calls into
+the JVM to build. That is why large formulas that are used again and again are cached.
+"""

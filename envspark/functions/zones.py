@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
+from functools import cache
 from itertools import chain
 
 from pyspark.sql import Column, SparkSession
@@ -19,12 +19,9 @@ ZONE_ALIASES = {
 }
 
 
-@lru_cache(maxsize=1)
-def is_zone(spark: SparkSession, column: str) -> Column:
-    """Whether a column holds exactly an IANA name. Spark would also take '+02:00' and 'PST'."""
-    listing = spark.sql("SELECT java_method('java.time.ZoneId', 'getAvailableZoneIds')").first()[0]
-    listed = [name for name in listing.strip("[]").split(", ") if not name.startswith("SystemV/")]
-    return F.col(column).isin(*listed, *ZONE_ALIASES)
+def is_zone(name: Column | str) -> Column:
+    """Whether a value is exactly an IANA name. Spark would also take '+02:00' and 'PST'."""
+    return F.find_in_set(name, F.lit(",".join(_zone_names()))) > 0
 
 
 def resolve_alias(zone: Column | str) -> Column:
@@ -36,3 +33,11 @@ def resolve_alias(zone: Column | str) -> Column:
 def wall_clock(utc: Column | str, zone: Column) -> Column:
     """A UTC time on the wall clock of a zone, daylight saving included."""
     return F.convert_timezone(F.lit("UTC"), zone, utc)
+
+
+@cache
+def _zone_names() -> list[str]:
+    """The names according to the JVM, since it is the JVM that converts the times."""
+    query = "SELECT java_method('java.time.ZoneId', 'getAvailableZoneIds')"
+    listed = SparkSession.active().sql(query).first()[0].strip("[]").split(", ")
+    return sorted({*ZONE_ALIASES, *(name for name in listed if not name.startswith("SystemV/"))})

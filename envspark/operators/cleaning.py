@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envspark.functions.scores import RULES, Rules
@@ -31,20 +32,25 @@ def fill_gaps(
     horizon keeps to a few hundred. For a site's whole history, use
     :func:`envspark.operators.series.fill_series`.
     """
+    return rows.withColumns(_filled(tuple(columns), tuple(within), tuple(order)))
+
+
+@cache
+def _filled(
+    columns: tuple[str, ...], within: tuple[str, ...], order: tuple[str, ...]
+) -> dict[str, Column]:
     group = Window.partitionBy(*within).orderBy(*order)
     so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Only a leading gap looks ahead, and it needs the group's first value. A frame from the
     # current row to the end would give the same, but Spark evaluates it in quadratic time.
     everywhere = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.withColumns(
-        {
-            name: F.coalesce(
-                F.last(name, ignorenulls=True).over(so_far),
-                F.first(name, ignorenulls=True).over(everywhere),
-            )
-            for name in columns
-        }
-    )
+    return {
+        name: F.coalesce(
+            F.last(name, ignorenulls=True).over(so_far),
+            F.first(name, ignorenulls=True).over(everywhere),
+        )
+        for name in columns
+    }
 
 
 def fill_scored_hours(distinct: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,15 +15,12 @@ from envspark.schemas import BEST_FLAG, FLAGS, SCORES
 
 def add_scores_and_flags(hours: DataFrame, rules: Rules = RULES) -> DataFrame:
     """Add both scores and all eight flags to rows that have both feeds' measures."""
-    scored = hours.withColumns(
-        {"planting_readiness": rules.planting_readiness(), "allergy_risk": rules.allergy_risk()}
-    )
-    return add_flags(scored, FLAGS, rules)
+    return add_flags(hours.withColumns(_scores(rules)), FLAGS, rules)
 
 
 def add_flags(hours: DataFrame, flags: Sequence[str], rules: Rules = RULES) -> DataFrame:
     """Add or replace the named flags: 1 if raised, and 0 if not or if an input is missing."""
-    formulas = {flag: as_flag(rules.raises(flag)) for flag in flags}
+    formulas = {flag: _flag(flag, rules) for flag in flags}
     # The best-hour flag reads three of the others, so it comes after them.
     best = formulas.pop(BEST_FLAG, None)
     flagged = hours.withColumns(formulas)
@@ -41,3 +39,13 @@ def score_means() -> list[Column]:
         F.try_divide(F.sum(f"{score}_sum"), F.sum(f"{score}_count")).alias(f"avg_{score}")
         for score in SCORES
     ]
+
+
+@cache
+def _scores(rules: Rules) -> dict[str, Column]:
+    return {"planting_readiness": rules.planting_readiness(), "allergy_risk": rules.allergy_risk()}
+
+
+@cache
+def _flag(name: str, rules: Rules) -> Column:
+    return as_flag(rules.raises(name))

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import from_epoch
-from envspark.functions.expressions import evaluated_once, holds, nan_as_null
+from envspark.functions.expressions import evaluated_once, holds
 from envspark.functions.zones import is_zone, resolve_alias, wall_clock
 from envspark.schemas import AIR, RUN, RUN_HOUR, WEATHER, Feed
+from envspark.sources.tables import without_nan
 
 OK = "ok"
 ABSENT = "absent"
 
 
+@cache
 def step_count() -> Column:
     """The number of steps on a response's time axis, whose end is excluded."""
     span = F.try_subtract("hourly.time_end", "hourly.time_start")
@@ -30,20 +34,7 @@ def has_succeeded() -> Column:
 
 def with_status(responses: DataFrame, feed: Feed) -> DataFrame:
     """Add ``status``: 'ok', or the first reason why the response can't be unpacked."""
-    start, end = F.col("hourly.time_start"), F.col("hourly.time_end")
-    has_steps = (F.col("hourly.interval_seconds") > 0) & (end > start)
-    lengths = F.array(*(F.array_size(f"hourly.{measure}") for measure in feed.measures))
-    lists_fit = F.array_distinct(lengths).cast("array<bigint>") == F.array(step_count())
-    status = (
-        F.when(F.isnotnull("error"), "request_failed")
-        .when(F.isnull("hourly"), "no_body")
-        .when(~holds(is_zone(responses.sparkSession, "timezone")), "bad_timezone")
-        .when(~holds(has_steps), "no_steps")
-        .when(~lists_fit, "bad_length")
-        .when(from_epoch(start).isNull() | from_epoch(end).isNull(), "no_steps")
-        .otherwise(OK)
-    )
-    return responses.select("*", evaluated_once(status=status))
+    return responses.select("*", evaluated_once(status=_status(feed)))
 
 
 def usable(responses: DataFrame, feed: Feed) -> DataFrame:
@@ -58,14 +49,13 @@ def unusable(responses: DataFrame, feed: Feed) -> DataFrame:
 
 def extract_hours(responses: DataFrame, feed: Feed) -> DataFrame:
     """One row per step of each usable response. Lists are bound by name."""
-    entries = F.arrays_zip(*(F.col(f"hourly.{name}").alias(name) for name in feed.measures))
-    packed = usable(responses, feed).withColumn("axis", _axis())
-    steps = packed.select(*RUN, "axis", F.posexplode(entries).alias("step", "entry"))
-    valid_at = _time_of_step(F.col("axis"), F.col("step"))
-    return steps.withColumn("valid_at", valid_at).select(
-        *RUN_HOUR,
-        wall_clock("valid_at", F.col("axis.zone")).alias("date"),
-        *(nan_as_null(f"entry.{name}").alias(name) for name in feed.measures),
+    entries = F.arrays_zip(*(f"hourly.{measure}" for measure in feed.measures))
+    return without_nan(
+        usable(responses, feed)
+        .withColumn("axis", _axis())
+        .select(*RUN, "axis", F.posexplode(entries).alias("step", "entry"))
+        .withColumn("valid_at", _time_of_step(F.col("axis"), F.col("step")))
+        .select(*RUN_HOUR, wall_clock("valid_at", F.col("axis.zone")).alias("date"), "entry.*")
     )
 
 
@@ -75,15 +65,8 @@ def mergeable_runs(weather: DataFrame, air: DataFrame) -> DataFrame:
     def axes(responses: DataFrame, feed: Feed) -> DataFrame:
         return usable(responses.withColumn(feed.name, _axis()), feed).select(*RUN, feed.name)
 
-    def local_hours(axis: Column) -> Column:
-        steps = F.sequence(F.lit(0), axis["steps"] - 1)
-        return F.transform(steps, lambda step: wall_clock(_time_of_step(axis, step), axis["zone"]))
-
-    one, other = F.col(WEATHER.name), F.col(AIR.name)
-    # Nearly all runs are settled by the cheap first test.
-    start_together = (one["start"] == other["start"]) & (one["zone"] == other["zone"])
-    overlap = start_together | F.arrays_overlap(local_hours(one), local_hours(other))
-    return axes(weather, WEATHER).join(axes(air, AIR), RUN).where(overlap).select(*RUN)
+    both = axes(weather, WEATHER).join(axes(air, AIR), RUN)
+    return both.where(_share_a_local_hour(WEATHER.name, AIR.name)).select(*RUN)
 
 
 def aborted_runs(weather: DataFrame, air: DataFrame) -> DataFrame:
@@ -102,6 +85,25 @@ def aborted_runs(weather: DataFrame, air: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _status(feed: Feed) -> Column:
+    start, end = F.col("hourly.time_start"), F.col("hourly.time_end")
+    has_steps = (F.col("hourly.interval_seconds") > 0) & (end > start)
+    lengths = F.array_distinct(F.array(*(F.array_size(f"hourly.{m}") for m in feed.measures)))
+    lists_fit = (F.size(lengths) == 1) & (lengths[0] == step_count())
+    return (
+        F.when(F.isnotnull("error"), "request_failed")
+        .when(F.isnull("hourly"), "no_body")
+        .when(~holds(is_zone("timezone")), "bad_timezone")
+        .when(~holds(has_steps), "no_steps")
+        .when(~holds(lists_fit), "bad_length")
+        # An axis beyond the range of timestamps has no step that could be stored.
+        .when(from_epoch(start).isNull() | from_epoch(end).isNull(), "no_steps")
+        .otherwise(OK)
+    )
+
+
+@cache
 def _axis() -> Column:
     """A response's time axis and zone, without its lists."""
     return F.struct(
@@ -114,3 +116,15 @@ def _axis() -> Column:
 
 def _time_of_step(axis: Column, step: Column) -> Column:
     return from_epoch(axis["start"] + step * axis["interval"])
+
+
+@cache
+def _share_a_local_hour(one_axis: str, other_axis: str) -> Column:
+    def local_hours(axis: Column) -> Column:
+        steps = F.sequence(F.lit(0), axis["steps"] - 1)
+        return F.transform(steps, lambda step: wall_clock(_time_of_step(axis, step), axis["zone"]))
+
+    one, other = F.col(one_axis), F.col(other_axis)
+    # Nearly all runs are settled by the cheap first test.
+    start_together = (one["start"] == other["start"]) & (one["zone"] == other["zone"])
+    return start_together | F.arrays_overlap(local_hours(one), local_hours(other))

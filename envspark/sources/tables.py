@@ -1,4 +1,7 @@
-"""The input tables of a data folder, each stored as ``<name>.parquet``, a file or a folder."""
+"""The input tables of a data folder, each stored as ``<name>.parquet``.
+
+That is a file or a folder, which may be partitioned by a further column such as the run day.
+"""
 
 from __future__ import annotations
 
@@ -19,19 +22,22 @@ _MAX_FILE_AGE = "36500d"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table as stored, read with its declared schema."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """A table's declared columns, as stored."""
+    schema = INPUT_TABLES[name]
+    return spark.read.schema(schema).parquet(f"{data_dir}/{name}.parquet").select(*schema.names)
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A table's files as a stream, read with its declared schema and with NaN as null."""
-    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", _MAX_FILE_AGE)
+    """A table's declared columns as a stream of its files, with NaN as null."""
+    schema = INPUT_TABLES[name]
+    reader = spark.readStream.schema(schema).option("maxFileAge", _MAX_FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a single file only through a glob, hence the braces.
-    return without_nan(reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}"))
+    files = reader.parquet(f"{escape_glob(data_dir)}/{{{name}.parquet}}", recursiveFileLookup=True)
+    return without_nan(files)
 
 
 def read_hours(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

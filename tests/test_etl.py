@@ -9,10 +9,12 @@ import pytest
 
 from envspark.errors import ConfigurationError
 from envspark.plans import csv_staging, etl, extract, json_staging
+from envspark.plans.transform import drop_duplicate_hours
 from envspark.schemas import AIR, FEEDS, RUN, SCORED_HOURS, WEATHER
 from envspark.sinks.files import read_csv
 from envspark.sources.responses import extract_hours, mergeable_runs
-from envspark.sources.tables import read_json_responses
+from envspark.sources.tables import read_hours, read_json_responses
+from envspark.streaming.hours import stream_current_air_table
 from tests.builders import NAN, at, frame, payload, response, weather
 from tests.compare import assert_same_rows, tuples
 
@@ -143,3 +145,11 @@ def test_the_payload_log_takes_each_payload_once_and_keeps_its_id(spark, data, o
     for _ in range(2):
         logged = json_staging.payload_log_load(spark, folder, output_dir=out)
         assert tuples(logged, "id", "payload_id") == [(1, 7), (2, 3), (3, 9)]
+
+
+@pytest.mark.parametrize("job", [drop_duplicate_hours, stream_current_air_table])
+def test_a_partitioned_archive_reads_like_a_plain_one(spark, awkward_dir, tmp_path, job):
+    for feed in FEEDS:
+        hours = read_hours(spark, awkward_dir, feed).selectExpr("*", "year(run_at) AS run_year")
+        hours.write.partitionBy("run_year").parquet(f"{tmp_path}/{feed.hours_table}.parquet")
+    assert_same_rows(job(spark, str(tmp_path)), job(spark, awkward_dir))

@@ -78,11 +78,11 @@ def test_an_epoch_second_beyond_all_timestamps_is_null(apply):
     assert apply(clock.from_epoch, "bigint", [2**63 - 1, -(2**63)]) == [None, None]
 
 
-def test_zone_names(spark, apply):
+def test_zone_names(apply):
     zones = ["Europe/Zurich", "UTC", "EST", "Etc/GMT+5"]
-    others = ["europe/zurich", " UTC", "+02:00", "PST", "SystemV/EST5", "auto", ""]
-    assert all(apply(lambda _: is_zone(spark, "value"), "string", zones))
-    assert not any(apply(lambda _: is_zone(spark, "value"), "string", others))
+    others = ["europe/zurich", " UTC", "+02:00", "PST", "SystemV/EST5", "auto", "UCT,US/Alaska", ""]
+    assert all(apply(is_zone, "string", zones))
+    assert not any(apply(is_zone, "string", others))
 
 
 def test_wall_clocks(apply):
