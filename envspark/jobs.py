@@ -54,6 +54,7 @@ _JOBS: list[Job] = [
     csv_staging.csv_staged_export,
     json_staging.payload_log_load,
     json_staging.json_weather_us_units,
+    json_staging.json_forecast_replay,
     json_staging.staging_with_raw_json,
     json_staging.json_schema_drift,
     star.star_schema_load,
@@ -65,6 +66,7 @@ _JOBS: list[Job] = [
     star.staging_table_load,
     star.star_foreign_key_audit,
     star.star_incremental_load,
+    star.star_catch_up,
     star_reports.star_calendar_rollup,
     star_reports.star_weekday_hour_profile,
     current.current_conditions,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from envspark.functions import variant
 from envspark.functions.clock import timestamp
 from envspark.functions.expressions import sum_or_zero
+from envspark.operators.cleaning import clean_hours
 from envspark.operators.keys import greatest_key, with_dense_key
 from envspark.schemas import AIR, PAYLOAD_LOG, WEATHER
 from envspark.sinks.committed import AppendTable
@@ -68,10 +69,21 @@ def json_weather_us_units(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Unpack JSON weather bodies into hours in Fahrenheit, miles per hour and inches."""
-    opened = payloads.open_weather_payloads(read_payloads(spark, data_dir, WEATHER))
+    opened = payloads.open_payloads(read_payloads(spark, data_dir, WEATHER), WEATHER)
     skipped = opened.where(F.isnotnull("reason")).select("payload_id", "location_id", "reason")
     quarantine(skipped, output_folder(spark, output_dir), "weather_payloads")
-    return payloads.weather_hours(opened)
+    return payloads.typed_hours(opened, WEATHER, keep=payloads.ENTRY)
+
+
+def json_forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the merged, scored and cleaned hourly table from the log of raw bodies.
+
+    A run is a site and an extraction time, and needs a usable body of both feeds. A body that
+    was logged again changes nothing.
+    """
+    weather = payloads.archive_hours(read_payloads(spark, data_dir, WEATHER), WEATHER)
+    air = payloads.archive_hours(read_payloads(spark, data_dir, AIR), AIR)
+    return clean_hours(weather, air)
 
 
 def staging_with_raw_json(

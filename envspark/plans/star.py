@@ -180,6 +180,19 @@ def star_incremental_load(
     )
 
 
+def star_catch_up(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Add the archived runs that an incrementally loaded star lacks, and return the new facts.
+
+    That includes old runs that arrived late, and those of sites that were registered since.
+    """
+    warehouse = IncrementalWarehouse(spark, output_folder(spark, output_dir))
+    loaded = warehouse.loaded_runs()
+    weather, air = (hours.join(loaded, RUN, "left_anti") for hours in archive(spark, data_dir))
+    load = warehouse.facts.next_number()
+    warehouse.add(load, scored_hours(weather, air), read_locations(spark, data_dir))
+    return warehouse.facts.read(batch=load)
+
+
 def _open(spark: SparkSession, schema: str, output_dir: str | None) -> Warehouse:
     return Warehouse(spark, schema, output_folder(spark, output_dir))
 

@@ -152,7 +152,7 @@ class SnapshotTable(_CommittedTable):
 
 
 class AppendTable(_CommittedTable):
-    """A table that grows by numbered batches, each stored at most once."""
+    """A table that grows by numbered batches."""
 
     def read(
         self, partitions: Collection[str] | None = None, batch: int | None = None
@@ -161,8 +161,10 @@ class AppendTable(_CommittedTable):
         return self._scan([p for p in self._parts(partitions) if batch in (None, p.number)])
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add the rows under the next number, or under ``batch`` unless that one is stored."""
-        if batch is None:
-            self._commit(rows, self.next_number())
-        elif batch not in self.commit_numbers():
-            self._commit(rows, batch)
+        """Add the rows to a batch, by default a new one."""
+        self._commit(rows, self.next_number() if batch is None else batch)
+
+    def append_once(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows as a batch, unless that batch is stored already."""
+        if batch not in self.commit_numbers():
+            self.append(rows, batch)

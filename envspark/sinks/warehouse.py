@@ -111,8 +111,8 @@ class Warehouse:
 class IncrementalWarehouse:
     """A star that grows by numbered loads, without changing the keys already given out.
 
-    Each table takes a load's rows in one commit, the facts last. So after a stop the same load
-    can simply be sent again: what it had committed is skipped.
+    The dimensions only ever get what they lack, and a load's facts come last, in one commit. So
+    after a stop the load can simply be sent again, even if it has grown meanwhile.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -134,6 +134,11 @@ class IncrementalWarehouse:
         facts = star.facts(staging, self.times.read(), self.sites.read(), after=last_fact_id)
         self.facts.append(facts, load)
 
+    def loaded_runs(self) -> DataFrame:
+        """The runs that have facts."""
+        runs = self.facts.read().select("env_id", "run_at").distinct()
+        return runs.join(self.sites.read(), "env_id").select("location_id", "run_at")
+
     def _add_times(self, load: int, staging: DataFrame) -> None:
         known = self.times.read()
         new = staging.select("date").distinct().subtract(known.select("timestamp_local"))

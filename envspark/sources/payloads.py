@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from envspark.functions import variant
 from envspark.functions.clock import from_epoch
 from envspark.functions.expressions import aliased, any_of, evaluated_once
 from envspark.functions.units import CONVERSIONS
-from envspark.schemas import WEATHER
+from envspark.functions.zones import is_zone, resolve_alias, wall_clock
+from envspark.schemas import RUN_HOUR, Feed
 
 ENTRY = ["payload_id", "entry_no", "location_id", "valid_at"]
 
@@ -42,28 +45,43 @@ def with_lists(payloads: DataFrame) -> DataFrame:
     return with_document(payloads).select("*", contents)
 
 
-def open_weather_payloads(payloads: DataFrame) -> DataFrame:
-    """Weather payloads with their lists, and a ``reason`` if they can't be unpacked."""
+def open_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's payloads with their lists, and a ``reason`` if they can't be unpacked."""
     hour_count = F.array_size("lists.time")
-    is_uneven = any_of(F.array_size(f"lists.{name}") != hour_count for name in WEATHER.measures)
+    is_uneven = any_of(F.array_size(f"lists.{name}") != hour_count for name in feed.measures)
     reason = (
         F.when(F.isnull("document"), "not_json")
         .when(hour_count.isNull(), "no_time_axis")
         .when(is_uneven, "bad_length")
     )
-    return with_lists(payloads).withColumn("reason", reason)
-
-
-def weather_hours(opened: DataFrame) -> DataFrame:
-    """Hourly rows in US units from the result of :func:`open_weather_payloads`."""
-    names = ("time", *WEATHER.measures)
-    lists = {name: F.coalesce(f"lists.{name}", F.array()) for name in names}
-    units = {f"{name}_unit": F.col(f"units.{name}") for name in CONVERSIONS}
-    values = {name: variant.number(F.col(f"entry.{name}")) for name in WEATHER.measures}
-    for name, conversion in CONVERSIONS.items():
-        values[name] = conversion.apply(values[name], F.col(f"{name}_unit"))
-    usable = opened.where(F.isnull("reason")).withColumns(lists | units)
-    return _timed_entries(usable, F.arrays_zip(*names)).select(*ENTRY, *aliased(values))
+    return with_lists(payloads).select("*", evaluated_once(reason=reason))
+
+
+def typed_hours(opened: DataFrame, feed: Feed, keep: Sequence[Column | str]) -> DataFrame:
+    """Hourly rows from :func:`open_payloads`: the columns to ``keep``, and measures in US units."""
+    numbers = {
+        name: F.coalesce(F.transform(f"lists.{name}", variant.number), F.array())
+        for name in feed.measures
+    }
+    units, values = {}, {name: F.col(f"entry.{name}") for name in feed.measures}
+    for name in sorted(CONVERSIONS.keys() & feed.measures):
+        units[f"{name}_unit"] = F.col(f"units.{name}")
+        values[name] = CONVERSIONS[name].apply(values[name], F.col(f"{name}_unit"))
+    usable = opened.where(F.isnull("reason")).select("*", "lists.time").withColumns(numbers | units)
+    entries = _timed_entries(usable, F.arrays_zip("time", *feed.measures))
+    return entries.select(*keep, *aliased(values))
+
+
+def archive_hours(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's payloads as archive rows, as far as they can be unpacked and name a time zone."""
+    timezone = variant.text(variant.member("document", "timezone"))
+    opened = (
+        open_payloads(payloads.withColumnRenamed("extracted_at", "run_at"), feed)
+        .select("*", evaluated_once(zone=F.when(is_zone(timezone), resolve_alias(timezone))))
+        .dropna(subset=["run_at", "zone"])
+    )
+    date = wall_clock("valid_at", F.col("zone"))
+    return typed_hours(opened, feed, keep=[*RUN_HOUR, date.alias("date")])
 
 
 def raw_hours(payloads: DataFrame) -> DataFrame:

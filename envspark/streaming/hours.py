@@ -106,7 +106,7 @@ def stream_merge_and_score(
 
     def match(batch: DataFrame, number: int) -> None:
         stored = keep_runs(table.read_touched_by(batch), batch.select(*RUN).distinct())
-        table.append(add_flags(_advanced_hours(stored, batch), [BEST_FLAG]), number)
+        table.append_once(add_flags(_advanced_hours(stored, batch), [BEST_FLAG]), number)
 
     pace.run(halves, match, f"{folder}/checkpoints/scored_hours")
     matched = table.read().where(F.col("has_weather") & F.col("has_air"))

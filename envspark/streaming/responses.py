@@ -65,7 +65,7 @@ class Inbox:
 
         def store(table: AppendTable, select: Callable[[DataFrame, Feed], DataFrame]) -> None:
             seen = table.read_touched_by(responses).select(*RUN).distinct()
-            table.append(select(responses.join(seen, RUN, "left_anti"), self.feed), batch)
+            table.append_once(select(responses.join(seen, RUN, "left_anti"), self.feed), batch)
 
         concurrently(
             self.spark,

@@ -169,7 +169,7 @@ def _csv_files() -> list[dict]:
 
 def _payloads() -> list[dict]:
     def body(units: object = None, **hourly) -> str:
-        return json.dumps({"hourly": hourly, "timezone": "Europe/Zürich", "hourly_units": units})
+        return json.dumps({"hourly": hourly, "timezone": "Europe/Zurich", "hourly_units": units})
 
     metric = {"temperature_2m": "°C", "wind_speed_10m": "km/h", "precipitation": "mm"}
     odd = {"temperature_2m": 5, "wind_speed_10m": "kn", "soil_temperature_0cm": "°F", "us_aqi": ""}
@@ -181,6 +181,7 @@ def _payloads() -> list[dict]:
         body(metric, time=[1, 2], temperature_2m=[1], us_aqi=[None], extra=["a", "b", "c"]),
         body(metric, time=[1], temperature_2m="[1]", Wind_Speed_10m=[1], precipitation=None),
         body(time=[]),
+        body(time=[1]).replace("Zurich", "Z\\u00fcrich"),
         body(time={"0": 1}),
         f" \n{body(metric, time=[5], temperature_2m=[100])}\n",
         body(time=[1]) + " trailing",
@@ -193,11 +194,11 @@ def _payloads() -> list[dict]:
         "{'timezone': 'UTC'}",
         *("{}", "null", '"text"', "", "<html></html>", None),
     ]
-    rows = [(text, feed) for feed in ("weather", "air") for text in (*bodies, bodies[0])]
-    rows.append((bodies[0], "soil"))
+    rows = [(text, feed.name, at(run)) for feed in FEEDS for run, text in enumerate(bodies)]
+    rows += [(bodies[0], feed, run) for feed in ("weather", "air", "soil") for run in (at(0), None)]
     return [
-        payload(40 - 3 * number, text, feed, extracted_at=at(number) if number > 5 else None)
-        for number, (text, feed) in enumerate(rows)
+        payload(40 - 3 * number, text, feed, extracted_at=run)
+        for number, (text, feed, run) in enumerate(rows)
     ]
 
 

@@ -1,15 +1,23 @@
 """Running jobs from the command line, and where they keep their files."""
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from envspark import cli, workspace
 from envspark.errors import ConfigurationError
+from envspark.jobs import JOBS
 from tests.builders import air, site
 from tests.compare import tuples
 
 
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^- `(\w+)`: ", readme, re.MULTILINE)) == set(JOBS)
+
+
 def test_options_take_the_types_of_the_jobs_parameters():
     parse = cli.build_parser().parse_args
     trim = parse(["request_window_trim", "data", "--air-last-day", "2026-05-29"])

@@ -67,11 +67,11 @@ def test_a_failed_commit_leaves_the_old_table(spark, out, notes, failing_notes,
 
 def test_files_without_their_marker_are_not_part_of_the_table(spark, out, notes):
     table = AppendTable(spark, out, NOTES, BY_BED)
-    table.append(notes((1, "cut short")), batch=5)
+    table.append_once(notes((1, "cut short")), batch=5)
     next(Path(out).glob("commit-*/_SUCCESS")).unlink()
     assert table.read().isEmpty()
     for note in ("repeated", "repeated again"):
-        table.append(notes((1, note)), batch=5)
+        table.append_once(notes((1, note)), batch=5)
     assert tuples(table.read()) == [(1, "repeated")]
 
 

@@ -10,9 +10,10 @@ from envspark.errors import LoadCheckError
 from envspark.operators.merge import scored_hours
 from envspark.plans import star, star_reports
 from envspark.plans.inputs import archive
-from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, INPUT_TABLES, STAR_TABLES
+from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, STAR_TABLES
 from envspark.sinks.catalog import replace_table
 from envspark.sinks.warehouse import IncrementalWarehouse, Warehouse
+from envspark.sources.tables import read_locations
 from tests.builders import air, at, frame, site, weather
 from tests.compare import assert_same_rows, run_sql, tuples
 
@@ -62,21 +63,21 @@ def test_the_star_can_be_copied_to_a_database_and_reported_from(spark, awkward_d
         assert_same_rows(report(spark, awkward_dir, schema="stored"), expected)
 
 
-def test_a_load_that_stopped_before_its_facts_can_be_sent_again(spark, folder, out, monkeypatch):
-    staging = scored_hours(*archive(spark, folder))
-    first, second = staging.where("hour(run_at) = 0"), staging.where("hour(run_at) = 1")
-    register = frame(spark, [site(1)], INPUT_TABLES["locations"])
-    grown_register = frame(spark, [site(0), site(1), site(9)], INPUT_TABLES["locations"])
-
+def test_loads_keep_their_keys_through_a_stop_late_runs_and_new_sites(
+    spark, folder, data, out, monkeypatch
+):
+    staging, register = scored_hours(*archive(spark, folder)), read_locations(spark, folder)
     stopped = IncrementalWarehouse(spark, out)
-    stopped.add(1, first, register)
-    monkeypatch.setattr(stopped.facts, "append", lambda *_: None)
-    stopped.add(2, second, grown_register)
+    stopped.add(1, staging.where("hour(run_at) = 0"), register)
+    monkeypatch.setattr(stopped.facts, "append", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        stopped.add(2, staging.where("hour(run_at) = 1"), register)
+
+    data(weather_hours=[weather(3, -1)], air_hours=[air(3, -1)], locations=[site(0), site(9)])
+    assert [star.star_catch_up(spark, folder, out).count() for _ in range(2)] == [4, 0]
 
     warehouse = IncrementalWarehouse(spark, out)
-    for _ in range(2):
-        warehouse.add(2, second, grown_register)
     times = tuples(warehouse.times.read(), "datetime_id", "timestamp_local")
-    assert times == [(1, at(5)), (2, at(6)), (3, at(4)), (4, at(7))]
+    assert times == [(1, at(5)), (2, at(6)), (3, at(4)), (4, at(7)), (5, at(3))]
     assert tuples(warehouse.sites.read(), "env_id", "location_id") == [(1, 1), (2, 0), (3, 9)]
-    assert tuples(warehouse.facts.read(), "fact_id") == [(key,) for key in range(1, 6)]
+    assert tuples(warehouse.facts.read(), "fact_id") == [(key,) for key in range(1, 7)]
