@@ -51,12 +51,12 @@ def payload_log_load(
 
 
 def _log_entries(incoming: DataFrame, logged: DataFrame, load_time: datetime) -> DataFrame:
-    # Only the ids are sorted for numbering; the bodies join them afterwards.
+    # Only the ids are sorted for numbering. The bodies join them afterwards, by a shuffle.
     new_ids = incoming.select("payload_id").join(logged, "payload_id", "left_anti")
     numbered = with_dense_key(new_ids, "id", "payload_id", after=greatest_key(logged, "id"))
     timezone = variant.text(variant.member("document", "timezone"))
     reason = variant.text(variant.member("document", "reason"))
-    return payloads.with_document(incoming.join(numbered, "payload_id")).select(
+    return payloads.with_document(incoming.join(numbered.hint("merge"), "payload_id")).select(
         "id",
         "payload_id",
         F.coalesce("extracted_at", timestamp(load_time)).alias("extracted_at"),
