@@ -12,6 +12,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", path)
 
 
+def absolute(spark: SparkSession, folder: str) -> str:
+    """A folder's full address. The catalog would read a relative one from its own warehouse."""
+    system, path = _resolve(spark, folder)
+    return system.makeQualified(path).toString()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below ``folder`` that match a glob pattern; none if the folder is absent."""
     system, path = _resolve(spark, f"{escape_glob(folder)}/{pattern}")

@@ -62,10 +62,11 @@ def _with_cluster(sites: DataFrame, clusters: int) -> DataFrame:
     if sites.select("z_scores").distinct().count() <= clusters:
         return sites.withColumn("cluster", F.col("z_scores"))
     points = sites.withColumn("features", array_to_vector(F.col("z_scores")))
-    for seed in range(MAX_STARTS):
-        kmeans = KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, predictionCol="cluster")
-        model = kmeans.fit(points)
+    kmeans = KMeans(k=clusters, maxIter=MAX_ITERATIONS, predictionCol="cluster")
+    for start in range(1, MAX_STARTS + 1):
+        # Each further start searches longer for its first centres.
+        model = kmeans.setSeed(start).setInitSteps(start + 1).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
             break
-        log.warning("Start %d of %d left a cluster empty", seed + 1, MAX_STARTS)
+        log.warning("Start %d of %d left a cluster empty", start, MAX_STARTS)
     return model.transform(points)

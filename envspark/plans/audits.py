@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import DAY, SECOND, whole
-from envspark.functions.expressions import any_of, comparable, evaluated_once, holds
+from envspark.functions.expressions import any_of, comparable, evaluated_once, holds, name_at
 from envspark.operators.cleaning import clean_hours, distinct_hours
 from envspark.operators.merge import hour_presence
 from envspark.operators.quantiles import count_values, median_and_mad
-from envspark.operators.reshape import aggregate_each, union_all
+from envspark.operators.reshape import aggregate_each, numbered_cells, union_all
 from envspark.operators.scoring import add_flags
 from envspark.plans.inputs import archive
 from envspark.schemas import (
@@ -180,11 +180,11 @@ def weather_outliers(
     Far means more than ``max_mads`` median absolute deviations. Groups with fewer than
     ``min_values`` values, or without any spread, are skipped.
     """
-    group = ["location_id", "hour", "variable"]
+    group = ["location_id", "hour", "place"]
     hours = read_hours(spark, data_dir, WEATHER).withColumn("hour", F.hour("date"))
 
     def cells(rows: DataFrame) -> DataFrame:
-        return rows.unpivot([*RUN_HOUR, "hour"], OUTLIER_MEASURES, "variable", "value")
+        return numbered_cells(rows, [*RUN_HOUR, "hour"], OUTLIER_MEASURES)
 
     usual = median_and_mad(count_values(cells(distinct_hours(hours)), group), group)
     # Joined as a stored table, it is broadcast if small; otherwise busy sites can be split.
@@ -196,6 +196,7 @@ def weather_outliers(
         cells(hours)
         .join(usual, group)
         .where(is_far)
+        .withColumn("variable", name_at(OUTLIER_MEASURES, "place"))
         .select(*RUN_HOUR, "variable", F.col("value").alias("measure_value"), "median_value", "mad")
         .distinct()
     )

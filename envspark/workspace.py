@@ -42,7 +42,7 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     """The caller's output folder, or a new one in the shared folder."""
     folder = output_dir or f"{shared_folder(spark)}/envspark/output-{uuid4().hex}"
     log.info("Outputs go to %s", folder)
-    return folder
+    return filesystem.absolute(spark, folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Running jobs from the command line, and where they keep their files."""
 
+import os
 import re
 from datetime import date
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 from envspark import cli, workspace
 from envspark.errors import ConfigurationError
 from envspark.jobs import JOBS
+from envspark.plans.star import star_dim_location
 from tests.builders import air, site
 from tests.compare import tuples
 
@@ -44,10 +46,16 @@ def test_an_unusable_setting_ends_with_status_1(spark, data, logs):
 
 def test_outputs_default_to_the_sessions_checkpoint_folder(spark):
     folder = workspace.output_folder(spark, None)
-    assert folder.startswith(workspace.shared_folder(spark))
+    assert workspace.shared_folder(spark) in folder
     assert folder != workspace.output_folder(spark, None)
 
 
+def test_a_relative_output_folder_also_holds_the_catalog_tables(spark, data, tmp_path):
+    folder = os.path.relpath(tmp_path / "my output")
+    assert star_dim_location(spark, data(locations=[site(1)]), "relative", folder).count() == 1
+    assert list(tmp_path.glob("my output/relative.dim_*/*.parquet"))
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):
     monkeypatch.setattr(workspace, "is_single_process", lambda _: False)
     monkeypatch.setattr(spark.conf, "get", lambda *_: None)

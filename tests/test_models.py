@@ -121,3 +121,9 @@ def test_few_kinds_of_site_get_a_cluster_each(spark, data, empty_dir):
     clusters = site_climate_clusters(spark, data(weather_hours=rows))
     assert tuples(clusters, "location_id", "cluster_no") == [(1, 1), (2, 2), (3, 1), (5, 3)]
     assert site_climate_clusters(spark, empty_dir).isEmpty()
+
+
+def test_five_clusters_are_found_even_among_sites_that_barely_differ(spark, data):
+    rows = [weather(site=site, temperature_2m=50 + 100**-site) for site in range(-2, 4)]
+    clusters = site_climate_clusters(spark, data(weather_hours=rows))
+    assert [row[-1] for row in tuples(clusters)] == [1, 2, 3, 4, 5, 5]
