@@ -3,11 +3,33 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.utils import get_active_spark_context
+
+Built = TypeVar("Built")
+
+
+def built_once(formula: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep what a large formula gives for its arguments, as long as the Spark context lives.
+
+    Columns are immutable, and every operator in one takes several calls into the JVM to build.
+    """
+
+    @lru_cache
+    def build(_context: SparkContext, *arguments: Hashable) -> Built:
+        return formula(*arguments)
+
+    @wraps(formula)
+    def remembered(*arguments: Hashable) -> Built:
+        return build(get_active_spark_context(), *arguments)
+
+    return remembered
 
 
 def aliased(columns: Mapping[str, Column]) -> list[Column]:

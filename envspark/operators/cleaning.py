@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from envspark.functions.expressions import built_once
 from envspark.functions.scores import RULES, Rules
 from envspark.operators.merge import INSTANTS, distinct_scored_hours
 from envspark.schemas import MEASURES, RUN, RUN_HOUR, SCORES
@@ -35,7 +35,7 @@ def fill_gaps(
     return rows.withColumns(_filled(tuple(columns), tuple(within), tuple(order)))
 
 
-@cache
+@built_once
 def _filled(
     columns: tuple[str, ...], within: tuple[str, ...], order: tuple[str, ...]
 ) -> dict[str, Column]:

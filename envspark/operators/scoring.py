@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from envspark.functions.expressions import as_flag
+from envspark.functions.expressions import as_flag, built_once
 from envspark.functions.scores import RULES, Rules
 from envspark.schemas import BEST_FLAG, FLAGS, SCORES
 
@@ -41,11 +40,11 @@ def score_means() -> list[Column]:
     ]
 
 
-@cache
+@built_once
 def _scores(rules: Rules) -> dict[str, Column]:
     return {"planting_readiness": rules.planting_readiness(), "allergy_risk": rules.allergy_risk()}
 
 
-@cache
+@built_once
 def _flag(name: str, rules: Rules) -> Column:
     return as_flag(rules.raises(name))

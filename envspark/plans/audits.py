@@ -143,6 +143,7 @@ def flags_after_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find archived values outside the plausible range given in the variable catalog."""
+    # At most one row per measure.
     catalog = read_measure_catalog(spark, data_dir)
     ranges = {row.variable: (row.min_value, row.max_value) for row in catalog.collect()}
 
@@ -159,7 +160,7 @@ def implausible_values(spark: SparkSession, data_dir: str) -> DataFrame:
     value, low, high = F.col("measure_value"), F.col("min_value"), F.col("max_value")
     return (
         union_all(map(suspect_cells, FEEDS))
-        .join(catalog, "variable")
+        .join(F.broadcast(catalog), "variable")
         .where((value < low) | (value > high))
         .select(
             *RUN_HOUR,

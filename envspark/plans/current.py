@@ -82,10 +82,11 @@ def measures_long_format(
         .withColumn("feed", F.lit(feed.name))
         for feed in FEEDS
     )
+    # At most one row per measure.
     units = read_measure_catalog(spark, data_dir).select("variable", "unit")
     labelled = (
         values.where(F.isnotnull("measure_value"))
-        .join(units, "variable", "left")
+        .join(F.broadcast(units), "variable", "left")
         .select(*SITE_HOUR, "variable", "run_at", "feed", "measure_value", "unit")
     )
     return write_parquet(labelled, output_folder(spark, output_dir), "current_measures")

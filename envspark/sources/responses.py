@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-from functools import cache
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import from_epoch
-from envspark.functions.expressions import evaluated_once, holds
+from envspark.functions.expressions import built_once, evaluated_once, holds
 from envspark.functions.zones import is_zone, resolve_alias, wall_clock
 from envspark.schemas import AIR, RUN, RUN_HOUR, WEATHER, Feed
 from envspark.sources.tables import without_nan
@@ -17,7 +15,7 @@ OK = "ok"
 ABSENT = "absent"
 
 
-@cache
+@built_once
 def step_count() -> Column:
     """The number of steps on a response's time axis, whose end is excluded."""
     span = F.try_subtract("hourly.time_end", "hourly.time_start")
@@ -85,7 +83,7 @@ def aborted_runs(weather: DataFrame, air: DataFrame) -> DataFrame:
     )
 
 
-@cache
+@built_once
 def _status(feed: Feed) -> Column:
     start, end = F.col("hourly.time_start"), F.col("hourly.time_end")
     has_steps = (F.col("hourly.interval_seconds") > 0) & (end > start)
@@ -103,7 +101,7 @@ def _status(feed: Feed) -> Column:
     )
 
 
-@cache
+@built_once
 def _axis() -> Column:
     """A response's time axis and zone, without its lists."""
     return F.struct(
@@ -118,7 +116,7 @@ def _time_of_step(axis: Column, step: Column) -> Column:
     return from_epoch(axis["start"] + step * axis["interval"])
 
 
-@cache
+@built_once
 def _share_a_local_hour(one_axis: str, other_axis: str) -> Column:
     def local_hours(axis: Column) -> Column:
         steps = F.sequence(F.lit(0), axis["steps"] - 1)

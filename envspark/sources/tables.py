@@ -73,9 +73,9 @@ def read_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_measure_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalog rows of the known measures: at most 26, so they are marked for broadcast."""
+    """The catalog rows of the known measures: at most 26, so safe to collect or broadcast."""
     catalog = read_table(spark, data_dir, "variable_catalog")
-    return F.broadcast(without_nan(catalog.where(F.col("variable").isin(*MEASURES))))
+    return without_nan(catalog.where(F.col("variable").isin(*MEASURES)))
 
 
 def without_nan(rows: DataFrame) -> DataFrame:

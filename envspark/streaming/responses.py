@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,14 +62,14 @@ class Inbox:
     def receive(self, responses: DataFrame, batch: int) -> None:
         """Store a batch of responses, except for the runs that have come before."""
 
-        def store(table: AppendTable, select: Callable[[DataFrame, Feed], DataFrame]) -> None:
+        def store(rows: DataFrame, table: AppendTable) -> None:
             seen = table.read_touched_by(responses).select(*RUN).distinct()
-            table.append_once(select(responses.join(seen, RUN, "left_anti"), self.feed), batch)
+            table.append_once(rows.join(seen, RUN, "left_anti"), batch)
 
         concurrently(
             self.spark,
-            lambda: store(self.accepted, self._accept),
-            lambda: store(self.quarantine, unusable),
+            lambda: store(self._accept(responses, self.feed), self.accepted),
+            lambda: store(unusable(responses, self.feed), self.quarantine),
         )
 
 
