@@ -19,13 +19,17 @@ FILE = [*RUN, "feed"]
 # The line number under which a fault of the file as a whole is reported.
 WHOLE_FILE = 0
 
+_HEADER_LINE = r"\A(?:\r?\n)*+([^\n]*\n?)"
+
 
 def header_fields(files: DataFrame) -> DataFrame:
     """One row per file and header field: its place, both spellings, and whether it collides."""
     name = F.get("names", "field_index")
     uses = F.size("names") - F.size(F.array_remove("names", name))
+    # The data lines say nothing about the header, so they are neither shuffled nor split.
+    headers = files.withColumn("content", F.regexp_extract("content", _HEADER_LINE, 1))
     return (
-        _open(files)
+        _open(headers)
         .select(*FILE, "names", F.posexplode("raw_names").alias("field_index", "raw_name"))
         .select(
             *FILE,

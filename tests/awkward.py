@@ -147,7 +147,7 @@ def _csv_files() -> list[dict]:
         "temperature_2m,date\n" + "".join(f"1,{date}\n" for date in dates),
         f"date,temperature_2m\n{one}\n{one},1,2\n \n,\n{three},3\r",
         "",
-        "\n\r\n",
+        "\n\r\n" * 20_000,
         "date,temperature_2m",
         f"date,Temperature 2m,temperature_2m\n{one},1,2",
         f"date,,\n{one},1,2",
