@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or ()]
 
 
+def write_bytes(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, path = _resolve(spark, file)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def remove(spark: SparkSession, folder: str) -> None:
     """Remove a folder that this application created."""
     system, path = _resolve(spark, folder)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from envspark.operators.skew import salted_join
 from envspark.workspace import scratch_table
 
 
@@ -33,8 +34,9 @@ def _lowest(links: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each link past its lower end, at that end's lowest neighbour."""
+    lower_ends = _lowest(links).withColumnRenamed("node", "root")
     return (
-        links.join(_lowest(links).withColumnRenamed("node", "root"), "root", "left")
+        salted_join(links, lower_ends, ["root"], spread_by="node", how="left")
         .select("node", F.coalesce("lowest", "root").alias("root"))
         .distinct()
     )
@@ -44,7 +46,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all its lower neighbours, at the lowest of them."""
     other_end = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
     return (
-        links.join(_lowest(links), "node")
+        salted_join(links, _lowest(links), ["node"], spread_by="root")
         .select(other_end.alias("node"), F.col("lowest").alias("root"))
         .distinct()
     )

@@ -24,15 +24,21 @@ from envspark.session import is_single_process
 
 log = logging.getLogger(__name__)
 
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a single-process session may go without one."""
+    """The session's checkpoint folder.
+
+    Only a single-process session may go without one, and gets a folder that ends with it.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if not is_single_process(spark):
             raise ConfigurationError("set spark.checkpoint.dir to a folder that executors share")
         folder = tempfile.mkdtemp(prefix="envspark-")
+        filesystem.remove_at_exit(spark, folder)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -72,6 +78,21 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         filesystem.remove(rows.sparkSession, path)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let each write in the block give back the disk space of its shuffles as soon as it ends.
+
+    Spark otherwise keeps them until a garbage collection, so the steps of a job would add up.
+    """
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(_FREE_SHUFFLES, before)
+
+
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach aggregates that are computed on the way, by the next action on the rows."""
     observation = Observation()
@@ -88,5 +109,6 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
     spark = rows.sparkSession
     path = f"{shared_folder(spark)}/envspark/scratch-{uuid4().hex}"
-    rows.write.parquet(path)
+    with freeing_shuffles(spark):
+        rows.write.parquet(path)
     return path, spark.read.schema(rows.schema).parquet(path)
