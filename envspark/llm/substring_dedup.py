@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from functools import lru_cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,16 @@ _SHARD_BYTES = (1 << 16) - 1
 _MERGE_BYTES = 3 * _SHARD_BYTES
 
 
+class _Segments(NamedTuple):
+    """Each segment's text, its start there, its windows and anchor, and if that recurs within it."""
+
+    text: np.ndarray
+    start: np.ndarray
+    windows: np.ndarray
+    anchor: np.ndarray
+    recurs: np.ndarray
+
+
 def with_repeated_spans(
     documents: DataFrame,
     min_bytes: int = 100,
@@ -82,7 +93,7 @@ def with_repeated_spans(
         def stored(rows: DataFrame) -> DataFrame:
             return tables.enter_context(temporary_table(rows))
 
-        with temporary_table(_anchored_runs(texts, min_bytes)) as anchored:
+        with temporary_table(_anchored_runs(texts, min_bytes, _ANCHOR_SHARES[0])) as anchored:
             suspects = stored(_with_repeated_anchor(anchored))
         segments = _uncrowded(_cut_out(suspects, texts, min_bytes), min_bytes, crowd, stored)
         spans = scratch_table(_spans(suspects, _first_occurrences(segments, min_bytes), min_bytes))
@@ -142,7 +153,7 @@ def text_outside(text: Column | str, spans: Column | str = "repeated_spans") ->
     return text_function(cut_text, "string")(text_or_empty(text).cast("binary"), spans)
 
 
-def _anchored_runs(texts: DataFrame, window: int) -> DataFrame:
+def _anchored_runs(texts: DataFrame, window: int, share: float) -> DataFrame:
     """The place and anchor of every segment.
 
     Where an anchor repeats within a portion of rows, its segments are ``known`` to be suspect.
@@ -151,11 +162,11 @@ def _anchored_runs(texts: DataFrame, window: int) -> DataFrame:
 
     def anchor(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in text_portions(batches, "bytes", 16 << 20):
-            row, start, windows, anchors = _segments(rows["bytes"], window, _ANCHOR_SHARES[0])
+            row, start, windows, anchors, known = _segments(rows["bytes"], window, share)
             order = np.argsort(anchors)
             first, counts = runs(anchors[order])
-            known, delegate = np.empty(len(row), bool), np.zeros(len(row), bool)
-            known[order] = np.repeat(counts > 1, counts)
+            known[order] |= np.repeat(counts > 1, counts)
+            delegate = np.zeros(len(row), bool)
             delegate[order[first]] = True
             places = {name: rows[name].take(row) for name in _DOCUMENT}
             places |= {"start": start, "windows": windows, "anchor": anchors}
@@ -231,7 +242,7 @@ def _earliest_copies(segments: DataFrame) -> DataFrame:
 def _cut_anew(segments: DataFrame, window: int, share: float) -> DataFrame:
     def cut_anew(batches: Batches) -> Iterator[pa.RecordBatch]:
         for rows in text_portions(batches, "bytes", _MERGE_BYTES):
-            row, skipped, windows, anchors = _segments(rows["bytes"], window, share)
+            row, skipped, windows, anchors, _ = _segments(rows["bytes"], window, share)
             whole = {name: rows[name].take(row) for name in (*_DOCUMENT, "start")}
             parts = {"windows": windows, "skipped": skipped, "anchor": anchors}
             yield pa.record_batch({**whole, **parts, "bytes": rows["bytes"].take(row)})
@@ -330,20 +341,21 @@ def _spans(suspects: DataFrame, firsts: DataFrame, window: int) -> DataFrame:
     )
 
 
-def _segments(texts: pa.Array, window: int, share: float) -> tuple[np.ndarray, ...]:
-    """Each segment's text, start in it, number of windows and anchor."""
+def _segments(texts: pa.Array, window: int, share: float) -> _Segments:
     data, offsets = joined_bytes(texts)
     gram = max(1, round(window * share))
-    starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    starts, anchors, arrivals = ([np.empty(0, np.int64)] for _ in range(3))
     for first in range(0, len(data) - window + 1, _SCAN_BYTES):
-        smallest = _anchors(data[first : first + _SCAN_BYTES + window - 1], window, gram)
+        hashes = _gram_hashes(data[first : first + _SCAN_BYTES + window - 1], window, gram)
+        smallest = _sliding_minimum(hashes, window - gram + 1)
         heads = run_heads(smallest)
         low, high = offsets.searchsorted([first, first + len(heads)])
         heads[offsets[low:high] - first] = True
         heads = np.flatnonzero(heads)
         starts.append(first + heads)
         anchors.append(smallest[heads])
-    start, anchor = np.concatenate(starts), np.concatenate(anchors)
+        arrivals.append(first + np.flatnonzero(hashes[window - gram :] == smallest))
+    start, anchor, arrival = map(np.concatenate, (starts, anchors, arrivals))
     text = offsets.searchsorted(start, "right") - 1
     heads = run_heads(text, anchor)
     text, start, anchor = text[heads], start[heads], anchor[heads]
@@ -354,11 +366,12 @@ def _segments(texts: pa.Array, window: int, share: float) -> tuple[np.ndarray, .
     run, part = ragged(np.maximum(-((start - end) // longest), 0))
     text, start = text[run], start[run] + part * longest
     windows = np.minimum(end[run] - start, longest).astype(np.int32)
-    return text, (start - offsets[text]).astype(np.int32), windows, anchor[run].view(np.int64)
+    recurs = np.append(arrival, len(data))[arrival.searchsorted(start, "right")] < start + windows
+    return _Segments(text, (start - offsets[text]).astype(np.int32), windows, anchor[run], recurs)
 
 
-def _anchors(data: np.ndarray, window: int, gram: int) -> np.ndarray:
-    """For each window of the bytes, the smallest rolling hash of the grams inside it."""
+def _gram_hashes(data: np.ndarray, window: int, gram: int) -> np.ndarray:
+    """The rolling hash of every ``gram`` bytes."""
     powers, inverses = _powers(_SCAN_BYTES + window)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(data * powers[: len(data)], out=sums[1:])
@@ -366,11 +379,15 @@ def _anchors(data: np.ndarray, window: int, gram: int) -> np.ndarray:
     hashes *= inverses[: len(hashes)]
     hashes ^= hashes >> 32
     hashes *= STRIDE
-    covered, grams = 1, window - gram + 1
-    while covered < grams:
-        step = min(covered, grams - covered)
-        hashes, covered = np.minimum(hashes[:-step], hashes[step:]), covered + step
-    return hashes
+    return hashes.view(np.int64)
+
+
+def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
 
 
 @lru_cache(maxsize=1)
