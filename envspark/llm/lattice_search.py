@@ -15,14 +15,20 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 
-from envspark.llm.arrays import as_fraction, draw
+from envspark.llm.arrays import as_fraction, mix
 from envspark.llm.piece_model import Lattice
 
+_WORDS_AT_ONCE = 1 << 14
+_STRETCH = 1024
+
+# Gumbel noise exceeds this with a chance below the precision of a double.
+_NOISE = 37
+
 
 class _Branch(NamedTuple):
     """The paths that follow sample ``parent`` up to byte ``place``, then take no ``banned`` edge."""
@@ -42,8 +48,6 @@ class Search:
         # A node's last edge takes whatever rounding leaves over.
         self._share = np.exp(lattice.log_chance)
         self._share[lattice.first + lattice.degree - 1] = np.inf
-        with np.errstate(divide="ignore"):
-            self._log_others = np.log(-np.expm1(lattice.log_chance))
 
     def descend(
         self, nodes: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray
@@ -54,10 +58,44 @@ class Search:
         takes all its long descents from here, instead of queueing node by node.
         """
         path = np.full(ends.max(initial=0), -1, np.int32)
-        place = starts
+        for first in range(0, len(nodes), _WORDS_AT_ONCE):
+            words = slice(first, first + _WORDS_AT_ONCE)
+            self._descend_words(path, nodes[words], starts[words], ends[words], seeds[words])
+        return path
+
+    def top_paths(
+        self, paths: Sequence[np.ndarray], random: np.random.Generator
+    ) -> tuple[int, float]:
+        """Turn independent descents through one text into distinct samples, in place.
+
+        Returns the number of samples, which is smaller if the text has no more segmentations,
+        and the threshold that they beat: the perturbed value of the best path left out.
+        """
+        if not len(paths[0]):
+            return 1, -math.inf
+        queue = [_Branch(-random.gumbel(), 0, 0, 0.0, ())]
+        for sample, path in enumerate(paths):
+            branch = heapq.heappop(queue)
+            if branch.banned:
+                path[: branch.place] = paths[branch.parent][: branch.place]
+                self._turn_off(path, branch, random)
+            for further in self._branch_out(path, sample, branch, len(paths) - sample, random):
+                heapq.heappush(queue, further)
+            if not queue:
+                return sample + 1, -math.inf
+        return len(paths), -queue[0].negated_value
+
+    def _descend_words(
+        self,
+        path: np.ndarray,
+        nodes: np.ndarray,
+        place: np.ndarray,
+        ends: np.ndarray,
+        seeds: np.ndarray,
+    ) -> None:
         while len(place):
-            edge = self._lattice.first[nodes]
-            left = as_fraction(draw(seeds, ends - place)) - self._share[edge]
+            edge, seeds = self._lattice.first.take(nodes), mix(seeds)
+            left = as_fraction(seeds) - self._share.take(edge)
             moving = np.flatnonzero(left >= 0)
             left = left[moving]
             while len(moving):
@@ -66,46 +104,20 @@ class Search:
                 again = np.flatnonzero(left >= 0)
                 moving, left = moving[again], left[again]
             path[place] = edge
-            length = self._lattice.length[edge]
+            length = self._lattice.length.take(edge)
             place = place + length
             going = np.flatnonzero(place < ends)
             nodes, place = (nodes + length)[going], place[going]
             ends, seeds = ends[going], seeds[going]
-        return path
-
-    def top_paths(
-        self, paths: Sequence[np.ndarray], random: np.random.Generator
-    ) -> list[tuple[float, float]]:
-        """Turn independent descents through one text into distinct samples, in place.
-
-        Returns each sample's log probability and its log probability of being included. There
-        are fewer samples than paths if the text has no more segmentations.
-        """
-        if not len(paths[0]):
-            return [(0.0, 0.0)]
-        queue, found = [_Branch(-random.gumbel(), 0, 0, 0.0, ())], []
-        while queue and len(found) < len(paths):
-            branch, path = heapq.heappop(queue), paths[len(found)]
-            if branch.banned:
-                path[: branch.place] = paths[branch.parent][: branch.place]
-                self._turn_off(path, branch, random)
-            wanted = len(paths) - len(found)
-            found.append(self._branch_out(path, len(found), branch, queue, wanted, random))
-        threshold = -queue[0].negated_value if queue else -math.inf
-        return [(log_chance, _log_inclusion(log_chance - threshold)) for log_chance in found]
-
-    def pieces(self, edges: np.ndarray) -> np.ndarray:
-        """The ids of the pieces along these edges."""
-        return self._lattice.piece.take(edges)
 
     def _turn_off(self, path: np.ndarray, branch: _Branch, random: np.random.Generator) -> None:
         """Take an allowed edge at the branch's place, and walk on until the descent is met."""
         place, banned = branch.place, branch.banned
-        node = self._lattice.source[banned[0]]
+        node = self._lattice.source.item(banned[0])
         while place < len(path) and (banned or path[place] < 0):
-            edges = self._edges(node, banned)
-            edge = edges[np.argmax(self._lattice.log_chance[edges] + random.gumbel(size=len(edges)))]
-            length = int(self._lattice.length[edge])
+            options = self._options(node, banned)
+            _, edge = max((chance + random.gumbel(), edge) for edge, chance in options.items())
+            length = self._lattice.length.item(edge)
             path[place], path[place + 1 : place + length] = edge, -1
             place, node, banned = place + length, node + length, ()
 
@@ -114,39 +126,45 @@ class Search:
         path: np.ndarray,
         sample: int,
         branch: _Branch,
-        queue: list[_Branch],
         wanted: int,
         random: np.random.Generator,
-    ) -> float:
-        """Queue the best sets that leave the path within its branch; return its log probability."""
-        places = branch.place + np.flatnonzero(path[branch.place :] >= 0)
-        edges = path[places]
-        steps = self._lattice.log_chance.take(edges)
-        prefixes = np.cumsum(np.concatenate(([branch.log_prefix], steps)))
-        masses = prefixes[:-1] + self._log_others.take(edges)
-        banned_first = (*branch.banned, int(edges[0]))
-        allowed = self._edges(self._lattice.source[edges[0]], banned_first)
-        masses[0] = branch.log_prefix + np.logaddexp.reduce(self._lattice.log_chance[allowed])
-
-        values = masses - np.log(random.standard_exponential(len(masses)))
-        for _ in range(wanted):
-            step = int(values.argmax())
-            if values[step] == -math.inf:
-                break
-            negated = np.logaddexp(branch.negated_value, -values[step])
-            banned = (int(edges[step]),) if step else banned_first
-            heapq.heappush(queue, _Branch(negated, sample, places[step], prefixes[step], banned))
-            values[step] = -math.inf
-        return float(prefixes[-1])
-
-    def _edges(self, node: int, banned: tuple[int, ...]) -> list[int]:
-        first = int(self._lattice.first[node])
-        edges = range(first, first + int(self._lattice.degree[node]))
-        return [edge for edge in edges if edge not in banned]
-
-
-def _log_inclusion(lead: float) -> float:
-    """The log chance that Gumbel noise lifts a log probability with this lead over a threshold."""
-    if lead < -30:
-        return lead
-    return math.log(-math.expm1(-math.exp(min(lead, 30))))
+    ) -> Iterator[_Branch]:
+        """The ``wanted`` best of the sets that leave a sample's path within its branch."""
+        best: list[tuple[float, int, float, tuple[int, ...]]] = []
+        start, log_prefix = branch.place, branch.log_prefix
+        while start < len(path) and (len(best) < wanted or log_prefix + _NOISE > best[-1][0]):
+            places = start + (path[start : start + _STRETCH] >= 0).nonzero()[0]
+            edges = path[places]
+            steps = self._lattice.log_chance.take(edges)
+            prefixes = log_prefix + steps.cumsum() - steps
+            others = -np.expm1(steps)
+            banned = branch.banned if start == branch.place else ()
+            if banned:
+                options = self._options(self._lattice.source[edges[0]], (*banned, edges[0]))
+                others[0] = sum(map(math.exp, options.values()))
+
+            forks = others.nonzero()[0]
+            noise = random.standard_exponential(len(forks))
+            values = prefixes[forks] + np.log(others[forks] / noise)
+            top = values.argsort()[-wanted:]
+            for value, step in zip(values[top].tolist(), forks[top].tolist(), strict=True):
+                taken = (edges.item(step),) if step else (*banned, edges.item(step))
+                best.append((value, places.item(step), prefixes.item(step), taken))
+            best = sorted(best, reverse=True)[:wanted]
+            start = places.item(-1) + self._lattice.length.item(edges[-1])
+            log_prefix = prefixes.item(-1) + steps.item(-1)
+        for value, *where in best:
+            yield _Branch(np.logaddexp(branch.negated_value, -value), sample, *where)
+
+    def _options(self, node: int, banned: tuple[int, ...]) -> dict[int, float]:
+        """A node's edges but the banned ones, with their log chances."""
+        first = self._lattice.first.item(node)
+        edges = range(first, first + self._lattice.degree.item(node))
+        return {edge: self._lattice.log_chance.item(edge) for edge in edges if edge not in banned}
+
+
+def log_inclusion(log_chance: np.ndarray, threshold: np.ndarray) -> np.ndarray:
+    """The log chance that Gumbel noise lifts each log probability over its threshold."""
+    lead = log_chance - threshold
+    exact = np.log(-np.expm1(-np.exp(np.clip(lead, -_NOISE, _NOISE))))
+    return np.where(lead < -_NOISE, lead, exact)

@@ -11,8 +11,11 @@ import numpy as np
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from envspark.llm.arrays import offsets_of, runs
-from envspark.llm.batches import binary_array, joined_bytes
+from envspark.llm.arrays import offsets_of, portions, runs
+from envspark.llm.batches import binary_array, byte_lengths, joined_bytes
+
+# A lattice is built in parts that fit the processor's cache.
+_CACHED_BYTES = 1 << 15
 
 
 class Lattice(NamedTuple):
@@ -70,6 +73,19 @@ class PieceModel:
 
     def lattice(self, words: pa.Array, alpha: float) -> Lattice:
         """The words' segmentations, each as likely as its pieces' product to the power ``alpha``."""
+        parts, nodes, edges = [], 0, 0
+        for some in [slice(0), *portions(byte_lengths(words), _CACHED_BYTES)]:
+            part = self._small_lattice(words[some], alpha)
+            parts.append(part._replace(first=part.first + edges, source=part.source + nodes))
+            nodes, edges = nodes + len(part.first), edges + len(part.source)
+        return Lattice(*map(np.concatenate, zip(*parts, strict=True)))
+
+    def spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+        """The bytes of each list of ids between the offsets, with any leading space still there."""
+        data, ends = joined_bytes(self._spellings.take(ids))
+        return binary_array(data, ends[offsets])
+
+    def _small_lattice(self, words: pa.Array, alpha: float) -> Lattice:
         data, offsets = joined_bytes(words)
         remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
         matches = self._matches(data, remaining)
@@ -86,7 +102,7 @@ class PieceModel:
         first = np.empty(len(data), np.int64)
         first[order] = bounds[:-1]
         source = np.repeat(order, degree[order])
-        length, piece = np.empty((2, len(source)), np.int32)
+        length, piece = np.empty(len(source), np.int16), np.empty(len(source), np.int32)
         free = first + degree
         for node, size, found in matches:
             free[node] = edge = free[node] - 1
@@ -101,11 +117,6 @@ class PieceModel:
             rest[order[start : start + nodes]] = np.logaddexp.reduceat(mass[edges], starts)
         return Lattice(first, degree, source, length, piece, mass - rest[source])
 
-    def spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
-        """The bytes of each list of ids between the offsets, with any leading space still there."""
-        data, ends = joined_bytes(self._spellings.take(ids))
-        return binary_array(data, ends[offsets])
-
     def _matches(
         self, data: np.ndarray, remaining: np.ndarray
     ) -> list[tuple[np.ndarray, int, np.ndarray]]:

@@ -22,7 +22,7 @@ from envspark.llm.batches import (
     text_or_empty,
     text_portions,
 )
-from envspark.llm.lattice_search import Search
+from envspark.llm.lattice_search import Search, log_inclusion
 from envspark.llm.piece_model import PieceModel
 
 _SAMPLES = "sample int, ids array<int>, log_chance double, log_inclusion double, decodes boolean"
@@ -97,7 +97,8 @@ def _sample_portion(
     # Pieces don't reach into the next word, so each distinct word needs its lattice only once.
     bounds = _word_bounds(data, offsets)
     words = binary_array(data, bounds).dictionary_encode()
-    search = Search(model.lattice(words.dictionary, alpha))
+    lattice = model.lattice(words.dictionary, alpha)
+    search = Search(lattice)
     nodes = joined_bytes(words.dictionary)[1][words.indices.to_numpy()]
     starts, ends = bounds[:-1], bounds[1:]
     text = np.repeat(np.arange(len(rows)), np.diff(bounds.searchsorted(offsets)))
@@ -110,18 +111,21 @@ def _sample_portion(
     drawn, edges = [], []
     for row, (start, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
         own = [path[start:end] for path in paths]
-        for number, scores in enumerate(search.top_paths(own, np.random.default_rng(seeds[row]))):
-            drawn.append((row, number, *scores))
-            edges.append(own[number].compress(own[number] >= 0))
-    row, number, log_chance, log_inclusion = map(np.array, zip(*drawn, strict=True))
-    ids, id_offsets = search.pieces(np.concatenate(edges)), offsets_of(list(map(len, edges)))
+        found, threshold = search.top_paths(own, np.random.default_rng(seeds[row]))
+        drawn += [(row, number, threshold) for number in range(found)]
+        edges += [path.compress(path >= 0) for path in own[:found]]
+    row, number, threshold = map(np.array, zip(*drawn, strict=True))
+    taken, id_offsets = np.concatenate(edges, dtype=np.intp), offsets_of(list(map(len, edges)))
+    ids, log_chance = lattice.piece.take(taken), np.zeros(len(row))
+    filled = np.flatnonzero(np.diff(id_offsets))
+    log_chance[filled] = np.add.reduceat(lattice.log_chance.take(taken), id_offsets[filled])
     return pa.record_batch(
         {
             "id": rows["id"].take(row),
             "sample": number.astype(np.int32),
             "ids": pa.ListArray.from_arrays(id_offsets, ids),
             "log_chance": log_chance,
-            "log_inclusion": log_inclusion,
+            "log_inclusion": log_inclusion(log_chance, threshold),
             "decodes": pc.equal(model.spell(ids, id_offsets), rows["text"].take(row)),
         }
     )
