@@ -10,17 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from envspark.schemas import INPUT_TABLES
-
 
 def run_sql(data_dir: str, sql: str, **tables: pa.Table) -> pa.Table:
     """A DuckDB query's result over a data folder's tables and any further ones."""
     with duckdb.connect() as connection:
-        for name in INPUT_TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.read_parquet(str(files)).create_view(name)
+                connection.read_parquet(str(files)).create_view(path.stem)
         for name, table in tables.items():
             connection.register(name, table)
         return connection.sql(sql).to_arrow_table()

@@ -63,6 +63,8 @@ def many_tasks(settings) -> None:
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as 'sf0.01'."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
