@@ -53,7 +53,7 @@ def text_function(
 def text_portions(
     batches: Batches, column: str, limit: int, least: int = 0
 ) -> Iterator[pa.RecordBatch]:
-    """The batches in portions of at most ``limit`` bytes of text; a row counts ``least`` or more."""
+    """The batches in portions of up to ``limit`` bytes of text; a row counts ``least`` or more."""
     for batch in batches:
         for part in portions(np.maximum(byte_lengths(batch[column]), least), limit):
             yield batch[part]

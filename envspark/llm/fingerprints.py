@@ -72,7 +72,8 @@ def difference(first: Column | str, second: Column | str) -> Column:
         digits = (F.substring(digest, 2 * start + 1, 2 * size) for digest in (first, second))
         return [F.conv(part, 16, 10).cast("long") for part in digits]
 
-    checksum, length, *shape = (F.abs(a - b) for a, b in map(numbers, range(_HEADER_BYTES), [1] * 4))
+    header_bytes = (numbers(start, 1) for start in range(_HEADER_BYTES))
+    checksum, length, *shape = (F.abs(a - b) for a, b in header_bytes)
     header = [
         F.least(checksum, F.lit(_CHECKSUM_POINTS)),
         F.least(length * 12, F.lit(_LENGTH_POINTS)),
@@ -83,7 +84,7 @@ def difference(first: Column | str, second: Column | str) -> Column:
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """1 for equal digests, falling to 0 at the greatest difference. Unrelated texts get about 0.8."""
+    """1 for equal digests, and 0 at the greatest difference. Unrelated texts get about 0.8."""
     return 1 - difference(first, second) / MAX_DIFFERENCE
 
 

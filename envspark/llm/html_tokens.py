@@ -16,7 +16,16 @@ BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSHOWN = "iframe noembed noframes noscript script style template textarea title".split()
-_CLOSED_BY = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th tr", "th": "td th tr", "tr": "tr"}
+
+# The opening tags that imply an element's end tag.
+_CLOSED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th", "tr"),
+    "th": ("td", "th", "tr"),
+    "tr": ("tr",),
+}
 
 # Elements, and words in a class, id or role, that mark furniture: what surrounds an article.
 _FURNITURE_TAGS = frozenset(
@@ -26,8 +35,8 @@ _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
     "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
     "dialog discussion footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply respond share sharing sidebar signup social "
-    "sponsor sponsored subscribe toolbar widget".split()
+    "pager pagination popup promo related replies reply respond share sharing sidebar signup "
+    "social sponsor sponsored subscribe toolbar widget".split()
 )
 # After these words, a class tells what an element contains or is about, not what it is.
 _QUALIFIERS = frozenset("and category has no tag with without".split())
@@ -120,7 +129,7 @@ def tokenize(html: str) -> Page:
                 close(current.block, start)
             elements.append(element := _open(name, attributes, current, start, len(html)))
             tokens.append(Token(start, element))
-            if name not in _VOID and not attributes.endswith(("\"/", "'/", " /")) and attributes != "/":
+            if name not in _VOID and not f" {attributes}".endswith(('"/', "'/", " /")):
                 is_open[name] += 1
                 current = element
 
@@ -134,17 +143,24 @@ def _word_count(text: str) -> int:
 @lru_cache(maxsize=4096)
 def _ends_block(block: str, opening: str) -> bool:
     """Whether an opening tag implies the end tag of the block that it stands in."""
-    return opening in BLOCKS if block == "p" else opening in _CLOSED_BY.get(block, "").split()
+    return opening in BLOCKS if block == "p" else opening in _CLOSED_BY.get(block, ())
 
 
 def _open(name: str, attributes: str, parent: Element, start: int, end: int) -> Element:
     role = _role(name, attributes)
     if role == "header":
         role = "" if parent.in_content else "furniture"
-    block = name if name in BLOCKS else parent.block
-    in_link, in_content = parent.in_link or name == "a", parent.in_content or role in ("article", "main")
     return Element(
-        name, parent, start, end, role, block, in_link, in_content, False, name == "h1", role == "main"
+        name,
+        parent,
+        start,
+        end,
+        role,
+        block=name if name in BLOCKS else parent.block,
+        in_link=parent.in_link or name == "a",
+        in_content=parent.in_content or role in ("article", "main"),
+        has_headline=name == "h1",
+        has_main=role == "main",
     )
 
 

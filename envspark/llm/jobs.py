@@ -60,7 +60,9 @@ def embedding_duplicates(spark: SparkSession, data_dir: str, min_cosine: float =
     return near_duplicate_vectors(embeddings, min_cosine, group_column="label")
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Lay the documents out in sequences of 4,096 tokens, with a checksum of each piece's ids."""
     pieces = word_bpe_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_dir)
     summed = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
@@ -103,7 +105,9 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.select("doc_id", fingerprint("text").alias("fingerprint"))
 
 
-def document_licenses(spark: SparkSession, data_dir: str, min_containment: float = 0.8) -> DataFrame:
+def document_licenses(
+    spark: SparkSession, data_dir: str, min_containment: float = 0.8
+) -> DataFrame:
     """List the licenses whose notices each document contains."""
     documents = read_corpus_table(spark, data_dir, "documents")
     return scan_licenses(documents, min_containment=min_containment)

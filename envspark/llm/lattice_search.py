@@ -31,7 +31,7 @@ _NOISE = 37
 
 
 class _Branch(NamedTuple):
-    """The paths that follow sample ``parent`` up to byte ``place``, then take no ``banned`` edge."""
+    """The paths that follow sample ``parent`` to byte ``place``, then take no ``banned`` edge."""
 
     negated_value: float
     parent: int

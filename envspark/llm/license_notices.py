@@ -17,11 +17,12 @@ def _creative_commons(code: str, terms: str) -> tuple[str, ...]:
 
 
 _BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution."
 )
 
 NOTICES: dict[str, tuple[str, ...]] = {
@@ -31,8 +32,8 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "BSD-3-Clause": (
         "under the BSD 3-Clause License",
         f"{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its "
-        "contributors may be used to endorse or promote products derived from this software without "
-        "specific prior written permission.",
+        "contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission.",
     ),
     "CC-BY-4.0": _creative_commons("BY", "Attribution"),
     "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),

@@ -66,12 +66,13 @@ def scan_licenses(
     Null, empty and too short texts have no licenses. Rows that share an id, or have none, are one
     document. Other columns are ignored, and no rows give no rows.
     """
-    texts = documents.select(F.col(id_column).alias("id"), evaluated_once(words=_words(text_column)))
+    key = F.col(id_column).alias("id")
+    texts = documents.select(key, evaluated_once(words=_words(text_column)))
     found = [
         _verify(_retrieve(texts, templates, banding), templates, banding, min_containment)
         for templates in _template_sets(documents.sparkSession, notices, banding)
     ]
-    everything = documents.select(F.col(id_column).alias("id"), F.lit(None).cast(_MATCH).alias("match"))
+    everything = documents.select(key, F.lit(None).cast(_MATCH).alias("match"))
     return (
         reduce(DataFrame.union, found, everything)
         .groupBy("id")
@@ -94,7 +95,7 @@ def _template_sets(
         for text in texts:
             size = len(re.findall(r"[^\W_]+", text))
             if not banding.words <= size <= _INDEXED_WORDS:
-                raise ValueError(f"{name}: a template needs {banding.words} to {_INDEXED_WORDS} words")
+                raise ValueError(f"{name}: a template of {size} words can't be indexed")
             if size > room:
                 sets.append([])
                 room = _INDEXED_WORDS
@@ -149,7 +150,8 @@ def _band_keys(rows: DataFrame, banding: Banding, stride: int) -> DataFrame:
         .withColumn("start", F.explode(starts))
         .select("*", evaluated_once(**hashes))
         .withColumn("band", F.explode(F.lit(list(range(banding.bands)))))
-        .select(*rows.columns, "start", F.xxhash64(*map(min_hash, range(banding.band_size))).alias("key"))
+        .withColumn("key", F.xxhash64(*map(min_hash, range(banding.band_size))))
+        .select(*rows.columns, "start", "key")
     )
 
 

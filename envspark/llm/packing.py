@@ -61,8 +61,8 @@ def cut_pieces(
     texts = documents.select(
         F.col(id_column).cast("long").alias("id"), text_or_empty(text_column).alias("text")
     )
-    pieces = map_batches(texts, cut, "id long, piece int, start long, length long, token_ids binary")
-    return pieces.withColumnRenamed("id", id_column)
+    schema = "id long, piece int, start long, length long, token_ids binary"
+    return map_batches(texts, cut, schema).withColumnRenamed("id", id_column)
 
 
 def place_pieces(pieces: DataFrame, max_tokens: int = 4096, depth: int = 8) -> DataFrame:
@@ -111,7 +111,7 @@ def place_pieces(pieces: DataFrame, max_tokens: int = 4096, depth: int = 8) -> D
 
 
 def assemble_sequences(placed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``token_ids``, and the ``documents`` and ``lengths`` of its pieces."""
+    """One row per sequence: its ``token_ids``, and its pieces' ``documents`` and ``lengths``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", id_column, "length", "token_ids")))
     return (
         placed.groupBy("sequence_id")

@@ -72,7 +72,7 @@ class PieceModel:
         return cls(tuple(map(spelling, ids)), tuple(scores.tolist()), byte_ids, leading_space)
 
     def lattice(self, words: pa.Array, alpha: float) -> Lattice:
-        """The words' segmentations, each as likely as its pieces' product to the power ``alpha``."""
+        """The words' segmentations, weighted by their pieces' product to the power ``alpha``."""
         parts, nodes, edges = [], 0, 0
         for some in [slice(0), *portions(byte_lengths(words), _CACHED_BYTES)]:
             part = self._small_lattice(words[some], alpha)
@@ -97,7 +97,8 @@ class PieceModel:
         degree[unmatched] = 1
 
         # Edges are laid out by their node's distance from the word's end, the order of summing.
-        order = np.argsort(remaining.astype(np.min_scalar_type(remaining.max(initial=0))), kind="stable")
+        narrow = np.min_scalar_type(remaining.max(initial=0))
+        order = np.argsort(remaining.astype(narrow), kind="stable")
         bounds = offsets_of(degree[order])
         first = np.empty(len(data), np.int64)
         first[order] = bounds[:-1]

@@ -38,7 +38,8 @@ class Encoder:
             return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().cast(pa.binary()).dictionary_encode()
-        ids, ends = joined_bytes(self._word_ids(python_values(words.dictionary)).take(words.indices))
+        distinct = self._word_ids(python_values(words.dictionary))
+        ids, ends = joined_bytes(distinct.take(words.indices))
         return ids.view(TOKEN_ID), ends[split.offsets.to_numpy()] // TOKEN_ID.itemsize
 
     def _word_ids(self, words: list[bytes]) -> pa.Array:

@@ -114,7 +114,8 @@ def fit_toxicity(
     gets one score: near 1 if there are only toxic ones, else near 0.
     """
     chosen = (
-        labels.select(F.col(id_column).alias("id"), F.col(label_column).cast("double").alias("label"))
+        labels.select(id_column, F.col(label_column).cast("double"))
+        .toDF("id", "label")
         .where(F.isnotnull("id") & F.col("label").isin(0, 1))
         .groupBy("id")
         .agg(F.max("label").alias("label"))

@@ -35,7 +35,9 @@ class Archive:
     spark: SparkSession
     folder: str
 
-    def add_pages(self, pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0) -> None:
+    def add_pages(
+        self, pages: DataFrame, captured_at: datetime, min_revisit_bytes: int = 0
+    ) -> None:
         """Add a response or revisit record for every row of ``page_id``, ``url`` and ``html``.
 
         Among the pages of one call with equal payloads, the largest id is the response; a null id

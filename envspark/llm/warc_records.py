@@ -98,7 +98,7 @@ def page_headers(digests: DataFrame, captured_at: datetime, min_revisit_bytes: i
         },
     )
     address = F.when(revisit, content_address(F.lit(b""))).otherwise(F.col("address"))
-    return pages.select(F.concat(warc, http).cast("binary").alias("header"), address.alias("address"))
+    return pages.select(F.concat(warc, http).cast("binary"), address).toDF("header", "address")
 
 
 def _record_id(page_id: str) -> Column:
