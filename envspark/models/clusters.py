@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from envspark.errors import LoadCheckError
 from envspark.plans.inputs import current_hours
 from envspark.schemas import WEATHER
 from envspark.workspace import scratch_table
@@ -32,7 +33,8 @@ _NO_SPREAD = 1e-11
 def site_climate_clusters(spark: SparkSession, data_dir: str, clusters: int = 5) -> DataFrame:
     """Group sites by mean temperature, humidity, wind and soil moisture, with k-means.
 
-    Clusters are numbered in the order of their smallest site id.
+    Clusters are numbered in the order of their smallest site id. The job fails rather than return
+    too few.
     """
     means = [F.avg(measure).alias(name) for name, measure in FEATURES.items()]
     sites = current_hours(spark, data_dir, WEATHER).groupBy("location_id").agg(*means).dropna()
@@ -67,6 +69,6 @@ def _with_cluster(sites: DataFrame, clusters: int) -> DataFrame:
         # Each further start searches longer for its first centres.
         model = kmeans.setSeed(start).setInitSteps(start + 1).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == clusters:
-            break
+            return model.transform(points)
         log.warning("Start %d of %d left a cluster empty", start, MAX_STARTS)
-    return model.transform(points)
+    raise LoadCheckError(f"k-means found fewer than {clusters} clusters in {MAX_STARTS} starts")

@@ -1,22 +1,19 @@
 """Exact quantiles of groups of any size, from counts of their distinct values.
 
-Spark's own ``percentile`` holds all of a group's values in one task's memory. Here a group is
-sorted in one task only if it is checked to be small, and otherwise split into value ranges.
+Spark's own ``percentile`` holds all of a group's values in one task's memory. Here the values
+are split into ranges, and a task ranks only its own range.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from envspark.operators.skew import salted_join
 from envspark.workspace import checkpoint, scratch_table
 
-MAX_VALUES_PER_TASK = 1_000_000
-
-Ranker = Callable[[DataFrame, list[str]], DataFrame]
-
 
 def count_values(rows: DataFrame, keys: list[str], weight: str | None = None) -> DataFrame:
     """The stored ``weight`` of each non-null ``value`` per group: the input of the others here."""
@@ -25,45 +22,26 @@ def count_values(rows: DataFrame, keys: list[str], weight: str | None = None) ->
     return scratch_table(present.groupBy(*keys, "value").agg(uses.alias("weight")))
 
 
-def exact_quantiles(
-    counts: DataFrame,
-    keys: list[str],
-    shares: Mapping[str, float],
-    max_per_task: int = MAX_VALUES_PER_TASK,
-) -> DataFrame:
+def exact_quantiles(counts: DataFrame, keys: list[str], shares: Mapping[str, float]) -> DataFrame:
     """Per group: ``value_count`` and the named quantiles, interpolated between neighbours."""
-    rank = _ranker(counts, keys, max_per_task)
     quantiles = [_quantile(share).alias(name) for name, share in shares.items()]
-    return rank(counts, keys).groupBy(*keys, "value_count").agg(*quantiles)
+    return _ranked(counts, keys).groupBy(*keys, "value_count").agg(*quantiles)
 
 
-def median_and_mad(
-    counts: DataFrame, keys: list[str], max_per_task: int = MAX_VALUES_PER_TASK
-) -> DataFrame:
+def median_and_mad(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: ``value_count``, ``median_value`` and ``mad``, the median distance from it."""
-    rank = _ranker(counts, keys, max_per_task)
-    median = _quantile(0.5)
-    medians = rank(counts, keys).groupBy(*keys).agg(median.alias("median_value"))
-    distance = F.abs(F.col("value") - F.col("median_value"))
-    distances = rank(counts.join(medians, keys).withColumn("value", distance), keys)
-    return distances.groupBy(*keys, "value_count", "median_value").agg(median.alias("mad"))
-
-
-def _ranker(counts: DataFrame, keys: list[str], max_per_task: int) -> Ranker:
-    """How to add each group's ``value_count``, and the count ``reached`` with each value."""
-    widest = counts.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    return _rank_whole_groups if widest <= max_per_task else _rank_by_ranges
-
-
-def _rank_whole_groups(counts: DataFrame, keys: list[str]) -> DataFrame:
-    group = Window.partitionBy(*keys)
-    weight = F.sum("weight")
-    return counts.withColumns(
-        {"reached": weight.over(group.orderBy("value")), "value_count": weight.over(group)}
+    medians = scratch_table(exact_quantiles(counts, keys, {"median_value": 0.5}))
+    distances = (
+        salted_join(counts, medians, keys, "value", counted_in="value_count")
+        .withColumn("value", F.abs(F.col("value") - F.col("median_value")))
+        .drop("value_count")
     )
+    ranked = _ranked(distances, keys)
+    return ranked.groupBy(*keys, "value_count", "median_value").agg(_quantile(0.5).alias("mad"))
 
 
-def _rank_by_ranges(counts: DataFrame, keys: list[str]) -> DataFrame:
+def _ranked(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Add each group's ``value_count``, and the count ``reached`` with each value."""
     # The ranges come from a sample, so they are stored to be the same in both uses.
     spread = counts.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id())
     ranges = checkpoint(spread)

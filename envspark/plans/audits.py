@@ -12,6 +12,7 @@ from envspark.operators.merge import hour_presence
 from envspark.operators.quantiles import count_values, median_and_mad
 from envspark.operators.reshape import aggregate_each, numbered_cells, union_all
 from envspark.operators.scoring import add_flags
+from envspark.operators.skew import salted_join
 from envspark.plans.inputs import archive
 from envspark.schemas import (
     FEEDS,
@@ -182,22 +183,16 @@ def weather_outliers(
     ``min_values`` values, or without any spread, are skipped.
     """
     group = ["location_id", "hour", "place"]
-    hours = read_hours(spark, data_dir, WEATHER).withColumn("hour", F.hour("date"))
-
-    def cells(rows: DataFrame) -> DataFrame:
-        return numbered_cells(rows, [*RUN_HOUR, "hour"], OUTLIER_MEASURES)
-
-    usual = median_and_mad(count_values(cells(distinct_hours(hours)), group), group)
-    # Joined as a stored table, it is broadcast if small; otherwise busy sites can be split.
+    hours = distinct_hours(read_hours(spark, data_dir, WEATHER)).withColumn("hour", F.hour("date"))
+    cells = numbered_cells(hours, [*RUN_HOUR, "hour"], OUTLIER_MEASURES)
+    usual = median_and_mad(count_values(cells, group), group)
     usual = scratch_table(usual.where((F.col("value_count") >= min_values) & (F.col("mad") > 0)))
     distance, limit = F.abs(F.col("value") - F.col("median_value")), F.col("mad") * max_mads
     # Rounding is slow, so it only confirms what the plain comparison has found.
     is_far = F.when(distance > limit, comparable(distance) > comparable(limit))
     return (
-        cells(hours)
-        .join(usual, group)
+        salted_join(cells, usual, group, F.struct("run_at", "valid_at"), counted_in="value_count")
         .where(is_far)
         .withColumn("variable", name_at(OUTLIER_MEASURES, "place"))
         .select(*RUN_HOUR, "variable", F.col("value").alias("measure_value"), "median_value", "mad")
-        .distinct()
     )

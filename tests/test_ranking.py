@@ -11,8 +11,6 @@ from tests.compare import tuples
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
 
-whole_and_split = pytest.mark.parametrize("max_per_task", [10_000, 3], ids=["whole", "split"])
-
 GROUPS = {
     "constant": [0.1] * 7,
     "mostly one value": [0.0] * 500 + list(range(40)),
@@ -44,20 +42,18 @@ def test_no_rows_get_no_keys(spark):
     assert greatest_key(with_dense_key(spark.range(0), "key", order_by="id"), "key") == 0
 
 
-@whole_and_split
-def test_quantiles(counts, max_per_task):
+def test_quantiles(counts):
     shares = {"least": 0, "q25": 0.25, "q50": 0.5, "q99": 0.99, "greatest": 1}
-    found = tuples(exact_quantiles(counts, ["name"], shares, max_per_task))
+    found = tuples(exact_quantiles(counts, ["name"], shares))
     assert found == [
         pytest.approx((name, len(values), *np.quantile(values, list(shares.values()))))
         for name, values in GROUPS.items()
     ]
 
 
-@whole_and_split
-def test_median_and_mad(counts, max_per_task):
+def test_median_and_mad(counts):
     expected = []
     for name, values in GROUPS.items():
         median = np.median(values)
         expected.append(pytest.approx((name, len(values), median, np.median(abs(values - median)))))
-    assert tuples(median_and_mad(counts, ["name"], max_per_task)) == expected
+    assert tuples(median_and_mad(counts, ["name"])) == expected
