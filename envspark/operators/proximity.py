@@ -1,29 +1,27 @@
-"""Exact searches within a radius that never pair up all the sites of a dense area.
+"""Exact searches within a radius that never pair up the sites of an area.
 
-Sites are binned in a 3-D grid and compared only with those in the cells around them. A cell
-with more than ``leaf_size`` sites is crowded and never opened. Its bounding box either settles
-the question for all its sites at once, or it is cut into finer cells and looked at again.
+Sites are binned in a 3-D grid, and a seeker visits the cells around it. A cell's bounding box
+either settles the question for all its sites at once, or the cell is cut into finer ones and
+looked at again. A cell whose sites are all at one place is always settled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from envspark.functions.expressions import comparable, total
+from envspark.functions.expressions import all_of, built_once, comparable, total
 from envspark.functions.geo import AXES, chord_km, distance_km, has_coordinates, position
-from envspark.operators.reshape import union_all
-from envspark.workspace import scratch_table
+from envspark.workspace import GrowingTable, observed, scratch_table
 
-LEAF_SIZE = 64
-
-# Each level cuts a crowded cell this many times along each axis.
+# Each level cuts a cell this many times along each axis.
 _CUTS = 4
-# At this depth, cells are a ten-billionth of the radius wide.
-_MAX_DEPTH = 17
+# Positions that differ by less than this are one place. It is about their rounding error.
+_SAME_PLACE_KM = 1e-11
 # A margin on every bound, wider than both rounding error and a tie at six decimals.
 _SLACK_KM = 1e-5
 
@@ -39,76 +37,52 @@ class Neighbourhoods(NamedTuple):
     members: DataFrame
 
 
-class _Level(NamedTuple):
-    """One cell size of the grid."""
-
-    depth: int
-    has_crowds: bool
-    # The sites with their cells.
-    members: DataFrame
-    # The seekers with the cells in their reach, and the distances to each cell's bounding box.
-    visits: DataFrame
-    # The seekers with the sites in their reach, from the cells that are not crowded.
-    pairs: DataFrame
-
-
 def site_positions(locations: DataFrame) -> DataFrame:
     """``location_id`` and ``position`` of the sites that have valid coordinates."""
     placed = locations.where(has_coordinates())
     return placed.select("location_id", position("latitude", "longitude").alias("position"))
 
 
-def neighbourhoods(
-    sites: DataFrame, radius_km: float, leaf_size: int = LEAF_SIZE
-) -> Neighbourhoods:
-    """The sites within ``radius_km`` of each of the :func:`site_positions`.
+def neighbourhoods(seekers: DataFrame, sites: DataFrame, radius_km: float) -> Neighbourhoods:
+    """The sites within ``radius_km`` of each seeker; both are :func:`site_positions`.
 
-    A crowded cell that lies wholly within the radius is one group. Any other site is its own.
+    Every cell that lies wholly within the radius is one group. Only cells on the rim are cut, so
+    a seeker's groups grow with about the square root of its neighbours.
     """
-    is_enclosed = F.col("crowded") & (F.col("farthest") < chord_km(radius_km) - _SLACK_KM)
-    seeker = F.col("seeker_id").alias("location_id")
-    site_group = F.col("location_id").cast("string").alias("group_id")
-    reaches, members = [], [sites.select("location_id", site_group)]
-    for level in _descend(sites, sites, [], radius_km, leaf_size, is_settled=is_enclosed):
-        reaches.append(level.pairs.select(seeker, site_group))
-        if level.has_crowds:
-            cell_group = F.struct(F.lit(level.depth), "cell").cast("string").alias("group_id")
-            reaches.append(level.visits.where(is_enclosed).select(seeker, cell_group))
-            members.append(level.members.select("location_id", cell_group))
-    return Neighbourhoods(scratch_table(union_all(reaches)), union_all(members))
+    is_enclosed = F.col("farthest") < chord_km(radius_km) - _SLACK_KM
+    visits, depths = _descend(
+        seekers, sites, [], radius_km, lambda found: found.withColumn("settled", is_enclosed)
+    )
+    reaches = visits.select("seeker_id", "cell").toDF("location_id", "group_id")
+    cells = F.array(*(_cell(radius_km, depth) for depth in depths))
+    members = sites.select("location_id", F.explode(cells).alias("group_id"))
+    reached = reaches.select("group_id").distinct()
+    return Neighbourhoods(reaches, scratch_table(members.join(reached, "group_id", "left_semi")))
 
 
 def nearest_within(
-    seekers: DataFrame,
-    sites: DataFrame,
-    by: list[str],
-    radius_km: float,
-    leaf_size: int = LEAF_SIZE,
+    seekers: DataFrame, sites: DataFrame, by: list[str], radius_km: float
 ) -> DataFrame:
     """For each seeker that has one, the nearest site within the radius that agrees in ``by``.
 
     Both inputs have ``location_id``, ``position`` and the ``by`` columns. The result has the
-    seeker's ``location_id``, ``by``, and a struct ``nearest`` with ``distance_km`` and the site's
-    other columns. Distances are compared at six decimals, ties to the smaller id.
+    seeker's ``location_id``, ``by``, ``nearest_id`` and ``distance_km``. Distances are compared at
+    six decimals, ties to the smaller id.
     """
-    details = sites.drop(*by, "position").columns
-    one_per_place = sites.groupBy(*by, "position").agg(
-        *(F.min_by(name, "location_id").alias(name) for name in details)
-    )
 
     def drop_outdone(visits: DataFrame) -> DataFrame:
-        """Forget the cells that lie wholly beyond another one."""
-        bound = F.min("farthest").over(Window.partitionBy("seeker_id", *by)) + _SLACK_KM
-        return visits.withColumn("bound", bound).where(F.col("closest") <= F.col("bound"))
-
-    levels = _descend(seekers, one_per_place, by, radius_km, leaf_size, narrow=drop_outdone)
-    site = F.struct("distance_km", *details)
-    ranking = F.struct(comparable("distance_km"), "location_id")
+        """Forget the cells that lie wholly beyond a site of another one."""
+        bound = F.min("to_first").over(Window.partitionBy("seeker_id", *by)) + _SLACK_KM
+        bounded = visits.withColumns({"bound": bound, "settled": F.lit(False)})
+        return bounded.where(F.col("closest") <= F.col("bound"))
+
+    visits, _ = _descend(seekers, sites, by, radius_km, drop_outdone)
+    nearest_id = F.col("first_id").alias("nearest_id")
+    ranking = F.struct(comparable("distance_km"), nearest_id, "distance_km")
     return (
-        union_all(level.pairs.select("seeker_id", *by, "distance_km", *details) for level in levels)
-        .groupBy("seeker_id", *by)
-        .agg(F.min_by(site, ranking).alias("nearest"))
-        .withColumnRenamed("seeker_id", "location_id")
+        visits.groupBy(F.col("seeker_id").alias("location_id"), *by)
+        .agg(F.min(ranking).alias("best"))
+        .select("location_id", *by, "best.nearest_id", "best.distance_km")
     )
 
 
@@ -117,69 +91,82 @@ def _descend(
     sites: DataFrame,
     by: list[str],
     radius_km: float,
-    leaf_size: int,
-    narrow: Callable[[DataFrame], DataFrame] | None = None,
-    is_settled: Column | None = None,
-) -> Iterator[_Level]:
-    """Walk from coarse cells to fine ones, for as long as a seeker visits a crowded cell.
+    judge: Callable[[DataFrame], DataFrame],
+) -> tuple[DataFrame, range]:
+    """The settled visits within the radius, and the depths of the grid that it took to find them.
 
-    ``narrow`` may discard visits. A crowded cell is not cut for a visit that ``is_settled``.
+    ``judge`` may discard visits, and marks as ``settled`` those whose cells needn't be cut. A
+    visit has the ``cell``, the ``first_id`` among its sites, and that site's ``distance_km``.
     """
     seeker = [*by, "seeker_id", "origin"]
-    reach = chord_km(radius_km) + _SLACK_KM
-    width = parent_width = 2 * reach
-    frontier = _cells_around(seekers.select(*by, "location_id", "position").toDF(*seeker), reach)
-
-    for depth in range(_MAX_DEPTH + 1):
-        members = sites.withColumns({"parent": _cell(parent_width), "cell": _cell(width)})
-        cells = members.groupBy(*by, "parent", "cell").agg(
-            ((F.count("*") > leaf_size) & (depth < _MAX_DEPTH)).alias("crowded"),
-            *(F.min(f"position.{axis}").alias(f"min_{axis}") for axis in AXES),
-            *(F.max(f"position.{axis}").alias(f"max_{axis}") for axis in AXES),
+    origins = seekers.select(*by, "location_id", "position").toDF(*seeker)
+    frontier, in_reach = _cells_around(origins, radius_km), F.col("closest") <= _reach(radius_km)
+    levels, in_play = GrowingTable(sites.sparkSession), sites
+    for depth in count(1):
+        visits = frontier.join(_cells(in_play, by, radius_km, depth), [*by, "parent"])
+        visits = judge(visits.withColumns(_distances()).where(in_reach)).select(
+            *seeker,
+            "cell",
+            "first_id",
+            distance_km(F.col("origin"), F.col("first")).alias("distance_km"),
+            (F.col("settled") | F.col("is_one_place")).alias("settled"),
         )
-        has_crowds = not cells.where("crowded").isEmpty()
-        visits = frontier.join(cells, [*by, "parent"]).withColumns(_distances_to_box())
-        visits = visits.where(F.col("closest") <= reach)
-        if has_crowds:
-            visits = scratch_table(narrow(visits) if narrow else visits)
-        pairs = (
-            visits.where(~F.col("crowded"))
-            .select(*seeker, "cell")
-            .join(members, [*by, "cell"])
-            .withColumn("distance_km", distance_km(F.col("origin"), F.col("position")))
-            .where(F.col("distance_km") <= radius_km)
-        )
-        yield _Level(depth, has_crowds, members, visits, pairs)
+        counted, metrics = observed(visits, unsettled=F.count_if(~F.col("settled")))
+        stored = levels.add(counted)
+        if not metrics.get["unsettled"]:
+            break
+        frontier = stored.where(~F.col("settled")).select(*seeker, F.col("cell").alias("parent"))
+        cut = frontier.select(*by, "parent").distinct()
+        in_play = sites.withColumn("parent", _cell(radius_km, depth)).join(cut, [*by, "parent"])
+    found = levels.read().where(F.col("settled") & (F.col("distance_km") <= radius_km))
+    return found, range(1, depth + 1)
+
+
+def _cells(sites: DataFrame, by: list[str], radius_km: float, depth: int) -> DataFrame:
+    """A level's occupied cells, each with its parent, its bounding box and its first site."""
+    lows, highs = ({axis: end(f"position.{axis}") for axis in AXES} for end in (F.min, F.max))
+    parts = ("lat", "lon", *AXES)
+    first = (F.min_by(f"position.{part}", "location_id").alias(part) for part in parts)
+    return sites.groupBy(
+        *by, _cell(radius_km, depth - 1).alias("parent"), _cell(radius_km, depth).alias("cell")
+    ).agg(
+        *(lows[axis].alias(f"min_{axis}") for axis in AXES),
+        *(highs[axis].alias(f"max_{axis}") for axis in AXES),
+        all_of(highs[axis] - lows[axis] < _SAME_PLACE_KM for axis in AXES).alias("is_one_place"),
+        F.min("location_id").alias("first_id"),
+        F.struct(*first).alias("first"),
+    )
 
-        unsettled = visits if is_settled is None else visits.where(~is_settled)
-        frontier = unsettled.where("crowded").select(*seeker, F.col("cell").alias("parent"))
-        if not has_crowds or frontier.isEmpty():
-            return
-        cut_cells = frontier.select(*by, F.col("parent").alias("cell")).distinct()
-        sites = scratch_table(members.join(cut_cells, [*by, "cell"]).select(*sites.columns))
-        parent_width, width = width, width / _CUTS
 
+def _reach(radius_km: float) -> float:
+    return chord_km(radius_km) + _SLACK_KM
 
-def _cells_around(seekers: DataFrame, reach: float) -> DataFrame:
+
+def _cells_around(seekers: DataFrame, radius_km: float) -> DataFrame:
     """Each seeker with each ``parent`` cell of the coarsest level in its reach: at most eight."""
-    around = seekers
+    around, reach = seekers, _reach(radius_km)
     for axis in AXES:
         origin = F.col(f"origin.{axis}")
         low, high = (F.floor((origin + offset) / (2 * reach)) for offset in (-reach, reach))
         around = around.withColumn(axis, F.explode(F.sequence(low, high)))
-    return around.select(*seekers.columns, F.struct(*AXES).alias("parent"))
+    return around.select(*seekers.columns, F.concat_ws(" ", F.lit(0), *AXES).alias("parent"))
 
 
-def _cell(width: float) -> Column:
-    return F.struct(*(F.floor(F.col(f"position.{axis}") / width).alias(axis) for axis in AXES))
+@built_once
+def _cell(radius_km: float, depth: int) -> Column:
+    width = 2 * _reach(radius_km) / _CUTS**depth
+    places = (F.floor(F.col(f"position.{axis}") / width) for axis in AXES)
+    return F.concat_ws(" ", F.lit(depth), *places)
 
 
-def _distances_to_box() -> dict[str, Column]:
-    """The straight distances from ``origin`` to a cell's ``closest`` and ``farthest`` point."""
-    closest, farthest = [], []
+@built_once
+def _distances() -> dict[str, Column]:
+    """Straight distances from ``origin`` to a cell's closest and farthest point and first site."""
+    gaps: dict[str, list[Column]] = {"closest": [], "farthest": [], "to_first": []}
     for axis in AXES:
-        above_min = F.col(f"origin.{axis}") - F.col(f"min_{axis}")
-        below_max = F.col(f"max_{axis}") - F.col(f"origin.{axis}")
-        closest.append(F.least(above_min, below_max, F.lit(0)) ** 2)
-        farthest.append(F.greatest(above_min, below_max) ** 2)
-    return {"closest": F.sqrt(total(closest)), "farthest": F.sqrt(total(farthest))}
+        origin = F.col(f"origin.{axis}")
+        above_min, below_max = origin - F.col(f"min_{axis}"), F.col(f"max_{axis}") - origin
+        gaps["closest"].append(F.least(above_min, below_max, F.lit(0)))
+        gaps["farthest"].append(F.greatest(above_min, below_max))
+        gaps["to_first"].append(origin - F.col(f"first.{axis}"))
+    return {name: F.sqrt(total(gap**2 for gap in along)) for name, along in gaps.items()}

@@ -1,10 +1,9 @@
-"""Jobs that relate sites to their surroundings.
-
-``leaf_size`` only tunes the search for neighbours. It never changes a result.
-"""
+"""Jobs that relate sites to their surroundings."""
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +11,6 @@ from envspark.functions.geo import has_coordinates
 from envspark.functions.scores import RULES, measured_pollen_mean
 from envspark.operators.components import connected_components
 from envspark.operators.proximity import (
-    LEAF_SIZE,
     Neighbourhoods,
     nearest_within,
     neighbourhoods,
@@ -24,7 +22,7 @@ from envspark.plans.current import current_conditions
 from envspark.plans.inputs import current_hours, with_local_day
 from envspark.schemas import AIR, SITE_DAY, SITE_HOUR
 from envspark.sources.tables import read_locations
-from envspark.workspace import concurrently, observed, scratch_table
+from envspark.workspace import GrowingTable, observed, scratch_table
 
 _GROUP_DAY = ["group_id", "local_day"]
 
@@ -53,84 +51,87 @@ def daily_risk_map(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def nearest_site_pollen(
-    spark: SparkSession, data_dir: str, radius_km: float = 30, leaf_size: int = LEAF_SIZE
-) -> DataFrame:
-    """Borrow pollen from the nearest site for hours without any, which would be scored as zero."""
+def nearest_site_pollen(spark: SparkSession, data_dir: str, radius_km: float = 30) -> DataFrame:
+    """Borrow pollen from the nearest site for hours without any, which would be scored as zero.
+
+    Each site's nearest donor is found once. Only the hours that this donor lacks look further.
+    """
     positions = site_positions(read_locations(spark, data_dir))
     air = current_hours(spark, data_dir, AIR)
     hours = scratch_table(air.select(*SITE_HOUR, measured_pollen_mean().alias("pollen_mean")))
-    lacking = hours.where(F.isnull("pollen_mean"))
-    donors = nearest_within(
-        seekers=lacking.join(positions, "location_id"),
-        sites=hours.where(F.isnotnull("pollen_mean")).join(positions, "location_id"),
-        by=["valid_at"],
-        radius_km=radius_km,
-        leaf_size=leaf_size,
-    )
-    return lacking.join(donors, SITE_HOUR, "left").select(
+    lacking = hours.where(F.isnull("pollen_mean")).select(*SITE_HOUR)
+    offers = hours.where(F.isnotnull("pollen_mean"))
+
+    def nearest(seekers: DataFrame, *by: str) -> DataFrame:
+        ends = (rows.select("location_id", *by) for rows in (seekers, offers))
+        placed = (rows.distinct().join(positions, "location_id") for rows in ends)
+        return nearest_within(*placed, list(by), radius_km)
+
+    def with_pollen(donors: DataFrame) -> DataFrame:
+        offered = offers.withColumnRenamed("location_id", "nearest_id")
+        return donors.join(offered, ["nearest_id", "valid_at"], "left")
+
+    tried = with_pollen(lacking.join(nearest(lacking), "location_id"))
+    further = with_pollen(nearest(tried.where(F.isnull("pollen_mean")), "valid_at"))
+    borrowed = tried.where(F.isnotnull("pollen_mean")).unionByName(further)
+    return lacking.join(borrowed, SITE_HOUR, "left").select(
         *SITE_HOUR,
-        F.col("nearest.location_id").alias("donor_id"),
-        "nearest.distance_km",
-        F.col("nearest.pollen_mean").alias("borrowed_pollen_mean"),
+        F.col("nearest_id").alias("donor_id"),
+        "distance_km",
+        F.col("pollen_mean").alias("borrowed_pollen_mean"),
     )
 
 
-def pollen_neighbour_spread(
-    spark: SparkSession, data_dir: str, radius_km: float = 20, leaf_size: int = LEAF_SIZE
-) -> DataFrame:
+def pollen_neighbour_spread(spark: SparkSession, data_dir: str, radius_km: float = 20) -> DataFrame:
     """Estimate daily pollen for sites without any, passing levels on from neighbour to neighbour.
 
     ``fill_round`` is the number of hops from measured pollen; both columns stay null out of reach.
     """
-    measured = (
+    site_days = scratch_table(
         with_local_day(current_hours(spark, data_dir, AIR))
         .groupBy(*SITE_DAY)
         .agg(F.avg(measured_pollen_mean()).alias("pollen_level"))
     )
-    levels, near = _store_with_neighbourhoods(measured, data_dir, radius_km, leaf_size)
-    settled = []
-    while True:
-        # Only the newest levels matter: an older one would have reached its neighbours already.
-        newest = levels.where(F.isnotnull("pollen_level"))
-        waiting = levels.where(F.isnull("pollen_level")).select(*SITE_DAY)
-        settled.append(newest.withColumn("fill_round", F.lit(len(settled))))
-
-        offered = waiting.join(_neighbour_means(waiting, newest, near), SITE_DAY, "left")
-        counted, metrics = observed(offered, reached=F.count("pollen_level"))
-        levels = scratch_table(counted)
-        if not metrics.get["reached"]:
-            return union_all(settled).unionByName(waiting, allowMissingColumns=True)
-
-
-def _neighbour_means(waiting: DataFrame, levels: DataFrame, near: Neighbourhoods) -> DataFrame:
-    group_totals = (
+    measured = site_days.where(F.isnotnull("pollen_level")).withColumn("fill_round", F.lit(0))
+    waiting = site_days.where(F.isnull("pollen_level")).select(*SITE_DAY)
+    near = neighbourhoods(_positions(waiting, data_dir), _positions(site_days, data_dir), radius_km)
+
+    # Only the frontier passes levels on, and it borders on no older hop than the one before it.
+    filled, behind, frontier = GrowingTable(spark), measured, measured
+    for hop in count(1):
+        unreached = waiting.join(behind.union(frontier), SITE_DAY, "left_anti")
+        reached = _neighbour_means(frontier, near).join(unreached, SITE_DAY, "left_semi")
+        counted, metrics = observed(reached.withColumn("fill_round", F.lit(hop)), rows=F.count("*"))
+        behind, frontier = frontier, filled.add(counted)
+        if not metrics.get["rows"]:
+            break
+    return measured.unionByName(waiting.join(filled.read(), SITE_DAY, "left"))
+
+
+def _neighbour_means(levels: DataFrame, near: Neighbourhoods) -> DataFrame:
+    return (
         levels.join(near.members, "location_id")
         .groupBy(*_GROUP_DAY)
         .agg(F.sum("pollen_level").alias("total"), F.count("*").alias("sites"))
-    )
-    return (
-        waiting.join(near.reaches, "location_id")
-        .join(group_totals, _GROUP_DAY)
+        .join(near.reaches, "group_id")
         .groupBy(*SITE_DAY)
         .agg((F.sum("total") / F.sum("sites")).alias("pollen_level"))
     )
 
 
-def poor_air_events(
-    spark: SparkSession, data_dir: str, radius_km: float = 30, leaf_size: int = LEAF_SIZE
-) -> DataFrame:
+def poor_air_events(spark: SparkSession, data_dir: str, radius_km: float = 30) -> DataFrame:
     """Chain poor-air days into events that spread over neighbouring sites and successive days.
 
     An event is named after its first site-day: the earliest day, then the smallest id.
     """
-    site_days = (
+    poor = scratch_table(
         with_local_day(current_hours(spark, data_dir, AIR))
         .where(RULES.raises("poor_air_quality_flag"))
         .groupBy(*SITE_DAY)
         .agg(F.count("*").alias("poor_hours"))
     )
-    poor, near = _store_with_neighbourhoods(site_days, data_dir, radius_km, leaf_size)
+    poor_sites = scratch_table(_positions(poor, data_dir))
+    near = neighbourhoods(poor_sites, poor_sites, radius_km)
     first = F.coalesce("root", "node")
     event = {"event_day": first["day"], "event_location_id": first["site"]}
     labelled = scratch_table(
@@ -176,15 +177,7 @@ def _node(site: str = "location_id") -> Column:
     return F.struct(F.col("local_day").alias("day"), F.col(site).alias("site"))
 
 
-def _store_with_neighbourhoods(
-    site_days: DataFrame, data_dir: str, radius_km: float, leaf_size: int
-) -> tuple[DataFrame, Neighbourhoods]:
-    """Store the site-days while the register's neighbourhoods are worked out."""
-    spark = site_days.sparkSession
-    positions = site_positions(read_locations(spark, data_dir))
-    stored, near = concurrently(
-        spark,
-        lambda: scratch_table(site_days),
-        lambda: neighbourhoods(positions, radius_km, leaf_size),
-    )
-    return stored, near
+def _positions(rows: DataFrame, data_dir: str) -> DataFrame:
+    """The positions of just the sites that the rows name."""
+    positions = site_positions(read_locations(rows.sparkSession, data_dir))
+    return positions.join(rows.select("location_id").distinct(), "location_id", "left_semi")

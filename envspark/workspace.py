@@ -78,6 +78,26 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         filesystem.remove(rows.sparkSession, path)
 
 
+class GrowingTable:
+    """A :func:`scratch_table` that a loop writes part by part, and that is read in one scan."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """Store further rows with the same columns, and return them."""
+        path, stored = _write_scratch(rows)
+        filesystem.remove_at_exit(self._spark, path)
+        self._paths.append(path)
+        self._schema = stored.schema
+        return stored
+
+    def read(self) -> DataFrame:
+        """All the rows added so far, which must have happened at least once."""
+        return self._spark.read.schema(self._schema).parquet(*self._paths)
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let each write in the block give back the disk space of its shuffles as soon as it ends.

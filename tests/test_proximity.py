@@ -3,10 +3,11 @@
 from math import asin, cos, dist, radians, sin
 from random import Random
 
+import numpy as np
 import pytest
 
 from envspark.definitions import definition
-from envspark.functions.geo import EARTH_RADIUS_KM
+from envspark.functions.geo import EARTH_RADIUS_KM, chord_km
 from envspark.operators.components import connected_components
 from envspark.operators.proximity import nearest_within, neighbourhoods, site_positions
 from envspark.plans import regional
@@ -47,15 +48,25 @@ def positions(spark):
 
 
 def test_neighbourhoods_cover_each_neighbour_once_without_listing_all_pairs(positions):
-    reaches, members = neighbourhoods(positions, RADIUS_KM, leaf_size=8)
+    reaches, members = neighbourhoods(positions, positions, RADIUS_KM)
     covered = reaches.join(members.toDF("neighbour", "group_id"), "group_id").drop("group_id")
     expected = [(a, b) for a in PLACES for b in PLACES if kilometres(a, b) <= RADIUS_KM]
     assert tuples(covered) == expected
     assert reaches.count() < len(expected) / 3
 
 
-@pytest.mark.parametrize("leaf_size", [4, 1000])
-def test_nearest_site(positions, leaf_size):
+def test_evenly_spread_sites_take_far_fewer_rows_than_they_have_pairs(spark):
+    random = Random(3)
+    square = [site(n, random.uniform(40, 40.9), random.uniform(-80, -78.8)) for n in range(2000)]
+    spread = site_positions(frame(spark, square, INPUT_TABLES["locations"]))
+    reaches, members = neighbourhoods(spread, spread, RADIUS_KM)
+    points = np.array(spread.select("position.x", "position.y", "position.z").collect())
+    pairs = (np.linalg.norm(points[:, None] - points, axis=2) <= chord_km(RADIUS_KM)).sum()
+    assert reaches.join(members, "group_id").count() == pairs
+    assert reaches.count() + members.count() < pairs / 3
+
+
+def test_nearest_site(positions):
     expected = []
     for seeker in range(60):
         km, nearest = min((round(kilometres(seeker, n), 6), n) for n in range(60, len(PLACES)))
@@ -63,8 +74,8 @@ def test_nearest_site(positions, leaf_size):
             expected.append((seeker, nearest))
 
     seekers, others = positions.where("location_id < 60"), positions.where("location_id >= 60")
-    found = nearest_within(seekers, others, [], RADIUS_KM, leaf_size)
-    assert tuples(found, "location_id", "nearest.location_id AS nearest") == expected
+    found = nearest_within(seekers, others, [], RADIUS_KM)
+    assert tuples(found, "location_id", "nearest_id") == expected
 
 
 def test_components_of_a_long_chain_a_hub_and_a_cycle(spark):
@@ -96,4 +107,4 @@ def test_regional_jobs_stay_exact_where_sites_are_crowded(spark, data, job):
         for day in (0, 1, 2, 4)
     ]
     folder = data(locations=SITES, air_hours=hours)
-    assert_same_rows(job(spark, folder, leaf_size=6), run_sql(folder, definition(job.__name__)))
+    assert_same_rows(job(spark, folder), run_sql(folder, definition(job.__name__)))
