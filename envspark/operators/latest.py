@@ -45,8 +45,13 @@ def latest_runs(rows: DataFrame) -> DataFrame:
 
 
 def keep_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """The rows that belong to the given runs."""
-    return rows.join(runs, RUN, "left_semi")
+    """The hours or responses of the given runs, each once.
+
+    Copies go first, so that they can't crowd one task of the join. Where Spark can broadcast the
+    runs, it still filters by them before anything is shuffled.
+    """
+    key = [name for name in RUN_HOUR if name in rows.columns]
+    return rows.dropDuplicates(key).join(runs, RUN, "left_semi")
 
 
 def early_forecasts(hours: DataFrame, measures: Sequence[str]) -> DataFrame:

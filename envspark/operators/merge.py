@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from envspark.functions.scores import RULES, Rules
 from envspark.operators.scoring import add_scores_and_flags
+from envspark.operators.skew import COPIES_PER_BLOCK, HOT_KEYS, expand_copies
 from envspark.schemas import AIR, MEASURES, RUN, RUN_LOCAL_HOUR, SCORED_HOURS, WEATHER, Feed
 
 # The true instants of a pair's two halves.
@@ -32,13 +33,26 @@ def merge_feeds(
 ) -> DataFrame:
     """Every pair of a weather and an air row of one run and hour. Repeated rows multiply.
 
-    The key spreads a busy site over all tasks. An hour with very many copies is split by
-    Spark's adaptive skew join, as nothing downstream relies on this partitioning.
+    The key spreads a busy site over all tasks. A pass over the keys finds the hours with very many
+    pairs. Of those, only the distinct rows are joined, and all tasks share in repeating them.
     """
-    weather_side = weather.withColumn("weather_valid_at", F.col("valid_at"))
-    air_side = air.select(*RUN, on, F.col("valid_at").alias("air_valid_at"), *AIR.measures)
-    pairs = join_feeds(weather_side, air_side, [*RUN, on])
-    return pairs.select(*RUN_LOCAL_HOUR, *INSTANTS, *MEASURES)
+    keys = [*RUN, on]
+    sides = {
+        "weather": weather.withColumn("weather_valid_at", F.col("valid_at")),
+        "air": air.select(*keys, F.col("valid_at").alias("air_valid_at"), *AIR.measures),
+    }
+    pairs = F.col("weather_rows") * F.col("air_rows")
+    crowded = hour_presence(weather, air, keys).where(pairs > COPIES_PER_BLOCK)
+    hot = F.broadcast(crowded.orderBy(pairs.desc(), *keys).limit(HOT_KEYS).select(*keys))
+
+    def counted(feed: str) -> DataFrame:
+        rows = sides[feed].join(hot, keys, "left_semi")
+        return rows.groupBy(*rows.columns).agg(F.count("*").alias(f"{feed}_rows"))
+
+    columns = [*RUN_LOCAL_HOUR, *INSTANTS, *MEASURES]
+    ordinary = join_feeds(*(side.join(hot, keys, "left_anti") for side in sides.values()), keys)
+    repeated = join_feeds(*map(counted, sides), keys).select(*columns, pairs.alias("copies"))
+    return ordinary.select(*columns).union(expand_copies(repeated))
 
 
 def scored_hours(weather: DataFrame, air: DataFrame, rules: Rules = RULES) -> DataFrame:
@@ -60,14 +74,24 @@ def distinct_readings(hours: DataFrame, feed: Feed) -> DataFrame:
 def distinct_scored_hours(weather: DataFrame, air: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The distinct rows of :func:`scored_hours`, with both instants and the number of ``copies``.
 
-    Two pairs are equal only if both their halves are. So each feed is reduced before the join,
+    Two pairs are equal only if both their halves are. So each feed is reduced before pairing,
     and a row that came a million times never turns into a million squared pairs.
     """
-    # Partitioned by run, the pairs can be filled run by run without a further shuffle.
-    weather_side = distinct_readings(weather, WEATHER).repartition(*RUN)
-    air_side = distinct_readings(air, AIR).repartition(*RUN)
+    halves = distinct_readings(weather, WEATHER).unionByName(
+        distinct_readings(air, AIR).select(
+            *RUN_LOCAL_HOUR, F.struct("air_valid_at", "air_copies", *AIR.measures).alias("air")
+        ),
+        allowMissingColumns=True,
+    )
+    # Unlike a join, a window accepts rows that are dealt out by run, and filling then does too.
+    pairs = (
+        halves.repartition(*RUN)
+        .withColumn("air", F.collect_list("air").over(Window.partitionBy(*RUN_LOCAL_HOUR)))
+        .where(F.isnotnull("weather_copies"))
+        .select("*", F.inline("air"))
+    )
     copies = F.col("weather_copies") * F.col("air_copies")
-    scored = add_scores_and_flags(join_feeds(weather_side, air_side, RUN_LOCAL_HOUR), rules)
+    scored = add_scores_and_flags(pairs, rules)
     return scored.select(*SCORED_HOURS.names, *INSTANTS, copies.alias("copies"))
 
 

@@ -5,13 +5,13 @@ In the profiles of numbers, nulls are left out and a row counts as often as its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import SECOND, fractional, since_epoch
-from envspark.functions.expressions import name_at
+from envspark.functions.expressions import aliased, name_at
 from envspark.operators.quantiles import count_values, exact_quantiles
 from envspark.operators.reshape import numbered_cells, with_every_line
 from envspark.schemas import FLAGS, MEASURES, SCORES
@@ -21,13 +21,22 @@ PROFILED_COLUMNS = ("date", *MEASURES, *SCORES, *FLAGS)
 
 
 def summarize_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-    """Each column's count, mean, sample deviation and range, in one pass over the rows."""
-    summary = (
+    """Each column's count, mean, sample deviation, range and rough quartiles, in one pass.
+
+    The quartiles, ``about_q25`` and so on, are read off a histogram. They are right to within half
+    a percent, or an hour for times.
+    """
+    value, times = F.col("value"), [columns.index(name) for name in _times(rows) if name in columns]
+    scale = F.when(F.col("place").isin(times), value / 3600).otherwise(F.log(F.abs(value)) * 200)
+    bins = (
         _cells(rows, columns, weight)
-        .groupBy("place")
-        .agg(*_statistics(rows, columns, F.col(weight), centre=F.lit(0)))
+        .groupBy("place", F.signum(value), F.floor(scale))
+        .agg(*_moments(value, F.col(weight)))
     )
-    return with_every_line(summary.drop("place"), column_name=columns).fillna(0, "value_count")
+    means = F.col("total") / F.col("count")
+    quartiles = F.percentile(means, list(QUARTILES.values()), F.col("count"))
+    about = {f"about_{name}": quartiles[place] for place, name in enumerate(QUARTILES)}
+    return _profile(bins, rows, columns, centre=F.lit(0), quartiles=about)
 
 
 def profile_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
@@ -35,14 +44,13 @@ def profile_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> Dat
     counts = count_values(_cells(rows, columns, weight), ["place"], weight)
     # One row per column.
     quartiles = F.broadcast(exact_quantiles(counts, ["place"], QUARTILES))
-    leading = ["column_name", "value_count", "mean_value", "std_value", "min_value"]
-    profile = (
+    moments = (
         counts.join(quartiles, "place")
         .groupBy("place", *QUARTILES)
-        .agg(*_statistics(rows, columns, F.col("weight"), centre=F.col("q50")))
-        .select(*leading, *QUARTILES, "max_value")
+        .agg(*_moments(F.col("value") - F.col("q50"), F.col("weight")))
     )
-    return with_every_line(profile, column_name=columns).fillna(0, "value_count")
+    exact = {name: F.max(name) for name in QUARTILES}
+    return _profile(moments, rows, columns, centre=F.max("q50"), quartiles=exact)
 
 
 def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -63,28 +71,44 @@ def profile_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_every_line(profile, column_name=columns).fillna(0, ["value_count", "unique_count"])
 
 
-def _time_columns(rows: DataFrame) -> list[str]:
+def _times(rows: DataFrame) -> list[str]:
     return [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
 
 
 def _cells(rows: DataFrame, columns: Sequence[str], weight: str) -> DataFrame:
-    seconds = {name: fractional(SECOND, since_epoch(F.col(name))) for name in _time_columns(rows)}
+    seconds = {name: fractional(SECOND, since_epoch(F.col(name))) for name in _times(rows)}
     return numbered_cells(rows.withColumns(seconds), [weight], columns)
 
 
-def _statistics(
-    rows: DataFrame, columns: Sequence[str], weight: Column, centre: Column
-) -> list[Column]:
-    """Aggregates of a column's cells. A centre near the mean keeps the sums accurate."""
-    name, offset = name_at(columns, "place"), F.col("value") - centre
-    count, offsets = F.sum(weight), F.sum(offset * weight)
-    spread = F.greatest(F.sum(offset * offset * weight) - offsets * offsets / count, F.lit(0))
-    deviation = F.sqrt(F.try_divide(spread, count - 1))
+def _moments(offset: Column, weight: Column) -> list[Column]:
+    """Additive totals of cells. Offsets from a centre near the mean keep the sums accurate."""
     return [
+        F.sum(weight).alias("count"),
+        F.sum(offset * weight).alias("total"),
+        F.sum(offset * offset * weight).alias("squares"),
+        F.min("value").alias("least"),
+        F.max("value").alias("greatest"),
+    ]
+
+
+def _profile(
+    moments: DataFrame,
+    rows: DataFrame,
+    columns: Sequence[str],
+    centre: Column,
+    quartiles: Mapping[str, Column],
+) -> DataFrame:
+    """One line per column, from any number of rows of its :func:`_moments`."""
+    name, count, total = name_at(columns, "place"), F.sum("count"), F.sum("total")
+    spread = F.greatest(F.sum("squares") - total * total / count, F.lit(0))
+    deviation = F.sqrt(F.try_divide(spread, count - 1))
+    lines = moments.groupBy("place").agg(
         name.alias("column_name"),
         count.alias("value_count"),
-        (centre + offsets / count).alias("mean_value"),
-        F.when(~name.isin(_time_columns(rows)), deviation).alias("std_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    ]
+        (centre + total / count).alias("mean_value"),
+        F.when(~name.isin(_times(rows)), deviation).alias("std_value"),
+        F.min("least").alias("min_value"),
+        *aliased(quartiles),
+        F.max("greatest").alias("max_value"),
+    )
+    return with_every_line(lines.drop("place"), column_name=columns).fillna(0, "value_count")

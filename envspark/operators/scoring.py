@@ -26,10 +26,11 @@ def add_flags(hours: DataFrame, flags: Sequence[str], rules: Rules = RULES) -> D
     return flagged if best is None else flagged.withColumn(BEST_FLAG, best)
 
 
-def score_subtotals() -> list[Column]:
+def score_subtotals(copies: Column | int = 1) -> list[Column]:
     """Each score's sum and count in a group, from which :func:`score_means` can be taken."""
-    sums = [F.sum(score).alias(f"{score}_sum") for score in SCORES]
-    return sums + [F.count(score).alias(f"{score}_count") for score in SCORES]
+    sums = [F.sum(F.col(score) * copies).alias(f"{score}_sum") for score in SCORES]
+    counts = [F.sum(F.when(F.isnotnull(score), copies)).alias(f"{score}_count") for score in SCORES]
+    return sums + counts
 
 
 def score_means() -> list[Column]:

@@ -1,4 +1,4 @@
-"""Joins in which one key may hold a large share of all rows."""
+"""Joins and expansions in which one key may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # No other key can hold more than a thousandth of the rows. This also bounds the broadcast.
-_HOT_KEYS = 1000
+HOT_KEYS = 1000
 _ROWS_PER_SALT = 64
 _SALTS_PER_TASK = 4
 
+COPIES_PER_BLOCK = 10_000
+
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session deals a shuffle out to."""
@@ -39,7 +41,7 @@ def salted_join(
     hot = F.broadcast(
         counts.where(F.col("_rows") > _ROWS_PER_SALT)
         .orderBy(F.desc("_rows"), *keys)
-        .limit(_HOT_KEYS)
+        .limit(HOT_KEYS)
         .select(*keys, F.least(F.ceil(F.col("_rows") / _ROWS_PER_SALT), most_salts).alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
@@ -50,3 +52,12 @@ def salted_join(
     spread = salted(many, F.pmod(F.xxhash64(spread_by), salts))
     repeated = salted(one, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Each row as often as its positive ``copies`` says, with many copies made by many tasks."""
+    copies = F.col("copies")
+    remaining = F.explode(F.sequence(copies, F.lit(1), F.lit(-COPIES_PER_BLOCK)))
+    blocks = rows.withColumn("copies", remaining).repartition(shuffle_tasks(rows.sparkSession))
+    in_block = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(COPIES_PER_BLOCK))))
+    return blocks.withColumn("copies", in_block).drop("copies")

@@ -1,7 +1,8 @@
 """Reports over the star's facts: every run and every repeat of the registered sites.
 
 Given the ``schema`` of a loaded star, they read its tables. Without one they take the same facts
-straight from the archive, since a report needs no surrogate keys.
+straight from the archive, since a report needs no surrogate keys, and count repeats without
+making them.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from envspark.functions.clock import day_of, month_of, weekday_name
 from envspark.functions.expressions import aliased
-from envspark.operators.merge import scored_hours
+from envspark.operators.merge import distinct_scored_hours
 from envspark.operators.scoring import score_means, score_subtotals
 from envspark.plans.inputs import archive
 from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT
@@ -59,12 +60,16 @@ def _site_totals(spark: SparkSession, data_dir: str, schema: str | None, **by: C
 
     Facts are summed before they meet the register, so a busy site can't skew that join.
     """
-    facts = _stored_facts(spark, schema) if schema else scored_hours(*archive(spark, data_dir))
+    if schema:
+        facts = _stored_facts(spark, schema).withColumn("copies", F.lit(1))
+    else:
+        facts = distinct_scored_hours(*archive(spark, data_dir))
+    copies = F.col("copies")
     totals = facts.groupBy("location_id", *aliased(by)).agg(
-        F.count("*").alias("facts"),
-        F.count_if(F.col("best_overall_day_flag").cast("boolean")).alias("best"),
-        F.count_if(F.col("respiratory_risk_flag").cast("boolean")).alias("at_risk"),
-        *score_subtotals(),
+        F.sum(copies).alias("facts"),
+        F.sum(F.col("best_overall_day_flag").cast("int") * copies).alias("best"),
+        F.sum(F.col("respiratory_risk_flag").cast("int") * copies).alias("at_risk"),
+        *score_subtotals(copies),
     )
     zones = read_locations(spark, data_dir).select("location_id", "timezone")
     return totals.join(zones, "location_id")

@@ -18,7 +18,7 @@ from envspark.plans.inputs import archive
 from envspark.reporting import as_text
 from envspark.schemas import AIR, RUN, RUN_HOUR, SCORED_HOURS, WEATHER
 from envspark.sources.tables import read_hours
-from envspark.workspace import checkpoint, observed
+from envspark.workspace import observed, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -32,14 +32,14 @@ def transform(
 ) -> DataFrame:
     """Turn both feeds' hourly rows into the cleaned wide table, logging what cleaning finds.
 
-    ``diagnostics`` chooses the logged column profile: a one-pass 'summary', or that and exact
-    'quartiles'. With 'none' nothing is logged, and the result is one lazy plan.
+    ``diagnostics`` chooses the logged column profile: a one-pass 'summary' with rough quartiles,
+    or one with exact 'quartiles'. With 'none' nothing is logged, and the result is one lazy plan.
     """
     distinct = distinct_scored_hours(normalize_columns(weather), normalize_columns(air), rules)
     if diagnostics == "none":
         return fill_scored_hours(distinct)
     counted, metrics = observed(distinct, merged=sum_or_zero("copies"), kept=F.count("*"))
-    distinct = checkpoint(counted)
+    distinct = scratch_table(counted)
     _log_diagnostics(_PROFILERS[diagnostics](distinct, PROFILED_COLUMNS, "copies"), **metrics.get)
     return fill_scored_hours(distinct)
 

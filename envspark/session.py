@@ -9,8 +9,6 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     # Split the partitions of a very busy site even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Let the merge on (run, hour) and the gap filling per run share one shuffle by run.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording the Python call site of every column costs milliseconds each on wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A stream's batch needs more generated classes than the default 100, and would recompile them.

@@ -4,13 +4,16 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from envspark.jobs import JOBS
 from envspark.operators.merge import scored_hours
+from envspark.operators.skew import salted_join
 from envspark.plans.etl import forecast_etl_run
 from envspark.plans.transform import transform_clean_hours
 from envspark.schemas import AIR, MEASURES, WEATHER
 from tests.builders import air, frame, weather
+from tests.compare import tuples
 
 
 @pytest.fixture
@@ -37,7 +40,7 @@ def test_only_the_measures_in_use_are_read(spark, sample_dir, explain, name, mea
     assert scans and set(re.findall(r"\w+", " ".join(scans))) & set(MEASURES) == measures
 
 
-@pytest.mark.parametrize(("job", "shuffles"), [(forecast_etl_run, 2), (transform_clean_hours, 4)])
+@pytest.mark.parametrize(("job", "shuffles"), [(forecast_etl_run, 2), (transform_clean_hours, 3)])
 def test_merging_and_filling_share_a_shuffle(spark, sample_dir, explain, job, shuffles):
     plan = explain(job(spark, sample_dir, diagnostics="none"))
     assert plan.count("Exchange") == shuffles
@@ -54,10 +57,20 @@ def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, explain, name)
     assert re.search("WindowGroupLimit.*Partial", explain(JOBS[name](spark, sample_dir)))
 
 
-def test_the_merge_splits_an_hour_with_very_many_copies(spark, settings, explain):
-    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
-    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
-    copies = frame(spark, [weather(0)] * 50_000 + [weather(1)], WEATHER.hours_schema)
-    merged = scored_hours(copies, frame(spark, [air(0), air(1)], AIR.hours_schema))
-    assert merged.toArrow().num_rows == 50_001
-    assert "SortMergeJoin(skew=true)" in explain(merged)
+def test_all_tasks_share_an_hour_with_very_many_copies(spark):
+    merged = scored_hours(
+        frame(spark, [weather(0)] * 1500 + [weather(1)] * 2, WEATHER.hours_schema),
+        frame(spark, [air(0)] * 1001 + [air(1)], AIR.hours_schema),
+    )
+    per_task = [size for _, size in merged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 1500 * 1001 + 2
+    assert max(per_task) < sum(per_task) / 7
+
+
+def test_a_salted_join_spreads_its_hot_key_and_keeps_every_row(spark, settings, many_tasks):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    many = spark.range(30_000).selectExpr("id", "IF(id < 20000, 0, id % 500) AS key")
+    one = spark.range(400).selectExpr("id AS key", "-id AS value")
+    joined = salted_join(many, one, ["key"], "id", "left")
+    assert tuples(joined) == tuples(many.join(one, "key", "left"))
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 8000
