@@ -19,6 +19,7 @@ from envspark.plans import (
     garden,
     json_staging,
     maintenance,
+    payload_log,
     profiling,
     regional,
     revisions,
@@ -52,10 +53,12 @@ _JOBS: list[Job] = [
     csv_staging.csv_weather_read,
     csv_staging.csv_air_cleanup,
     csv_staging.csv_staged_export,
-    json_staging.payload_log_load,
+    payload_log.payload_log_load,
+    payload_log.payload_site_audit,
     json_staging.json_weather_us_units,
     json_staging.json_forecast_replay,
     json_staging.staging_with_raw_json,
+    json_staging.staging_raw_data_migration,
     json_staging.json_schema_drift,
     star.star_schema_load,
     star.star_load_validation,
@@ -121,6 +124,7 @@ _JOBS: list[Job] = [
     responses.stream_incomplete_runs,
     responses.stream_forecast_publish,
     forecasts.soil_temperature_model,
+    forecasts.soil_gap_repair,
     forecasts.poor_air_model,
     forecasts.rain_probability_model,
     forecasts.temperature_bias_by_site,

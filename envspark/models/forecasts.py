@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import timestamp
+from envspark.functions.expressions import if_present
 from envspark.functions.scores import RULES
 from envspark.models.features import reading, readings, scaled_by, time_of_day
 from envspark.models.learning import Model
 from envspark.operators.latest import early_forecasts, rain_outcomes
 from envspark.plans.inputs import current_hours
 from envspark.schemas import AIR, RUN_HOUR, SITE_HOUR, WEATHER
-from envspark.sinks.files import write_parquet
-from envspark.sources.tables import read_hours
-from envspark.workspace import checkpoint, output_folder
+from envspark.sinks.files import quarantine, write_parquet
+from envspark.sources.responses import extract_hours, unusable
+from envspark.sources.tables import read_hours, read_responses
+from envspark.workspace import checkpoint, concurrently, output_folder
 
 TRAIN_BEFORE = datetime(2026, 5, 15)
 MIN_POINTS_PER_LINE = 3
@@ -77,6 +79,43 @@ def soil_temperature_model(
     return scored.select(*SITE_HOUR, actual.alias("actual"), "predicted")
 
 
+def soil_gap_repair(
+    spark: SparkSession,
+    data_dir: str,
+    train_before: datetime = TRAIN_BEFORE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replace missing soil temperatures in landed responses by the saved model's, and score them.
+
+    The model learns from the archive alone. ``value_source`` is 'feed', 'model', or 'none' for an
+    hour that lacks the air temperature as well.
+    """
+    folder = output_folder(spark, output_dir)
+    responses = read_responses(spark, data_dir, WEATHER)
+    known = current_hours(spark, data_dir, WEATHER).where(_is_before(train_before))
+    examples = known.dropna(subset=["temperature_2m", SOIL_TEMPERATURE.label])
+    saved, _ = concurrently(
+        spark,
+        lambda: SOIL_TEMPERATURE.train(checkpoint(examples), folder),
+        lambda: quarantine(unusable(responses, WEATHER), folder, WEATHER.responses_table),
+    )
+    source = F.when(F.isnotnull("actual"), "feed").when(F.isnotnull("predicted"), "model")
+    return (
+        SOIL_TEMPERATURE.score(saved, extract_hours(responses, WEATHER))
+        .withColumnRenamed(SOIL_TEMPERATURE.label, "actual")
+        .withColumn("predicted", if_present(["temperature_2m"], F.col("predicted")))
+        .withColumn(SOIL_TEMPERATURE.label, F.coalesce("actual", "predicted"))
+        .select(
+            *RUN_HOUR,
+            "actual",
+            "predicted",
+            SOIL_TEMPERATURE.label,
+            source.otherwise("none").alias("value_source"),
+            RULES.planting_readiness().alias("planting_readiness"),
+        )
+    )
+
+
 def poor_air_model(
     spark: SparkSession,
     data_dir: str,

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from envspark.schemas import BIGINT, INT, struct
+from envspark.schemas import BIGINT, struct
 from envspark.sources.tables import constant_rows
 from envspark.workspace import checkpoint
 
-_SHIFTS = struct(slice=INT, shift=BIGINT)
+_SHIFTS = struct(slice=BIGINT, shift=BIGINT)
 
 
 def with_dense_key(
@@ -26,15 +26,34 @@ def with_dense_key(
 
     # One row per task of the checkpoint, however many rows there are.
     slices = sliced.groupBy("slice").agg(F.min("place"), F.count("*")).collect()
-    shifts, next_key = [], after + 1
-    for number, first_place, size in sorted(slices):
-        shifts.append((number, next_key - first_place))
-        next_key += size
+    return _shifted(sliced, slices, name, after).select(name, *rows.columns)
+
+
+def with_origin(stored: DataFrame) -> DataFrame:
+    """A stored table's rows with ``slice``, which stands for their file, and ``line`` in it."""
+    file = stored.metadataColumn("_metadata")
+    return stored.withColumns({"slice": F.xxhash64(file.file_path), "line": file.row_index})
+
 
-    shifted = sliced.join(F.broadcast(constant_rows(rows.sparkSession, _SHIFTS, shifts)), "slice")
-    return shifted.select((F.col("place") + F.col("shift")).alias(name), *rows.columns)
+def with_key_by_origin(rows: DataFrame, name: str) -> DataFrame:
+    """Number from 1 any selection of the rows of :func:`with_origin`, without storing them."""
+    # One row per file.
+    slices = rows.groupBy("slice").agg(F.lit(1), F.count("*")).collect()
+    in_file = Window.partitionBy("slice").orderBy("line")
+    numbered = rows.withColumn("place", F.row_number().over(in_file))
+    return _shifted(numbered, slices, name, 0).select(name, *rows.drop("slice", "line").columns)
 
 
 def greatest_key(rows: DataFrame, name: str) -> int:
     """The last key given out, or 0."""
     return rows.agg(F.max(name)).first()[0] or 0
+
+
+def _shifted(sliced: DataFrame, slices: list[Row], name: str, after: int) -> DataFrame:
+    """Add the key: each ``place`` shifted past the earlier slices, from their starts and sizes."""
+    shifts, next_key = [], after + 1
+    for number, first_place, size in sorted(slices):
+        shifts.append((number, next_key - first_place))
+        next_key += size
+    shifted = sliced.join(F.broadcast(constant_rows(sliced.sparkSession, _SHIFTS, shifts)), "slice")
+    return shifted.withColumn(name, F.col("place") + F.col("shift"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from envspark.functions.clock import weekday_name
@@ -40,22 +40,20 @@ def location_dimension(locations: DataFrame, after: int = 0) -> DataFrame:
     return with_dense_key(sites, "env_id", "location_id", after)
 
 
-def facts(staging: DataFrame, times: DataFrame, sites: DataFrame, after: int = 0) -> DataFrame:
-    """One fact per staging row that both dimensions cover.
+def facts(staging: DataFrame, times: DataFrame, sites: DataFrame, *also: Column | str) -> DataFrame:
+    """One fact, still without its id, per staging row that both dimensions cover.
 
     The dimensions should be stored tables. Spark then broadcasts one only if it is small, and
-    otherwise splits the partitions of a very busy site.
+    otherwise splits the partitions of a very busy site. ``also`` are further columns to keep.
     """
-    key, *columns = STAR_TABLES[FACT].names
-    values = (
+    return (
         staging.join(times.select(F.col("timestamp_local").alias("date"), "datetime_id"), "date")
         .join(sites.select("location_id", "env_id"), "location_id")
         .withColumnRenamed("pm2_5", "pm25")
         .withColumn("us_aqi", nearest_int("us_aqi"))
         .withColumns({flag: F.col(flag) == 1 for flag in FLAGS})
-        .select(*columns)
+        .select(*STAR_TABLES[FACT].names[1:], *also)
     )
-    return with_dense_key(values, key, after=after)
 
 
 def foreign_key_audit(column: str, uses: DataFrame, dimension: DataFrame, on: str) -> DataFrame:

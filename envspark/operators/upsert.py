@@ -1,10 +1,12 @@
-"""Applying new forecasts to stored ones. Applying a batch twice changes nothing.
+"""The changes that new forecasts make to stored ones. A batch that comes again makes none.
 
 Stored rows carry an ``outcome``: how they came into the table, 'kept' for its first content.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,30 +19,30 @@ def as_kept(rows: DataFrame) -> DataFrame:
     return rows.withColumn("outcome", F.lit("kept"))
 
 
-def upsert_hours(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Insert new hours, and replace whole rows for which the batch has a strictly newer run."""
-    values = F.struct(*stored.drop(*SITE_HOUR, "outcome").columns)
-    old = stored.select(*SITE_HOUR, values.alias("old"), "outcome")
-    new = newest_per_hour(batch).select(*SITE_HOUR, values.alias("new"))
-    is_new, is_newer = F.isnull("old"), F.col("new.run_at") > F.col("old.run_at")
-    winner = F.when(is_new | is_newer, F.col("new")).otherwise(F.col("old"))
-    outcome = F.when(is_new, "inserted").when(is_newer, "updated").otherwise(F.col("outcome"))
-    return (
-        old.join(new, SITE_HOUR, "full")
-        .withColumns({"winner": winner, "outcome": outcome})
-        .select(*SITE_HOUR, "winner.*", "outcome")
-    )
+def changed_hours(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's newest row for each hour that is new or has a strictly older run stored."""
+    known = stored.select(*SITE_HOUR, F.col("run_at").alias("stored_run_at"))
+    return _newer(newest_per_hour(batch).join(known, SITE_HOUR, "left"), "inserted", "updated")
+
 
+def changed_sites(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """The batch's latest run for each site that is new or has a strictly older run stored."""
+    known = latest_runs(stored).withColumnRenamed("run_at", "stored_run_at")
+    refreshed = _newer(latest_runs(batch).join(known, "location_id", "left"), "added", "replaced")
+    return batch.join(refreshed, RUN)
 
-def replace_sites(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Swap all rows of a site for the batch's latest run, if that is new or strictly newer."""
-    stored_runs = latest_runs(stored).withColumnRenamed("run_at", "stored_run_at")
+
+def newest_per_site(rows: DataFrame, version: Sequence[str] = ("run_at",)) -> DataFrame:
+    """All the rows of each site that have its greatest values in the ``version`` columns."""
+    newest = rows.groupBy("location_id").agg(F.max(F.struct(*version)).alias("version"))
+    wanted = newest.select("location_id", "version.*")
+    return rows.join(wanted, wanted.columns, "left_semi")
+
+
+def _newer(compared: DataFrame, if_new: str, if_newer: str) -> DataFrame:
     is_new = F.isnull("stored_run_at")
-    refreshed = (
-        latest_runs(batch)
-        .join(stored_runs, "location_id", "left")
-        .where(is_new | (F.col("run_at") > F.col("stored_run_at")))
-        .select(*RUN, F.when(is_new, "added").otherwise("replaced").alias("outcome"))
+    return (
+        compared.where(is_new | (F.col("run_at") > F.col("stored_run_at")))
+        .withColumn("outcome", F.when(is_new, if_new).otherwise(if_newer))
+        .drop("stored_run_at")
     )
-    untouched = stored.join(refreshed, "location_id", "left_anti")
-    return untouched.unionByName(batch.join(refreshed, RUN))

@@ -15,7 +15,7 @@ from envspark.operators.cleaning import clean_hours
 from envspark.operators.merge import pair_counts
 from envspark.plans.inputs import archive
 from envspark.schemas import BIGINT, DATE, INT, RUN, SCORED_HOURS, extended, struct
-from envspark.sinks.committed import AppendTable
+from envspark.sinks.committed import CommittedTable
 from envspark.sources.tables import constant_rows
 from envspark.workspace import concurrently, output_folder
 
@@ -39,8 +39,8 @@ class Backfill:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.path = f"{folder}/clean_hours"
-        self.ledger = AppendTable(spark, f"{folder}/clean_hours_ledger", _LEDGER)
-        self.attempts = AppendTable(spark, f"{folder}/clean_hours_attempts", _ATTEMPTS)
+        self.ledger = CommittedTable(spark, f"{folder}/clean_hours_ledger", _LEDGER)
+        self.attempts = CommittedTable(spark, f"{folder}/clean_hours_attempts", _ATTEMPTS)
 
     def run(
         self,
@@ -59,7 +59,7 @@ class Backfill:
         missing = dict(day_sizes.join(self.ledger.read(), "run_day", "left_anti").collect())
         if not missing:
             return []
-        attempt = self.attempts.next_number()
+        attempt = self.attempts.next_batch()
         self.attempts.append(constant_rows(self.spark, _ATTEMPTS, [(attempt, len(missing))]))
 
         due = {day: size for day, size in missing.items() if day < before}

@@ -14,7 +14,7 @@ from envspark.functions.clock import HOUR, day_of, timestamp
 from envspark.operators.reshape import union_all
 from envspark.plans.etl import run_etl
 from envspark.schemas import AIR, FEEDS, RUN, TIMESTAMP, Feed, extended
-from envspark.sinks.committed import AppendTable, Partitioning
+from envspark.sinks.committed import CommittedTable, Partitioning
 from envspark.sources.responses import OK, mergeable_runs, step_count, with_status
 from envspark.sources.service import ANSWERS, Service, as_responses
 from envspark.sources.tables import read_locations, read_measure_catalog, read_responses
@@ -23,7 +23,7 @@ from envspark.workspace import concurrently, output_folder
 CACHE_LIFE = HOUR
 
 _CACHE = extended(ANSWERS, fetched_at=TIMESTAMP)
-_BY_FETCH_DAY = Partitioning("day", lambda: day_of("fetched_at"))
+_BY_FETCH_DAY = Partitioning("day", "fetched_at", day_of)
 
 
 def live_feed_fetch(
@@ -57,7 +57,7 @@ def live_feed_fetch(
         )
         for feed in FEEDS
     }
-    cache = AppendTable(spark, f"{folder}/service_answers", _CACHE, _BY_FETCH_DAY)
+    cache = CommittedTable(spark, f"{folder}/service_answers", _CACHE, _BY_FETCH_DAY)
     answers = _answers(service, union_all(requests.values()), cache, now=run_at)
     landed_at = run_at + (_now() - started)
 
@@ -105,7 +105,9 @@ def _not_landed(sites: DataFrame, feed: Feed, run_at: datetime, folder: str) ->
     return sites.join(_landed(spark, feed, run_at, folder), "location_id", "left_anti")
 
 
-def _answers(service: Service, requests: DataFrame, cache: AppendTable, now: datetime) -> DataFrame:
+def _answers(
+    service: Service, requests: DataFrame, cache: CommittedTable, now: datetime
+) -> DataFrame:
     """One ``body`` or ``error`` per ``url``, after calling those that lack a recent success."""
     oldest = now - CACHE_LIFE
     is_fresh = (F.col("fetched_at") > timestamp(oldest)) & (F.col("fetched_at") <= timestamp(now))

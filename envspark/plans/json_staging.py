@@ -2,67 +2,40 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envspark.functions import variant
-from envspark.functions.clock import timestamp
 from envspark.functions.expressions import sum_or_zero
 from envspark.operators.cleaning import clean_hours
-from envspark.operators.keys import greatest_key, with_dense_key
-from envspark.schemas import AIR, PAYLOAD_LOG, WEATHER
-from envspark.sinks.committed import AppendTable
+from envspark.operators.merge import join_feeds, scored_hours
+from envspark.operators.reshape import union_all
+from envspark.operators.scoring import add_scores_and_flags
+from envspark.plans.inputs import archive
+from envspark.schemas import (
+    AIR,
+    FEEDS,
+    RUN,
+    RUN_LOCAL_HOUR,
+    SCORED_HOURS,
+    SCORES,
+    STAGING,
+    WEATHER,
+    Feed,
+)
+from envspark.sinks import catalog
 from envspark.sinks.files import quarantine, write_parquet
 from envspark.sources import payloads
 from envspark.sources.tables import read_payloads, read_table
-from envspark.workspace import output_folder, scratch_table
+from envspark.workspace import concurrently, output_folder, scratch_table
 
-DEFAULT_LOAD_TIME = datetime(2026, 6, 15)
-TYPED_AIR_MEASURES = ("us_aqi", "pm2_5")
-
-
-def payload_log_load(
-    spark: SparkSession,
-    data_dir: str,
-    load_time: datetime = DEFAULT_LOAD_TIME,
-    output_dir: str | None = None,
-) -> DataFrame:
-    """Append new raw bodies to the log table ``api_data`` as queryable JSON, with gapless ids.
+log = logging.getLogger(__name__)
 
-    Payloads that are logged already are skipped. ``load_time`` stands in for a missing
-    extraction time.
-    """
-    table = AppendTable(spark, f"{output_folder(spark, output_dir)}/api_data", PAYLOAD_LOG)
-    table.append(_log_entries(read_payloads(spark, data_dir), table.read(), load_time))
-
-    times = variant.member("nested_value", "hourly.time", "array<variant>")
-    unit = variant.member("nested_value", "hourly_units.temperature_2m")
-    return table.read().select(
-        "id",
-        "payload_id",
-        "extracted_at",
-        F.isnotnull("nested_value").alias("is_json"),
-        "some_value",
-        F.array_size(times).alias("hour_count"),
-        variant.text(unit).alias("temperature_unit"),
-    )
-
-
-def _log_entries(incoming: DataFrame, logged: DataFrame, load_time: datetime) -> DataFrame:
-    # Only the ids are sorted for numbering. The bodies join them afterwards, by a shuffle.
-    new_ids = incoming.select("payload_id").join(logged, "payload_id", "left_anti")
-    numbered = with_dense_key(new_ids, "id", "payload_id", after=greatest_key(logged, "id"))
-    timezone = variant.text(variant.member("document", "timezone"))
-    reason = variant.text(variant.member("document", "reason"))
-    return payloads.with_document(incoming.join(numbered.hint("merge"), "payload_id")).select(
-        "id",
-        "payload_id",
-        F.coalesce("extracted_at", timestamp(load_time)).alias("extracted_at"),
-        F.coalesce(timezone, reason).alias("some_value"),
-        F.col("document").alias("nested_value"),
-    )
+RAW_STAGING_TABLE = f"weather_raw.{STAGING}"
+TYPED_AIR_MEASURES = ("us_aqi", "pm2_5")
 
 
 def json_weather_us_units(
@@ -75,15 +48,87 @@ def json_weather_us_units(
     return payloads.typed_hours(opened, WEATHER, keep=payloads.ENTRY)
 
 
-def json_forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def json_forecast_replay(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rebuild the merged, scored and cleaned hourly table from the log of raw bodies.
 
-    A run is a site and an extraction time, and needs a usable body of both feeds. A body that
-    was logged again changes nothing.
+    A run is a site and an extraction time, and takes the last usable body of each feed. Every
+    other payload is quarantined with its reason, also one whose run lacks the other feed.
     """
-    weather = payloads.archive_hours(read_payloads(spark, data_dir, WEATHER), WEATHER)
-    air = payloads.archive_hours(read_payloads(spark, data_dir, AIR), AIR)
-    return clean_hours(weather, air)
+    used = _replayed_payloads(spark, data_dir, output_folder(spark, output_dir))
+    return clean_hours(*(payloads.archive_hours(used[feed], feed) for feed in FEEDS))
+
+
+def staging_raw_data_migration(
+    spark: SparkSession,
+    data_dir: str,
+    table: str = RAW_STAGING_TABLE,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Give the merged staging table a raw JSON column, and append the runs of the payload log.
+
+    If the output folder doesn't hold the table yet, it is first loaded from the archive; those
+    rows keep a null ``raw_data``. Appended rows have both feeds' values there, as they were sent.
+    A run that was appended before is skipped.
+    """
+    folder = output_folder(spark, output_dir)
+    if not catalog.is_stored_in(spark, table, folder):
+        catalog.replace_table(scored_hours(*archive(spark, data_dir)), table, folder)
+    if "raw_data" not in spark.table(table).columns:
+        spark.sql(f"ALTER TABLE {table} ADD COLUMN raw_data VARIANT")
+
+    used = _replayed_payloads(spark, data_dir, folder)
+    with_raw_data = spark.table(table).where(F.isnotnull("raw_data"))
+    appended = scratch_table(with_raw_data.select(*RUN).distinct())
+
+    def new_hours(feed: Feed) -> DataFrame:
+        new_runs = used[feed].join(appended, RUN, "left_anti")
+        hours = payloads.archive_hours(new_runs, feed, keep_raw=True)
+        return hours.withColumnRenamed("raw_data", feed.name).drop("valid_at")
+
+    pairs = add_scores_and_flags(join_feeds(*map(new_hours, FEEDS), RUN_LOCAL_HOUR))
+    raw_data = F.to_variant_object(F.struct(*(feed.name for feed in FEEDS)))
+    pairs.select(*SCORED_HOURS.names, raw_data).write.insertInto(table)
+
+    def raw_number(path: str) -> Column:
+        return variant.number(variant.member("raw_data", path))
+
+    def key_count(feed: Feed) -> Column:
+        entries = variant.member("raw_data", feed.name, "map<string, variant>")
+        return F.array_size(F.map_keys(entries)).alias(f"{feed.name}_keys")
+
+    return spark.table(table).select(
+        *RUN_LOCAL_HOUR,
+        "temperature_2m",
+        *SCORES,
+        raw_number("weather.temperature_2m").alias("raw_temperature"),
+        raw_number("air.us_aqi").alias("raw_us_aqi"),
+        *map(key_count, FEEDS),
+    )
+
+
+def _replayed_payloads(spark: SparkSession, data_dir: str, folder: str) -> dict[Feed, DataFrame]:
+    """By feed, the one payload of each run that both feeds have. The rest go to the quarantine."""
+
+    def judged(feed: Feed) -> DataFrame:
+        parsed = scratch_table(payloads.as_runs(read_payloads(spark, data_dir, feed), feed))
+        return payloads.with_one_body_per_run(parsed)
+
+    verdicts = union_all(concurrently(spark, *(partial(judged, feed) for feed in FEEDS)))
+    chosen = verdicts.where(F.isnull("reason"))
+    complete = scratch_table(chosen.groupBy(*RUN).count().where(F.col("count") == len(FEEDS)))
+    foreign = read_payloads(spark, data_dir).where(~F.col("feed").isin(WEATHER.name, AIR.name))
+    unused = (
+        verdicts.where(F.isnotnull("reason")),
+        chosen.join(complete, RUN, "left_anti").withColumn("reason", F.lit("no_other_feed")),
+        foreign.withColumns({"run_at": F.col("extracted_at"), "reason": F.lit("unknown_feed")}),
+    )
+    listed = union_all(rows.select("payload_id", "feed", *RUN, "reason") for rows in unused)
+    reasons = quarantine(listed, folder, "unused_payloads").groupBy("reason").count().collect()
+    log.info("Payloads set aside, by reason: %s", dict(sorted(reasons)))
+    used = chosen.join(complete, RUN, "left_semi")
+    return {feed: used.where(F.col("feed") == feed.name) for feed in FEEDS}
 
 
 def staging_with_raw_json(

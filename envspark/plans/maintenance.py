@@ -2,33 +2,41 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from envspark.operators.cleaning import distinct_hours
 from envspark.operators.latest import keep_runs, latest_runs, newest_per_hour
-from envspark.operators.upsert import as_kept, replace_sites, upsert_hours
+from envspark.operators.upsert import as_kept, changed_hours, changed_sites, newest_per_site
 from envspark.schemas import AIR, RUN, SITE_HOUR, WEATHER
-from envspark.sinks.committed import BY_FORECAST_WEEK, BY_SITE, SnapshotTable
-from envspark.sinks.files import quarantine
+from envspark.sinks.committed import BY_FORECAST_WEEK, CommittedTable
+from envspark.sinks.files import quarantine, write_parquet
 from envspark.sources.responses import extract_hours, unusable
 from envspark.sources.tables import read_hours, read_responses, read_table
 from envspark.workspace import concurrently, output_folder, scratch_table
 
+log = logging.getLogger(__name__)
+
 
 def current_forecast_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge new weather responses into the stored current forecast; the newest run wins each hour.
 
-    The table starts from the archive. Only the forecast weeks in the batch are rewritten.
+    The table starts from the archive. Only the hours that change are written.
     """
     folder = output_folder(spark, output_dir)
     start = as_kept(newest_per_hour(read_hours(spark, data_dir, WEATHER)))
-    table = SnapshotTable(spark, f"{folder}/current_weather", start.schema, BY_FORECAST_WEEK)
-    return _refresh(table, start, read_responses(spark, data_dir, WEATHER), upsert_hours, folder)
+    table = CommittedTable(
+        spark, f"{folder}/current_weather", start.schema, BY_FORECAST_WEEK, newest_per_hour
+    )
+
+    def changes(batch: DataFrame) -> DataFrame:
+        return changed_hours(table.read(BY_FORECAST_WEEK.values_in(batch)), batch)
+
+    return _refresh(table, start, read_responses(spark, data_dir, WEATHER), changes, folder)
 
 
 def site_forecast_replace(
@@ -36,45 +44,62 @@ def site_forecast_replace(
 ) -> DataFrame:
     """Swap the stored weather forecast of just the sites that have a newer run.
 
-    The table starts from each site's latest archived run.
+    The table starts from each site's latest archived run. No other site's rows are rewritten.
     """
     folder = output_folder(spark, output_dir)
     hours = read_hours(spark, data_dir, WEATHER)
-    start = as_kept(newest_per_hour(keep_runs(hours, latest_runs(hours))))
-    table = SnapshotTable(spark, f"{folder}/site_weather", start.schema, BY_SITE)
-    return _refresh(table, start, read_responses(spark, data_dir, WEATHER), replace_sites, folder)
+    latest = keep_runs(hours, latest_runs(hours))
+    start = as_kept(latest.select(*SITE_HOUR, "run_at", "date", *WEATHER.measures))
+    table = CommittedTable(spark, f"{folder}/site_weather", start.schema, resolve=newest_per_site)
+
+    def changes(batch: DataFrame) -> DataFrame:
+        return changed_sites(table.changes(), batch)
+
+    return _refresh(table, start, read_responses(spark, data_dir, WEATHER), changes, folder)
 
 
 def _refresh(
-    table: SnapshotTable,
+    table: CommittedTable,
     start: DataFrame,
     responses: DataFrame,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    changes: Callable[[DataFrame], DataFrame],
     folder: str,
 ) -> DataFrame:
     batch, *_ = concurrently(
         table.spark,
         lambda: scratch_table(extract_hours(responses, WEATHER)),
         lambda: quarantine(unusable(responses, WEATHER), folder, WEATHER.responses_table),
-        lambda: table.create_if_absent(start),
+        lambda: table.append_once(start, batch=0),
     )
-    table.merge(batch, combine)
+    table.append(changes(batch))
+    table.compact()
     return table.read()
 
 
 def archive_retention(
     spark: SparkSession, data_dir: str, runs_per_site: int = 3, output_dir: str | None = None
 ) -> DataFrame:
-    """Compact a stored copy of the air archive to each site's newest runs, without copies."""
+    """Compact a stored copy of the air archive to each site's newest runs, without copies.
+
+    Once the report is stored, the full copy is removed. A table that is compact already is left
+    as it is. A version that an earlier call wrote is never removed, only named in the log.
+    """
     folder = output_folder(spark, output_dir)
-    table = SnapshotTable(spark, f"{folder}/air_archive", AIR.hours_schema)
-    table.create_if_absent(read_table(spark, data_dir, AIR.hours_table))
+    table = CommittedTable(spark, f"{folder}/air_archive", AIR.hours_schema)
+    is_new = not table.commits
+    table.append_once(read_table(spark, data_dir, AIR.hours_table), batch=0)
     before = table.read()
     # Spark applies the rank limit in every task before it gathers a site's runs.
     age = F.row_number().over(Window.partitionBy("location_id").orderBy(F.desc("run_at")))
     runs = before.select(*RUN).distinct().withColumn("age", age)
-    table.replace(distinct_hours(keep_runs(before, runs.where(F.col("age") <= runs_per_site))))
-    return _retention_report(before, after=table.read())
+    compact = keep_runs(before, scratch_table(runs.where(F.col("age") <= runs_per_site)))
+    if is_new or compact.count() < before.count():
+        table.replace(compact)
+    report = write_parquet(_retention_report(before, table.read()), folder, "retention_report")
+    table.expire()
+    for outdated in table.superseded():
+        log.info("%s holds no current rows and can be removed", outdated)
+    return report
 
 
 def _retention_report(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -1,21 +1,2 @@
-WITH runs AS (
-    SELECT payload_id, extracted_at AS run_at, name AS timezone
-    FROM {{json_documents}} JOIN {{zone_names}} ON name = (doc ->> 'timezone')
-),
-weather AS (
-    SELECT * EXCLUDE (payload_id, entry_no, timezone),
-           valid_at AT TIME ZONE 'UTC' AT TIME ZONE timezone AS date
-    FROM {{json_weather_us_units}} JOIN runs USING (payload_id)
-),
-air AS (
-    SELECT * EXCLUDE (payload_id, entry_no, timezone),
-           valid_at AT TIME ZONE 'UTC' AT TIME ZONE timezone AS date
-    FROM {{json_air_hours}} JOIN runs USING (payload_id)
-),
-pairs AS (
-    SELECT location_id, run_at, date, w.valid_at AS weather_valid_at, a.valid_at AS air_valid_at,
-           w.* EXCLUDE (location_id, run_at, valid_at, date),
-           a.* EXCLUDE (location_id, run_at, valid_at, date)
-    FROM weather w JOIN air a USING (location_id, run_at, date)
-)
+WITH pairs AS (SELECT * EXCLUDE (weather_entry, air_entry) FROM {{replayed_pairs}})
 SELECT * FROM {{cleaned_pairs}}

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from envspark.functions.clock import timestamp
 from envspark.functions.expressions import count_nulls, total
 from envspark.operators import star
+from envspark.operators.keys import greatest_key
 from envspark.operators.merge import pair_counts, scored_hours
 from envspark.operators.reshape import union_all
 from envspark.plans.csv_staging import FINAL_EXPORT
@@ -21,23 +22,27 @@ from envspark.schemas import (
     DIM_DATETIME,
     DIM_LOCATION,
     FACT,
+    FEEDS,
     FLAGS,
     MEASURES,
     RUN,
     SCORES,
     STAGING,
     STAR_TABLES,
+    Feed,
 )
-from envspark.sinks.committed import AppendTable
+from envspark.sinks.committed import CommittedTable
 from envspark.sinks.database import Database
-from envspark.sinks.files import check_csv, read_csv, write_csv
-from envspark.sinks.warehouse import IncrementalWarehouse, Warehouse
-from envspark.sources.tables import read_locations
+from envspark.sinks.files import read_csv, write_csv
+from envspark.sinks.incremental import IncrementalWarehouse
+from envspark.sinks.warehouse import Warehouse
+from envspark.sources.tables import read_hours, read_locations, read_table
 from envspark.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
 
 DEFAULT_SCHEMA = "weather"
+GROWING_SCHEMA = "weather_history"
 DEFAULT_CUTOFF = datetime(2026, 5, 15)
 PREVIEW_ROWS = 5
 
@@ -47,13 +52,13 @@ def staging_table_load(
 ) -> DataFrame:
     """Export the scored hours as CSV, load that into staging, and give control totals per run.
 
-    A wrong header or row count stops the job before the staging table is touched.
+    A wrong header or row count stops the job, and the staging table keeps its earlier rows.
     """
     warehouse = _open(spark, schema, output_dir)
     folder, declared = warehouse.folder, STAR_TABLES[STAGING]
     exported_rows = write_csv(scored_hours(*archive(spark, data_dir)), folder, FINAL_EXPORT)
-    check_csv(spark, folder, FINAL_EXPORT, declared, exported_rows)
-    staging = warehouse.replace(STAGING, read_csv(spark, folder, FINAL_EXPORT, declared))
+    exported = read_csv(spark, folder, FINAL_EXPORT, declared)
+    staging = warehouse.replace(STAGING, exported, expected_rows=exported_rows)
     return staging.groupBy(*RUN).agg(
         F.count("*").alias("staged_rows"),
         F.min("date").alias("min_date"),
@@ -115,10 +120,10 @@ def star_dim_datetime(
 ) -> DataFrame:
     """Rebuild only the time dimension, with gapless keys in date order.
 
-    Keys can shift, so facts that were loaded earlier must be rebuilt too.
+    If a stored key shifts, the facts that were loaded earlier are dropped.
     """
     times = star.datetime_dimension(pair_counts(*archive(spark, data_dir)))
-    return _open(spark, schema, output_dir).replace(DIM_DATETIME, times)
+    return _open(spark, schema, output_dir).replace_dimension(DIM_DATETIME, times)
 
 
 def star_dim_location(
@@ -126,10 +131,10 @@ def star_dim_location(
 ) -> DataFrame:
     """Rebuild only the site dimension, and tell which names had to be cut.
 
-    Keys can shift, so facts that were loaded earlier must be rebuilt too.
+    If a stored key shifts, the facts that were loaded earlier are dropped.
     """
     sites = star.location_dimension(read_locations(spark, data_dir))
-    _open(spark, schema, output_dir).replace(DIM_LOCATION, sites)
+    _open(spark, schema, output_dir).replace_dimension(DIM_LOCATION, sites)
     return sites
 
 
@@ -165,8 +170,8 @@ def star_incremental_load(
     for load in (1, 2, 2):
         warehouse.add(load, loads[load], read_locations(spark, data_dir))
 
-    def with_load(table: AppendTable) -> DataFrame:
-        return union_all(table.read(batch=load).withColumn("load", F.lit(load)) for load in loads)
+    def with_load(table: CommittedTable) -> DataFrame:
+        return union_all(table.changes(load).withColumn("load", F.lit(load)) for load in loads)
 
     times = with_load(warehouse.times).select(
         "timestamp_local", "datetime_id", F.col("load").alias("added_in_load")
@@ -180,17 +185,45 @@ def star_incremental_load(
     )
 
 
-def star_catch_up(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Add the archived runs that an incrementally loaded star lacks, and return the new facts.
+def star_catch_up(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: datetime = DEFAULT_CUTOFF,
+    schema: str = GROWING_SCHEMA,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Add to a loaded star whatever it lacks: new runs, late hours and newly registered sites.
 
-    That includes old runs that arrived late, and those of sites that were registered since.
+    If the output folder has no star yet, one is first loaded with what was known before ``cutoff``.
+    The result counts, per run and local hour, the facts of that first load and those added since.
     """
     warehouse = IncrementalWarehouse(spark, output_folder(spark, output_dir))
-    loaded = warehouse.loaded_runs()
-    weather, air = (hours.join(loaded, RUN, "left_anti") for hours in archive(spark, data_dir))
-    load = warehouse.facts.next_number()
-    warehouse.add(load, scored_hours(weather, air), read_locations(spark, data_dir))
-    return warehouse.facts.read(batch=load)
+    locations = read_locations(spark, data_dir)
+    if not warehouse.facts.commits:
+        registrations = read_table(spark, data_dir, "site_registrations")
+        newcomers = registrations.where(F.col("registered_at") >= timestamp(cutoff))
+        early = (_arrived_before(cutoff, spark, data_dir, feed) for feed in FEEDS)
+        warehouse.catch_up(*early, locations.join(newcomers, "location_id", "left_anti"))
+    warehouse.catch_up(*archive(spark, data_dir), locations)
+    warehouse.publish(schema)
+
+    is_first = F.col("fact_id") <= greatest_key(warehouse.facts.changes(batch=1), "fact_id")
+    return warehouse.by_hour(
+        warehouse.facts.read(),
+        F.count_if(is_first).alias("first_load_facts"),
+        F.count_if(~is_first).alias("added_facts"),
+        *(F.max(score).alias(f"max_{score}") for score in SCORES),
+    )
+
+
+def _arrived_before(cutoff: datetime, spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """A feed's hours that were in the archive before a time, going by the log of late arrivals."""
+    hours = read_hours(spark, data_dir, feed).where(F.col("run_at") < timestamp(cutoff))
+    late = read_table(spark, data_dir, "late_hours").where(
+        (F.col("feed") == feed.name) & (F.col("arrived_at") >= timestamp(cutoff))
+    )
+    covered = F.col("date").between(*(F.nvl(end, "date") for end in ("first_date", "last_date")))
+    return hours.join(late, [*(hours[key] == late[key] for key in RUN), covered], "left_anti")
 
 
 def _open(spark: SparkSession, schema: str, output_dir: str | None) -> Warehouse:

@@ -163,6 +163,13 @@ INPUT_TABLES = {
         **each(("latitude", "longitude", "elevation"), DOUBLE),
         timezone=STRING,
     ),
+    "site_registrations": struct(location_id=BIGINT, registered_at=TIMESTAMP),
+    "late_hours": struct(
+        location_id=BIGINT,
+        run_at=TIMESTAMP,
+        feed=STRING,
+        **each(("first_date", "last_date", "arrived_at"), TIMESTAMP),
+    ),
     "variable_catalog": struct(
         **each(("variable", "feed", "unit", "description"), STRING),
         **each(("min_value", "max_value"), DOUBLE),
@@ -210,6 +217,9 @@ STAR_TABLES = {
     ),
 }
 
+# The rebuilt fact table is partitioned by this further column: the Monday of the local date.
+FACT_WEEK = "local_week"
+
 # The fact table's foreign keys: column name to the dimension that holds it.
 FOREIGN_KEYS = {"datetime_id": DIM_DATETIME, "env_id": DIM_LOCATION}
 

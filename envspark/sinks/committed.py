@@ -1,170 +1,164 @@
-"""Parquet tables that a stopped job never leaves half changed.
+"""Parquet tables that a stopped job never leaves half changed, and where a change costs its size.
 
 Spark's overwrite deletes before it writes, and its append can't tell a replay from new data.
-Here each write goes to a new folder, ``commit-<number>-<id>``, which counts only once Spark has
-put its ``_SUCCESS`` marker there. A table has one writer at a time.
+Here each write goes to a new folder, ``commit-<first batch>-<last batch>-<id>``, which counts only
+once Spark has put its ``_SUCCESS`` marker there. It supersedes the commits within its batches.
 """
 
 from __future__ import annotations
 
-from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from envspark import filesystem
 from envspark.functions.clock import week_of
 
-# Part of the layout of existing tables, so it can't change without rebuilding them.
-SITE_BUCKETS = 16
+COMPACTED_AT_ONCE = 8
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are divided into folders: by a ``value`` that is a day or a bucket number."""
+    """How rows are divided into folders: by the ``period``, a day, of the time in ``column``."""
 
     name: str
-    value: Callable[[], Column]
+    column: str
+    period: Callable[[str], Column] = week_of
 
     def values_in(self, rows: DataFrame) -> set[str]:
-        """The partitions that the rows fall into, bounded by the calendar or the bucket count."""
-        return {row[0] for row in rows.select(self.value().cast("string")).distinct().collect()}
+        """The partitions that the rows fall into, which the calendar bounds."""
+        return {str(day) for (day,) in rows.select(self.period(self.column)).distinct().collect()}
 
 
-BY_FORECAST_WEEK = Partitioning("week", lambda: week_of("valid_at"))
-BY_RUN_WEEK = Partitioning("run_week", lambda: week_of("run_at"))
-BY_SITE = Partitioning("site_bucket", lambda: F.pmod(F.xxhash64("location_id"), SITE_BUCKETS))
+BY_FORECAST_WEEK = Partitioning("week", "valid_at")
+BY_RUN_WEEK = Partitioning("run_week", "run_at")
 
 
-class _Part(NamedTuple):
-    """A folder of committed data files."""
+class Commit(NamedTuple):
+    """A folder with the rows of the batches from ``first`` to ``last``."""
 
-    number: int
-    commit: str
-    partition: str | None
-    path: str
+    first: int
+    last: int
+    name: str
+
+    def supersedes(self, other: Commit) -> bool:
+        return self.first <= other.first and other.last <= self.last and self[:2] != other[:2]
 
 
 @dataclass
-class _CommittedTable(ABC):
+class CommittedTable:
+    """A table that grows by numbered batches. It has one writer at a time, which lists it once.
+
+    To update rows, append the changes and give a ``resolve`` that reduces any set of changes to
+    those that still count. It is applied when the table is read or compacted.
+    """
+
     spark: SparkSession
     path: str
     schema: StructType
     partitioning: Partitioning | None = None
+    resolve: Callable[[DataFrame], DataFrame] | None = None
+    _own: set[Commit] = field(default_factory=set, init=False)
+
+    @cached_property
+    def commits(self) -> list[Commit]:
+        """The finished commits that no other supersedes, oldest first."""
+        live: list[Commit] = []
+        for commit in sorted(self._listed(), key=lambda commit: (commit.first, -commit.last)):
+            is_superseded = live and live[-1].supersedes(commit)
+            if not is_superseded and filesystem.find(self.spark, self._folder(commit), "_SUCCESS"):
+                live.append(commit)
+        return live
+
+    def next_batch(self) -> int:
+        """The number that follows the last stored batch."""
+        return self.commits[-1].last + 1 if self.commits else 1
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether a batch is stored."""
+        return any(commit.first <= batch <= commit.last for commit in self.commits)
 
-    @abstractmethod
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table's rows, of all partitions or only the given ones."""
-
-    def read_touched_by(self, batch: DataFrame) -> DataFrame:
-        """The table's rows in the partitions that a batch falls into."""
-        is_prunable = self.partitioning and self.commit_numbers()
-        return self.read(self.partitioning.values_in(batch) if is_prunable else None)
-
-    def commit_numbers(self) -> list[int]:
-        """The numbers of the finished writes, ascending."""
-        return sorted(self._commits().values())
-
-    def next_number(self) -> int:
-        """The number that follows the last finished write."""
-        return max(self.commit_numbers(), default=0) + 1
-
-    def _commits(self) -> dict[str, int]:
-        markers = filesystem.find(self.spark, self.path, "commit-*/_SUCCESS")
-        commits = (marker.split("/")[-2] for marker in markers)
-        return {commit: int(commit.split("-")[1]) for commit in commits}
-
-    def _parts(self, partitions: Collection[str] | None = None) -> list[_Part]:
-        """The committed data folders, oldest first."""
-        commits = self._commits()
-        if not self.partitioning:
-            return sorted(_Part(commits[c], c, None, f"{self.path}/{c}") for c in commits)
-        parts = []
-        for path in filesystem.find(self.spark, self.path, f"commit-*/{self.partitioning.name}=*"):
-            commit, leaf = path.split("/")[-2:]
-            partition = leaf.partition("=")[2]
-            if commit in commits and (partitions is None or partition in partitions):
-                parts.append(_Part(commits[commit], commit, partition, path))
-        return sorted(parts)
-
-    def _scan(self, parts: Collection[_Part]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(part.path for part in parts))
-        # The limit tells Spark that there is nothing, so it drops the joins with an empty table.
-        return rows if parts else rows.limit(0)
-
-    def _commit(self, rows: DataFrame, number: int) -> str:
-        commit = f"commit-{number:08d}-{uuid4().hex}"
-        rows = rows.select(*self.schema.names)
-        writer = rows.write
-        if self.partitioning:
-            name = self.partitioning.name
-            # Rebalancing gives a small partition one file and a large one many writers.
-            divided = rows.withColumn(name, self.partitioning.value()).hint("rebalance", name)
-            writer = divided.write.partitionBy(name)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{commit}")
-        return commit
-
-
-@dataclass
-class SnapshotTable(_CommittedTable):
-    """A table in which each commit replaces the partitions that it has rows for.
+        """The current rows, of all partitions or only the given ones."""
+        return self._resolved(self._scan(self.commits, partitions))
 
-    Without a partitioning, each commit replaces the whole table. The state before the last
-    commit stays readable. Older commits are removed only if this object wrote them.
-    """
+    def changes(self, batch: int | None = None) -> DataFrame:
+        """The rows as they were appended, in all batches or in one that isn't compacted yet."""
+        return self._scan([c for c in self.commits if batch is None or c.first == batch == c.last])
 
-    _own_commits: set[str] = field(default_factory=set, init=False)
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add the rows to the last batch or a later one, by default the next."""
+        batch = self.next_batch() if batch is None else batch
+        self._commit(rows, batch, batch)
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only the given ones."""
-        return self._scan(self._current(partitions))
+    def append_once(self, rows: DataFrame, batch: int) -> None:
+        """Add the rows as a batch, unless that batch is stored already."""
+        if not self.has_batch(batch):
+            self.append(rows, batch)
 
     def replace(self, rows: DataFrame) -> None:
-        """Commit the rows in place of their partitions' earlier content."""
-        in_use = {part.commit for part in self._current()}
-        written = self._commit(rows, self.next_number())
-        for commit in self._own_commits - in_use:
-            filesystem.remove(self.spark, f"{self.path}/{commit}")
-        self._own_commits = (self._own_commits & in_use) | {written}
-
-    def create_if_absent(self, rows: DataFrame) -> None:
-        """Commit the rows as the first content, unless the table has some already."""
-        if not self.commit_numbers():
-            self.replace(rows)
-
-    def merge(self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
-        """Rewrite only the partitions that a batch touches, as ``combine(stored, batch)``."""
-        self.replace(combine(self.read_touched_by(batch), batch))
+        """Commit the rows in place of all earlier ones."""
+        self.expire()
+        self._commit(rows, 0, self.next_batch())
+
+    def compact(self) -> None:
+        """Merge the newest commits whenever there are enough of a similar age span.
+
+        So both the live commits and the rewrites of a row grow with the logarithm of the batches.
+        What this supersedes stays readable until the next call.
+        """
+        self.expire()
+        while len(newest := self.commits[-COMPACTED_AT_ONCE:]) == COMPACTED_AT_ONCE:
+            if newest[0].last - newest[0].first > newest[-1].last - newest[-1].first:
+                return
+            self._commit(self._resolved(self._scan(newest)), newest[0].first, newest[-1].last)
+
+    def expire(self) -> None:
+        """Remove the superseded commits that this object wrote."""
+        for commit in self._own.difference(self.commits):
+            filesystem.remove(self.spark, self._folder(commit))
+            self._own.remove(commit)
 
     def superseded(self) -> list[str]:
-        """Folders of commits that hold no current rows, for the owner to expire."""
-        in_use = {part.commit for part in self._current()}
-        return [f"{self.path}/{commit}" for commit in sorted(self._commits().keys() - in_use)]
+        """The folders that hold no current rows, for the table's owner to remove."""
+        return sorted(map(self._folder, set(self._listed()).difference(self.commits)))
 
-    def _current(self, partitions: Collection[str] | None = None) -> list[_Part]:
-        return list({part.partition: part for part in self._parts(partitions)}.values())
+    def _listed(self) -> list[Commit]:
+        names = (path.split("/")[-1] for path in filesystem.find(self.spark, self.path, "commit-*"))
+        return [Commit(*map(int, name.split("-")[1:3]), name) for name in names]
 
+    def _folder(self, commit: Commit) -> str:
+        return f"{self.path}/{commit.name}"
 
-class AppendTable(_CommittedTable):
-    """A table that grows by numbered batches."""
+    def _resolved(self, changes: DataFrame) -> DataFrame:
+        return self.resolve(changes).select(*self.schema.names) if self.resolve else changes
 
-    def read(
-        self, partitions: Collection[str] | None = None, batch: int | None = None
-    ) -> DataFrame:
-        """The stored rows, of all partitions and batches or only the given ones."""
-        return self._scan([p for p in self._parts(partitions) if batch in (None, p.number)])
-
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Add the rows to a batch, by default a new one."""
-        self._commit(rows, self.next_number() if batch is None else batch)
+    def _scan(self, commits: list[Commit], partitions: Collection[str] | None = None) -> DataFrame:
+        paths = list(map(self._folder, commits))
+        if self.partitioning:
+            pattern = f"{self.partitioning.name}=*"
+            paths = [leaf for path in paths for leaf in filesystem.find(self.spark, path, pattern)]
+            paths = [p for p in paths if partitions is None or p.rpartition("=")[2] in partitions]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        # The limit tells Spark that there is nothing, so it drops the joins with an empty table.
+        return rows if paths else rows.limit(0)
 
-    def append_once(self, rows: DataFrame, batch: int) -> None:
-        """Add the rows as a batch, unless that batch is stored already."""
-        if batch not in self.commit_numbers():
-            self.append(rows, batch)
+    def _commit(self, rows: DataFrame, first: int, last: int) -> None:
+        commit = Commit(first, last, f"commit-{first:08d}-{last:08d}-{uuid4().hex}")
+        kept = [other for other in self.commits if not commit.supersedes(other)]
+        rows = rows.select(*self.schema.names)
+        writer = rows.write
+        if by := self.partitioning:
+            # Rebalancing gives a small partition one file and a large one many writers. The order
+            # lets a reader skip the row groups of other times.
+            divided = rows.withColumn(by.name, by.period(by.column)).hint("rebalance", by.name)
+            writer = divided.sortWithinPartitions(by.name, by.column).write.partitionBy(by.name)
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self._folder(commit))
+        self.commits = [*kept, commit]
+        self._own.add(commit)

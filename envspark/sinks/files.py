@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from envspark.errors import LoadCheckError
-from envspark.functions.expressions import sum_or_zero
 from envspark.workspace import observed
 
 
@@ -38,21 +36,3 @@ def read_csv(spark: SparkSession, folder: str, name: str, schema: StructType) ->
     return spark.read.schema(schema).csv(
         f"{folder}/{name}", header=True, enforceSchema=False, mode="FAILFAST"
     )
-
-
-def check_csv(
-    spark: SparkSession, folder: str, name: str, schema: StructType, expected_rows: int
-) -> None:
-    """Raise unless every file has the schema's header and the rows add up, parsing no field."""
-    is_header = F.col("value") == ",".join(schema.names)
-    row_count, bad_files = (
-        spark.read.text(f"{folder}/{name}")
-        .groupBy("_metadata.file_path")
-        .agg(F.count_if(~is_header).alias("rows"), F.count_if(is_header).alias("headers"))
-        .agg(sum_or_zero("rows"), F.count_if(F.col("headers") != 1))
-        .first()
-    )
-    if bad_files:
-        raise LoadCheckError(f"{name}: {bad_files} file(s) lack the declared header")
-    if row_count != expected_rows:
-        raise LoadCheckError(f"{name}: {expected_rows} rows were exported, {row_count} found")

@@ -1,23 +1,35 @@
-"""The stored star schema: rebuilt as catalog tables, or grown load by load."""
+"""The stored star schema, rebuilt as catalog tables."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from envspark.errors import LoadCheckError
+from envspark.functions.clock import week_of
 from envspark.operators import star
-from envspark.operators.keys import greatest_key
+from envspark.operators.keys import with_key_by_origin, with_origin
 from envspark.operators.reshape import aggregate_each, union_all
 from envspark.reporting import as_text
-from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, FOREIGN_KEYS, STAGING, STAR_TABLES
+from envspark.schemas import (
+    DIM_DATETIME,
+    DIM_LOCATION,
+    FACT,
+    FACT_WEEK,
+    FOREIGN_KEYS,
+    STAGING,
+    STAR_TABLES,
+)
 from envspark.sinks import catalog
-from envspark.sinks.committed import AppendTable
 from envspark.sinks.files import quarantine
 from envspark.workspace import concurrently
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -29,16 +41,29 @@ class Warehouse:
 
     def table(self, name: str) -> DataFrame:
         """A stored table. Raises if its columns differ from the declared ones."""
-        stored = self.spark.table(f"{self.schema}.{name}")
+        stored = self.spark.table(f"{self.schema}.{name}").drop(FACT_WEEK)
         catalog.check_columns(name, stored, STAR_TABLES[name])
         return stored
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
         """Replace a table with the rows' declared columns, and return it."""
-        declared = rows.select(*STAR_TABLES[name].names)
-        catalog.replace_table(declared, f"{self.schema}.{name}", self.folder)
+        weeks = [FACT_WEEK] if FACT_WEEK in rows.columns else []
+        declared = rows.select(*STAR_TABLES[name].names, *weeks)
+        catalog.replace_table(declared, f"{self.schema}.{name}", self.folder, weeks, expected_rows)
         return self.table(name)
 
+    def replace_dimension(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace one dimension. If a key would lose its meaning, the facts are dropped first."""
+        facts, dimension = f"{self.schema}.{FACT}", f"{self.schema}.{name}"
+        if all(map(self.spark.catalog.tableExists, (facts, dimension))):
+            self.spark.catalog.refreshTable(dimension)
+            keys = STAR_TABLES[name].names[:2]
+            if self.table(name).select(*keys).subtract(rows.select(*keys)).isEmpty():
+                return self.replace(name, rows)
+            log.warning("Dropping %s, as the keys of %s change; load it again", facts, name)
+        catalog.drop_table(self.spark, facts)
+        return self.replace(name, rows)
+
     def load(self, scored: DataFrame, locations: DataFrame) -> None:
         """Replace staging, both dimensions, and last the facts that depend on them.
 
@@ -58,7 +83,9 @@ class Warehouse:
             lambda: self.replace(DIM_LOCATION, keyed_sites),
             lambda: quarantine(unregistered, self.folder, "unregistered_sites"),
         )
-        self.replace(FACT, star.facts(staging, times, sites))
+        rows = with_origin(self.spark.table(f"{self.schema}.{STAGING}"))
+        facts = star.facts(rows, times, sites, "slice", "line", week_of("date").alias(FACT_WEEK))
+        self.replace(FACT, with_key_by_origin(facts, "fact_id"))
 
     def reconciliation(self) -> DataFrame:
         """One row with each table's row count, the rows left out, and the staged date range."""
@@ -80,14 +107,7 @@ class Warehouse:
 
     def check_foreign_keys(self) -> None:
         """Raise if a stored fact refers to a key that its dimension lacks."""
-        facts = self.table(FACT)
-        audits = union_all(
-            star.foreign_key_audit(key, facts.groupBy(key).count(), self.table(dimension), on=key)
-            for key, dimension in FOREIGN_KEYS.items()
-        )
-        broken = audits.where(F.col("orphan_rows") > 0).collect()
-        if broken:
-            raise LoadCheckError(f"broken foreign keys:\n{as_text(broken)}")
+        check_foreign_keys(self.table)
 
     def column_listing(self, name: str) -> DataFrame:
         """A stored table's columns and types, with how many values they hold."""
@@ -108,43 +128,11 @@ class Warehouse:
         return self.table(name).agg(F.count("*")).scalar()
 
 
-class IncrementalWarehouse:
-    """A star that grows by numbered loads, without changing the keys already given out.
-
-    The dimensions only ever get what they lack, and a load's facts come last, in one commit. So
-    after a stop the load can simply be sent again, even if it has grown meanwhile.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.spark = spark
-        self.times = AppendTable(spark, f"{folder}/{DIM_DATETIME}", STAR_TABLES[DIM_DATETIME])
-        self.sites = AppendTable(spark, f"{folder}/{DIM_LOCATION}", STAR_TABLES[DIM_LOCATION])
-        self.facts = AppendTable(spark, f"{folder}/{FACT}", STAR_TABLES[FACT])
-
-    def add(self, load: int, staging: DataFrame, locations: DataFrame) -> None:
-        """Add a load's new hours, newly registered sites and facts, numbering each onward."""
-        if load in self.facts.commit_numbers():
-            return
-        last_fact_id, *_ = concurrently(
-            self.spark,
-            lambda: greatest_key(self.facts.read(), "fact_id"),
-            lambda: self._add_times(load, staging),
-            lambda: self._add_sites(load, locations),
-        )
-        facts = star.facts(staging, self.times.read(), self.sites.read(), after=last_fact_id)
-        self.facts.append(facts, load)
-
-    def loaded_runs(self) -> DataFrame:
-        """The runs that have facts."""
-        runs = self.facts.read().select("env_id", "run_at").distinct()
-        return runs.join(self.sites.read(), "env_id").select("location_id", "run_at")
-
-    def _add_times(self, load: int, staging: DataFrame) -> None:
-        known = self.times.read()
-        new = staging.select("date").distinct().subtract(known.select("timestamp_local"))
-        self.times.append(star.datetime_dimension(new, greatest_key(known, "datetime_id")), load)
-
-    def _add_sites(self, load: int, locations: DataFrame) -> None:
-        known = self.sites.read()
-        new = locations.join(known, "location_id", "left_anti")
-        self.sites.append(star.location_dimension(new, greatest_key(known, "env_id")), load)
+def check_foreign_keys(table: Callable[[str], DataFrame]) -> None:
+    """Raise if a fact refers to a key that its dimension lacks. ``table`` gives each by name."""
+    audits = union_all(
+        star.foreign_key_audit(key, table(FACT).groupBy(key).count(), table(dimension), on=key)
+        for key, dimension in FOREIGN_KEYS.items()
+    )
+    if broken := audits.where(F.col("orphan_rows") > 0).collect():
+        raise LoadCheckError(f"broken foreign keys:\n{as_text(broken)}")

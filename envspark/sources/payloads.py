@@ -12,7 +12,7 @@ from envspark.functions.clock import from_epoch
 from envspark.functions.expressions import aliased, any_of, evaluated_once
 from envspark.functions.units import CONVERSIONS
 from envspark.functions.zones import is_zone, resolve_alias, wall_clock
-from envspark.schemas import RUN_HOUR, Feed
+from envspark.schemas import RUN, RUN_HOUR, Feed
 
 ENTRY = ["payload_id", "entry_no", "location_id", "valid_at"]
 
@@ -36,13 +36,7 @@ def with_document(payloads: DataFrame) -> DataFrame:
 
 def with_lists(payloads: DataFrame) -> DataFrame:
     """Add ``document``, ``lists`` (the arrays under ``hourly``, by name) and their ``units``."""
-    lists = variant.member("document", "hourly", "map<string, array<variant>>")
-    units = variant.member("document", "hourly_units", "map<string, variant>")
-    contents = evaluated_once(
-        lists=F.map_filter(lists, lambda _, entries: entries.isNotNull()),
-        units=F.transform_values(units, lambda _, unit: variant.text(unit)),
-    )
-    return with_document(payloads).select("*", contents)
+    return with_document(payloads).select("*", _contents())
 
 
 def open_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
@@ -58,7 +52,10 @@ def open_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
 
 
 def typed_hours(opened: DataFrame, feed: Feed, keep: Sequence[Column | str]) -> DataFrame:
-    """Hourly rows from :func:`open_payloads`: the columns to ``keep``, and measures in US units."""
+    """Hourly rows from :func:`open_payloads`: the columns to ``keep``, and measures in US units.
+
+    A list ``raw_data`` in the payloads is unpacked too, and can be kept as ``entry.raw_data``.
+    """
     numbers = {
         name: F.coalesce(F.transform(f"lists.{name}", variant.number), F.array())
         for name in feed.measures
@@ -68,32 +65,66 @@ def typed_hours(opened: DataFrame, feed: Feed, keep: Sequence[Column | str]) ->
         units[f"{name}_unit"] = F.col(f"units.{name}")
         values[name] = CONVERSIONS[name].apply(values[name], F.col(f"{name}_unit"))
     usable = opened.where(F.isnull("reason")).select("*", "lists.time").withColumns(numbers | units)
-    entries = _timed_entries(usable, F.arrays_zip("time", *feed.measures))
+    raw = {"raw_data"}.intersection(opened.columns)
+    entries = _timed_entries(usable, F.arrays_zip("time", *feed.measures, *raw))
     return entries.select(*keep, *aliased(values))
 
 
-def archive_hours(payloads: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's payloads as archive rows, as far as they can be unpacked and name a time zone."""
+def as_runs(payloads: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's parsed payloads with ``run_at``, ``zone``, and a ``reason`` if they make no run."""
     timezone = variant.text(variant.member("document", "timezone"))
-    opened = (
-        open_payloads(payloads.withColumnRenamed("extracted_at", "run_at"), feed)
+    unplaced = F.when(F.isnull("extracted_at"), "no_run_time")
+    unplaced = unplaced.when(F.isnull("zone"), "bad_timezone")
+    return (
+        open_payloads(payloads, feed)
         .select("*", evaluated_once(zone=F.when(is_zone(timezone), resolve_alias(timezone))))
-        .dropna(subset=["run_at", "zone"])
+        .withColumns({"run_at": F.col("extracted_at"), "reason": F.coalesce("reason", unplaced)})
+        .select("payload_id", "feed", *RUN, "reason", "zone", "document")
+    )
+
+
+def with_one_body_per_run(runs: DataFrame) -> DataFrame:
+    """Give all but the last usable payload of each of :func:`as_runs` the reason 'superseded'."""
+    usable = runs.where(F.isnull("reason"))
+    last = usable.groupBy(*RUN).agg(F.max("payload_id").alias("payload_id"))
+    return (
+        runs.join(last.select("payload_id", F.lit(True).alias("is_last")), "payload_id", "left")
+        .withColumn("reason", F.coalesce("reason", F.when(F.isnull("is_last"), "superseded")))
+        .drop("is_last")
     )
-    date = wall_clock("valid_at", F.col("zone"))
-    return typed_hours(opened, feed, keep=[*RUN_HOUR, date.alias("date")])
+
+
+def archive_hours(runs: DataFrame, feed: Feed, keep_raw: bool = False) -> DataFrame:
+    """The usable ones of :func:`as_runs` as archive rows, if wanted with their ``raw_data``."""
+    opened = runs.where(F.isnull("reason")).select("*", _contents())
+    keep = [*RUN_HOUR, wall_clock("valid_at", F.col("zone")).alias("date")]
+    if keep_raw:
+        opened, keep = opened.withColumn("raw_data", _raw_entries()), [*keep, "entry.raw_data"]
+    return typed_hours(opened, feed, keep)
 
 
 def raw_hours(payloads: DataFrame) -> DataFrame:
     """Hourly rows with ``raw_data``: an object of every list's entry for that hour, unconverted."""
+    opened = with_lists(payloads).select("*", "lists.time", _raw_entries().alias("raw_data"))
+    return _timed_entries(opened, F.arrays_zip("time", "raw_data")).select(*ENTRY, "entry.raw_data")
+
+
+def _contents() -> Column:
+    lists = variant.member("document", "hourly", "map<string, array<variant>>")
+    units = variant.member("document", "hourly_units", "map<string, variant>")
+    return evaluated_once(
+        lists=F.map_filter(lists, lambda _, entries: entries.isNotNull()),
+        units=F.transform_values(units, lambda _, unit: variant.text(unit)),
+    )
+
 
-    def hour(time: Column, index: Column) -> Column:
+def _raw_entries() -> Column:
+    def hour(_: Column, index: Column) -> Column:
         long_enough = F.map_filter("lists", lambda _, entries: F.size(entries) > index)
         values = F.transform_values(long_enough, lambda _, entries: entries[index])
-        return F.struct(time.alias("time"), F.to_variant_object(values).alias("raw_data"))
+        return F.to_variant_object(values)
 
-    hours = _timed_entries(with_lists(payloads), F.transform("lists.time", hour))
-    return hours.select(*ENTRY, "entry.raw_data")
+    return F.transform("lists.time", hour)
 
 
 def _timed_entries(payloads: DataFrame, entries: Column) -> DataFrame:

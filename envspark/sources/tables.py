@@ -56,14 +56,8 @@ def read_json_responses(spark: SparkSession, path: str, feed: Feed) -> DataFrame
 
 
 def read_payloads(spark: SparkSession, data_dir: str, feed: Feed | None = None) -> DataFrame:
-    """The raw JSON bodies, of all feeds or one.
-
-    Parsing them costs far more than moving them, so a log of few files is spread over all cores.
-    """
+    """The raw JSON bodies, of all feeds or one."""
     payloads = read_table(spark, data_dir, "api_payloads")
-    cores = spark.sparkContext.defaultParallelism
-    if len(payloads.inputFiles()) < cores:
-        payloads = payloads.repartition(cores, "payload_id")
     return payloads.where(F.col("feed") == feed.name) if feed else payloads
 
 

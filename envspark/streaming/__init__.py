@@ -1,8 +1,8 @@
 """Continuous jobs over the input tables' arriving files.
 
 No row is ever too late, so nothing may be forgotten by a watermark, and Spark's state store would
-grow without end. What must be remembered per run or hour is therefore kept in tables divided by
-week, of which a batch reads only the weeks that it touches.
+grow without end. What must be remembered per run or hour is therefore kept in tables. A batch
+appends only its own changes, and reads back at most the runs that it shares with earlier batches.
 
 Run again with the same ``output_dir``, a job resumes where it stopped.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from envspark.functions.expressions import count_nulls
 from envspark.functions.scores import RULES
 from envspark.operators.cleaning import distinct_hours
-from envspark.operators.latest import keep_runs, newest_per_hour
+from envspark.operators.latest import newest_per_hour
 from envspark.operators.scoring import add_flags
 from envspark.schemas import (
     AIR,
@@ -23,9 +23,10 @@ from envspark.schemas import (
     WEATHER,
     WEATHER_FLAGS,
 )
-from envspark.sinks.committed import BY_FORECAST_WEEK, BY_RUN_WEEK, AppendTable, SnapshotTable
-from envspark.streaming.runner import UNTIL_CAUGHT_UP, Pace
-from envspark.workspace import output_folder
+from envspark.sinks.committed import BY_FORECAST_WEEK, BY_RUN_WEEK, CommittedTable
+from envspark.streaming.ledger import rows_of_runs, run_ledger
+from envspark.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_once, store_changes
+from envspark.workspace import concurrently, output_folder
 
 MONITOR_PERIOD = "24 hours"
 MONITOR_STEP = "6 hours"
@@ -37,12 +38,10 @@ def stream_current_air_table(
     """Keep a table of the newest air forecast per site and hour up to date."""
     folder = output_folder(spark, output_dir)
     hours = pace.read(spark, data_dir, AIR.hours_table)
-    table = SnapshotTable(spark, f"{folder}/current_air", AIR.hours_schema, BY_FORECAST_WEEK)
-
-    def upsert(batch: DataFrame, _: int) -> None:
-        table.merge(batch, lambda stored, new: newest_per_hour(stored.unionByName(new)))
-
-    pace.run(hours, upsert, f"{folder}/checkpoints/current_air")
+    table = CommittedTable(
+        spark, f"{folder}/current_air", AIR.hours_schema, BY_FORECAST_WEEK, newest_per_hour
+    )
+    pace.run(hours, store_changes(table), f"{folder}/checkpoints/current_air")
     return table.read().select(*SITE_HOUR, "run_at", "date", *AIR.measures)
 
 
@@ -52,16 +51,16 @@ def stream_poor_air_alerts(
     """Raise, continue or clear an hour's poor-air alert by comparing its two newest runs."""
     folder = output_folder(spark, output_dir)
     readings = pace.read(spark, data_dir, AIR.hours_table).select(*RUN_HOUR, "us_aqi").dropna()
-    table = SnapshotTable(spark, f"{folder}/air_verdicts", AIR_VERDICTS, BY_FORECAST_WEEK)
-
-    def revise(batch: DataFrame, _: int) -> None:
-        table.merge(batch, _revised_verdicts)
-
-    pace.run(readings, revise, f"{folder}/checkpoints/air_verdicts")
+    table = CommittedTable(
+        spark, f"{folder}/air_verdicts", AIR_VERDICTS, BY_FORECAST_WEEK, _revised_verdicts
+    )
+    unknown = dict.fromkeys(("previous_run_at", "previous_us_aqi"), F.lit(None))
+    verdicts = readings.withColumns(unknown)
+    pace.run(verdicts, store_changes(table), f"{folder}/checkpoints/air_verdicts")
     return table.read().where(F.isnotnull("alert"))
 
 
-def _revised_verdicts(verdicts: DataFrame, readings: DataFrame) -> DataFrame:
+def _revised_verdicts(verdicts: DataFrame) -> DataFrame:
     """Each hour's two newest readings. Hours without an alert stay: a later run may raise one."""
     newest = verdicts.select(*RUN_HOUR, "us_aqi")
     previous = verdicts.select("location_id", "previous_run_at", "valid_at", "previous_us_aqi")
@@ -75,7 +74,7 @@ def _revised_verdicts(verdicts: DataFrame, readings: DataFrame) -> DataFrame:
         F.when(is_poor & was_poor, "continuing").when(is_poor, "raised").when(was_poor, "cleared")
     )
     return (
-        distinct_hours(newest.union(previous.dropna()).unionByName(readings))
+        distinct_hours(newest.union(previous.dropna()))
         .withColumn("age", age)
         .where(F.col("age") <= 2)
         .groupBy(*SITE_HOUR)
@@ -96,19 +95,28 @@ def stream_merge_and_score(
 
     Each half is scored on arrival, so only its score and flags have to wait for the other.
     Waiting halves are kept in the same table, so one commit covers all that a batch changes.
+    A ledger tells which of a batch's runs have come before; only those are looked up.
     """
     folder = output_folder(spark, output_dir)
     halves = _scored_halves(
         pace.read(spark, data_dir, WEATHER.hours_table), pace.read(spark, data_dir, AIR.hours_table)
     )
     schema = add_flags(halves, [BEST_FLAG]).schema
-    table = AppendTable(spark, f"{folder}/scored_hours", schema, BY_RUN_WEEK)
+    table = CommittedTable(spark, f"{folder}/scored_hours", schema, BY_RUN_WEEK)
+    ledger = run_ledger(spark, f"{folder}/scored_runs")
 
     def match(batch: DataFrame, number: int) -> None:
-        stored = keep_runs(table.read_touched_by(batch), batch.select(*RUN).distinct())
-        table.append_once(add_flags(_advanced_hours(stored, batch), [BEST_FLAG]), number)
+        runs = batch.select(*RUN).distinct()
+        seen = rows_of_runs(ledger, runs)
+        advanced = _advanced_hours(rows_of_runs(table, seen), batch)
+        concurrently(
+            spark,
+            lambda: ledger.append_once(runs.subtract(seen), number),
+            lambda: table.append_once(add_flags(advanced, [BEST_FLAG]), number),
+        )
+        concurrently(spark, ledger.compact, table.compact)
 
-    pace.run(halves, match, f"{folder}/checkpoints/scored_hours")
+    pace.run(halves, read_once(match), f"{folder}/checkpoints/scored_hours")
     matched = table.read().where(F.col("has_weather") & F.col("has_air"))
     return matched.select(*RUN_HOUR, "date", *SCORES, *FLAGS)
 
@@ -163,7 +171,7 @@ def stream_weather_quality_monitor(
         .select(F.col("window.start").alias("period_start"), "*")
         .drop("window")
     )
-    table = SnapshotTable(spark, f"{folder}/weather_quality", periods.schema)
+    table = CommittedTable(spark, f"{folder}/weather_quality", periods.schema)
 
     # Four periods a day are few enough to keep as state and to publish whole after every batch.
     def publish(totals: DataFrame, _: int) -> None:

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from envspark.functions.clock import HOUR, SECOND, interval, whole
 from envspark.functions.expressions import any_of, sum_or_zero
-from envspark.operators.latest import keep_runs, latest_runs
+from envspark.operators.latest import latest_runs
 from envspark.operators.reshape import union_all
-from envspark.operators.upsert import replace_sites
+from envspark.operators.upsert import newest_per_site
 from envspark.plans.etl import clean_runs
 from envspark.schemas import (
     AIR,
+    BIGINT,
     FEEDS,
     INPUT_TABLES,
     RUN,
@@ -24,7 +25,7 @@ from envspark.schemas import (
     Feed,
     extended,
 )
-from envspark.sinks.committed import BY_RUN_WEEK, BY_SITE, AppendTable, SnapshotTable
+from envspark.sinks.committed import BY_RUN_WEEK, CommittedTable
 from envspark.sources.responses import (
     ABSENT,
     OK,
@@ -34,7 +35,8 @@ from envspark.sources.responses import (
     unusable,
     usable,
 )
-from envspark.streaming.runner import UNTIL_CAUGHT_UP, Pace
+from envspark.streaming.ledger import rows_of_runs, run_ledger
+from envspark.streaming.runner import UNTIL_CAUGHT_UP, Pace, read_once, store_changes
 from envspark.workspace import concurrently, output_folder, temporary_table
 
 ON_TIME = HOUR
@@ -51,26 +53,28 @@ class Inbox:
         self.feed = feed
         self._accept = extract_hours if unpacked else usable
         name = feed.hours_table if unpacked else feed.responses_table
-        self.accepted = AppendTable(spark, f"{folder}/{name}", INPUT_TABLES[name], BY_RUN_WEEK)
-        self.quarantine = AppendTable(
+        self.accepted = CommittedTable(spark, f"{folder}/{name}", INPUT_TABLES[name], BY_RUN_WEEK)
+        self.quarantine = CommittedTable(
             spark,
             f"{folder}/quarantine/{feed.responses_table}",
             extended(feed.responses_schema, status=STRING),
             BY_RUN_WEEK,
         )
+        self.ledger = run_ledger(spark, f"{folder}/{feed.name}_runs")
 
     def receive(self, responses: DataFrame, batch: int) -> None:
         """Store a batch of responses, except for the runs that have come before."""
-
-        def store(rows: DataFrame, table: AppendTable) -> None:
-            seen = table.read_touched_by(responses).select(*RUN).distinct()
-            table.append_once(rows.join(seen, RUN, "left_anti"), batch)
-
+        seen = rows_of_runs(self.ledger, responses.select(*RUN).distinct())
+        new = responses.dropDuplicates(RUN).join(seen, RUN, "left_anti")
         concurrently(
             self.spark,
-            lambda: store(self._accept(responses, self.feed), self.accepted),
-            lambda: store(unusable(responses, self.feed), self.quarantine),
+            lambda: self.accepted.append_once(self._accept(new, self.feed), batch),
+            lambda: self.quarantine.append_once(unusable(new, self.feed), batch),
         )
+        # The ledger comes last, so it never names a run that a stop kept from being stored.
+        self.ledger.append_once(new, batch)
+        tables = (self.accepted, self.quarantine, self.ledger)
+        concurrently(self.spark, *(table.compact for table in tables))
 
 
 class ForecastPublisher:
@@ -82,8 +86,11 @@ class ForecastPublisher:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.inboxes = [Inbox(spark, f"{folder}/received", feed, unpacked=False) for feed in FEEDS]
-        self.published = SnapshotTable(
-            spark, f"{folder}/published_forecast", extended(SCORED_HOURS, outcome=STRING), BY_SITE
+        self.published = CommittedTable(
+            spark,
+            f"{folder}/published_forecast",
+            extended(SCORED_HOURS, batch=BIGINT),
+            resolve=partial(newest_per_site, version=("run_at", "batch")),
         )
 
     def handle(self, responses: DataFrame, batch: int) -> None:
@@ -93,15 +100,13 @@ class ForecastPublisher:
         ]
         concurrently(self.spark, *steps)
 
-        arrived = union_all(inbox.accepted.read(batch=batch).select(*RUN) for inbox in self.inboxes)
-        weeks = BY_RUN_WEEK.values_in(arrived)
-        weather, air = (inbox.accepted.read(weeks) for inbox in self.inboxes)
-        completed = mergeable_runs(keep_runs(weather, arrived), keep_runs(air, arrived))
-        with (
-            temporary_table(latest_runs(completed)) as latest,
-            temporary_table(clean_runs(weather, air, latest)) as forecasts,
-        ):
-            self.published.merge(forecasts, replace_sites)
+        arrived = union_all(_of_feed(responses, feed).select(*RUN) for feed in FEEDS).distinct()
+        weather, air = (rows_of_runs(inbox.accepted, arrived) for inbox in self.inboxes)
+        with temporary_table(latest_runs(mergeable_runs(weather, air))) as latest:
+            forecasts = clean_runs(weather, air, latest)
+            numbered = forecasts.withColumn("batch", F.lit(batch).cast(BIGINT))
+            self.published.append_once(numbered, batch)
+        self.published.compact()
 
 
 def stream_response_ingest(
@@ -111,7 +116,7 @@ def stream_response_ingest(
     folder = output_folder(spark, output_dir)
     inbox = Inbox(spark, f"{folder}/ingested", AIR, unpacked=True)
     responses = pace.read(spark, data_dir, AIR.responses_table)
-    pace.run(responses, inbox.receive, f"{folder}/checkpoints/ingested")
+    pace.run(responses, read_once(inbox.receive), f"{folder}/checkpoints/ingested")
 
     stored_runs = (
         inbox.accepted.read()
@@ -147,8 +152,8 @@ def stream_forecast_publish(
         return responses.select(F.struct("*").alias(feed.name))
 
     both = wrapped(WEATHER).unionByName(wrapped(AIR), allowMissingColumns=True)
-    pace.run(both, publisher.handle, f"{folder}/checkpoints/published_forecast")
-    return publisher.published.read().drop("outcome")
+    pace.run(both, read_once(publisher.handle), f"{folder}/checkpoints/published_forecast")
+    return publisher.published.read().drop("batch")
 
 
 def stream_incomplete_runs(
@@ -159,15 +164,14 @@ def stream_incomplete_runs(
     weather = _arrivals(pace.read(spark, data_dir, WEATHER.responses_table), WEATHER)
     air = _arrivals(pace.read(spark, data_dir, AIR.responses_table), AIR)
     arrivals = weather.unionByName(air, allowMissingColumns=True)
-    table = SnapshotTable(spark, f"{folder}/run_arrivals", arrivals.schema, BY_RUN_WEEK)
     states = [f"{feed.name}_state" for feed in FEEDS]
     delays = [f"{feed.name}_delay_seconds" for feed in FEEDS]
 
-    def record(batch: DataFrame, _: int) -> None:
-        known = [F.max(name).alias(name) for name in states + delays]
-        table.merge(batch, lambda stored, new: stored.unionByName(new).groupBy(*RUN).agg(*known))
+    def per_run(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*RUN).agg(*(F.max(name).alias(name) for name in states + delays))
 
-    pace.run(arrivals, record, f"{folder}/checkpoints/run_arrivals")
+    table = CommittedTable(spark, f"{folder}/run_arrivals", arrivals.schema, BY_RUN_WEEK, per_run)
+    pace.run(arrivals, store_changes(table), f"{folder}/checkpoints/run_arrivals")
     is_aborted = any_of(F.col(state).isin(ABSENT, "failed") for state in states)
     return (
         table.read()

@@ -7,8 +7,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from envspark.sinks.committed import CommittedTable
 from envspark.sources.tables import stream_table
 
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -28,7 +31,7 @@ class Pace:
     def run(
         self,
         stream: DataFrame,
-        handle: Callable[[DataFrame, int], None],
+        handle: Handler,
         checkpoint: str,
         output_mode: str = "append",
     ) -> None:
@@ -51,3 +54,26 @@ class Pace:
 
 
 UNTIL_CAUGHT_UP = Pace()
+
+
+def read_once(handle: Handler) -> Handler:
+    """A handler that may use its batch several times without its files being read again."""
+
+    def cached(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        try:
+            handle(batch, number)
+        finally:
+            batch.unpersist()
+
+    return cached
+
+
+def store_changes(table: CommittedTable) -> Handler:
+    """A handler that adds each batch, reduced by the table's own rule, to a table of changes."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        table.append_once(table.resolve(batch), number)
+        table.compact()
+
+    return store

@@ -54,6 +54,8 @@ def tables() -> dict[str, list[dict]]:
         "csv_files": _csv_files(),
         "api_payloads": _payloads(),
         "locations": _locations(),
+        "site_registrations": _registrations(),
+        "late_hours": _late_hours(),
         "variable_catalog": _catalog(),
     }
 
@@ -192,6 +194,10 @@ def _payloads() -> list[dict]:
         '{"error": true, "reason": "no such place", "timezone": 3}',
         '{"Timezone": "UTC", "reason": null, "hourly": [1]}',
         "{'timezone': 'UTC'}",
+        '{"latitude": "40", "longitude": -80}',
+        '{"latitude": 40.1, "longitude": -80, "elevation": 12, "timezone": "America\\/New_York"}',
+        '{"latitude": 90.5, "longitude": 0}',
+        '{"latitude": -90, "longitude": 180, "elevation": "high"}',
         *("{}", "null", '"text"', "", "<html></html>", None),
     ]
     rows = [(text, feed.name, at(run)) for feed in FEEDS for run, text in enumerate(bodies)]
@@ -204,7 +210,7 @@ def _payloads() -> list[dict]:
 
 def _locations() -> list[dict]:
     return [
-        site(1, 40.0, -80.0, location_name="🌱" * 101, timezone=_NEW_YORK),
+        site(1, 40.0, -80.0, location_name="🌱" * 101, timezone=_NEW_YORK, elevation=20.0),
         site(2, -0.5, -0.5, location_name="x" * 100, timezone="unknown"),
         site(3, None, 77.0, location_name=""),
         site(4, 40.0, -80.0, location_name=' Plot, "A" ', timezone=_NEW_YORK),
@@ -223,6 +229,23 @@ def _locations() -> list[dict]:
     ]
 
 
+def _registrations() -> list[dict]:
+    times = {2: at(336), 3: at(335.9), 99: at(400), 500: at(400)}
+    return [{"location_id": number, "registered_at": time} for number, time in times.items()]
+
+
+def _late_hours() -> list[dict]:
+    entries = [
+        *[(3, at(0), "air", at(8), at(12), at(336))] * 2,
+        (3, at(0), "weather", at(11), None, at(335)),
+        (3, at(5), "weather", None, at(25), at(500)),
+        (4, at(335.9), "air", None, None, at(337)),
+        (5, at(335.9), "soil", None, None, at(337)),
+    ]
+    columns = ("location_id", "run_at", "feed", "first_date", "last_date", "arrived_at")
+    return [dict(zip(columns, entry, strict=True)) for entry in entries]
+
+
 def _catalog() -> list[dict]:
     entries = [
         ("temperature_2m", "weather", "°F", -80.0, 85.0),

@@ -53,7 +53,7 @@ def test_outputs_default_to_the_sessions_checkpoint_folder(spark):
 def test_a_relative_output_folder_also_holds_the_catalog_tables(spark, data, tmp_path):
     folder = os.path.relpath(tmp_path / "my output")
     assert star_dim_location(spark, data(locations=[site(1)]), "relative", folder).count() == 1
-    assert list(tmp_path.glob("my output/relative.dim_*/*.parquet"))
+    assert list(tmp_path.glob("my output/relative.dim_*/*/*.parquet"))
 
 
 def test_a_cluster_never_falls_back_to_a_local_folder(spark, monkeypatch):

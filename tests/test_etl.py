@@ -8,14 +8,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from envspark.errors import ConfigurationError
-from envspark.plans import csv_staging, etl, extract, json_staging
+from envspark.jobs import JOBS
+from envspark.plans import csv_staging, etl, extract
 from envspark.plans.transform import drop_duplicate_hours
 from envspark.schemas import AIR, FEEDS, RUN, SCORED_HOURS, WEATHER
 from envspark.sinks.files import read_csv
 from envspark.sources.responses import extract_hours, mergeable_runs
 from envspark.sources.tables import read_hours, read_json_responses
 from envspark.streaming.hours import stream_current_air_table
-from tests.builders import NAN, at, frame, payload, response, weather
+from tests.builders import NAN, air, at, csv_file, frame, payload, response, weather
 from tests.compare import assert_same_rows, tuples
 
 
@@ -37,17 +38,14 @@ def test_every_destination_gets_the_same_rows_sorted_by_date(spark, awkward_dir,
     assert_same_rows(etl.load(rows, "database", "loaded"), rows)
     assert_same_rows(etl.load(rows, "catalog", "etl_tests.loaded", out), rows)
 
-    files = sorted(Path(out, "etl_tests.loaded").glob("*.parquet"))
+    files = sorted(Path(out, "etl_tests.loaded").rglob("*.parquet"))
     dates = [date for file in files for date in pq.read_table(file)["date"].to_pylist()]
     assert len(files) > 1 and dates == sorted(dates)
     assert "garden sites" in spark.catalog.getDatabase("etl_tests").description
 
 
-@pytest.mark.parametrize(
-    ("diagnostics", "wind_line"),
-    [("summary", "2 2.0 1.4142 1.0 3.0 1"), ("quartiles", "2 2.0 1.4142 1.0 1.5 2.0 2.5 3.0 1")],
-)
-def test_the_log_tells_what_was_found(spark, data, out, logs, diagnostics, wind_line):
+@pytest.mark.parametrize("diagnostics", ["summary", "quartiles"])
+def test_the_log_tells_what_was_found(spark, data, out, logs, diagnostics):
     folder = data(
         weather_responses=[
             response(WEATHER, wind_speed_10m=[1, NAN, 3]),
@@ -57,7 +55,7 @@ def test_the_log_tells_what_was_found(spark, data, out, logs, diagnostics, wind_
     )
     etl.forecast_etl_run(spark, folder, output_dir=out, diagnostics=diagnostics)
     text = re.sub(" +", " ", logs.text)
-    assert f"wind_speed_10m {wind_line}\n" in text
+    assert "wind_speed_10m 2 2.0 1.4142 1.0 1.5 2.0 2.5 3.0 1\n" in text
     assert "Of 3 merged rows, 0 are duplicates" in text
     assert "3 rows in 39 columns" in text
     assert "request_failed absent 1" in text
@@ -139,12 +137,46 @@ def test_the_csv_exports_hold_the_returned_rows(spark, awkward_dir, out):
     assert spark.read.parquet(f"{out}/quarantine/csv_lines").count() > 0
 
 
-def test_the_payload_log_takes_each_payload_once_and_keeps_its_id(spark, data, out):
-    json_staging.payload_log_load(spark, data(api_payloads=[payload(7, "{}")]), output_dir=out)
-    folder = data(api_payloads=[payload(9, None), payload(3, "{}")])
-    for _ in range(2):
-        logged = json_staging.payload_log_load(spark, folder, output_dir=out)
-        assert tuples(logged, "id", "payload_id") == [(1, 7), (2, 3), (3, 9)]
+@pytest.mark.parametrize(
+    ("name", "message"),
+    [
+        ("drop_duplicate_hours", "Removed 2 duplicate rows"),
+        ("merge_feeds_local_hour", "The merge gives 7 rows"),
+        ("transform_clean_hours", "Of 7 merged rows, 5 are duplicates"),
+        ("csv_air_cleanup", "Removed 3 duplicate lines"),
+    ],
+)
+def test_the_log_counts_repeats(spark, data, logs, name, message):
+    folder = data(
+        weather_hours=[weather(0)] * 3 + [weather(1)],
+        air_hours=[air(0)] * 2 + [air(1)],
+        csv_files=[csv_file("date,ozone\n" + f"{at(0)},1\n" * 4, "air")],
+    )
+    JOBS[name](spark, folder)
+    assert message in logs.text
+
+
+@pytest.mark.parametrize(
+    ("name", "place", "column", "reason"),
+    [
+        ("response_validation", "weather_responses", "status", "request_failed"),
+        ("response_validation", "air_responses", "status", "bad_length"),
+        ("extract_air_feed", "air_responses", "status", "bad_length"),
+        ("soil_gap_repair", "weather_responses", "status", "request_failed"),
+        ("csv_weather_read", "weather_csv_lines", "line_no", 3),
+        ("csv_reject_report", "csv_lines", "line_no", 3),
+        ("json_weather_us_units", "weather_payloads", "reason", "not_json"),
+    ],
+)
+def test_only_the_bad_input_is_quarantined(spark, data, out, name, place, column, reason):
+    folder = data(
+        weather_responses=[response(WEATHER), response(WEATHER, site=2, error="down")],
+        air_responses=[response(AIR), response(AIR, site=2, ozone=[1.0])],
+        csv_files=[csv_file(f"date,temperature_2m\n{at(0)},1\nsoon,2")],
+        api_payloads=[payload(1, '{"hourly": {"time": [0]}}'), payload(2, "<html>")],
+    )
+    JOBS[name](spark, folder, output_dir=out)
+    assert tuples(spark.read.parquet(f"{out}/quarantine/{place}"), column) == [(reason,)]
 
 
 @pytest.mark.parametrize("job", [drop_duplicate_hours, stream_current_air_table])

@@ -9,7 +9,8 @@ from envspark.operators.cleaning import clean_hours
 from envspark.plans import maintenance
 from envspark.plans.backfill import Backfill
 from envspark.plans.inputs import archive
-from tests.builders import air, weather
+from envspark.schemas import WEATHER
+from tests.builders import air, response, weather
 from tests.compare import assert_same_rows, tuples
 
 DAYS = [date(2026, 5, day) for day in (1, 2, 3)]
@@ -28,6 +29,43 @@ def test_applying_a_batch_again_changes_nothing(spark, awkward_dir, out, job):
     assert_same_rows(job(spark, awkward_dir, out), once)
 
 
+@pytest.mark.parametrize(
+    "job", [maintenance.current_forecast_upsert, maintenance.site_forecast_replace]
+)
+def test_a_batch_writes_only_the_rows_that_it_changes(spark, data, out, job):
+    folder = data(
+        weather_hours=[weather(hour, site=number) for number in range(50) for hour in range(4)],
+        weather_responses=[
+            response(WEATHER, run=1, site=7),
+            response(WEATHER, run=-1, site=8),
+            response(WEATHER, run=1, site=9, error="down"),
+        ],
+    )
+    assert job(spark, folder, out).select("location_id").distinct().count() == 50
+    written = spark.read.parquet(str(max(Path(out).glob("*/commit-*"))))
+    assert tuples(written, "location_id") == [(7,)] * 3
+    set_aside = spark.read.parquet(f"{out}/quarantine/weather_responses")
+    assert tuples(set_aside, "location_id", "status") == [(9, "request_failed")]
+
+
+def test_compacting_frees_space(spark, sample_dir, out):
+    assert maintenance.archive_retention(spark, sample_dir, output_dir=out).count() > 0
+    stored = sum(file.stat().st_size for file in files_in(out) if file.is_file())
+    assert stored < 0.8 * Path(sample_dir, "air_hours.parquet").stat().st_size
+
+
+def test_a_stopped_compaction_leaves_the_full_copy(spark, data, out, monkeypatch):
+    def failing(rows, _):
+        return rows.where("raise_error('stopped') IS NULL")
+
+    folder = data(air_hours=[air(run=run) for run in range(5)])
+    with monkeypatch.context() as stop, pytest.raises(Exception, match="stopped"):
+        stop.setattr(maintenance, "keep_runs", failing)
+        maintenance.archive_retention(spark, folder, output_dir=out)
+    report = maintenance.archive_retention(spark, folder, output_dir=out)
+    assert tuples(report, "rows_before", "rows_kept") == [(5, 3)]
+
+
 def test_compacting_again_removes_nothing_and_the_source_stays(spark, data, out):
     folder = data(air_hours=[air(hour=run, run=run) for run in (0, 1, 2, 3, 3)])
     source = files_in(folder)
@@ -60,7 +98,7 @@ def test_a_backfill_skips_committed_days_and_replaces_a_half_written_one(
     assert backfill.run(*hours, rows_per_commit=2) == DAYS[1:]
     assert_same_rows(backfill.read().drop("run_day"), clean_hours(*hours))
     assert [attempt for _, attempt, *_ in tuples(backfill.ledger.read())] == [1, 3, 3]
-    assert len(backfill.ledger.commit_numbers()) == 3
+    assert len(backfill.ledger.commits) == 3
     assert first_day <= files_in(out)
 
     finished = files_in(out)

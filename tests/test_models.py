@@ -6,10 +6,11 @@ import numpy as np
 import pytest
 
 from envspark.definitions import definition
+from envspark.errors import LoadCheckError
 from envspark.models import forecasts
 from envspark.models.clusters import FEATURES, site_climate_clusters
 from envspark.schemas import WEATHER
-from tests.builders import air, at, frame, weather, write_tables
+from tests.builders import air, at, frame, response, weather, write_tables
 from tests.compare import run_sql, tuples
 
 OUTPUTS = {
@@ -56,6 +57,24 @@ def test_soil_temperature_is_far_closer_than_the_training_mean(spark, large_dir,
     assert cold.predicted + 20 < warm.predicted
 
 
+def test_soil_gaps_in_landed_responses_are_repaired_by_the_model(spark, large_dir):
+    hours = forecasts.soil_gap_repair(spark, large_dir).toPandas()
+    assert len(hours) == run_sql(large_dir, definition("extract_weather_feed")).num_rows
+    error = (hours.predicted - hours.actual).abs().mean()
+    assert error < 0.3 * (hours.actual - hours.actual.mean()).abs().mean()
+    assert hours.soil_temperature_0cm.equals(hours.actual.fillna(hours.predicted))
+
+
+def test_a_repaired_hour_gets_a_planting_score(spark, data):
+    landed = response(WEATHER, soil_temperature_0cm=[50, None, None], temperature_2m=[70, 70, None])
+    folder = data(weather_hours=[weather()], weather_responses=[landed])
+    columns = ("value_source", "predicted", "soil_temperature_0cm", "round(planting_readiness)")
+    expected = [("feed", 74, 50, 44), ("model", 74, 74, 76), ("none", None, None, None)]
+    assert tuples(forecasts.soil_gap_repair(spark, folder), *columns) == expected
+    untrained = forecasts.soil_gap_repair(spark, folder, train_before=at(0))
+    assert tuples(untrained, "value_source") == [("feed",), ("none",), ("none",)]
+
+
 def test_poor_air_is_ranked_above_good_air(spark, large_dir):
     scored = forecasts.poor_air_model(spark, large_dir).toPandas()
     assert scored.probability.between(0, 1).all() and scored.label.isna().any()
@@ -127,3 +146,10 @@ def test_five_clusters_are_found_even_among_sites_that_barely_differ(spark, data
     rows = [weather(site=site, temperature_2m=50 + 100**-site) for site in range(-2, 4)]
     clusters = site_climate_clusters(spark, data(weather_hours=rows))
     assert [row[-1] for row in tuples(clusters)] == [1, 2, 3, 4, 5, 5]
+
+
+def test_clustering_fails_rather_than_return_too_few(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr("envspark.models.clusters.MAX_STARTS", 1)
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [9, 9, 1, 1, 0])
+    with pytest.raises(LoadCheckError, match="fewer than 5"):
+        site_climate_clusters(spark, sample_dir)

@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 
 from envspark.errors import ConfigurationError, LoadCheckError
 from envspark.schemas import BIGINT, STRING, struct
-from envspark.sinks import database
-from envspark.sinks.committed import AppendTable, Partitioning, SnapshotTable
+from envspark.sinks import catalog, database
+from envspark.sinks.committed import CommittedTable
 from envspark.sinks.database import Database
-from envspark.sinks.files import check_csv, read_csv, write_csv
+from envspark.sinks.files import read_csv, write_csv
 from tests.builders import at, frame
 from tests.compare import tuples
 
 NOTES = struct(bed=BIGINT, note=STRING)
-BY_BED = Partitioning("bed_no", lambda: F.col("bed"))
 
 
 @pytest.fixture
@@ -37,51 +36,64 @@ def test_csv_keeps_every_digit_and_fraction_of_a_second(spark, out):
     assert tuples(read_csv(spark, out, "values", rows.schema)) == values
 
 
-def test_a_csv_with_other_columns_or_rows_fails_its_check(spark, out, notes):
-    write_csv(notes((1, "a"), (2, "b")), out, "notes")
-    check_csv(spark, out, "notes", NOTES, expected_rows=2)
-    with pytest.raises(LoadCheckError, match="3 rows were exported, 2 found"):
-        check_csv(spark, out, "notes", NOTES, expected_rows=3)
-    with pytest.raises(LoadCheckError, match="header"):
-        check_csv(spark, out, "notes", struct(note=STRING, bed=BIGINT), expected_rows=2)
+def test_a_failed_load_leaves_the_published_table(spark, out, notes, failing_notes):
+    write_csv(notes((1, "a"), (2, "b")), out, "export")
+    other_header = read_csv(spark, out, "export", struct(plot=BIGINT, note=STRING))
+    for note in ("first", "second", "third"):
+        catalog.replace_table(notes((1, note)), "notes", out)
+        with pytest.raises(Exception, match="lost"):
+            catalog.replace_table(failing_notes, "notes", out)
+        assert tuples(spark.sql("SELECT * FROM notes")) == [(1, note)]
+    with pytest.raises(LoadCheckError, match="3 rows were sent, 2 found"):
+        catalog.replace_table(read_csv(spark, out, "export", NOTES), "notes", out, expected_rows=3)
+    with pytest.raises(Exception, match="header"):
+        catalog.replace_table(other_header, "notes", out)
+    assert tuples(spark.table("notes")) == [(1, "third")]
 
 
-def test_a_commit_replaces_only_its_own_partitions(spark, out, notes):
-    table = SnapshotTable(spark, out, NOTES, BY_BED)
-    table.create_if_absent(notes((1, "old"), (2, "old")))
-    untouched_files = table.read(["1"]).inputFiles()
-    table.create_if_absent(notes((1, "ignored")))
-    table.merge(notes((2, "new")), lambda stored, batch: stored.union(batch))
-    assert tuples(table.read()) == [(1, "old"), (2, "new"), (2, "old")]
-    assert table.read(["1"]).inputFiles() == untouched_files
-
-
-@pytest.mark.parametrize("partitioning", [None, BY_BED])
-def test_a_failed_commit_leaves_the_old_table(spark, out, notes, failing_notes, partitioning):
-    table = SnapshotTable(spark, out, NOTES, partitioning)
+def test_a_failed_commit_leaves_the_old_table(spark, out, notes, failing_notes):
+    table = CommittedTable(spark, out, NOTES)
     table.replace(notes((1, "old")))
     with pytest.raises(Exception, match="lost"):
         table.replace(failing_notes)
-    assert tuples(table.read()) == [(1, "old")]
+    assert tuples(table.read()) == tuples(CommittedTable(spark, out, NOTES).read()) == [(1, "old")]
 
 
 def test_files_without_their_marker_are_not_part_of_the_table(spark, out, notes):
-    table = AppendTable(spark, out, NOTES, BY_BED)
-    table.append_once(notes((1, "cut short")), batch=5)
+    CommittedTable(spark, out, NOTES).append_once(notes((1, "cut short")), batch=5)
     next(Path(out).glob("commit-*/_SUCCESS")).unlink()
+    table = CommittedTable(spark, out, NOTES)
     assert table.read().isEmpty()
     for note in ("repeated", "repeated again"):
         table.append_once(notes((1, note)), batch=5)
     assert tuples(table.read()) == [(1, "repeated")]
 
 
+def test_commits_stay_few_over_many_batches(spark, out, notes, monkeypatch):
+    def newest(changes):
+        return changes.groupBy("bed").agg(F.max("note").alias("note"))
+
+    monkeypatch.setattr("envspark.sinks.committed.COMPACTED_AT_ONCE", 3)
+    table, folders = CommittedTable(spark, out, NOTES, resolve=newest), []
+    for batch in [*range(28), 5]:
+        table.append_once(notes((batch % 2, f"{batch:02d}")), batch)
+        table.compact()
+        folders.append(len(list(Path(out).iterdir())))
+    assert max(folders) <= 10
+    reopened = CommittedTable(spark, out, NOTES, resolve=newest)
+    assert [commit[:2] for commit in reopened.commits] == [(0, 26), (27, 27)]
+    assert tuples(reopened.read()) == [(0, "26"), (1, "27")]
+    assert reopened.changes().count() == 3
+
+
 def test_a_table_removes_only_the_outdated_commits_that_it_wrote_itself(spark, out, notes):
-    SnapshotTable(spark, out, NOTES).replace(notes((1, "of an earlier job")))
-    table = SnapshotTable(spark, out, NOTES)
+    CommittedTable(spark, out, NOTES).replace(notes((1, "of an earlier job")))
+    table = CommittedTable(spark, out, NOTES)
     for note in ("second", "third", "fourth"):
         table.replace(notes((1, note)))
-    assert table.commit_numbers() == [1, 3, 4]
-    assert len(table.superseded()) == 2
+    table.expire()
+    assert tuples(spark.read.parquet(*table.superseded())) == [(1, "of an earlier job")]
+    assert tuples(CommittedTable(spark, out, NOTES).read()) == [(1, "fourth")]
 
 
 def test_a_database_table_is_replaced_with_its_columns(spark, logs):
@@ -100,6 +112,15 @@ def test_a_load_with_a_wrong_row_count_is_repeated(spark, monkeypatch, logs):
     assert "10 rows instead of 5" in logs.text
 
 
+def test_a_load_that_stays_wrong_leaves_the_database_table(spark, monkeypatch):
+    trial = Database(database.EMBEDDED_URL)
+    stored = trial.replace_table(spark.range(2), "standing", "id")
+    monkeypatch.setattr(Database, "_count", lambda *_: 0)
+    with pytest.raises(LoadCheckError):
+        trial.replace_table(spark.range(5), "standing", "id")
+    assert tuples(stored) == [(0,), (1,)]
+
+
 def test_a_failed_load_is_logged_and_raised(spark, logs):
     with pytest.raises(Exception, match="not found"):
         Database("jdbc:derby:memory:absent").replace_table(spark.range(1), "numbers", "id")

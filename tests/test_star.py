@@ -12,7 +12,8 @@ from envspark.plans import star, star_reports
 from envspark.plans.inputs import archive
 from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, STAR_TABLES
 from envspark.sinks.catalog import replace_table
-from envspark.sinks.warehouse import IncrementalWarehouse, Warehouse
+from envspark.sinks.incremental import IncrementalWarehouse
+from envspark.sinks.warehouse import Warehouse
 from envspark.sources.tables import read_locations
 from tests.builders import air, at, frame, site, weather
 from tests.compare import assert_same_rows, run_sql, tuples
@@ -74,10 +75,45 @@ def test_loads_keep_their_keys_through_a_stop_late_runs_and_new_sites(
         stopped.add(2, staging.where("hour(run_at) = 1"), register)
 
     data(weather_hours=[weather(3, -1)], air_hours=[air(3, -1)], locations=[site(0), site(9)])
-    assert [star.star_catch_up(spark, folder, out).count() for _ in range(2)] == [4, 0]
+    for _ in range(2):
+        report = star.star_catch_up(spark, folder, schema="grown", output_dir=out)
+        assert tuples(report, "sum(first_load_facts)", "sum(added_facts)") == [(2, 4)]
 
-    warehouse = IncrementalWarehouse(spark, out)
-    times = tuples(warehouse.times.read(), "datetime_id", "timestamp_local")
+    times = tuples(spark.table(f"grown.{DIM_DATETIME}"), "datetime_id", "timestamp_local")
     assert times == [(1, at(5)), (2, at(6)), (3, at(4)), (4, at(7)), (5, at(3))]
-    assert tuples(warehouse.sites.read(), "env_id", "location_id") == [(1, 1), (2, 0), (3, 9)]
-    assert tuples(warehouse.facts.read(), "fact_id") == [(key,) for key in range(1, 7)]
+    sites = tuples(spark.table(f"grown.{DIM_LOCATION}"), "env_id", "location_id")
+    assert sites == [(1, 1), (2, 0), (3, 9)]
+    assert tuples(spark.table(f"grown.{FACT}"), "fact_id") == [(key,) for key in range(1, 7)]
+
+
+def test_catching_up_completes_a_partly_loaded_run_and_hour(spark, data, out):
+    folder = data(
+        weather_hours=[weather(0), weather(1), weather(site=9)],
+        air_hours=[air(0), air(site=9)],
+        locations=[site(1)],
+    )
+    register = read_locations(spark, folder)
+    IncrementalWarehouse(spark, out).catch_up(*archive(spark, folder), register)
+    report = star.star_catch_up(spark, data(air_hours=[air(0), air(1)]), output_dir=out)
+    assert tuples(report, "hour(date)", "first_load_facts", "added_facts") == [(0, 1, 1), (1, 0, 1)]
+    set_aside = spark.read.parquet(f"{out}/quarantine/unregistered_sites")
+    assert tuples(set_aside, "location_id") == [(9,)]
+
+
+@pytest.mark.parametrize("job", [star.star_dim_location, star.star_dim_datetime])
+def test_rebuilding_a_dimension_never_leaves_facts_with_other_keys(spark, data, out, job):
+    def with_site(number: int) -> str:
+        return data(
+            locations=[site(number)],
+            weather_hours=[weather(number, site=number)],
+            air_hours=[air(number, site=number)],
+        )
+
+    star.star_load_validation(spark, with_site(5), "rekeyed", out)
+    job(spark, with_site(7), "rekeyed", out)
+    rollup = star_reports.star_calendar_rollup(spark, data(), "rekeyed").where("level = 'all'")
+    assert tuples(rollup, "location_id", "fact_rows") == [(5, 1)]
+    assert tuples(spark.sql(f"SHOW PARTITIONS rekeyed.{FACT}")) == [("local_week=2026-04-27",)]
+
+    job(spark, with_site(1), "rekeyed", out)
+    assert not spark.catalog.tableExists(f"rekeyed.{FACT}")

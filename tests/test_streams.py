@@ -7,11 +7,11 @@ import pytest
 
 from envspark.definitions import definition
 from envspark.jobs import JOBS
-from envspark.schemas import FEEDS
+from envspark.schemas import AIR, FEEDS, WEATHER
 from envspark.streaming.runner import Pace
 from tests import awkward
-from tests.builders import air
-from tests.compare import assert_same_rows, run_sql
+from tests.builders import air, response, weather
+from tests.compare import assert_same_rows, run_sql, tuples
 
 STREAMS = [name for name in JOBS if name.startswith("stream_")]
 STREAMED_TABLES = [table for feed in FEEDS for table in (feed.hours_table, feed.responses_table)]
@@ -34,7 +34,8 @@ def forget_last_batch(out: str) -> None:
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_stream_in_batches_with_a_stop_between(spark, data, out, name):
+def test_stream_in_batches_with_a_stop_between(spark, data, out, monkeypatch, name):
+    monkeypatch.setattr("envspark.sinks.committed.COMPACTED_AT_ONCE", 2)
     first, second, third = deliveries(3)
     JOBS[name](spark, data(**first), out)
     forget_last_batch(out)
@@ -45,6 +46,31 @@ def test_stream_in_batches_with_a_stop_between(spark, data, out, name):
     assert len(list(Path(out).glob("checkpoints/*/commits/[0-9]*"))) == 3
 
 
+@pytest.mark.parametrize("name", sorted(set(STREAMS) - {"stream_weather_quality_monitor"}))
+def test_a_batch_writes_only_its_own_sites(spark, data, out, name):
+    def deliver(*sites: int) -> str:
+        return data(
+            weather_hours=[weather(site=site) for site in sites],
+            air_hours=[air(site=site) for site in sites],
+            weather_responses=[response(WEATHER, site=site) for site in sites],
+            air_responses=[response(AIR, site=site) for site in sites],
+        )
+
+    JOBS[name](spark, deliver(*range(30)), out)
+    JOBS[name](spark, deliver(77), out)
+    files = map(str, Path(out).glob("**/commit-00000001-*/**/part-*.parquet"))
+    assert tuples(spark.read.schema("location_id long").parquet(*files).distinct()) == [(77,)]
+
+
+def test_publishing_sets_unusable_responses_aside(spark, data, out):
+    failed = response(WEATHER, error="down")
+    folder = data(weather_responses=[failed] * 2, air_responses=[response(AIR, timezone="auto")])
+    assert JOBS["stream_forecast_publish"](spark, folder, out).isEmpty()
+    files = map(str, Path(out).glob("received/quarantine/**/part-*.parquet"))
+    reasons = spark.read.schema("status string").parquet(*files)
+    assert tuples(reasons) == [("bad_timezone",), ("request_failed",)]
+
+
 def test_with_an_interval_a_stream_waits_for_files_until_a_batch_fails(spark, data, out):
     def handle(_, number: int) -> None:
         if number == 1:
