@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's documents, storing each result as Parquet for the next."""
+    """Apply the stages to a data folder's documents, storing each result as Parquet."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir))
