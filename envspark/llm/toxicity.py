@@ -37,6 +37,9 @@ _HASH_BITS = 22
 _PORTION = 1 << 17
 _SMOOTHING = 1.0
 
+# The chi-squared value that an n-gram unrelated to the label exceeds once in a thousand times.
+_SIGNIFICANT = 10.83
+
 
 @dataclass(frozen=True)
 class Features:
@@ -101,7 +104,7 @@ def fit_toxicity(
     label_column: str = "toxic",
     max_examples: int = 50_000,
     max_features: int = 4096,
-    penalty: float = 10.0,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from the documents whose id has a label of 0 or 1.
 
@@ -111,7 +114,8 @@ def fit_toxicity(
 
     Null ids and other labels are ignored, and of an id's several labels the greater counts. A
     null text is empty, and repeated rows count once. Without examples of both classes, every text
-    gets one score: near 1 if there are only toxic ones, else near 0.
+    gets one score: near 1 if there are only toxic ones, else near 0. If no n-gram is significant,
+    that score is the share of toxic examples.
     """
     chosen = (
         labels.select(id_column, F.col(label_column).cast("double"))
@@ -156,14 +160,14 @@ def _gram_counts(examples: DataFrame) -> DataFrame:
 
 
 def _choose_features(counts: DataFrame, clean: int, toxic: int, most: int) -> Features:
-    """The n-grams with the greatest chi-squared statistic, with their smoothed ratios."""
+    """The significant n-grams with the greatest chi-squared values, with their smoothed ratios."""
     texts = F.col("clean") + F.col("toxic")
     gap = F.col("toxic") / toxic - F.col("clean") / clean
-    evidence = gap * gap / texts / (clean + toxic + 1 - texts)
+    evidence = gap * gap * clean * toxic * (clean + toxic) / texts / (clean + toxic + 1 - texts)
     # Both rates get the same smoothing, so that a rare n-gram leans to neither class.
     floor = 2 * _SMOOTHING / (clean + toxic)
     ratio = F.log((F.col("toxic") / toxic + floor) / (F.col("clean") / clean + floor))
-    best = counts.where(gap != 0).orderBy(evidence.desc(), "hash").limit(most)
+    best = counts.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), "hash").limit(most)
     hashes, ratios = best.select("hash", ratio).toArrow().columns
     return Features(hashes.to_numpy(), ratios.to_numpy())
 
