@@ -72,7 +72,13 @@ def fit_weights(
         .agg(F.sum(F.col("inside").cast("long") * F.col("tokens")), F.sum("tokens"))
         .collect()
     )
-    return {**default_weights(), **{row[:3]: _weight(row[:3], *row[3:]) for row in totals}}
+    weights = dict(default_weights())
+    for row in totals:
+        feature, learned = row[:3], _weight(row[:3], *row[3:])
+        # Pages that declare their article are only a biased sample of those that don't.
+        is_borrowed = row.place == "undeclared" and not article_span
+        weights[feature] = (weights[feature] + learned) / 2 if is_borrowed else learned
+    return weights
 
 
 def default_weights() -> Weights:
@@ -84,7 +90,8 @@ def main_text(html: Column | str, weights: Weights) -> Column:
     """The article of each whole page, without markup and without furniture in or around it.
 
     Character references are decoded, white space within a block becomes one space, and blocks are
-    joined by a blank line. A page that is null, empty or all furniture gives the empty text.
+    joined by a blank line. Two line breaks in a row also end a block. A page that is null, empty
+    or all furniture gives the empty text.
     """
 
     def extract(pages: pa.Array) -> pa.Array:
@@ -112,14 +119,16 @@ def _article(html: str, weights: Weights) -> str:
         weights[_place(token, page.article), *_kind(token)] * _size(token) for token in tokens
     )
     # The region counts in whole blocks, as it may start or end at a tag inside one.
-    blocks, parts, chosen = [], [], False
+    blocks, parts, chosen, after_break = [], [], False, False
     for place, (_, element, text, words) in enumerate(tokens):
         if text is not None:
             parts.append(unescape(text))
             chosen |= words > 0 and region.start <= place < region.stop
-        elif element.name == "br":
+            after_break &= not words
+        elif element.name == "br" and not after_break:
             parts.append(" ")
-        elif element.name in BLOCKS:
+            after_break = True
+        elif element.name == "br" or element.name in BLOCKS:
             blocks += [parts] * chosen
             parts, chosen = [], False
     texts = (" ".join("".join(block).split()) for block in blocks + [parts] * chosen)
