@@ -6,7 +6,7 @@ import argparse
 import inspect
 import logging
 import typing
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from envspark.errors import ConfigurationError, LoadCheckError
@@ -28,9 +28,9 @@ _CONVERTERS = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run the job named in the arguments and return the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     _set_up_logging(options.pop("log_file"))
     if "interval" in options:
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     spark = build_session(f"envspark {name}")
     try:
-        result = JOBS[name](spark, **options)
+        result = jobs[name](spark, options.pop("data_dir"), **options)
     except (ConfigurationError, LoadCheckError) as error:
         log.error("%s stopped: %s", name, error)
         return 1
@@ -50,11 +50,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """One subcommand per job, with an option for each of the job's parameters."""
     parser = argparse.ArgumentParser(prog="envspark", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder that holds the input tables")
