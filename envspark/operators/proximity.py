@@ -56,8 +56,8 @@ def neighbourhoods(seekers: DataFrame, sites: DataFrame, radius_km: float) -> Ne
     reaches = visits.select("seeker_id", "cell").toDF("location_id", "group_id")
     cells = F.array(*(_cell(radius_km, depth) for depth in depths))
     members = sites.select("location_id", F.explode(cells).alias("group_id"))
-    reached = reaches.select("group_id").distinct()
-    return Neighbourhoods(reaches, scratch_table(members.join(reached, "group_id", "left_semi")))
+    reached = members.join(reaches.select("group_id").distinct(), "group_id", "left_semi")
+    return Neighbourhoods(reaches, scratch_table(reached.select(*members.columns)))
 
 
 def nearest_within(

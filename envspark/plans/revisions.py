@@ -16,7 +16,7 @@ from envspark.operators.series import carry
 from envspark.schemas import FEEDS, RUN, RUN_HOUR, SITE_HOUR, WEATHER, WEATHER_FLAGS, Feed
 from envspark.sinks.files import write_parquet
 from envspark.sources.tables import read_hours
-from envspark.workspace import output_folder
+from envspark.workspace import output_folder, scratch_table
 
 NEAR_LEAD_HOURS = 72
 
@@ -62,17 +62,16 @@ def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_to_run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each run changed the site's previous weather forecast."""
-    weather = read_hours(spark, data_dir, WEATHER)
+    rain = as_flag(RULES.raises("rain_expected_flag")).alias("rain")
+    weather = read_hours(spark, data_dir, WEATHER).select(*RUN_HOUR, "temperature_2m", rain)
+    hours = scratch_table(distinct_hours(weather))
     successions = carry(
-        weather.select(*RUN).distinct(),
+        hours.select(*RUN).distinct(),
         time="run_at",
         values={"previous_run_at": F.col("run_at")},
         include_own=False,
         block=DAY,
     ).where(F.isnotnull("previous_run_at"))
-    hours = distinct_hours(weather).select(
-        *RUN_HOUR, "temperature_2m", as_flag(RULES.raises("rain_expected_flag")).alias("rain")
-    )
     previous = hours.withColumnsRenamed(
         {name: f"previous_{name}" for name in ("run_at", "temperature_2m", "rain")}
     )

@@ -39,6 +39,9 @@ class Warehouse:
     schema: str
     folder: str
 
+    def __post_init__(self) -> None:
+        catalog.check_table_name(self.schema)
+
     def table(self, name: str) -> DataFrame:
         """A stored table. Raises if its columns differ from the declared ones."""
         stored = self.spark.table(f"{self.schema}.{name}").drop(FACT_WEEK)

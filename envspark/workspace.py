@@ -104,13 +104,14 @@ def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
 
     Spark otherwise keeps them until a garbage collection, so the steps of a job would add up.
     """
-    before = spark.conf.get(_FREE_SHUFFLES)
+    if spark.conf.get(_FREE_SHUFFLES) == "true":
+        yield
+        return
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         yield
     finally:
-        if before != "true":
-            spark.conf.set(_FREE_SHUFFLES, before)
+        spark.conf.set(_FREE_SHUFFLES, "false")
 
 
 def observed(rows: DataFrame, /, **metrics: Column) -> tuple[DataFrame, Observation]:
