@@ -179,6 +179,18 @@ def test_only_the_bad_input_is_quarantined(spark, data, out, name, place, column
     assert tuples(spark.read.parquet(f"{out}/quarantine/{place}"), column) == [(reason,)]
 
 
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("weather_flag_history", "weather_flag_history"),
+        ("temperature_bias_by_site", "temperature_bias"),
+    ],
+)
+def test_a_result_is_stored_as_a_table(spark, awkward_dir, out, name, table):
+    result = JOBS[name](spark, awkward_dir, output_dir=out)
+    assert_same_rows(spark.read.parquet(f"{out}/{table}"), result)
+
+
 @pytest.mark.parametrize("job", [drop_duplicate_hours, stream_current_air_table])
 def test_a_partitioned_archive_reads_like_a_plain_one(spark, awkward_dir, tmp_path, job):
     for feed in FEEDS:

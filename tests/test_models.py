@@ -1,5 +1,6 @@
 """The models beat simple guesses on hours that they have never seen, and cope with odd input."""
 
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -107,9 +108,10 @@ def test_held_out_labels_never_reach_a_prediction(spark, tmp_path, site, job):
 
 
 @pytest.mark.parametrize("job", OUTPUTS)
-def test_missing_and_implausible_inputs_still_give_a_prediction(spark, awkward_dir, job):
-    predictions = job(spark, awkward_dir).toPandas()[OUTPUTS[job]]
+def test_missing_and_implausible_inputs_still_give_a_prediction(spark, awkward_dir, out, job):
+    predictions = job(spark, awkward_dir, output_dir=out).toPandas()[OUTPUTS[job]]
     assert len(predictions) and np.isfinite(predictions).all()
+    assert Path(out, "models", job.__name__.removesuffix("_model"), "metadata").exists()
 
 
 @pytest.mark.parametrize("job", OUTPUTS)

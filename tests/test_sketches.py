@@ -37,9 +37,11 @@ def test_measure_quantiles(spark, any_dir):
             assert_quantiles(values, estimates, error=0.005)
 
 
-def test_monthly_air_index_percentiles(spark, any_dir):
+def test_monthly_air_index_percentiles(spark, any_dir, out):
     indices = sorted_values(any_dir, definition("air_indices_by_period"), "location_id, period")
-    report = sketches.approx_monthly_aqi_percentiles(spark, any_dir).collect()
+    from_summaries = sketches.approx_monthly_aqi_percentiles(spark, any_dir, output_dir=out)
+    assert all(out in file for file in from_summaries.inputFiles())
+    report = from_summaries.collect()
     assert sorted(row[:2] for row in report) == sorted(indices)
     for row in report:
         values = indices[row[:2]]
