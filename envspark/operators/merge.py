@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from typing import Literal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from envspark.functions.scores import RULES, Rules
@@ -29,21 +29,24 @@ def join_feeds(weather: DataFrame, air: DataFrame, keys: list[str]) -> DataFrame
 
 
 def merge_feeds(
-    weather: DataFrame, air: DataFrame, on: Literal["date", "valid_at"] = "date"
+    weather: DataFrame,
+    air: DataFrame,
+    on: Literal["date", "valid_at"] = "date",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Every pair of a weather and an air row of one run and hour. Repeated rows multiply.
 
     The key spreads a busy site over all tasks. A pass over the keys finds the hours with very many
     pairs. Of those, only the distinct rows are joined, and all tasks share in repeating them.
+    A caller that has their :func:`pair_counts` already can spare that pass.
     """
     keys = [*RUN, on]
     sides = {
         "weather": weather.withColumn("weather_valid_at", F.col("valid_at")),
         "air": air.select(*keys, F.col("valid_at").alias("air_valid_at"), *AIR.measures),
     }
-    pairs = F.col("weather_rows") * F.col("air_rows")
-    crowded = hour_presence(weather, air, keys).where(pairs > COPIES_PER_BLOCK)
-    hot = F.broadcast(crowded.orderBy(pairs.desc(), *keys).limit(HOT_KEYS).select(*keys))
+    crowded = (counts or pair_counts(weather, air, keys)).where(is_crowded())
+    hot = F.broadcast(crowded.orderBy(F.desc("pairs"), *keys).limit(HOT_KEYS).select(*keys))
 
     def counted(feed: str) -> DataFrame:
         rows = sides[feed].join(hot, keys, "left_semi")
@@ -51,10 +54,16 @@ def merge_feeds(
 
     columns = [*RUN_LOCAL_HOUR, *INSTANTS, *MEASURES]
     ordinary = join_feeds(*(side.join(hot, keys, "left_anti") for side in sides.values()), keys)
-    repeated = join_feeds(*map(counted, sides), keys).select(*columns, pairs.alias("copies"))
+    copies = F.col("weather_rows") * F.col("air_rows")
+    repeated = join_feeds(*map(counted, sides), keys).select(*columns, copies.alias("copies"))
     return ordinary.select(*columns).union(expand_copies(repeated))
 
 
+def is_crowded() -> Column:
+    """Whether an hour of :func:`pair_counts` has more pairs than one task should make at once."""
+    return F.col("pairs") > COPIES_PER_BLOCK
+
+
 def scored_hours(weather: DataFrame, air: DataFrame, rules: Rules = RULES) -> DataFrame:
     """The merged rows with scores and flags, before any cleaning."""
     return add_scores_and_flags(merge_feeds(weather, air).drop(*INSTANTS), rules)
@@ -109,8 +118,7 @@ def hour_presence(weather: DataFrame, air: DataFrame, keys: list[str]) -> DataFr
     )
 
 
-def pair_counts(weather: DataFrame, air: DataFrame) -> DataFrame:
+def pair_counts(weather: DataFrame, air: DataFrame, keys: list[str] = RUN_LOCAL_HOUR) -> DataFrame:
     """How many ``pairs`` the merge has for each run and local hour, without making them."""
     pairs = F.col("weather_rows") * F.col("air_rows")
-    shared = hour_presence(weather, air, RUN_LOCAL_HOUR).where(pairs > 0)
-    return shared.select(*RUN_LOCAL_HOUR, pairs.alias("pairs"))
+    return hour_presence(weather, air, keys).where(pairs > 0).select(*keys, pairs.alias("pairs"))

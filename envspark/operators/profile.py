@@ -30,7 +30,7 @@ def summarize_numbers(rows: DataFrame, columns: Sequence[str], weight: str) -> D
     scale = F.when(F.col("place").isin(times), value / 3600).otherwise(F.log(F.abs(value)) * 200)
     bins = (
         _cells(rows, columns, weight)
-        .groupBy("place", F.signum(value), F.floor(scale))
+        .groupBy("place", 2 * F.floor(scale) + (value < 0).cast("long"))
         .agg(*_moments(value, F.col(weight)))
     )
     means = F.col("total") / F.col("count")

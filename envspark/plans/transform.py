@@ -5,18 +5,24 @@ from __future__ import annotations
 import logging
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from envspark.functions.expressions import count_nulls, sum_or_zero
+from envspark.functions.expressions import built_once, count_nulls, sum_or_zero, total
 from envspark.functions.scores import RULES, Rules
 from envspark.operators.cleaning import count_copies, distinct_hours, fill_gaps, fill_scored_hours
-from envspark.operators.merge import distinct_scored_hours, merge_feeds, pair_counts, scored_hours
+from envspark.operators.merge import (
+    distinct_scored_hours,
+    is_crowded,
+    merge_feeds,
+    pair_counts,
+    scored_hours,
+)
 from envspark.operators.profile import PROFILED_COLUMNS, profile_numbers, summarize_numbers
 from envspark.operators.reshape import normalize_columns
 from envspark.plans.inputs import archive
 from envspark.reporting import as_text
-from envspark.schemas import AIR, RUN, RUN_HOUR, SCORED_HOURS, WEATHER
+from envspark.schemas import AIR, MEASURES, RUN, RUN_HOUR, SCORED_HOURS, SCORES, WEATHER
 from envspark.sources.tables import read_hours
 from envspark.workspace import observed, scratch_table
 
@@ -38,10 +44,23 @@ def transform(
     distinct = distinct_scored_hours(normalize_columns(weather), normalize_columns(air), rules)
     if diagnostics == "none":
         return fill_scored_hours(distinct)
-    counted, metrics = observed(distinct, merged=sum_or_zero("copies"), kept=F.count("*"))
-    distinct = scratch_table(counted)
-    _log_diagnostics(_PROFILERS[diagnostics](distinct, PROFILED_COLUMNS, "copies"), **metrics.get)
-    return fill_scored_hours(distinct)
+    # The result is stored with a note of its gaps, from which the profile gets the unfilled rows.
+    gaps, unfilled = _gap_marks()
+    filled = fill_scored_hours(distinct.withColumns({"gaps": gaps, "weight": F.col("copies")}))
+    counted, metrics = observed(filled, merged=sum_or_zero("weight"), kept=F.count("*"))
+    cleaned = scratch_table(counted)
+    profile = _PROFILERS[diagnostics](cleaned.withColumns(unfilled), PROFILED_COLUMNS, "weight")
+    _log_diagnostics(profile, **metrics.get)
+    return cleaned.drop("gaps", "weight")
+
+
+@built_once
+def _gap_marks() -> tuple[Column, dict[str, Column]]:
+    """A bit for each null measure or score, and those columns with the ``gaps`` put back."""
+    bits = {name: 1 << place for place, name in enumerate((*MEASURES, *SCORES))}
+    gaps = total(F.isnull(name).cast("long") * bit for name, bit in bits.items())
+    was_present = {name: F.col("gaps").bitwiseAND(bit) == 0 for name, bit in bits.items()}
+    return gaps, {name: F.when(was_present[name], F.col(name)) for name in bits}
 
 
 def _log_diagnostics(profile: DataFrame, merged: int, kept: int) -> None:
@@ -62,9 +81,10 @@ def transform_clean_hours(
 def merge_feeds_local_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair weather with air quality and pollen on the local hour, where both feeds have it."""
     weather, air = archive(spark, data_dir)
-    (merged_rows,) = pair_counts(weather, air).agg(sum_or_zero("pairs")).first()
-    log.info("The merge gives %d rows", merged_rows)
-    return merge_feeds(weather, air)
+    counts, metrics = observed(pair_counts(weather, air), merged=sum_or_zero("pairs"))
+    crowded = scratch_table(counts.where(is_crowded()))
+    log.info("The merge gives %d rows", metrics.get["merged"])
+    return merge_feeds(weather, air, counts=crowded)
 
 
 def hourly_scores_and_flags(spark: SparkSession, data_dir: str) -> DataFrame:
