@@ -32,11 +32,12 @@ _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form label menu nav object select svg video".split()
 )
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner "
+    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog aside banner "
     "breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies "
-    "dialog discussion footer gdpr masthead menu modal nav navbar navigation newsletter notice "
-    "pager pagination popup promo related replies reply respond share sharing sidebar signup "
-    "social sponsor sponsored subscribe toolbar widget".split()
+    "copyright dialog discussion foot footer gdpr masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo rail recommended related replies reply "
+    "respond responses share sharing sidebar signup social sponsor sponsored subscribe teaser "
+    "toolbar topbar trending widget".split()
 )
 # After these words, a class tells what an element contains or is about, not what it is.
 _QUALIFIERS = frozenset("and category has no tag with without".split())

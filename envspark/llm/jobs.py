@@ -117,7 +117,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_bytes: int = 100)
     """Cut every passage that repeats an earlier one, and report what each document loses."""
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     removed = F.reduce(
-        "repeated_spans", F.lit(0).cast("long"), lambda sum, span: sum + span.end - span.start
+        "repeated_spans", F.lit(0).cast("long"), lambda size, span: size + span.end - span.start
     )
     return with_repeated_spans(documents, min_bytes).select(
         "doc_id",

@@ -47,8 +47,9 @@ def fit_weights(
     """Learn each feature's weight from all labelled pages.
 
     ``article_span`` names two columns: the character offsets where a page's article starts and
-    ends. Without it, pages with an ``article`` or ``main`` element label themselves. Each page
-    also counts as if it declared nothing, which trains the weights for pages that don't.
+    ends. Without it, pages with an ``article`` element label themselves. Each page also counts as
+    if it declared nothing, which trains the weights for pages that don't.
+
     Pages without a label are skipped; with none at all, the result is :func:`default_weights`.
     """
 
@@ -147,14 +148,13 @@ def _scored_tokens(tokens: list[Token]) -> list[Token]:
 
 def _count_page(html: str, span: list[int], counts: Counter[tuple[Feature, bool]]) -> None:
     page = tokenize(html)
-    if not span and not page.article:
+    if not span and not (page.article and page.article.role == "article"):
         return
     start, end = span or (page.article.start, page.article.end)
     for token in _scored_tokens(page.tokens):
         kind, size, inside = _kind(token), _size(token), start <= token.start < end
-        counts[("undeclared", *kind), inside] += size
-        if page.article:
-            counts[(_place(token, page.article), *kind), inside] += size
+        for place in {"undeclared", _place(token, page.article)}:
+            counts[(place, *kind), inside] += size
 
 
 def _size(token: Token) -> int:
@@ -162,9 +162,10 @@ def _size(token: Token) -> int:
 
 
 def _place(token: Token, article: Element | None) -> str:
-    if not article:
-        return "undeclared"
-    return "inside" if article.start <= token.start < article.end else "outside"
+    """A ``main`` element only rules out what lies outside it, as it may hold much else."""
+    if article and not article.start <= token.start < article.end:
+        return "outside"
+    return "inside" if article and article.role == "article" else "undeclared"
 
 
 def _kind(token: Token) -> tuple[str, str]:

@@ -20,6 +20,7 @@ LINKS = "<ul>" + "<li><a href='/a'>some link</a></li>" * 6 + "</ul>"
 LAYOUTS = [
     f"<header><h1>Site</h1></header><nav>{LINKS}</nav><article>{BODY}</article><p>{REMARK}</p>",
     f"<main>{BODY}<section id=comments><article><p>{REMARK}</article></section></main><p>Imprint",
+    f"<p>{REMARK}</p><main><div>{LINKS}</div><div>{BODY}</div>{LINKS}</main>",
     f"<div id=topMenu>{LINKS}</div><div>{BODY}</div><div class=comment-list><p>{REMARK}</div>",
     f"<div><div>{LINKS}</div><div>Sign in</div></div><div>{BODY}</div><div>{LINKS}</div>(c) Us",
     f"<body class=has-sidebar><form><div class=sidebar-layout>{BODY}<aside>Tip</aside></form>",
