@@ -1,81 +1,101 @@
 """Burrows-Wheeler transforms of shards, and their merge by interleave refinement.
 
 A shard is read as a ring, so it needs no end marker and may hold any bytes. The merge follows Holt
-and McMillan, "Merging of multi-string BWTs with applications" (2014). As in Egidi and Manzini,
-"Lightweight BWT and LCP merging via the Gap algorithm" (2017), it skips settled rows and learns
-the common prefixes on the way.
+and McMillan, "Merging of multi-string BWTs with applications" (2014): a pass reads the rows in the
+current interleave and deals them out by what precedes them, which gives an interleave that is
+right to a greater depth. Their passes step back one byte. Here the blocks that a pass has told
+apart name longer strings, so the next pass can step back over a whole such string.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 
 from envspark.llm.arrays import offsets_of, run_heads
 
 
+class _Stride(NamedTuple):
+    """By row: the rank of its suffix's first ``size`` bytes, and the row that many bytes back."""
+
+    size: int
+    name: np.ndarray
+    back: np.ndarray
+
+
+class Merged(NamedTuple):
+    """The row at each merged place. Rows are numbered through all the transforms."""
+
+    interleave: np.ndarray
+    depth: int
+    strides: list[_Stride]
+
+    def common_prefixes(self, rows: np.ndarray) -> np.ndarray:
+        """The bytes, up to ``depth``, that each row's suffix shares with that of the row before."""
+        common = np.zeros(len(rows), np.int64)
+        first, second = rows[:-1], rows[1:]
+        ahead, every_row = np.empty_like(self.interleave), np.arange(len(self.interleave))
+        for size, name, back in reversed(self.strides):
+            ahead[back] = every_row
+            agree = name.take(first) == name.take(second)
+            common[1:] += agree * size
+            first, second = (np.where(agree, ahead.take(row), row) for row in (first, second))
+        return np.minimum(common, self.depth)
+
+
 def transform(shard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The transform of a shard's bytes, and its suffix array: where the suffix of each row starts.
+    """The transform of a shard of under 2 MB, and its suffix array: where each row's suffix starts.
 
-    Each round packs as many ranks into one sort key as fit, multiplying the sorted depth.
+    Each pass packs as many ranks into one sort key as fit, multiplying the sorted depth.
     """
-    rank, depth, bits = shard.astype(np.uint64), 1, 8
+    starts, start_bits = np.arange(len(shard)), len(shard).bit_length()
+    rank, rank_bits, depth = shard.astype(np.int64), 8, 1
     while True:
-        key = rank.copy()
-        for part in range(1, 64 // bits):
-            key <<= bits
-            key |= np.roll(rank, -part * depth)
-        depth *= 64 // bits
-        suffixes = np.argsort(key)
-        ranks = np.cumsum(run_heads(key[suffixes]))
+        key, ring = rank.copy(), np.tile(rank, 2)
+        parts = (63 - start_bits) // rank_bits
+        for part in range(1, parts):
+            key <<= rank_bits
+            key |= ring[part * depth % len(shard) :][: len(shard)]
+        key = np.sort(key << start_bits | starts)
+        suffixes, depth = key & (1 << start_bits) - 1, depth * parts
+        ranks = np.cumsum(run_heads(key >> start_bits))
         if ranks[-1] == len(shard) or depth >= len(shard):
             return shard[suffixes - 1], suffixes
-        rank[suffixes] = ranks - 1
-        bits = int(ranks[-1]).bit_length()
+        rank[suffixes], rank_bits = ranks, int(ranks[-1]).bit_length()
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave the shards' rows into the order of their suffixes' first ``depth`` bytes.
+def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
+    """Interleave the shards' rows into the order of their suffixes' first ``depth`` bytes or more.
 
-    Rows are numbered through all the transforms. Returns the row at each merged place, and the
-    number of bytes, up to ``depth``, that its suffix shares with the one before it. Only the
-    transforms are read: no suffixes are compared.
+    Only the transforms are read, and no suffixes are compared.
     """
-    symbols = np.concatenate(transforms)
-    longer = _last_to_first(transforms)
-    interleave = np.arange(len(symbols))
-    common = np.full(len(symbols), depth, np.int32)
-
-    # `rows` are in order by `known` bytes, and those with one `block` number agree in them all.
-    # The unsettled rows, which still share their block, lie at `places`.
-    rows, places = interleave.copy(), interleave.copy()
-    block = np.zeros(len(symbols), np.int32)
-    unsettled, was_head = np.ones(len(symbols), bool), np.zeros(len(symbols), bool)
-    for known in range(depth):
-        extended = longer[rows]
-        needed = np.flatnonzero(unsettled[extended])
-        symbol = symbols[rows[needed]]
-        by_symbol = np.argsort(symbol, kind="stable")
-        order = needed[by_symbol]
-        rows, head = extended[order], run_heads(symbol[by_symbol], block[order])
-
-        interleave[places] = rows
-        common[places[head > was_head]] = known
-        block = np.cumsum(head, dtype=np.int32)
-        alone = head & np.append(head[1:], True)
-        unsettled[rows[alone]] = False
-        shared = np.flatnonzero(~alone)
-        if not len(shared):
-            break
-        places, was_head = places[shared], head[shared]
-    return interleave, common
+    symbols, back = np.concatenate(transforms), _last_to_first(transforms)
+    number = np.min_scalar_type(len(symbols))
+    first_bytes = np.empty_like(symbols)
+    first_bytes[back] = symbols
+
+    interleave = back[np.argsort(symbols, kind="stable")]
+    block, strides = first_bytes[interleave], [_Stride(1, first_bytes, back)]
+    while True:
+        size, name, back = strides[-1]
+        extended = back.take(interleave)
+        preceding = name.take(extended)
+        dealt = np.argsort(preceding, kind="stable")
+        interleave = extended.take(dealt)
+        if 2 * size > depth:
+            return Merged(interleave, depth, strides)
+        block = np.cumsum(run_heads(preceding.take(dealt), block.take(dealt)), dtype=number)
+        name = np.empty_like(block)
+        name[interleave] = block
+        strides.append(_Stride(2 * size, name, back.take(back)))
 
 
 def _last_to_first(transforms: Sequence[np.ndarray]) -> np.ndarray:
     """For each row, the row of its shard whose suffix starts one byte earlier."""
     offsets = offsets_of([len(symbols) for symbols in transforms])
-    longer = np.empty(offsets[-1], np.int64)
+    back = np.empty(offsets[-1], np.int64)
     for symbols, offset in zip(transforms, offsets[:-1], strict=True):
-        longer[offset + np.argsort(symbols, kind="stable")] = offset + np.arange(len(symbols))
-    return longer
+        back[offset + np.argsort(symbols, kind="stable")] = offset + np.arange(len(symbols))
+    return back

@@ -41,17 +41,18 @@ _DOCUMENT = ("id", "variant")
 _RUNS = "id long, variant long, start int, windows int"
 _SPANS = "array<struct<start: int, end: int>>"
 _LAST_ID = 2**63 - 1
+_LONGEST_WINDOW = 100_000
 
 # Anchor lengths as shares of the window. Segments under a crowded anchor move on to the next one.
 _ANCHOR_SHARES = (0.32, 0.64, 0.88, 1.0)
 
-_SCAN_BYTES = 1 << 16
-_SHARD_BYTES = (1 << 16) - 1
-_MERGE_BYTES = 3 * _SHARD_BYTES
+_SCAN_BYTES = 1 << 14
+_SHARD_BYTES = 8_000
+_MERGE_BYTES = 30_000
 
 
 class _Segments(NamedTuple):
-    """Each segment's text, its start there, its windows and anchor, and if that recurs within it."""
+    """Each segment's text, its start there, its windows and anchor, and if that recurs in it."""
 
     text: np.ndarray
     start: np.ndarray
@@ -79,8 +80,8 @@ def with_repeated_spans(
     id comes last. Rows with the same id and text are one document and get the same spans; other
     rows that share an id are ordered by a hash of their texts.
     """
-    if min_bytes < 1:
-        raise ValueError("min_bytes must be positive")
+    if not 1 <= min_bytes <= _LONGEST_WINDOW:
+        raise ValueError(f"min_bytes must be from 1 to {_LONGEST_WINDOW}")
     text = text_or_empty(text_column)
     key = F.struct(
         F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)).alias("id"),
@@ -120,7 +121,9 @@ def drop_repeated_passages(
     A text without spans stays as it is, even if null. A row goes if its spans leave nothing.
     """
     wrapped = documents.select(
-        F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"), F.struct("*").alias("row")
+        F.col(id_column).alias("doc_id"),
+        F.col(text_column).alias("text"),
+        F.struct("*").alias("row"),
     )
     whole = F.size("repeated_spans") == 0
     return (
@@ -190,23 +193,16 @@ def _with_repeated_anchor(anchored: DataFrame) -> DataFrame:
 
 def _cut_out(suspects: DataFrame, texts: DataFrame, window: int) -> DataFrame:
     """The suspect segments with their bytes."""
+
+    def with_bytes(run: Column) -> Column:
+        part = F.substring("bytes", run.start + 1, run.windows + window - 1)
+        return F.struct(run.start.alias("start"), run.anchor.alias("anchor"), part.alias("bytes"))
+
     return (
         suspects.groupBy(*_DOCUMENT)
         .agg(F.collect_set(F.struct("start", "windows", "anchor")).alias("segments"))
         .join(texts, list(_DOCUMENT))
-        .select(
-            *_DOCUMENT,
-            F.inline(
-                F.transform(
-                    "segments",
-                    lambda run: F.struct(
-                        run.start.alias("start"),
-                        run.anchor.alias("anchor"),
-                        F.substring("bytes", run.start + 1, run.windows + window - 1).alias("bytes"),
-                    ),
-                )
-            ),
-        )
+        .select(*_DOCUMENT, F.inline(F.transform("segments", with_bytes)))
     )
 
 
@@ -241,7 +237,7 @@ def _earliest_copies(segments: DataFrame) -> DataFrame:
 
 def _cut_anew(segments: DataFrame, window: int, share: float) -> DataFrame:
     def cut_anew(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows in text_portions(batches, "bytes", _MERGE_BYTES):
+        for rows in text_portions(batches, "bytes", 1 << 18):
             row, skipped, windows, anchors, _ = _segments(rows["bytes"], window, share)
             whole = {name: rows[name].take(row) for name in (*_DOCUMENT, "start")}
             parts = {"windows": windows, "skipped": skipped, "anchor": anchors}
@@ -281,20 +277,22 @@ def _earliest_windows(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
         symbols, starts = burrows_wheeler.transform(data[first : offsets[shard.stop]])
         transforms.append(symbols)
         suffixes.append(first + starts)
-    interleave, common = burrows_wheeler.merge(transforms, window)
+    index = burrows_wheeler.merge(transforms, window)
 
     # Suffixes that run past their segment's end within a window take no part.
     segment, skipped = ragged(np.diff(offsets) - window + 1)
     window_at = np.full(len(data), -1)
     window_at[offsets[segment] + skipped] = np.arange(len(segment))
-    merged = window_at[np.concatenate(suffixes)[interleave]]
-    intervals, sizes = runs(np.cumsum(common < window)[merged >= 0])
-    merged = merged[merged >= 0]
+    merged = window_at[np.concatenate(suffixes)[index.interleave]]
+    whole = np.flatnonzero(merged >= 0)
+    intervals, sizes = runs(np.cumsum(index.common_prefixes(index.interleave[whole]) < window))
+    merged = merged[whole]
 
     document = np.cumsum(run_heads(*(segments[name].to_numpy() for name in _DOCUMENT)))
     start = segments["start"].to_numpy()[segment] + skipped
     position = (document[segment] << 32 | start)[merged]
-    earliest = np.sort(merged[position == np.repeat(np.minimum.reduceat(position, intervals), sizes)])
+    least = np.repeat(np.minimum.reduceat(position, intervals), sizes)
+    earliest = np.sort(merged[position == least])
 
     heads, lengths = runs(segment[earliest], earliest - np.arange(len(earliest)))
     heads = earliest[heads]
