@@ -96,7 +96,9 @@ def with_repeated_spans(
 
         with temporary_table(_anchored_runs(texts, min_bytes, _ANCHOR_SHARES[0])) as anchored:
             suspects = stored(_with_repeated_anchor(anchored))
-        segments = _uncrowded(_cut_out(suspects, texts, min_bytes), min_bytes, crowd, stored)
+        # Stored in between, the texts and their segments aren't on the shuffle disks together.
+        occurrences = stored(_cut_out(suspects, texts, min_bytes))
+        segments = _uncrowded(occurrences, min_bytes, crowd, stored)
         spans = scratch_table(_spans(suspects, _first_occurrences(segments, min_bytes), min_bytes))
 
     rows = documents.select(key.alias("key"), F.struct("*").alias("row"))
