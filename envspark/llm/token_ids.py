@@ -2,71 +2,100 @@
 
 from __future__ import annotations
 
+import os
+import string
 from functools import cached_property
-from itertools import islice
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
-from envspark.llm.arrays import offsets_of
-from envspark.llm.batches import joined_bytes, python_values
+from envspark.llm.batches import binary_array, joined_bytes, python_values
 
 TOKEN_ID = np.dtype("<u4")
 
-_CACHED_WORDS = 700_000
+_CACHED_WORDS = 600_000
 _LONGEST_CACHED = 40
-_WORDS_PER_CALL = 1000
+_WORDS_PER_CALL = 500
+
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 
 
 class Encoder:
     """A tokenizer that can be broadcast. Each worker builds its own from the JSON definition.
 
     With ``by_word``, a worker encodes each distinct word only once, which is several times faster.
-    That is right only for tokenizers that drop white space and never join across it.
+    That is right only for tokenizers that drop white space, never join across it, and never join
+    a letter with a full stop or comma after it.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
         self._definition, self._by_word = definition, by_word
-        self._known: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets between the texts."""
-        if not self._by_word:
-            encoded = [self._ids(text) for text in python_values(texts)]
-            return np.concatenate(encoded), offsets_of([len(ids) for ids in encoded])
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().cast(pa.binary()).dictionary_encode()
-        distinct = self._word_ids(python_values(words.dictionary))
-        ids, ends = joined_bytes(distinct.take(words.indices))
-        return ids.view(TOKEN_ID), ends[split.offsets.to_numpy()] // TOKEN_ID.itemsize
-
-    def _word_ids(self, words: list[bytes]) -> pa.Array:
+        if self._by_word:
+            split = pc.ascii_split_whitespace(_with_stops_set_off(texts))
+            words, firsts = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+            packed = self._word_ids(python_values(words.dictionary)).take(words.indices)
+        else:
+            packed, firsts = pa.array(self._each(python_values(texts))), slice(None)
+        ids, offsets = joined_bytes(packed)
+        return ids.view(TOKEN_ID), offsets[firsts] // TOKEN_ID.itemsize
+
+    def _word_ids(self, words: list[str]) -> pa.Array:
         """Each word's ids, as bytes."""
         encoded = list(map(self._known.get, words))
-        unknown = (place for place, ids in enumerate(encoded) if ids is None)
-        separator = self._tokenizer.token_to_id("\n")
-        while places := list(islice(unknown, _WORDS_PER_CALL)):
-            ids = self._ids(b"".join([words[place] + b"\n" for place in places]).decode())
-            packed, start = ids.tobytes(), 0
-            ends = np.flatnonzero(ids == separator) * TOKEN_ID.itemsize
-            for place, end in zip(places, ends.tolist(), strict=True):
-                encoded[place], start = packed[start:end], end + TOKEN_ID.itemsize
-                if len(self._known) < _CACHED_WORDS and len(words[place]) <= _LONGEST_CACHED:
-                    self._known[words[place]] = encoded[place]
+        unknown = [place for place, ids in enumerate(encoded) if ids is None]
+        unknown.sort(key=lambda place: words[place].isalpha())
+        for first in range(0, len(unknown), _WORDS_PER_CALL):
+            places = unknown[first : first + _WORDS_PER_CALL]
+            new = [words[place] for place in places]
+            for place, word, ids in zip(places, new, self._together(new), strict=True):
+                encoded[place] = ids
+                if len(self._known) < _CACHED_WORDS and len(word) <= _LONGEST_CACHED:
+                    self._known[word] = ids
         return pa.array(encoded, pa.large_binary())
 
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, TOKEN_ID)
+    def _together(self, words: list[str]) -> list[bytes]:
+        """Each word's ids from a single call, where the tokens that end a word tell them apart."""
+        if not all(map(str.isalpha, words)):
+            return self._each(words)
+        (packed,) = self._each([" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(packed, TOKEN_ID)]) + 1
+        if len(ends) != len(words):
+            return self._each(words)
+        return [packed[a:b] for a, b in pairwise([0, *(ends * TOKEN_ID.itemsize).tolist()])]
+
+    def _each(self, texts: list[str]) -> list[bytes]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+
+    @cached_property
+    def _ends_word(self) -> np.ndarray:
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab()
+        ends = np.zeros(max(vocabulary.values()) + 1, bool)
+        ends[[n for token, n in vocabulary.items() if suffix and token.endswith(suffix)]] = True
+        return ends
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core, on which further threads would only spin.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        if self._by_word:
-            # No word holds a line break, so one can separate many words in a single call.
-            tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         return tokenizer
+
+
+def _with_stops_set_off(texts: pa.Array) -> pa.Array:
+    """The texts with a space between a letter and its full stop or comma, for fewer new words."""
+    data, offsets = joined_bytes(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
+    cuts = stops[_IS_LETTER[data[stops]]] + 1
+    spaced = binary_array(np.insert(data, cuts, ord(" ")), offsets + cuts.searchsorted(offsets))
+    return spaced.view(pa.string())
