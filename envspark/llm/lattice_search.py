@@ -8,35 +8,37 @@ that branch off that path, with values truncated at the path's own. See Maddison
 "A* Sampling" (2014), and Kool, van Hoof and Welling, "Stochastic Beams and Where to Find Them"
 (2019).
 
-A *path* holds, at each byte of a text, the edge that starts there, or -1.
+A perturbed value G is kept as the *time* exp(-G), which makes truncating it a matter of waiting
+longer. A *path* holds, at each byte of a text, the edge that starts there, or -1.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator, Sequence
+from bisect import insort
+from collections.abc import Sequence
+from random import Random
 from typing import NamedTuple
 
 import numpy as np
 
-from envspark.llm.arrays import as_fraction, mix
+from envspark.llm.arrays import as_fraction
 from envspark.llm.piece_model import Lattice
 
 _WORDS_AT_ONCE = 1 << 14
-_STRETCH = 1024
 
-# Gumbel noise exceeds this with a chance below the precision of a double.
-_NOISE = 37
+# A multiplier with good spectral figures, from Steele and Vigna (2021), for the draws in a word.
+_NEXT_SEED = np.uint64(0xF1357AEA2E62A9C5)
 
 
 class _Branch(NamedTuple):
     """The paths that follow sample ``parent`` to byte ``place``, then take no ``banned`` edge."""
 
-    negated_value: float
+    time: float
     parent: int
     place: int
-    log_prefix: float
+    prefix_chance: float
     banned: tuple[int, ...]
 
 
@@ -44,36 +46,31 @@ class Search:
     """Draws and searches paths in one lattice."""
 
     def __init__(self, lattice: Lattice) -> None:
-        self._lattice = lattice
+        self.lattice = lattice
         # A node's last edge takes whatever rounding leaves over.
-        self._share = np.exp(lattice.log_chance)
-        self._share[lattice.first + lattice.degree - 1] = np.inf
+        self._share = np.where(lattice.is_last, np.inf, np.exp(lattice.log_chance))
 
-    def descend(
-        self, nodes: np.ndarray, starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray
-    ) -> np.ndarray:
-        """One random path over all words at once, from their first nodes and their places.
+    def descend(self, nodes: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+        """One random path over all words at once, from their first nodes and their offsets.
 
         Below a set of paths, the way to its best one is distributed just like this. So the search
         takes all its long descents from here, instead of queueing node by node.
         """
-        path = np.full(ends.max(initial=0), -1, np.int32)
+        path, starts = np.full(bounds[-1], -1, np.int32), bounds[:-1]
         for first in range(0, len(nodes), _WORDS_AT_ONCE):
             words = slice(first, first + _WORDS_AT_ONCE)
-            self._descend_words(path, nodes[words], starts[words], ends[words], seeds[words])
+            self._descend_words(path, nodes[words], starts[words], seeds[words])
         return path
 
-    def top_paths(
-        self, paths: Sequence[np.ndarray], random: np.random.Generator
-    ) -> tuple[int, float]:
+    def top_paths(self, paths: Sequence[np.ndarray], random: Random) -> tuple[int, float]:
         """Turn independent descents through one text into distinct samples, in place.
 
         Returns the number of samples, which is smaller if the text has no more segmentations,
-        and the threshold that they beat: the perturbed value of the best path left out.
+        and the time that they beat: that of the best path left out.
         """
         if not len(paths[0]):
-            return 1, -math.inf
-        queue = [_Branch(-random.gumbel(), 0, 0, 0.0, ())]
+            return 1, math.inf
+        queue = [_Branch(random.expovariate(1), 0, 0, 1.0, ())]
         for sample, path in enumerate(paths):
             branch = heapq.heappop(queue)
             if branch.banned:
@@ -82,89 +79,79 @@ class Search:
             for further in self._branch_out(path, sample, branch, len(paths) - sample, random):
                 heapq.heappush(queue, further)
             if not queue:
-                return sample + 1, -math.inf
-        return len(paths), -queue[0].negated_value
+                return sample + 1, math.inf
+        return len(paths), queue[0].time
 
     def _descend_words(
-        self,
-        path: np.ndarray,
-        nodes: np.ndarray,
-        place: np.ndarray,
-        ends: np.ndarray,
-        seeds: np.ndarray,
+        self, path: np.ndarray, nodes: np.ndarray, place: np.ndarray, seeds: np.ndarray
     ) -> None:
         while len(place):
-            edge, seeds = self._lattice.first.take(nodes), mix(seeds)
+            edge = nodes.astype(np.intp)
             left = as_fraction(seeds) - self._share.take(edge)
-            moving = np.flatnonzero(left >= 0)
-            left = left[moving]
+            moving = (left >= 0).nonzero()[0]
+            left, further = left.take(moving), edge.take(moving)
             while len(moving):
-                edge[moving] = further = edge[moving] + 1
-                left -= self._share[further]
-                again = np.flatnonzero(left >= 0)
-                moving, left = moving[again], left[again]
+                further += 1
+                edge[moving] = further
+                left -= self._share.take(further)
+                again = (left >= 0).nonzero()[0]
+                moving, left, further = moving.take(again), left.take(again), further.take(again)
             path[place] = edge
-            length = self._lattice.length.take(edge)
-            place = place + length
-            going = np.flatnonzero(place < ends)
-            nodes, place = (nodes + length)[going], place[going]
-            ends, seeds = ends[going], seeds[going]
+            nodes = self.lattice.target.take(edge)
+            going = (nodes >= 0).nonzero()[0]
+            nodes, place = nodes.take(going), (place + self.lattice.length.take(edge)).take(going)
+            seeds = seeds.take(going) * _NEXT_SEED
 
-    def _turn_off(self, path: np.ndarray, branch: _Branch, random: np.random.Generator) -> None:
+    def _turn_off(self, path: np.ndarray, branch: _Branch, random: Random) -> None:
         """Take an allowed edge at the branch's place, and walk on until the descent is met."""
-        place, banned = branch.place, branch.banned
-        node = self._lattice.source.item(banned[0])
-        while place < len(path) and (banned or path[place] < 0):
-            options = self._options(node, banned)
-            _, edge = max((chance + random.gumbel(), edge) for edge, chance in options.items())
-            length = self._lattice.length.item(edge)
+        place, edge, banned = branch.place, branch.banned[0], branch.banned
+        while edge >= 0 and (banned or path[place] < 0):
+            options = self._options(edge, banned)
+            (edge,) = random.choices(list(options), options.values())
+            length = self.lattice.length.item(edge)
             path[place], path[place + 1 : place + length] = edge, -1
-            place, node, banned = place + length, node + length, ()
+            place, edge, banned = place + length, self.lattice.target.item(edge), ()
 
     def _branch_out(
-        self,
-        path: np.ndarray,
-        sample: int,
-        branch: _Branch,
-        wanted: int,
-        random: np.random.Generator,
-    ) -> Iterator[_Branch]:
-        """The ``wanted`` best of the sets that leave a sample's path within its branch."""
-        best: list[tuple[float, int, float, tuple[int, ...]]] = []
-        start, log_prefix = branch.place, branch.log_prefix
-        while start < len(path) and (len(best) < wanted or log_prefix + _NOISE > best[-1][0]):
-            places = start + (path[start : start + _STRETCH] >= 0).nonzero()[0]
-            edges = path[places]
-            steps = self._lattice.log_chance.take(edges)
-            prefixes = log_prefix + steps.cumsum() - steps
-            others = -np.expm1(steps)
-            banned = branch.banned if start == branch.place else ()
-            if banned:
-                options = self._options(self._lattice.source[edges[0]], (*banned, edges[0]))
-                others[0] = sum(map(math.exp, options.values()))
-
-            forks = others.nonzero()[0]
-            noise = random.standard_exponential(len(forks))
-            values = prefixes[forks] + np.log(others[forks] / noise)
-            top = values.argsort()[-wanted:]
-            for value, step in zip(values[top].tolist(), forks[top].tolist(), strict=True):
-                taken = (edges.item(step),) if step else (*banned, edges.item(step))
-                best.append((value, places.item(step), prefixes.item(step), taken))
-            best = sorted(best, reverse=True)[:wanted]
-            start = places.item(-1) + self._lattice.length.item(edges[-1])
-            log_prefix = prefixes.item(-1) + steps.item(-1)
-        for value, *where in best:
-            yield _Branch(np.logaddexp(branch.negated_value, -value), sample, *where)
-
-    def _options(self, node: int, banned: tuple[int, ...]) -> dict[int, float]:
-        """A node's edges but the banned ones, with their log chances."""
-        first = self._lattice.first.item(node)
-        edges = range(first, first + self._lattice.degree.item(node))
-        return {edge: self._lattice.log_chance.item(edge) for edge in edges if edge not in banned}
-
-
-def log_inclusion(log_chance: np.ndarray, threshold: np.ndarray) -> np.ndarray:
-    """The log chance that Gumbel noise lifts each log probability over its threshold."""
-    lead = log_chance - threshold
-    exact = np.log(-np.expm1(-np.exp(np.clip(lead, -_NOISE, _NOISE))))
-    return np.where(lead < -_NOISE, lead, exact)
+        self, path: np.ndarray, sample: int, branch: _Branch, wanted: int, random: Random
+    ) -> list[_Branch]:
+        """The ``wanted`` best of the sets that leave a sample's path within its branch.
+
+        ``time`` belongs to all that still follows the path. At each fork one side inherits it, in
+        proportion to its mass, and the other comes later. So it bounds every later fork.
+        """
+        time, _, place, prefix, banned = branch
+        allowed = sum(self._options(banned[0], banned).values()) if banned else 1
+        time += random.expovariate(prefix * allowed)
+        best: list[_Branch] = []
+        while place < len(path) and (len(best) < wanted or time < best[wanted - 1].time):
+            edge = path.item(place)
+            step, taken = self.lattice.log_chance.item(edge), (*banned, edge)
+            stay = prefix * math.exp(step)
+            others = sum(self._options(edge, taken).values()) if banned else -math.expm1(step)
+            if leave := prefix * others:
+                if random.random() * (stay + leave) < leave:
+                    fork_time, time = time, time + random.expovariate(stay)
+                else:
+                    fork_time = time + random.expovariate(leave)
+                insort(best, _Branch(fork_time, sample, place, prefix, taken))
+            place, prefix, banned = place + self.lattice.length.item(edge), stay, ()
+        return best[:wanted]
+
+    def _options(self, edge: int, banned: tuple[int, ...]) -> dict[int, float]:
+        """The edges from an edge's node, but the banned ones, with their chances."""
+        first = last = edge
+        while not self.lattice.is_last.item(first - 1):
+            first -= 1
+        while not self.lattice.is_last.item(last):
+            last += 1
+        edges = (edge for edge in range(first, last + 1) if edge not in banned)
+        return {edge: math.exp(self.lattice.log_chance.item(edge)) for edge in edges}
+
+
+def log_inclusion(log_chance: np.ndarray, time: np.ndarray) -> np.ndarray:
+    """The log probability that a path of this chance beats a time."""
+    lead = log_chance + np.log(time)
+    # Beyond these bounds, the result equals the lead or 0 within the precision of a double.
+    exact = np.log(-np.expm1(-np.exp(np.clip(lead, -37, 4))))
+    return np.where(lead < -37, lead, exact)

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import itertools
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -21,13 +21,14 @@ _CACHED_BYTES = 1 << 15
 class Lattice(NamedTuple):
     """Nodes are the byte positions in a row of words, and edges the pieces that start there.
 
-    A node's edges are ``degree`` consecutive ones from ``first``, longest first. ``log_chance`` is
-    that of taking an edge from its node, with all ways to finish the word summed up.
+    A node's edges are consecutive, longest first, and the node is named after the first of them.
+    ``entry`` is each word's first node; the other arrays are by edge. ``target`` is -1 at a word's
+    end. ``log_chance`` is that of taking the edge, with all ways to finish the word summed up.
     """
 
-    first: np.ndarray
-    degree: np.ndarray
-    source: np.ndarray
+    entry: np.ndarray
+    target: np.ndarray
+    is_last: np.ndarray
     length: np.ndarray
     piece: np.ndarray
     log_chance: np.ndarray
@@ -73,11 +74,11 @@ class PieceModel:
 
     def lattice(self, words: pa.Array, alpha: float) -> Lattice:
         """The words' segmentations, weighted by their pieces' product to the power ``alpha``."""
-        parts, nodes, edges = [], 0, 0
+        parts, edges = [], 0
         for some in [slice(0), *portions(byte_lengths(words), _CACHED_BYTES)]:
-            part = self._small_lattice(words[some], alpha)
-            parts.append(part._replace(first=part.first + edges, source=part.source + nodes))
-            nodes, edges = nodes + len(part.first), edges + len(part.source)
+            part = self._small_lattice(words[some], alpha, edges)
+            parts.append(part)
+            edges += len(part.piece)
         return Lattice(*map(np.concatenate, zip(*parts, strict=True)))
 
     def spell(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -85,54 +86,59 @@ class PieceModel:
         data, ends = joined_bytes(self._spellings.take(ids))
         return binary_array(data, ends[offsets])
 
-    def _small_lattice(self, words: pa.Array, alpha: float) -> Lattice:
+    def _small_lattice(self, words: pa.Array, alpha: float, edges_before: int) -> Lattice:
         data, offsets = joined_bytes(words)
         remaining = np.repeat(offsets[1:], np.diff(offsets)) - np.arange(len(data))
+        remaining = remaining.astype(np.min_scalar_type(remaining.max(initial=0)))
         matches = self._matches(data, remaining)
-        degree = np.zeros(len(data), np.int32)
-        for node, _, _ in matches:
-            degree[node] += 1
+        degree = np.bincount(np.concatenate([node for node, _, _ in matches]), minlength=len(data))
         unmatched = np.flatnonzero(degree == 0)
         matches.append((unmatched, 1, np.array(self.byte_ids)[data[unmatched]]))
         degree[unmatched] = 1
 
         # Edges are laid out by their node's distance from the word's end, the order of summing.
-        narrow = np.min_scalar_type(remaining.max(initial=0))
-        order = np.argsort(remaining.astype(narrow), kind="stable")
+        order = np.argsort(remaining, kind="stable")
         bounds = offsets_of(degree[order])
-        first = np.empty(len(data), np.int64)
-        first[order] = bounds[:-1]
-        source = np.repeat(order, degree[order])
-        length, piece = np.empty(len(source), np.int16), np.empty(len(source), np.int32)
-        free = first + degree
+        free = np.empty(len(data), np.int64)
+        free[order] = bounds[1:]
+        after, piece = np.empty((2, bounds[-1]), np.int64)
         for node, size, found in matches:
-            free[node] = edge = free[node] - 1
-            length[edge], piece[edge] = size, found
-
-        target = np.where(length == remaining[source], len(data), source + length)
-        mass, rest = alpha * self._scores[piece], np.zeros(len(data) + 1)
-        for start, nodes in zip(*runs(remaining[order]), strict=True):
-            edges = slice(bounds[start], bounds[start + nodes])
-            mass[edges] += rest[target[edges]]
-            starts = bounds[start : start + nodes] - edges.start
-            rest[order[start : start + nodes]] = np.logaddexp.reduceat(mass[edges], starts)
-        return Lattice(first, degree, source, length, piece, mass - rest[source])
+            free[node] = edge = free.take(node) - 1
+            after[edge], piece[edge] = node + size, found
+
+        # Only a word's last pieces lead to the start of the next word, so `rest` stays 0 there.
+        log_chance, rest = alpha * self._scores.take(piece), np.zeros(len(data) + 1)
+        is_inner = np.ones(len(data) + 1, bool)
+        is_inner[offsets] = False
+        for start, count in zip(*runs(remaining[order]), strict=True):
+            nodes, edges = order[start : start + count], slice(bounds[start], bounds[start + count])
+            mass = log_chance[edges] + rest.take(after[edges])
+            total = np.logaddexp.reduceat(mass, bounds[start : start + count] - edges.start)
+            log_chance[edges] = mass - total.repeat(degree[nodes])
+            rest[nodes] = total * is_inner[nodes]
+
+        name = (free + edges_before).astype(np.int32)
+        is_last = np.zeros(len(piece), bool)
+        is_last[bounds[1:] - 1] = True
+        target = np.where(is_inner, np.append(name, np.int32(0)), -1).take(after)
+        sizes = self._lengths.take(piece)
+        return Lattice(name[offsets[:-1]], target, is_last, sizes, piece.astype("i4"), log_chance)
 
     def _matches(
         self, data: np.ndarray, remaining: np.ndarray
     ) -> list[tuple[np.ndarray, int, np.ndarray]]:
         """By rising length: the nodes where a piece of that length starts, and the pieces."""
         children, piece_at = self._trie
-        node, state, matches = np.arange(len(data)), np.zeros(len(data), np.int32), []
-        for size in count(1):
-            state = children[state * 256 + data[node + size - 1]]
-            piece = piece_at[state]
+        node, state, matches = np.arange(len(data)), children.take(data), []
+        for size in itertools.count(1):
+            piece = piece_at.take(state)
             found = np.flatnonzero(piece >= 0)
-            matches.append((node[found], size, piece[found]))
-            alive = np.flatnonzero((state > 0) & (remaining[node] > size))
+            matches.append((node.take(found), size, piece.take(found)))
+            alive = np.flatnonzero((state > 0) & (remaining > size))
             if not len(alive):
                 break
-            node, state = node[alive], state[alive]
+            node, remaining = node.take(alive), remaining.take(alive)
+            state = children.take(state.take(alive) << 8 | data[size:].take(node))
         return matches
 
     @cached_property
@@ -155,6 +161,11 @@ class PieceModel:
     def _scores(self) -> np.ndarray:
         return np.array(self.scores)
 
+    @cached_property
+    def _lengths(self) -> np.ndarray:
+        lengths = list(map(len, self.pieces))
+        return np.array(lengths, np.min_scalar_type(max(lengths)))
+
     @cached_property
     def _spellings(self) -> pa.Array:
         return pa.array(self.pieces, pa.large_binary())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from envspark.llm.arrays import draw, offsets_of
+from envspark.llm.arrays import draw, offsets_of, portions
 from envspark.llm.batches import (
     Batches,
     binary_array,
+    byte_lengths,
     joined_bytes,
     map_batches,
     python_values,
@@ -27,6 +30,10 @@ from envspark.llm.piece_model import PieceModel
 
 _SAMPLES = "sample int, ids array<int>, log_chance double, log_inclusion double, decodes boolean"
 
+# Much text shares one lattice, but little is searched at a time, to stay in the processor's cache.
+_LATTICE_BYTES = 4 << 20
+_SEARCH_BYTES = 1 << 17
+
 
 def sample_segmentations(
     documents: DataFrame,
@@ -54,8 +61,8 @@ def sample_segmentations(
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def sample(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for rows in text_portions(batches, "text", (4 << 20) // samples):
-            yield _sample_portion(rows, shared.value, samples, alpha)
+        for rows in text_portions(batches, "text", _LATTICE_BYTES):
+            yield from _sample_portion(rows, shared.value, samples, alpha)
 
     text = text_or_empty(text_column)
     if model.leading_space:
@@ -90,43 +97,50 @@ def decode_pieces(ids: Column | str, model: PieceModel) -> Column:
 
 def _sample_portion(
     rows: pa.RecordBatch, model: PieceModel, samples: int, alpha: float
-) -> pa.RecordBatch:
-    data, offsets = joined_bytes(rows["text"])
-    seeds = rows["seed"].to_numpy().view(np.uint64)
-
+) -> Iterator[pa.RecordBatch]:
     # Pieces don't reach into the next word, so each distinct word needs its lattice only once.
+    data, offsets = joined_bytes(rows["text"])
     bounds = _word_bounds(data, offsets)
     words = binary_array(data, bounds).dictionary_encode()
-    lattice = model.lattice(words.dictionary, alpha)
-    search = Search(lattice)
-    nodes = joined_bytes(words.dictionary)[1][words.indices.to_numpy()]
-    starts, ends = bounds[:-1], bounds[1:]
-    text = np.repeat(np.arange(len(rows)), np.diff(bounds.searchsorted(offsets)))
-    streams = (starts - offsets[text]) << 20
-    paths = [
-        search.descend(nodes, starts, ends, draw(seeds[text], streams + number))
-        for number in range(samples)
-    ]
-
-    drawn, edges = [], []
-    for row, (start, end) in enumerate(zip(offsets[:-1], offsets[1:], strict=True)):
+    search = Search(model.lattice(words.dictionary, alpha))
+    nodes, first_word = search.lattice.entry.take(words.indices), bounds.searchsorted(offsets)
+
+    for part in portions(np.diff(offsets), _SEARCH_BYTES):
+        firsts = first_word[part.start : part.stop + 1]
+        own_nodes, own_bounds = nodes[firsts[0] : firsts[-1]], bounds[firsts[0] : firsts[-1] + 1]
+        # A word's draws depend only on its row's seed and its place in that row.
+        origins = rows["seed"][part].to_numpy() - offsets[part]
+        streams = (origins.repeat(np.diff(firsts)) + own_bounds[:-1]).view(np.uint64)
+        paths = [
+            search.descend(own_nodes, own_bounds - own_bounds[0], seeds)
+            for seeds in draw(streams, np.arange(samples)[:, None])
+        ]
+        yield _samples(rows[part], paths, search, model)
+
+
+def _samples(
+    rows: pa.RecordBatch, paths: list[np.ndarray], search: Search, model: PieceModel
+) -> pa.RecordBatch:
+    """The result for some rows, from independent descents through all their texts."""
+    drawn, ids = [], []
+    spans = pairwise(offsets_of(byte_lengths(rows["text"])).tolist())
+    for row, (seed, (start, end)) in enumerate(zip(rows["seed"].to_pylist(), spans, strict=True)):
         own = [path[start:end] for path in paths]
-        found, threshold = search.top_paths(own, np.random.default_rng(seeds[row]))
-        drawn += [(row, number, threshold) for number in range(found)]
-        edges += [path.compress(path >= 0) for path in own[:found]]
-    row, number, threshold = map(np.array, zip(*drawn, strict=True))
-    taken, id_offsets = np.concatenate(edges, dtype=np.intp), offsets_of(list(map(len, edges)))
-    ids, log_chance = lattice.piece.take(taken), np.zeros(len(row))
-    filled = np.flatnonzero(np.diff(id_offsets))
-    log_chance[filled] = np.add.reduceat(lattice.log_chance.take(taken), id_offsets[filled])
+        found, time = search.top_paths(own, Random(seed))
+        for number, path in enumerate(own[:found]):
+            edges = path.compress(path >= 0).astype(np.intp)
+            ids.append(search.lattice.piece.take(edges))
+            drawn.append((row, number, search.lattice.log_chance.take(edges).sum(), time))
+    row, number, log_chance, time = map(np.array, zip(*drawn, strict=True))
+    pieces, offsets = np.concatenate(ids), offsets_of(list(map(len, ids)))
     return pa.record_batch(
         {
             "id": rows["id"].take(row),
             "sample": number.astype(np.int32),
-            "ids": pa.ListArray.from_arrays(id_offsets, ids),
+            "ids": pa.ListArray.from_arrays(offsets, pieces),
             "log_chance": log_chance,
-            "log_inclusion": log_inclusion(log_chance, threshold),
-            "decodes": pc.equal(model.spell(ids, id_offsets), rows["text"].take(row)),
+            "log_inclusion": log_inclusion(log_chance, time),
+            "decodes": pc.equal(model.spell(pieces, offsets), rows["text"].take(row)),
         }
     )
 
