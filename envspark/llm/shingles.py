@@ -33,17 +33,11 @@ class WeightedSets(NamedTuple):
 def shingle_sets(texts: pa.Array, words: int, weighted: bool) -> WeightedSets:
     """Each text's runs of ``words`` lower-cased words, weighted by their counts or all by 1.
 
-    White space separates words. A text with fewer words, even with none, is a single shingle.
+    White space separates words, and punctuation and symbols are left out unless a text has nothing
+    else. A text with fewer words, even with none, is a single shingle.
     """
-    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
-    tokens = split.flatten().cast(pa.binary())
-    vocabulary = tokens.dictionary_encode()
-    hashes = np.fromiter(map(xxh3_64_intdigest, python_values(vocabulary.dictionary)), np.uint64)
-    is_word = byte_lengths(tokens) > 0
-    offsets = offsets_of(is_word)[split.offsets.to_numpy()]
-
+    sequence, offsets = _word_hashes(texts)
     padding = np.maximum(words - np.diff(offsets), 0)
-    sequence = hashes[vocabulary.indices.to_numpy()[is_word]]
     sequence = np.insert(sequence, np.repeat(offsets[1:], padding), 0)
     rolling = sequence
     for word in range(1, words):
@@ -75,3 +69,18 @@ def jaccard_matrix(elements: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         has[row[entries], column[entries] - first] = 1
         both += has @ has.T
     return both / (sizes[:, None] + sizes - both)
+
+
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all texts' words in a row, and the offsets between the texts."""
+    split = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    tokens, offsets = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+    bare = pc.replace_substring_regex(tokens.dictionary, r"[^\pL\pM\pN]+", "")
+    has_letters, token = byte_lengths(bare) > 0, tokens.indices.to_numpy()
+    spellings = pc.if_else(has_letters, bare, tokens.dictionary).cast(pa.binary())
+    hashes = np.fromiter(map(xxh3_64_intdigest, python_values(spellings)), np.uint64)
+
+    is_word = has_letters[token]
+    only_symbols = np.repeat(np.diff(offsets_of(is_word)[offsets]) == 0, np.diff(offsets))
+    is_word[only_symbols] = byte_lengths(spellings)[token[only_symbols]] > 0
+    return hashes[token[is_word]], offsets_of(is_word)[offsets]
