@@ -116,11 +116,11 @@ def near_duplicate_classes(
 
         members = stored(_bucket_members(nodes, stored))
         candidates = stored(texts.join(members.select("node").distinct(), "node").distinct())
-        central = _verify(_around_pivots(members, block_load, stored), candidates, similarity)
-        roots = connected_components(central)
-        unsettled = _unsettled_tiles(members, roots, nodes, block_load, stored)
+        groups = _around_pivots(members, block_load, stored)
+        central = stored(_verify(groups, candidates, similarity))
+        unsettled = _unsettled_tiles(members, central, nodes, block_load, stored)
         further = _verify(_plausible_groups(unsettled, similarity), candidates, similarity)
-        roots = connected_components(copies.union(roots.toDF("a", "b")).union(further))
+        roots = connected_components(copies.union(central).union(further))
 
     class_id = F.coalesce("root", "node")
     return (
@@ -160,7 +160,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
             signatures = dart_signatures(sets, similarity.coordinates)
             buckets = signatures.reshape(-1, similarity.band_size).sum(axis=1).view(np.int64)
             entries, (starts, _) = draw(sets.element, sets.weight), runs(sets.owner)
-            offsets = np.arange(len(rows) + 1)
+            marks, offsets = signatures.astype(np.uint8), np.arange(len(rows) + 1)
             yield pa.record_batch(
                 {
                     "node": rows["node"],
@@ -168,7 +168,7 @@ def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:
                     "low": np.add.reduceat(mix(entries), starts).view(np.int64),
                     "load": np.maximum(byte_lengths(rows["text"]), _LEAST_LOAD, dtype=np.int64),
                     "buckets": pa.ListArray.from_arrays(offsets * similarity.bands, buckets),
-                    "marks": binary_array(signatures.astype(np.uint8), offsets * signatures.shape[1]),
+                    "marks": binary_array(marks, offsets * similarity.coordinates),
                 }
             )
 
@@ -198,7 +198,7 @@ def _around_pivots(members: DataFrame, block_load: int, stored: Store) -> DataFr
         F.max(F.struct("collisions", "node")).alias("pivot"), F.count("*").alias("size")
     )
     followers = stored(
-        salted_join(members.drop("size"), pivots, ["bucket"], "node", counted_in="size")
+        salted_join(members.drop("size"), stored(pivots), ["bucket"], "node", counted_in="size")
         .groupBy("node", "load")
         .agg(F.max("pivot").node.alias("pivot"))
         .where(F.col("node") != F.col("pivot"))
@@ -209,30 +209,28 @@ def _around_pivots(members: DataFrame, block_load: int, stored: Store) -> DataFr
     group = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), "blocks"))
     return (
         salted_join(followers, sizes, ["pivot"], "node", counted_in="size")
-        .select(group.alias("group"), F.explode(F.array("node", "pivot")).alias("node"))
+        .select(group.alias("group"), F.posexplode(F.array("pivot", "node")).alias("turn", "node"))
         .distinct()
     )
 
 
 def _unsettled_tiles(
-    members: DataFrame, roots: DataFrame, nodes: DataFrame, block_load: int, stored: Store
+    members: DataFrame, central: DataFrame, nodes: DataFrame, block_load: int, stored: Store
 ) -> DataFrame:
-    """The tiles of the buckets that hold several components.
+    """The tiles of the buckets whose members the ``central`` edges don't all lead to one node.
 
-    The members of a bucket's largest component needn't meet each other, so they form blocks of
-    their own, which meet only the blocks of the others.
+    Those that lead to the same node are one ``component``. The members of a bucket's largest one
+    needn't meet each other, so they form blocks of their own, which meet only the other blocks.
     """
-    labelled = stored(
-        members.join(roots, "node", "left").select(
-            "bucket", "node", "load", F.coalesce("root", "node").alias("component")
-        )
+    labelled = members.join(central.toDF("node", "leader"), "node", "left").select(
+        "bucket", "node", "load", F.coalesce("leader", "node").alias("component")
     )
-    buckets = (
+    buckets = stored(
         labelled.groupBy("bucket", "component")
         .agg(F.sum("load").alias("load"), F.count("*").alias("size"))
         .groupBy("bucket")
         .agg(
-            F.max(F.struct("load", "component")).component.alias("largest"),
+            F.max_by("component", "load").alias("largest"),
             _blocks(F.max("load"), block_load).alias("inner_blocks"),
             _blocks(F.sum("load") - F.max("load"), block_load).alias("outer_blocks"),
             F.sum("size").alias("size"),
@@ -271,7 +269,8 @@ def _plausible_groups(tiles: DataFrame, similarity: Similarity) -> DataFrame:
             groups = pa.record_batch({"group": names[first].view(np.int64), "node": node})
             yield groups.filter(np.bincount(first)[first] > 1)
 
-    return map_batches(tiles, screen, "group long, node long").distinct()
+    found = map_batches(tiles, screen, "group long, node long")
+    return found.distinct().withColumn("turn", F.lit(0))
 
 
 def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -281,7 +280,10 @@ def _agreement(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _verify(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges (``a``, ``b``) that span the exact links within each group: at most one per member."""
+    """An edge from each member ``a`` of a group to the first member ``b`` that exact links reach.
+
+    Members are in the order of their ``turn``, then of their ids.
+    """
 
     def verify(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "group"):
@@ -290,8 +292,9 @@ def _verify(groups: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
             for part in portions(np.add.reduceat(byte_lengths(batch["text"]), starts), _PORTION):
                 yield _spanning_edges(batch[bounds[part.start] : bounds[part.stop]], similarity)
 
-    grouped = groups.join(texts, "node").repartition("group").sortWithinPartitions("group", "node")
-    return map_batches(grouped, verify, "a long, b long")
+    grouped = groups.join(texts, "node").repartition("group")
+    in_turn = grouped.sortWithinPartitions("group", "turn", "node")
+    return map_batches(in_turn, verify, "a long, b long")
 
 
 def _spanning_edges(rows: pa.RecordBatch, similarity: Similarity) -> pa.RecordBatch:
