@@ -55,15 +55,25 @@ _MARGIN = 4.5
 class Similarity:
     """Texts are linked if their shingles of ``words`` words have a Jaccard index of ``threshold``.
 
-    If ``weighted``, a shingle weighs as much as it occurs. A pair at similarity s is missed by the
-    bands with a probability of (1 - s ** band_size) ** bands, by default 1 in 20,000 at 0.8.
+    If ``weighted``, a shingle weighs as much as it occurs. There are enough bands of ``band_size``
+    values that a pair at the threshold shares none with a probability below ``miss``. Low
+    thresholds need very many bands, unless these are made smaller.
     """
 
     threshold: float = 0.8
     words: int = 5
     weighted: bool = True
-    bands: int = 25
     band_size: int = 5
+    miss: float = 5e-5
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.miss < 1):
+            raise ValueError("threshold must be above 0 and at most 1, and miss between 0 and 1")
+
+    @property
+    def bands(self) -> int:
+        apart = 1 - self.threshold**self.band_size
+        return math.ceil(math.log(self.miss, apart)) if apart else 1
 
     @property
     def coordinates(self) -> int:
@@ -146,9 +156,9 @@ def drop_near_duplicates(
     classes = near_duplicate_classes(
         documents, similarity, id_column=id_column, text_column=text_column
     )
-    dropped = classes.where(~F.col("kept")).select(id_column)
-    kept = documents.join(dropped, id_column, "left_anti")
-    return kept.dropDuplicates([id_column, text_column]).select(*documents.columns)
+    dropped = classes.where(~F.col("kept"))
+    kept = documents.join(dropped, documents[id_column] == dropped[id_column], "left_anti")
+    return kept.dropDuplicates([id_column, text_column])
 
 
 def _sketches(texts: DataFrame, similarity: Similarity) -> DataFrame:

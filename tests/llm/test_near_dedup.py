@@ -66,12 +66,25 @@ def test_hot_groups_chains_and_borderline_pairs(documents, small_batches, weight
     assert tuples(found) == by_all_pairs(dict(enumerate(texts)), weighted)
 
 
+def test_a_lower_threshold_widens_the_search(documents):
+    originals = [prose(104, seed) for seed in range(40)]
+    halves = [" ".join(text.split()[:56]) for text in originals]
+    found = near_duplicate_classes(documents(enumerate(originals + halves)), Similarity(0.5))
+    assert tuples(found) == [(n, n % 40, n < 40) for n in range(80)]
+
+
+def test_the_bands_follow_from_the_threshold():
+    assert [Similarity(threshold).bands for threshold in (0.5, 0.8, 1)] == [312, 25, 1]
+    with pytest.raises(ValueError):
+        Similarity(0)
+
+
 def test_odd_rows(documents):
     long = prose(150_000, 1)
     kept = [(None, "a b"), (None, "c"), (1, None), (4, "a b"), (6, "b a"), (7, long)]
     kept += [(9, "p"), (9, "q"), (11, "###"), (12, "- -")]
     dropped = [(1, None), (2, ""), (3, " \n"), (5, "A,\t- B"), (8, edited(long, 50, 1)), (10, "q")]
-    table = documents(kept + dropped, "node", "kept", "class_id", "bucket")
+    table = documents(kept + dropped, "node", "kept", "class_id", "bucket", "meta.url")
     rest = drop_near_duplicates(table)
     assert rest.dtypes == table.dtypes
     assert tuples(rest, "doc_id", "text") == kept
