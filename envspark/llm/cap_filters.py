@@ -9,7 +9,8 @@ searching with applications to lattice sieving" (2016).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,14 @@ from envspark.llm.arrays import offsets_of, ragged
 # Shorter vectors are embedded in this many dimensions. In fewer, the caps would be too narrow.
 _LEAST_DIMENSIONS = 64
 
+# A code has this many directions per vector, so that unrelated vectors seldom share one.
+_DIRECTIONS_PER_VECTOR = 24
+_MOST_WORDS = 512
+
+_TRIAL_PAIRS = 1024
+_TRIAL_MEETINGS = 1000
+_MOST_TRIALS = 64
+
 
 @dataclass(frozen=True)
 class CapFilters:
@@ -34,6 +43,30 @@ class CapFilters:
     passes: float = 3.0
     seed: int = 0
 
+    @classmethod
+    def sized_for(cls, vectors: int, min_cosine: float, miss: float) -> CapFilters:
+        """Filters that keep so many vectors apart, and ``miss`` that share of pairs at a cosine.
+
+        Each code turns the space at random, so every pair at one angle has the same chance to meet
+        in it, whatever the data. That chance is measured on random pairs in the fewest dimensions,
+        where it is lowest. A cosine at which pairs hardly ever meet raises ``ValueError``.
+        """
+        if not (-1 <= min_cosine <= 1 and 0 < miss < 1):
+            raise ValueError("min_cosine must be from -1 to 1, and miss between 0 and 1")
+        directions = max(_DIRECTIONS_PER_VECTOR * vectors, cls.words**cls.blocks)
+        blocks = math.ceil(math.log(directions, _MOST_WORDS))
+        code = cls(codes=1, blocks=blocks, words=round(directions ** (1 / blocks)))
+        met = 0
+        for trials in range(1, _MOST_TRIALS + 1):
+            met += _meetings(replace(code, seed=trials), min_cosine)
+            if met >= _TRIAL_MEETINGS:
+                break
+        # Two standard errors less than measured, so that the estimate errs towards more codes.
+        chance = (met - 2 * math.sqrt(met)) / (trials * _TRIAL_PAIRS)
+        if chance <= 0:
+            raise ValueError(f"cap filters can't find pairs at a cosine of {min_cosine}")
+        return replace(code, codes=math.ceil(math.log(miss) / math.log1p(-chance)))
+
     def decode(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every passed filter of each unit vector, as the vector's row and the filter's number."""
         height = self.height(vectors.shape[1])
@@ -61,6 +94,15 @@ class CapFilters:
         return -(-max(dimensions, _LEAST_DIMENSIONS) // self.blocks) * self.blocks
 
 
+def _meetings(filters: CapFilters, cosine: float) -> int:
+    """How many of some random pairs at a cosine pass a common filter."""
+    random = np.random.default_rng([filters.seed, 1])
+    planes = np.linalg.qr(random.standard_normal((_TRIAL_PAIRS, _LEAST_DIMENSIONS, 2)))[0]
+    sides = (planes @ [1, 0], planes @ [cosine, math.sqrt(1 - cosine**2)])
+    first, second = (set(zip(*filters.decode(side), strict=True)) for side in sides)
+    return len({pair for pair, _ in first & second})
+
+
 @lru_cache(maxsize=2)
 def _random_codes(filters: CapFilters, dimensions: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each code, a random embedding that keeps angles, and the words of its blocks."""

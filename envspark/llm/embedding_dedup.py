@@ -29,14 +29,16 @@ def near_duplicate_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     group_column: str | None = None,
-    filters: CapFilters = CapFilters(),
+    miss: float = 0.002,
+    filters: CapFilters | None = None,
     block_rows: int = 1024,
 ) -> DataFrame:
     """Link vectors with a cosine of ``min_cosine`` or more, and keep one of each component.
 
     Returns one row per id: ``n_links``, the other vectors linked to it directly; ``component_id``,
-    the smallest id that it reaches; and ``kept``, whether that is its own. No link is false. The
-    default filters find over 99% of the pairs at a cosine of 0.93, and more of the closer ones.
+    the smallest id that it reaches; and ``kept``, whether that is its own. No link is false.
+    Unless ``filters`` are given, they are sized for the largest group, and to ``miss`` at most that
+    share of the pairs at exactly ``min_cosine``. Closer pairs are missed more rarely.
 
     Vectors are compared only if they have equal lengths and, with ``group_column``, equal groups
     that are not null. A vector that is null, empty, zero or has a null or non-finite component
@@ -57,6 +59,7 @@ def near_duplicate_vectors(
                 *(F.first(name).alias(name) for name in ("group", "vector")),
             )
         )
+        filters = filters or CapFilters.sized_for(_largest_group(nodes), min_cosine, miss)
         passed = stored(_passed_filters(nodes, filters))
         members = _bucket_members(passed, stored(_shared_buckets(passed)), nodes)
         found = stored(_compare(members, min_cosine, block_rows))
@@ -109,6 +112,10 @@ def _usable_vectors(
     )
 
 
+def _largest_group(nodes: DataFrame) -> int:
+    return nodes.groupBy("group").count().agg(F.max("count")).first()[0] or 0
+
+
 def _passed_filters(nodes: DataFrame, filters: CapFilters) -> DataFrame:
     """Each ``node`` with the ``bucket`` of every filter that it passes."""
 

@@ -38,20 +38,46 @@ def test_list_decoding_finds_exactly_the_directions_above_the_height():
     assert len(expected) == pytest.approx(40 * 2 * 20, rel=0.25)
 
 
-@pytest.mark.parametrize("dimensions", [3, 64, 300])
-def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_do_not(dimensions):
-    random = np.random.default_rng(2)
+@pytest.mark.parametrize(
+    ("dimensions", "group", "cosine"),
+    [(3, 0, 0.93), (64, 1000, 0.93), (300, 1000, 0.93), (64, 10**8, 0.93), (64, 1000, 0.85)],
+)
+def test_pairs_at_the_threshold_share_a_filter_and_unrelated_ones_do_not(dimensions, group, cosine):
+    random, filters = np.random.default_rng(2), CapFilters.sized_for(group, cosine, 0.002)
     vectors, noise = (unit(random.standard_normal((1000, dimensions))) for _ in range(2))
     across = unit(noise - vectors * (vectors * noise).sum(axis=1, keepdims=True))
 
     def share_met(others: np.ndarray) -> float:
-        own, theirs = (set(zip(*CapFilters().decode(v), strict=True)) for v in (vectors, others))
+        own, theirs = (set(zip(*filters.decode(v), strict=True)) for v in (vectors, others))
         return len({row for row, _ in own & theirs}) / 1000
 
-    assert share_met(0.93 * vectors + np.sqrt(1 - 0.93**2) * across) > 0.99
+    assert share_met(cosine * vectors + np.sqrt(1 - cosine**2) * across) > 0.99
     assert share_met(across) < 0.01
 
 
+def test_filters_for_a_larger_group_bring_fewer_unrelated_vectors_together():
+    vectors = unit(np.random.default_rng(4).standard_normal((2000, 64)))
+
+    def meetings(group: int) -> int:
+        _, passed = CapFilters.sized_for(group, 0.93, 0.002).decode(vectors)
+        return len(passed) - len(np.unique(passed))
+
+    assert meetings(1000) > 50 * max(meetings(10**8), 1)
+
+
+@pytest.mark.parametrize(("cosine", "miss"), [(0, 0.01), (1.5, 0.01), (0.9, 0)])
+def test_settings_that_no_filters_can_meet_are_refused(cosine, miss):
+    with pytest.raises(ValueError):
+        CapFilters.sized_for(1000, cosine, miss)
+
+
+def test_a_lower_threshold_widens_the_search(spark):
+    planes = np.linalg.qr(np.random.default_rng(5).standard_normal((200, 64, 2)))[0]
+    vectors = np.vstack([planes @ [1, 0], planes @ [0.8, 0.6]])
+    rows = frame(spark, [(n, vector, 0) for n, vector in enumerate(vectors.tolist())], SCHEMA)
+    assert near_duplicate_vectors(rows, 0.799).where("n_links = 1").count() >= 0.98 * 400
+
+
 def test_clusters_chains_and_copies_across_many_tiles(spark, small_batches):
     random = np.random.default_rng(3)
     centres = random.standard_normal((6, 64))
