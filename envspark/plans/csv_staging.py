@@ -13,9 +13,17 @@ from envspark.operators.merge import join_feeds
 from envspark.operators.scoring import add_scores_and_flags
 from envspark.schemas import AIR, RUN, RUN_LOCAL_HOUR, WEATHER, Feed
 from envspark.sinks.files import quarantine, write_csv
-from envspark.sources.csv_files import FILE, cells_as_numbers, header_fields, read_cells, rejects
+from envspark.sources.csv_files import (
+    FILE,
+    cells_as_numbers,
+    header_fields,
+    read_cells,
+    read_lines,
+    rejected_lines,
+    rejects,
+)
 from envspark.sources.tables import read_table
-from envspark.workspace import checkpoint, concurrently, observed, output_folder
+from envspark.workspace import checkpoint, concurrently, observed, output_folder, scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +55,13 @@ def csv_weather_read(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Read hand-edited weather files into typed rows, counting the cells of stray text."""
-    files = read_table(spark, data_dir, "csv_files").where(F.col("feed") == WEATHER.name)
-    quarantine(rejects(files), output_folder(spark, output_dir), "weather_csv_lines")
+    files = read_table(spark, data_dir, "csv_files")
     nulls = count_nulls(WEATHER.measures)
-    cells = read_cells(files, WEATHER).withColumn("empty_cells", nulls)
+    cells = read_lines(files, WEATHER).withColumn("empty_cells", nulls)
+    lines = scratch_table(cells_as_numbers(cells, WEATHER))
+    quarantine(rejected_lines(lines), output_folder(spark, output_dir), "weather_csv_lines")
     coerced = nulls - F.col("empty_cells")
-    return cells_as_numbers(cells, WEATHER).select(
+    return lines.where(F.isnull("reason")).select(
         *RUN, "line_no", "date", *WEATHER.measures, coerced.alias("coerced_cells")
     )
 

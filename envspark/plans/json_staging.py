@@ -43,9 +43,10 @@ def json_weather_us_units(
 ) -> DataFrame:
     """Unpack JSON weather bodies into hours in Fahrenheit, miles per hour and inches."""
     opened = payloads.open_payloads(read_payloads(spark, data_dir, WEATHER), WEATHER)
-    skipped = opened.where(F.isnotnull("reason")).select("payload_id", "location_id", "reason")
+    numbers = scratch_table(payloads.with_numbers(opened, WEATHER))
+    skipped = numbers.where(F.isnotnull("reason")).select("payload_id", "location_id", "reason")
     quarantine(skipped, output_folder(spark, output_dir), "weather_payloads")
-    return payloads.typed_hours(opened, WEATHER, keep=payloads.ENTRY)
+    return payloads.typed_hours(numbers, WEATHER, keep=payloads.ENTRY)
 
 
 def json_forecast_replay(

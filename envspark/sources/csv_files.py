@@ -41,11 +41,20 @@ def header_fields(files: DataFrame) -> DataFrame:
     )
 
 
-def read_cells(files: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's accepted lines, with each measure as trimmed text; null if empty or absent."""
+def read_lines(files: DataFrame, feed: Feed) -> DataFrame:
+    """A feed's lines, with each measure as trimmed text; null if empty or absent.
+
+    A file or line that can't be loaded has a ``reason``, and such a line its ``line_text``.
+    """
     lines = _data_lines(files.where(F.col("feed") == feed.name), feed.measures)
     cells = [F.nullif(_cell(measure), F.lit("")).alias(measure) for measure in feed.measures]
-    return lines.where(F.isnull("reason")).select(*FILE, "line_no", "date", *cells)
+    text = F.when(F.isnotnull("reason"), F.col("line_text")).alias("line_text")
+    return lines.select(*FILE, "line_no", "reason", text, "date", *cells)
+
+
+def read_cells(files: DataFrame, feed: Feed) -> DataFrame:
+    """The accepted ones of :func:`read_lines`."""
+    return read_lines(files, feed).where(F.isnull("reason")).drop("reason", "line_text")
 
 
 def cells_as_numbers(cells: DataFrame, feed: Feed) -> DataFrame:
@@ -58,7 +67,11 @@ def cells_as_numbers(cells: DataFrame, feed: Feed) -> DataFrame:
 
 def rejects(files: DataFrame) -> DataFrame:
     """One row per file or line that can't be loaded, with the reason."""
-    lines = _data_lines(files, measures=())
+    return rejected_lines(_data_lines(files, measures=()))
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The :func:`rejects` among :func:`read_lines`."""
     return lines.where(F.isnotnull("reason")).select(*FILE, "line_no", "reason", "line_text")
 
 

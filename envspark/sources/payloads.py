@@ -51,21 +51,27 @@ def open_payloads(payloads: DataFrame, feed: Feed) -> DataFrame:
     return with_lists(payloads).select("*", evaluated_once(reason=reason))
 
 
-def typed_hours(opened: DataFrame, feed: Feed, keep: Sequence[Column | str]) -> DataFrame:
-    """Hourly rows from :func:`open_payloads`: the columns to ``keep``, and measures in US units.
-
-    A list ``raw_data`` in the payloads is unpacked too, and can be kept as ``entry.raw_data``.
-    """
+def with_numbers(opened: DataFrame, feed: Feed) -> DataFrame:
+    """Replace the JSON of :func:`open_payloads` by ``time`` and a list of numbers per measure."""
     numbers = {
         name: F.coalesce(F.transform(f"lists.{name}", variant.number), F.array())
         for name in feed.measures
     }
-    units, values = {}, {name: F.col(f"entry.{name}") for name in feed.measures}
-    for name in sorted(CONVERSIONS.keys() & feed.measures):
-        units[f"{name}_unit"] = F.col(f"units.{name}")
+    units = {f"{name}_unit": F.col("units")[name] for name in feed.measures if name in CONVERSIONS}
+    typed = opened.select("*", "lists.time").withColumns(numbers | units)
+    return typed.drop("document", "lists", "units")
+
+
+def typed_hours(numbers: DataFrame, feed: Feed, keep: Sequence[Column | str]) -> DataFrame:
+    """Hourly rows from :func:`with_numbers`: the columns to ``keep``, and measures in US units.
+
+    A list ``raw_data`` in the payloads is unpacked too, and can be kept as ``entry.raw_data``.
+    """
+    values = {name: F.col(f"entry.{name}") for name in feed.measures}
+    for name in CONVERSIONS.keys() & feed.measures:
         values[name] = CONVERSIONS[name].apply(values[name], F.col(f"{name}_unit"))
-    usable = opened.where(F.isnull("reason")).select("*", "lists.time").withColumns(numbers | units)
-    raw = {"raw_data"}.intersection(opened.columns)
+    usable = numbers.where(F.isnull("reason"))
+    raw = {"raw_data"}.intersection(numbers.columns)
     entries = _timed_entries(usable, F.arrays_zip("time", *feed.measures, *raw))
     return entries.select(*keep, *aliased(values))
 
@@ -100,7 +106,7 @@ def archive_hours(runs: DataFrame, feed: Feed, keep_raw: bool = False) -> DataFr
     keep = [*RUN_HOUR, wall_clock("valid_at", F.col("zone")).alias("date")]
     if keep_raw:
         opened, keep = opened.withColumn("raw_data", _raw_entries()), [*keep, "entry.raw_data"]
-    return typed_hours(opened, feed, keep)
+    return typed_hours(with_numbers(opened, feed), feed, keep)
 
 
 def raw_hours(payloads: DataFrame) -> DataFrame:

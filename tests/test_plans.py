@@ -47,6 +47,12 @@ def test_merging_and_filling_share_a_shuffle(spark, sample_dir, explain, job, sh
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize("name", ["csv_weather_read", "json_weather_us_units"])
+def test_the_result_does_not_parse_the_input_again_after_the_quarantine(spark, sample_dir, name):
+    files = JOBS[name](spark, sample_dir).inputFiles()
+    assert files and all("/scratch-" in file for file in files)
+
+
 def test_current_conditions_shuffle_each_feed_once_and_reduced(spark, sample_dir, explain):
     plan = explain(JOBS["current_conditions"](spark, sample_dir))
     assert plan.count("Exchange") == len(re.findall("Exchange.*\n.*partial_max", plan)) == 2
