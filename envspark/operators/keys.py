@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from envspark.schemas import BIGINT, struct
 from envspark.sources.tables import constant_rows
-from envspark.workspace import checkpoint
+from envspark.workspace import scratch_table
 
 _SHIFTS = struct(slice=BIGINT, shift=BIGINT)
 
@@ -22,9 +22,9 @@ def with_dense_key(
     """
     ordered = rows.orderBy(order_by) if order_by else rows
     places = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
-    sliced = checkpoint(ordered.withColumns(places))
+    sliced = scratch_table(ordered.withColumns(places))
 
-    # One row per task of the checkpoint, however many rows there are.
+    # One row per slice, however many rows there are.
     slices = sliced.groupBy("slice").agg(F.min("place"), F.count("*")).collect()
     return _shifted(sliced, slices, name, after).select(name, *rows.columns)
 

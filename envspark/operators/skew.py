@@ -20,6 +20,13 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The most frequent of the keys that have more than a block of rows, ready to broadcast."""
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded = counts.where(F.col("_rows") > COPIES_PER_BLOCK)
+    return F.broadcast(crowded.orderBy(F.desc("_rows"), *keys).limit(HOT_KEYS).select(*keys))
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from envspark.operators import star
 from envspark.operators.keys import greatest_key, with_dense_key
 from envspark.operators.merge import distinct_scored_hours, pair_counts
-from envspark.operators.skew import expand_copies
-from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, RUN_LOCAL_HOUR, STAR_TABLES
+from envspark.operators.skew import crowded_keys, expand_copies, shuffle_tasks
+from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, RUN, RUN_LOCAL_HOUR, STAR_TABLES
 from envspark.sinks import catalog
 from envspark.sinks.committed import CommittedTable
 from envspark.sinks.files import quarantine
@@ -43,26 +43,24 @@ class IncrementalWarehouse:
     def catch_up(self, weather: DataFrame, air: DataFrame, locations: DataFrame) -> None:
         """Add, as the next load, whatever facts of the two feeds the star lacks.
 
-        Counts by run and hour tell where facts are missing, and only those hours are scored and
-        compared value by value. Rows of unregistered sites are quarantined, and tried again later.
+        Counts by run and hour tell where facts are missing, and only those hours are scored. Those
+        that have some facts already are compared value by value. Rows of unregistered sites are
+        quarantined, and tried again later.
         """
         load = self.facts.next_batch()
-        stored = self.by_hour(self.facts.read(), F.count("*").alias("stored"))
-        counts = pair_counts(weather, air).join(stored, RUN_LOCAL_HOUR, "left").fillna(0, "stored")
-        with temporary_table(counts.where(F.col("pairs") > F.col("stored"))) as short:
-            feeds = (hours.join(short, RUN_LOCAL_HOUR, "left_semi") for hours in (weather, air))
-            with temporary_table(distinct_scored_hours(*feeds)) as staging:
-                unregistered = staging.join(locations, "location_id", "left_anti")
-                concurrently(
-                    self.spark,
-                    lambda: self._extend_dimensions(load, staging, locations),
-                    lambda: quarantine(unregistered, self.folder, "unregistered_sites"),
-                )
-                wanted = star.facts(staging, self.times.read(), self.sites.read(), "copies")
-                present = self.facts.read().drop("fact_id").join(short, _FACT_HOUR, "left_semi")
-                balance = wanted.unionByName(present.withColumn("copies", F.lit(-1)))
-                lacking = balance.groupBy(*present.columns).agg(F.sum("copies").alias("copies"))
-                self._append(load, expand_copies(lacking.where(F.col("copies") > 0)))
+        with (
+            temporary_table(self._short_stretches(weather, air)) as short,
+            temporary_table(short.where(F.isnotnull("datetime_id")).select(*_FACT_HOUR)) as begun,
+            temporary_table(_staged(weather, air, short)) as staging,
+        ):
+            unregistered = staging.join(locations, "location_id", "left_anti")
+            concurrently(
+                self.spark,
+                lambda: self._extend_dimensions(load, staging, locations),
+                lambda: quarantine(unregistered, self.folder, "unregistered_sites"),
+            )
+            wanted = star.facts(staging, self.times.read(), self.sites.read(), "copies")
+            self._append(load, self._lacking(wanted, begun))
 
     def by_hour(self, facts: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregates of facts per run and local hour, with both its natural and its stored keys."""
@@ -78,6 +76,36 @@ class IncrementalWarehouse:
         for name, table in self._tables.items():
             catalog.publish_view(table, f"{schema}.{name}", self.folder)
 
+    def _short_stretches(self, weather: DataFrame, air: DataFrame) -> DataFrame:
+        """Each run's stretches of hours that lack facts, from ``first_date`` to ``last_date``.
+
+        A new run is one stretch. An hour with some of its facts stands alone, with its stored keys.
+        """
+        stored = self.by_hour(self.facts.read(), F.count("*").alias("stored"))
+        stored_hours = F.count("stored").over(Window.partitionBy(*RUN).orderBy("date"))
+        return (
+            pair_counts(weather, air)
+            .join(stored, RUN_LOCAL_HOUR, "left")
+            .withColumn("stretch", stored_hours)
+            .where(F.col("pairs") > F.coalesce("stored", F.lit(0)))
+            .groupBy(*RUN, "stretch", "env_id", "datetime_id")
+            .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
+        )
+
+    def _lacking(self, wanted: DataFrame, begun: DataFrame) -> DataFrame:
+        """Each wanted fact as often as its ``copies`` exceed those stored in the ``begun`` hours.
+
+        Most facts come once, in an hour that has none yet, and these are not shuffled.
+        """
+        present = self.facts.read().drop("fact_id").join(begun, _FACT_HOUR, "left_semi")
+        marked = wanted.join(begun.withColumn("is_begun", F.lit(True)), _FACT_HOUR, "left")
+        is_plain = F.isnull("is_begun") & (F.col("copies") == 1)
+        others = marked.where(~is_plain).drop("is_begun")
+        balance = others.unionByName(present.withColumn("copies", F.lit(-1)))
+        lacking = balance.groupBy(*present.columns).agg(F.sum("copies").alias("copies"))
+        repeated = expand_copies(lacking.where(F.col("copies") > 0))
+        return marked.where(is_plain).select(*present.columns).unionByName(repeated)
+
     def _extend_dimensions(self, load: int, staging: DataFrame, locations: DataFrame) -> None:
         concurrently(
             self.spark,
@@ -98,3 +126,23 @@ class IncrementalWarehouse:
         known = self.sites.read()
         new = locations.join(known, "location_id", "left_anti")
         self.sites.append(star.location_dimension(new, greatest_key(known, "env_id")), load)
+
+
+def _staged(weather: DataFrame, air: DataFrame, stretches: DataFrame) -> DataFrame:
+    """The distinct scored hours within the stretches.
+
+    Dealt out by run, a feed is selected, reduced and paired in a single shuffle. Runs crowded with
+    copies are not, so that they are reduced before they meet in one task.
+    """
+    crowded = crowded_keys(weather.select(*RUN).union(air.select(*RUN)), RUN)
+    is_inside = F.col("date").between(F.col("first_date"), F.col("last_date"))
+
+    def selected(feed: DataFrame, how: str) -> DataFrame:
+        hours = feed.join(crowded, RUN, how)
+        same_run = (hours[key] == stretches[key] for key in RUN)
+        return hours.join(stretches, [*same_run, is_inside], "left_semi")
+
+    tasks = shuffle_tasks(weather.sparkSession)
+    ordinary = (selected(feed, "left_anti").repartition(tasks, *RUN) for feed in (weather, air))
+    repeated = (selected(feed, "left_semi") for feed in (weather, air))
+    return distinct_scored_hours(*ordinary).unionByName(distinct_scored_hours(*repeated))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from envspark.definitions import definition
 from envspark.errors import LoadCheckError
 from envspark.operators.merge import scored_hours
+from envspark.operators.skew import expand_copies
 from envspark.plans import star, star_reports
 from envspark.plans.inputs import archive
 from envspark.schemas import DIM_DATETIME, DIM_LOCATION, FACT, STAR_TABLES
@@ -100,6 +101,39 @@ def test_catching_up_completes_a_partly_loaded_run_and_hour(spark, data, out):
     assert tuples(set_aside, "location_id") == [(9,)]
 
 
+def test_catching_up_shuffles_only_repeated_facts_and_those_of_begun_hours(
+    spark, data, out, monkeypatch
+):
+    shuffled = []
+
+    def counted(facts):
+        shuffled.append(facts.count())
+        return expand_copies(facts)
+
+    monkeypatch.setattr("envspark.sinks.incremental.expand_copies", counted)
+    folder = data(weather_hours=[weather(hour) for hour in range(8)], locations=[site(1)])
+    warehouse = IncrementalWarehouse(spark, out)
+    for hours in ([1, 1, 3, 5], [0, 2, 3, 4, 6, 7]):
+        data(air_hours=[air(hour) for hour in hours])
+        warehouse.catch_up(*archive(spark, folder), read_locations(spark, folder))
+    stored = warehouse.by_hour(warehouse.facts.read(), F.count("*").alias("facts"))
+    assert tuples(stored, "hour(date)", "facts") == list(enumerate([1, 2, 1, 2, 1, 1, 1, 1]))
+    assert shuffled == [1, 1]
+
+
+def test_catching_up_keeps_every_copy_of_a_crowded_run(spark, data, out):
+    folder = data(
+        weather_hours=[weather(0)] * 12_000 + [weather(1), weather(0, run=1)],
+        air_hours=[air(0), air(1), air(0, run=1)],
+        locations=[site(1)],
+    )
+    warehouse = IncrementalWarehouse(spark, out)
+    warehouse.catch_up(*archive(spark, folder), read_locations(spark, folder))
+    stored = warehouse.by_hour(warehouse.facts.read(), F.count_distinct("fact_id").alias("facts"))
+    found = tuples(stored, "hour(run_at)", "hour(date)", "facts")
+    assert found == [(0, 0, 12_000), (0, 1, 1), (1, 0, 1)]
+
+
 @pytest.mark.parametrize("job", [star.star_dim_location, star.star_dim_datetime])
 def test_rebuilding_a_dimension_never_leaves_facts_with_other_keys(spark, data, out, job):
     def with_site(number: int) -> str:
