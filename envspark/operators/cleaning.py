@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from envspark.functions.expressions import built_once
 from envspark.functions.scores import RULES, Rules
 from envspark.operators.merge import INSTANTS, distinct_scored_hours
+from envspark.operators.skew import crowded_keys, tasks_for
 from envspark.schemas import MEASURES, RUN, RUN_HOUR, SCORES
 
 
@@ -19,8 +20,24 @@ def count_copies(rows: DataFrame) -> DataFrame:
 
 
 def distinct_hours(hours: DataFrame) -> DataFrame:
-    """One row per run and instant. Such rows are copies, so unused measures stay unread."""
-    return hours.dropDuplicates(RUN_HOUR)
+    """One row per run and instant. Such rows are copies, so unused measures stay unread.
+
+    Whole runs are dealt out to tasks of bounded size and sorted there, so later steps by run need
+    no shuffle. Only runs crowded with copies are reduced beforehand, as doing that for all would
+    hold every row of an input split in memory.
+    """
+    crowded = crowded_keys(hours, RUN)
+    reduced = hours.join(crowded, RUN, "left_semi").dropDuplicates(RUN_HOUR)
+    instant = F.struct("valid_at")
+    previous = F.lag(instant).over(Window.partitionBy(*RUN).orderBy("valid_at"))
+    return (
+        hours.join(crowded, RUN, "left_anti")
+        .unionByName(reduced)
+        .repartition(tasks_for(hours.sparkSession, hours.count()), *RUN)
+        .withColumn("_is_copy", instant.eqNullSafe(previous))
+        .where(~F.col("_is_copy"))
+        .select(*hours.columns)
+    )
 
 
 def fill_gaps(

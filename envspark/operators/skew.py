@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ _ROWS_PER_SALT = 64
 _SALTS_PER_TASK = 4
 
 COPIES_PER_BLOCK = 10_000
+ROWS_PER_TASK = 500_000
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -20,6 +22,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """Enough tasks to keep all cores busy and to give each a bounded number of the rows.
+
+    Spark sizes tasks by compressed bytes, which can leave one with millions of rows to sort.
+    """
+    return max(spark.sparkContext.defaultParallelism, ceil(row_count / ROWS_PER_TASK))
+
+
 def crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The most frequent of the keys that have more than a block of rows, ready to broadcast."""
     counts = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))

@@ -60,6 +60,13 @@ def many_tasks(settings) -> None:
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def small_tasks(monkeypatch) -> int:
+    """Make a few rows count as all that one task should hold, and return their number."""
+    monkeypatch.setattr("envspark.operators.skew.ROWS_PER_TASK", 100, raising=False)
+    return 100
+
+
 @pytest.fixture(scope="session")
 def sample_data() -> Callable[[str], str]:
     """The folder of the sample tables at a scale such as 'sf0.01'."""

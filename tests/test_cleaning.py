@@ -3,13 +3,15 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
-from envspark.operators.cleaning import clean_hours, fill_gaps
+from envspark.operators.cleaning import clean_hours, distinct_hours, fill_gaps
 from envspark.operators.merge import distinct_scored_hours, merge_feeds, pair_counts
 from envspark.operators.reshape import normalize_columns
+from envspark.plans.transform import fill_run_gaps
 from envspark.schemas import AIR, WEATHER
 from tests.builders import air, frame, weather
-from tests.compare import tuples
+from tests.compare import assert_same_rows, tuples
 
 # Both are 01:00 in New York.
 REPEATED_HOUR = [datetime(2025, 11, 2, 5), datetime(2025, 11, 2, 6)]
@@ -69,6 +71,22 @@ def test_gaps_fill_forward_then_backward_and_never_across_groups(spark):
     assert [value for *_, value in tuples(filled)] == [1, 1, 1, 2, 2, None, None]
 
 
+def test_runs_are_filled_in_tasks_of_bounded_size(spark, data, small_tasks):
+    hours = [(0, None), (1, 5.0), (1, 5.0)]
+    rows = [air(hour, run, ozone=ozone) for run in range(1500) for hour, ozone in hours]
+    filled = fill_run_gaps(spark, data(air_hours=rows))
+    assert tuples(filled.groupBy("ozone", "filled_cells").count()) == [(5, 0, 1500), (5, 1, 1500)]
+    per_task = filled.groupBy(F.spark_partition_id()).agg(F.count("ozone")).collect()
+    assert max(size for _, size in per_task) <= 2 * small_tasks
+
+
+def test_copies_go_from_crowded_and_ordinary_runs_even_with_null_keys(spark):
+    odd = [{**air(run=run), key: None} for run in (0, 1) for key in ("location_id", "valid_at")]
+    rows = [air(0)] * 12_000 + [air(1), air(0, run=1), air(1, run=1), *odd] * 2
+    hours = frame(spark, rows, AIR.hours_schema)
+    assert_same_rows(distinct_hours(hours), hours.distinct())
+
+
 def test_column_names_are_normalized_unless_they_collide(spark):
     rows = frame(spark, [], "a int, b int")
     assert normalize_columns(rows.toDF(" Wind-Speed ", "PM2.5")).columns == ["wind_speed", "pm2.5"]
