@@ -1,7 +1,7 @@
 """Exact quantiles of groups of any size, from counts of their distinct values.
 
 Spark's own ``percentile`` holds all of a group's values in one task's memory. Here the values
-are split into ranges, and a task ranks only its own range.
+are split into ranges of bounded size, and a task ranks only its own range.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from envspark.operators.skew import salted_join
+from envspark.operators.skew import salted_join, tasks_for
 from envspark.workspace import checkpoint, scratch_table
 
 
@@ -25,26 +25,28 @@ def count_values(rows: DataFrame, keys: list[str], weight: str | None = None) ->
 def exact_quantiles(counts: DataFrame, keys: list[str], shares: Mapping[str, float]) -> DataFrame:
     """Per group: ``value_count`` and the named quantiles, interpolated between neighbours."""
     quantiles = [_quantile(share).alias(name) for name, share in shares.items()]
-    return _ranked(counts, keys).groupBy(*keys, "value_count").agg(*quantiles)
+    tasks = tasks_for(counts.sparkSession, counts.count())
+    return _ranked(counts, keys, tasks).groupBy(*keys, "value_count").agg(*quantiles)
 
 
 def median_and_mad(counts: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: ``value_count``, ``median_value`` and ``mad``, the median distance from it."""
     medians = scratch_table(exact_quantiles(counts, keys, {"median_value": 0.5}))
+    tasks = tasks_for(counts.sparkSession, counts.count())
     distances = (
-        salted_join(counts, medians, keys, "value", counted_in="value_count")
+        salted_join(counts, medians, keys, "value", counted_in="value_count", tasks=tasks)
         .withColumn("value", F.abs(F.col("value") - F.col("median_value")))
         .drop("value_count")
     )
-    ranked = _ranked(distances, keys)
+    ranked = _ranked(distances, keys, tasks)
     return ranked.groupBy(*keys, "value_count", "median_value").agg(_quantile(0.5).alias("mad"))
 
 
-def _ranked(counts: DataFrame, keys: list[str]) -> DataFrame:
+def _ranked(counts: DataFrame, keys: list[str], tasks: int) -> DataFrame:
     """Add each group's ``value_count``, and the count ``reached`` with each value."""
     # The ranges come from a sample, so they are stored to be the same in both uses.
-    spread = counts.repartitionByRange(*keys, "value").withColumn("range", F.spark_partition_id())
-    ranges = checkpoint(spread)
+    spread = counts.repartitionByRange(tasks, *keys, "value")
+    ranges = checkpoint(spread.withColumn("range", F.spark_partition_id()))
     group = Window.partitionBy(*keys)
     offsets = (
         ranges.groupBy(*keys, "range")
@@ -53,7 +55,13 @@ def _ranked(counts: DataFrame, keys: list[str]) -> DataFrame:
         .withColumn("value_count", F.sum("size").over(group))
     )
     in_range = F.sum("weight").over(Window.partitionBy(*keys, "range").orderBy("value"))
-    return ranges.join(offsets, [*keys, "range"]).withColumn("reached", F.col("below") + in_range)
+    # Coming after the window, a merge join needs no second sort and no table of all groups.
+    return (
+        ranges.repartition(tasks, *keys, "range")
+        .withColumn("reached", in_range)
+        .join(offsets.hint("merge"), [*keys, "range"])
+        .withColumn("reached", F.col("below") + F.col("reached"))
+    )
 
 
 def _quantile(share: float) -> Column:

@@ -44,11 +44,13 @@ def salted_join(
     spread_by: Column | str,
     how: str = "inner",
     counted_in: str | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows to the one row for their key, with each frequent key spread over many tasks.
 
     ``spread_by`` must vary among the rows of a key. The frequent keys are found by a pass over
     ``many``, unless the column ``counted_in`` of ``one`` already holds each key's number of rows.
+    Given ``tasks``, the join is dealt out to at least that many instead of being sized by Spark.
     """
     if counted_in:
         counts = one.select(*keys, F.col(counted_in).alias("_rows"))
@@ -67,6 +69,8 @@ def salted_join(
         return rows.join(hot, list(keys), "left").withColumn("_salt", salt).drop("_salts")
 
     spread = salted(many, F.pmod(F.xxhash64(spread_by), salts))
+    if tasks:
+        spread = spread.repartition(tasks, *keys, "_salt")
     repeated = salted(one, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -12,7 +12,7 @@ from envspark.operators.merge import hour_presence
 from envspark.operators.quantiles import count_values, median_and_mad
 from envspark.operators.reshape import aggregate_each, numbered_cells, union_all
 from envspark.operators.scoring import add_flags
-from envspark.operators.skew import salted_join
+from envspark.operators.skew import salted_join, tasks_for
 from envspark.plans.inputs import archive
 from envspark.schemas import (
     FEEDS,
@@ -183,15 +183,19 @@ def weather_outliers(
     ``min_values`` values, or without any spread, are skipped.
     """
     group = ["location_id", "hour", "place"]
-    hours = distinct_hours(read_hours(spark, data_dir, WEATHER)).withColumn("hour", F.hour("date"))
+    weather = read_hours(spark, data_dir, WEATHER)
+    hours = distinct_hours(weather).withColumn("hour", F.hour("date"))
     cells = numbered_cells(hours, [*RUN_HOUR, "hour"], OUTLIER_MEASURES)
-    usual = median_and_mad(count_values(cells, group), group)
+    # Few of a group's values are equal, so counting them before the shuffle would only fill memory.
+    tasks = tasks_for(spark, weather.count() * len(OUTLIER_MEASURES))
+    usual = median_and_mad(count_values(cells.repartition(tasks, *group, "value"), group), group)
     usual = scratch_table(usual.where((F.col("value_count") >= min_values) & (F.col("mad") > 0)))
     distance, limit = F.abs(F.col("value") - F.col("median_value")), F.col("mad") * max_mads
     # Rounding is slow, so it only confirms what the plain comparison has found.
     is_far = F.when(distance > limit, comparable(distance) > comparable(limit))
+    reading = F.struct("run_at", "valid_at")
     return (
-        salted_join(cells, usual, group, F.struct("run_at", "valid_at"), counted_in="value_count")
+        salted_join(cells, usual, group, reading, counted_in="value_count", tasks=tasks)
         .where(is_far)
         .withColumn("variable", name_at(OUTLIER_MEASURES, "place"))
         .select(*RUN_HOUR, "variable", F.col("value").alias("measure_value"), "median_value", "mad")

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from envspark.operators.keys import greatest_key, with_dense_key
 from envspark.operators.quantiles import count_values, exact_quantiles, median_and_mad
-from tests.builders import frame
+from envspark.plans.audits import weather_outliers
+from envspark.workspace import checkpoint
+from tests.builders import at, frame, weather
 from tests.compare import tuples
 
 pytestmark = pytest.mark.usefixtures("many_tasks")
@@ -57,3 +59,19 @@ def test_median_and_mad(counts):
         median = np.median(values)
         expected.append(pytest.approx((name, len(values), median, np.median(abs(values - median)))))
     assert tuples(median_and_mad(counts, ["name"])) == expected
+
+
+def test_outliers_are_found_in_ranges_of_bounded_size(spark, data, small_tasks, monkeypatch):
+    largest = []
+
+    def measured(ranges):
+        stored = checkpoint(ranges)
+        largest.append(stored.groupBy("range").count().agg(F.max("count")).first()[0])
+        return stored
+
+    monkeypatch.setattr("envspark.operators.quantiles.checkpoint", measured)
+    values = [*range(3000), 10_000]
+    rows = [weather(run=run, temperature_2m=value) for run, value in enumerate(values)]
+    outliers = weather_outliers(spark, data(weather_hours=rows))
+    assert tuples(outliers) == [(1, at(3000), at(0), "temperature_2m", 10_000, 1500, 750)]
+    assert max(largest) <= 2 * small_tasks
