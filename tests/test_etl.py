@@ -129,6 +129,16 @@ def test_trimming_writes_the_requested_days(spark, data, out):
     assert tuples(kept, "valid_at") == [(at(0),), (at(8 * 24 - 1),)]
 
 
+def test_trimming_gives_each_task_a_bounded_share(spark, data, out, small_tasks):
+    rows = [air(hour, site=site) for site in range(1500) for hour in (-1, 0, 1, 1)]
+    accounts = extract.request_window_trim(spark, data(air_hours=rows), output_dir=out)
+    assert tuples(accounts, "early_rows", "beyond_rows", "kept_rows") == [(1, 0, 2)] * 1500
+    files = Path(out, "trimmed_air_hours").glob("*.parquet")
+    per_task = [pq.read_metadata(file).num_rows for file in files]
+    assert sum(per_task) == 3000
+    assert max(per_task) <= small_tasks
+
+
 def test_the_csv_exports_hold_the_returned_rows(spark, awkward_dir, out):
     final = csv_staging.csv_staged_export(spark, awkward_dir, out)
     merged = final.select(final.columns[:29])
