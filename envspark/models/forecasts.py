@@ -17,7 +17,7 @@ from envspark.plans.inputs import current_hours
 from envspark.schemas import AIR, RUN_HOUR, SITE_HOUR, WEATHER
 from envspark.sinks.files import quarantine, write_parquet
 from envspark.sources.responses import extract_hours, unusable
-from envspark.sources.tables import read_hours, read_responses
+from envspark.sources.tables import read_responses, read_split_hours
 from envspark.workspace import checkpoint, concurrently, output_folder
 
 TRAIN_BEFORE = datetime(2026, 5, 15)
@@ -142,7 +142,7 @@ def rain_probability_model(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Recalibrate early rain probabilities against the final forecast, allowing for lead time."""
-    examples = rain_outcomes(read_hours(spark, data_dir, WEATHER))
+    examples = rain_outcomes(read_split_hours(spark, data_dir, WEATHER))
     scored = _score_held_out(RAIN_PROBABILITY, examples, _is_before(train_before), output_dir)
     return scored.select(*RUN_HOUR, "label", "raw_probability", "probability")
 
@@ -159,7 +159,7 @@ def temperature_bias_by_site(
     slope = F.when(has_line, F.try_divide(F.covar_pop(x, y), F.var_pop(x)))
     unexplained = F.greatest(F.var_pop(y) - slope * F.covar_pop(x, y), F.lit(0))
     fits = (
-        early_forecasts(read_hours(spark, data_dir, WEATHER), ["temperature_2m"])
+        early_forecasts(read_split_hours(spark, data_dir, WEATHER), ["temperature_2m"])
         .where(y.isNotNull())
         .groupBy("location_id")
         .agg(

@@ -24,7 +24,8 @@ def distinct_hours(hours: DataFrame) -> DataFrame:
 
     Whole runs are dealt out to tasks of bounded size and sorted there, so later steps by run need
     no shuffle. Only runs crowded with copies are reduced beforehand, as doing that for all would
-    hold every row of an input split in memory.
+    hold every row of an input split in memory. To bound the tasks before the shuffle too, read an
+    archive with :func:`envspark.sources.tables.read_split_hours`.
     """
     crowded = crowded_keys(hours, RUN)
     reduced = hours.join(crowded, RUN, "left_semi").dropDuplicates(RUN_HOUR)

@@ -25,7 +25,13 @@ from envspark.schemas import (
     Feed,
 )
 from envspark.sources.responses import has_succeeded
-from envspark.sources.tables import read_hours, read_locations, read_measure_catalog, read_responses
+from envspark.sources.tables import (
+    read_hours,
+    read_locations,
+    read_measure_catalog,
+    read_responses,
+    read_split_hours,
+)
 from envspark.workspace import scratch_table
 
 OUTLIER_MEASURES = ("temperature_2m", "wind_speed_10m", "soil_temperature_0cm")
@@ -183,7 +189,7 @@ def weather_outliers(
     ``min_values`` values, or without any spread, are skipped.
     """
     group = ["location_id", "hour", "place"]
-    weather = read_hours(spark, data_dir, WEATHER)
+    weather = read_split_hours(spark, data_dir, WEATHER)
     hours = distinct_hours(weather).withColumn("hour", F.hour("date"))
     cells = numbered_cells(hours, [*RUN_HOUR, "hour"], OUTLIER_MEASURES)
     # Few of a group's values are equal, so counting them before the shuffle would only fill memory.

@@ -15,7 +15,7 @@ from envspark.operators.reshape import union_all
 from envspark.schemas import AIR, AIR_FEED_LAST_DAY, FEEDS, FORECAST_DAYS, RUN, WEATHER, Feed
 from envspark.sinks.files import quarantine, write_csv, write_parquet
 from envspark.sources.responses import OK, extract_hours, step_count, unusable, with_status
-from envspark.sources.tables import read_hours, read_responses
+from envspark.sources.tables import read_responses, read_split_hours
 from envspark.workspace import concurrently, output_folder
 
 log = logging.getLogger(__name__)
@@ -86,8 +86,8 @@ def request_window_trim(
     folder = output_folder(spark, output_dir)
     accounts = concurrently(
         spark,
-        lambda: _trim(read_hours(spark, data_dir, WEATHER), WEATHER, None, folder),
-        lambda: _trim(read_hours(spark, data_dir, AIR), AIR, air_last_day, folder),
+        lambda: _trim(read_split_hours(spark, data_dir, WEATHER), WEATHER, None, folder),
+        lambda: _trim(read_split_hours(spark, data_dir, AIR), AIR, air_last_day, folder),
     )
     return union_all(accounts)
 

@@ -11,7 +11,7 @@ from envspark.operators.profile import PROFILED_COLUMNS, profile_numbers, profil
 from envspark.operators.reshape import union_all, with_every_line
 from envspark.plans.inputs import archive
 from envspark.schemas import AIR, RUN, RUN_HOUR, RUN_LOCAL_HOUR, WEATHER, Feed
-from envspark.sources.tables import read_hours, read_table
+from envspark.sources.tables import read_hours, read_split_hours, read_table
 
 TEXT_COLUMNS = {
     "locations": ("location_name", "timezone"),
@@ -109,7 +109,7 @@ def missing_value_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         .otherwise("inner")
     )
     return (
-        distinct_hours(read_hours(spark, data_dir, WEATHER))
+        distinct_hours(read_split_hours(spark, data_dir, WEATHER))
         .withColumn("cells", F.array(*map(cell, WEATHER.measures)))
         .select(*RUN_HOUR, F.inline("cells"))
         .where("is_missing")

@@ -15,7 +15,7 @@ from envspark.operators.scoring import add_flags
 from envspark.operators.series import carry
 from envspark.schemas import FEEDS, RUN, RUN_HOUR, SITE_HOUR, WEATHER, WEATHER_FLAGS, Feed
 from envspark.sinks.files import write_parquet
-from envspark.sources.tables import read_hours
+from envspark.sources.tables import read_hours, read_split_hours
 from envspark.workspace import output_folder, scratch_table
 
 NEAR_LEAD_HOURS = 72
@@ -30,7 +30,7 @@ def weather_flag_history(
     flags = F.struct(*WEATHER_FLAGS)
     is_changed = ~flags.eqNullSafe(F.lag(flags).over(hour.orderBy("run_at")))
     history = (
-        distinct_hours(add_flags(read_hours(spark, data_dir, WEATHER), WEATHER_FLAGS))
+        distinct_hours(add_flags(read_split_hours(spark, data_dir, WEATHER), WEATHER_FLAGS))
         .withColumn("is_changed", is_changed)
         .withColumn("version_no", F.count_if("is_changed").over(hour.orderBy("run_at")).cast("int"))
         .groupBy(*SITE_HOUR, "version_no", *WEATHER_FLAGS)
@@ -63,7 +63,7 @@ def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_to_run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much each run changed the site's previous weather forecast."""
     rain = as_flag(RULES.raises("rain_expected_flag")).alias("rain")
-    weather = read_hours(spark, data_dir, WEATHER).select(*RUN_HOUR, "temperature_2m", rain)
+    weather = read_split_hours(spark, data_dir, WEATHER).select(*RUN_HOUR, "temperature_2m", rain)
     hours = scratch_table(distinct_hours(weather))
     successions = carry(
         hours.select(*RUN).distinct(),
@@ -92,7 +92,7 @@ def run_to_run_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_drift_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every variable how its error against the final value grows with the lead time."""
-    return union_all(_drift(read_hours(spark, data_dir, feed), feed) for feed in FEEDS)
+    return union_all(_drift(read_split_hours(spark, data_dir, feed), feed) for feed in FEEDS)
 
 
 def _drift(hours: DataFrame, feed: Feed) -> DataFrame:
@@ -117,7 +117,7 @@ def rain_probability_reliability(spark: SparkSession, data_dir: str) -> DataFram
     """Check early rain probabilities against how often the final forecast has rain."""
     lead_band = F.when(F.col("lead_hours") < NEAR_LEAD_HOURS, "near").otherwise("far")
     return (
-        rain_outcomes(read_hours(spark, data_dir, WEATHER))
+        rain_outcomes(read_split_hours(spark, data_dir, WEATHER))
         .groupBy(lead_band.alias("lead_band"), _probability_bin().alias("bin_start"))
         .agg(
             F.count("*").alias("forecast_count"),

@@ -13,7 +13,7 @@ from envspark.operators.cleaning import distinct_hours
 from envspark.operators.reshape import aggregate_each, union_all
 from envspark.schemas import AIR, FEEDS, WEATHER, WEATHER_FLAGS
 from envspark.sinks.files import write_parquet
-from envspark.sources.tables import read_hours
+from envspark.sources.tables import read_hours, read_split_hours
 from envspark.workspace import output_folder
 
 # Sizes of KLL quantile sketches. At 99% confidence, their rank errors are 0.07% and 0.35%.
@@ -75,7 +75,7 @@ def approx_monthly_aqi_percentiles(
 ) -> DataFrame:
     """Estimate each site's air index percentiles per month and, from stored sketches, overall."""
     monthly = (
-        distinct_hours(read_hours(spark, data_dir, AIR).where(F.isnotnull("us_aqi")))
+        distinct_hours(read_split_hours(spark, data_dir, AIR).where(F.isnotnull("us_aqi")))
         .groupBy("location_id", month_of("date").alias("period"))
         .agg(
             F.count("*").alias("value_count"),

@@ -23,7 +23,7 @@ from envspark.operators.reshape import normalize_columns
 from envspark.plans.inputs import archive
 from envspark.reporting import as_text
 from envspark.schemas import AIR, MEASURES, RUN, RUN_HOUR, SCORED_HOURS, SCORES, WEATHER
-from envspark.sources.tables import read_hours
+from envspark.sources.tables import read_hours, read_split_hours
 from envspark.workspace import observed, scratch_table
 
 log = logging.getLogger(__name__)
@@ -104,7 +104,8 @@ def drop_duplicate_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_run_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing air and pollen values within each run, and count the filled cells."""
     missing = count_nulls(AIR.measures)
-    hours = distinct_hours(read_hours(spark, data_dir, AIR)).withColumn("missing_before", missing)
+    air = read_split_hours(spark, data_dir, AIR)
+    hours = distinct_hours(air).withColumn("missing_before", missing)
     return fill_gaps(hours, AIR.measures, within=RUN, order=["valid_at"]).select(
         *AIR.hours_schema.names, (F.col("missing_before") - missing).alias("filled_cells")
     )

@@ -29,6 +29,18 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for the given settings, which leave ``spark`` untouched."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        # Names without Spark's prefix are file system options, such as credentials.
+        if not name.startswith("spark.") or spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    for name, value in settings.items():
+        session.conf.set(name, value)
+    return session
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether every task runs inside the session's own JVM."""
     master = spark.sparkContext.master

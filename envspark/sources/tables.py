@@ -6,6 +6,7 @@ That is a file or a folder, which may be partitioned by a further column such as
 from __future__ import annotations
 
 from collections.abc import Iterable
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,9 @@ from pyspark.sql.types import StructType
 
 from envspark.filesystem import escape_glob
 from envspark.functions.expressions import nan_as_null
+from envspark.operators.skew import tasks_for
 from envspark.schemas import INPUT_TABLES, MEASURES, Feed
+from envspark.session import side_session
 
 # Spark ignores stream files that are a week older than the newest; here no file is too late.
 _MAX_FILE_AGE = "36500d"
@@ -45,6 +48,23 @@ def read_hours(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return without_nan(read_table(spark, data_dir, feed.hours_table))
 
 
+def read_split_hours(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
+    """:func:`read_hours` in tasks sized by rows, for a job that shuffles every row.
+
+    A task that writes a wide shuffle buffers all its rows, and a split of the usual size holds
+    many millions of these. Parquet row groups are never cut.
+    """
+    tasks = tasks_for(spark, read_table(spark, data_dir, feed.hours_table).count())
+    # Only a session can size splits, and files keep to the session that opened them.
+    reader = side_session(spark, {"spark.sql.files.minPartitionNum": str(tasks)})
+    view = f"{feed.hours_table}_{uuid4().hex}"
+    read_hours(reader, data_dir, feed).createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def read_responses(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """A feed's landed responses."""
     return read_table(spark, data_dir, feed.responses_table)

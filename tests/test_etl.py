@@ -6,15 +6,17 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from envspark.errors import ConfigurationError
 from envspark.jobs import JOBS
+from envspark.operators.cleaning import distinct_hours
 from envspark.plans import csv_staging, etl, extract
 from envspark.plans.transform import drop_duplicate_hours
 from envspark.schemas import AIR, FEEDS, RUN, SCORED_HOURS, WEATHER
 from envspark.sinks.files import read_csv
 from envspark.sources.responses import extract_hours, mergeable_runs
-from envspark.sources.tables import read_hours, read_json_responses
+from envspark.sources.tables import read_hours, read_json_responses, read_split_hours
 from envspark.streaming.hours import stream_current_air_table
 from tests.builders import NAN, air, at, csv_file, frame, payload, response, weather
 from tests.compare import assert_same_rows, tuples
@@ -139,6 +141,36 @@ def test_trimming_gives_each_task_a_bounded_share(spark, data, out, small_tasks)
     assert max(per_task) <= small_tasks
 
 
+def test_trimming_reads_a_bounded_share_in_each_task(
+    spark, data, out, small_tasks, settings, monkeypatch
+):
+    settings("spark.sql.files.openCostInBytes", "1")
+    folder = data(air_hours=[air(hour, site=site) for site in range(3000) for hour in (-1, 0)])
+    (file,) = Path(folder, "air_hours.parquet").iterdir()
+    pq.write_table(pq.read_table(file), file, row_group_size=small_tasks // 5)
+    scans = []
+    monkeypatch.setattr(
+        extract, "distinct_hours", lambda hours: scans.append(hours) or distinct_hours(hours)
+    )
+    accounts = extract.request_window_trim(spark, folder, output_dir=out)
+    assert tuples(accounts, "early_rows", "beyond_rows", "kept_rows") == [(1, 0, 1)] * 3000
+    counts = [scan.groupBy(F.spark_partition_id()).count().collect() for scan in scans]
+    per_task = [size for tasks in counts for _, size in tasks]
+    assert sum(per_task) == 6000
+    assert max(per_task) <= 3 * small_tasks
+
+
+def test_split_hours_follow_the_session_and_leave_it_as_it_was(spark, data, settings):
+    settings("spark.sql.files.maxPartitionBytes", "1k")
+    folder = data(air_hours=[air(0), air(0), air(1, ozone=NAN), {**air(2), "run_at": None}])
+    before = spark.conf.getAll
+    split, plain = read_split_hours(spark, folder, AIR), read_hours(spark, folder, AIR)
+    assert split.sparkSession is spark and spark.conf.getAll == before
+    assert not spark.catalog.listTables("global_temp", "air_hours_*")
+    assert split.rdd.getNumPartitions() == plain.rdd.getNumPartitions() > 1
+    assert_same_rows(split, plain)
+
+
 def test_the_csv_exports_hold_the_returned_rows(spark, awkward_dir, out):
     final = csv_staging.csv_staged_export(spark, awkward_dir, out)
     merged = final.select(final.columns[:29])
